@@ -5,21 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protkin.concurrency import concurrently
 from protkin.jobs.ingest import REJECTED_RECORDS
 from protkin.jobs.reports import Report, report
-from protkin.operators.annotation import final_labels, plurality_numbers
-from protkin.operators.compositions import group_by_composition
-from protkin.operators.graph.building import annotated_nodes, similarity_edges
+from protkin.operators.annotation import final_labels
+from protkin.operators.compositions import Compositions, group_by_composition
+from protkin.operators.graph.building import annotated_graph, plurality_graph
+from protkin.operators.graph.model import Graph
 from protkin.operators.graph.mutations import number_edges
 from protkin.operators.minhash import Banding
-from protkin.operators.neighbors import (
-    NEIGHBOR_THRESHOLD,
-    all_pairs,
-    degree_per_set,
-    find_neighbors,
-)
+from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, all_pairs, find_neighbors
 from protkin.operators.proteins import as_proteins, compositions_of, domain_sets_from_hits
-from protkin.operators.ranking import latest_per_key
 from protkin.operators.similarity import Threshold
 from protkin.schemas import EDGES, NODES
 from protkin.scratch import materialize
@@ -46,40 +42,49 @@ class GraphOptions:
     banding: Banding | None = None
     min_donor_similarity: float = 0.0
 
+    def graph_of(self, entries: DataFrame, compositions: Compositions) -> Graph:
+        """The annotated graph of an export, given its grouped proteins."""
+        neighbors = find_neighbors(compositions, self.threshold, self.banding)
+        return annotated_graph(as_proteins(entries), neighbors, self.min_donor_similarity)
+
 
 def build_graph(entries: DataFrame, store: TableStore, options: GraphOptions) -> Report:
     """Publish the annotated similarity graph of an export, nodes and edges together."""
+    compositions = compositions_of(entries)
     with store.commit() as commit:
-        return report(commit, "build_graph", **_write_graph(entries, commit, options))
+        figures = _write_graph(options.graph_of(entries, compositions), compositions, commit)
+        return report(commit, "build_graph", **figures)
 
 
-def build_graph_from_records(records: DataFrame, store: TableStore, options: GraphOptions) -> Report:
-    """Like :func:`build_graph`, from the records of raw files; malformed ones are set aside.
-
-    An accession may come several times; its last record in the newest file counts.
-    """
-    entries = latest_per_key(delimited.accepted(records), "accession", delimited.RECORD_ORDER)
+def build_graph_from_records(
+    records: DataFrame, store: TableStore, options: GraphOptions
+) -> Report:
+    """Like :func:`build_graph`, from the records of raw files; malformed ones are set aside."""
+    entries = materialize(delimited.latest_entries(records))
+    compositions = compositions_of(entries)
     with store.commit() as commit:
-        figures = _write_graph(materialize(entries), commit, options)
-        rejected = commit.replace(REJECTED_RECORDS, delimited.rejected(records))
+        figures, rejected = concurrently(
+            store.spark,
+            lambda: _write_graph(options.graph_of(entries, compositions), compositions, commit),
+            lambda: commit.replace(REJECTED_RECORDS, delimited.rejected(records)),
+        )
         return report(commit, "build_graph", rejected_records=rejected["rows"], **figures)
 
 
-def _write_graph(entries: DataFrame, commit: Commit, options: GraphOptions) -> Report:
-    compositions = compositions_of(entries)
-    neighbors = find_neighbors(compositions, options.threshold, options.banding).materialized()
-    nodes = commit.replace(
-        NODES,
-        annotated_nodes(as_proteins(entries), neighbors, options.min_donor_similarity),
-        annotated=F.expr("count_if(origin = 'propagated')"),
+def _write_graph(
+    graph: Graph, compositions: Compositions, commit: Commit, node_table: str = NODES
+) -> Report:
+    propagated = F.expr("count_if(origin = 'propagated')")
+    nodes, edges = concurrently(
+        commit.spark,
+        lambda: commit.replace(node_table, graph.nodes, annotated=propagated),
+        lambda: commit.replace(EDGES, number_edges(graph.edges)),
     )
-    edges = commit.replace(EDGES, number_edges(similarity_edges(neighbors)))
+    compared = compositions.proteins - compositions.without_domains
     return {
         "proteins": compositions.proteins,
         "dropped_without_domains": compositions.without_domains,
-        "dropped_without_neighbors": (
-            compositions.proteins - compositions.without_domains - nodes["rows"]
-        ),
+        "dropped_without_neighbors": compared - nodes["rows"],
         "nodes": nodes["rows"],
         "pairs": edges["rows"],
         "annotations": nodes["annotated"],
@@ -96,16 +101,15 @@ def list_similar_pairs(entries: DataFrame, store: TableStore, threshold: Thresho
 
 def publish_annotations(entries: DataFrame, store: TableStore, threshold: Threshold) -> Report:
     """Publish every protein with its final label and where that came from."""
-    labels = final_labels(find_neighbors(compositions_of(entries), threshold))
+    compositions = compositions_of(entries)
+    labels = final_labels(find_neighbors(compositions, threshold), compositions.members)
     with store.commit() as commit:
         written = commit.replace(
             ANNOTATED_PROTEINS,
-            labels.drop("set_id", "ec_number"),
-            annotated=F.count("donor_id"),
-        )
-        return report(
-            commit, "publish_annotations", proteins=written["rows"], annotations=written["annotated"]
+            labels.drop("set_id", "domains", "ec_number"),
+            annotations=F.count("donor_id"),
         )
+        return report(commit, "publish_annotations", proteins=written.pop("rows"), **written)
 
 
 def build_graph_from_flat_files(
@@ -115,27 +119,12 @@ def build_graph_from_flat_files(
 
     These sources hold no names or sequences, so the nodes have a table of their own layout.
     """
-    sets = materialize(
-        domain_sets_from_hits(hits)
-        .where("num_domains > 0")
-        .withColumnRenamed("accession", "protein_id")
-    )
     compositions = group_by_composition(
-        sets.drop("num_domains").join(curated_numbers(enzyme_records), "protein_id", "left")
+        domain_sets_from_hits(hits)
+        .selectExpr("accession AS protein_id", "domains")
+        .join(curated_numbers(enzyme_records), "protein_id", "left")
     )
-    neighbors = find_neighbors(compositions, threshold).materialized()
-    labels = compositions.attach(plurality_numbers(neighbors), degree_per_set(neighbors))
+    graph = plurality_graph(find_neighbors(compositions, threshold))
     with store.commit() as commit:
-        nodes = commit.replace(
-            DOMAIN_NODES,
-            sets.join(labels.drop("set_id"), "protein_id"),
-            annotated=F.expr("count_if(origin = 'propagated')"),
-        )
-        edges = commit.replace(EDGES, number_edges(similarity_edges(neighbors)))
-        return report(
-            commit,
-            "build_graph_from_flat_files",
-            nodes=nodes["rows"],
-            pairs=edges["rows"],
-            annotations=nodes["annotated"],
-        )
+        figures = _write_graph(graph, compositions, commit, DOMAIN_NODES)
+        return report(commit, "build_graph_from_flat_files", **figures)

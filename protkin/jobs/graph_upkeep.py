@@ -8,13 +8,12 @@ again leaves the nodes and edges exactly as they are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protkin.concurrency import concurrently
 from protkin.jobs.graph_build import GraphOptions
 from protkin.jobs.reports import Report, report
 from protkin.operators.graph import mutations
-from protkin.operators.graph.building import annotated_nodes, similarity_edges
 from protkin.operators.graph.model import Graph
-from protkin.operators.neighbors import find_neighbors
-from protkin.operators.proteins import as_proteins, compositions_of
+from protkin.operators.proteins import compositions_of
 from protkin.schemas import EDGES, NODE_COLUMNS, NODES
 from protkin.scratch import materialize, save
 from protkin.sources.store import Commit
@@ -30,12 +29,12 @@ def merge_nodes(stored: DataFrame, incoming: DataFrame, commit: Commit) -> Repor
     """Create the ``incoming`` nodes or overwrite the stored ones of their ids."""
     incoming = materialize(incoming)
     bookkeeping = incoming.drop(*NODE_COLUMNS[1:])
-    outcomes = commit.replace(
-        NODE_OUTCOMES,
-        mutations.with_outcomes(bookkeeping, stored, ["protein_id"], "overwritten"),
-        created=F.expr(_CREATED),
+    judged = mutations.with_outcomes(bookkeeping, stored, ["protein_id"], "overwritten")
+    outcomes, nodes = concurrently(
+        commit.spark,
+        lambda: commit.replace(NODE_OUTCOMES, judged, created=F.expr(_CREATED)),
+        lambda: commit.replace(NODES, mutations.upsert_nodes(stored, incoming)),
     )
-    nodes = commit.replace(NODES, mutations.upsert_nodes(stored, incoming))
     return report(
         commit,
         "merge_nodes",
@@ -71,18 +70,22 @@ def set_invalid_loads_aside(loads: DataFrame, commit: Commit) -> Report:
 
 def merge_loads(graph: Graph, loads: DataFrame, commit: Commit) -> None:
     """Merge a batch of protein pairs into the nodes and the edges."""
-    set_invalid_loads_aside(loads, commit)
-    merge_nodes(graph.nodes, mutations.loaded_nodes(loads), commit)
-    merge_edges(graph.edges, mutations.loaded_edges(loads), commit)
+    concurrently(
+        commit.spark,
+        lambda: set_invalid_loads_aside(loads, commit),
+        lambda: merge_nodes(graph.nodes, mutations.loaded_nodes(loads), commit),
+        lambda: merge_edges(graph.edges, mutations.loaded_edges(loads), commit),
+    )
 
 
 def load_release(graph: Graph, entries: DataFrame, commit: Commit, options: GraphOptions) -> None:
     """Build the annotated graph of a new release and merge it into the stored one."""
-    compositions = compositions_of(entries)
-    neighbors = find_neighbors(compositions, options.threshold, options.banding).materialized()
-    nodes = annotated_nodes(as_proteins(entries), neighbors, options.min_donor_similarity)
-    merge_nodes(graph.nodes, nodes.select(*NODE_COLUMNS), commit)
-    merge_edges(graph.edges, similarity_edges(neighbors), commit)
+    release = options.graph_of(entries, compositions_of(entries))
+    concurrently(
+        commit.spark,
+        lambda: merge_nodes(graph.nodes, release.nodes.select(*NODE_COLUMNS), commit),
+        lambda: merge_edges(graph.edges, release.edges, commit),
+    )
 
 
 def update_nodes(nodes: DataFrame, edits: DataFrame, commit: Commit) -> Report:
@@ -97,13 +100,12 @@ def delete_nodes(graph: Graph, edits: DataFrame, commit: Commit) -> Report:
     """Remove the nodes that an edit deletes, and every edge that touches them."""
     deleted = save(mutations.deleted_ids(graph.nodes, edits))
     remaining = mutations.delete_nodes(graph, deleted.frame)
-    return report(
-        commit,
-        "delete_nodes",
-        deleted=deleted.rows,
-        nodes=commit.replace(NODES, remaining.nodes)["rows"],
-        edges=commit.replace(EDGES, remaining.edges)["rows"],
+    nodes, edges = concurrently(
+        commit.spark,
+        lambda: commit.replace(NODES, remaining.nodes)["rows"],
+        lambda: commit.replace(EDGES, remaining.edges)["rows"],
     )
+    return report(commit, "delete_nodes", deleted=deleted.rows, nodes=nodes, edges=edges)
 
 
 def compact_edges(edges: DataFrame, commit: Commit) -> Report:

@@ -9,17 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from protkin.functions.labels import ec_numbers, majority
-from protkin.operators import similarity
 from protkin.operators.compositions import Compositions
-from protkin.operators.minhash import Banding
-from protkin.operators.neighbors import (
-    Neighbors,
-    nearest_per_set,
-    neighbors_around,
-    pairs_involving,
-    postings_of,
-)
-from protkin.operators.similarity import Threshold
+from protkin.operators.neighbors import Neighbors, pairs_involving, ranked_lists, sets_around
+from protkin.operators.skew import SkewedRows, lookup_join
 from protkin.scratch import materialize, read_together, save
 
 _LABELLED_PAIR_COLUMNS = (
@@ -31,29 +23,27 @@ _LABELLED_PAIR_COLUMNS = (
 )
 
 
-def first_donors(compositions: Compositions) -> DataFrame:
-    """Each set's labelled member with the smallest id: ``set_id``, ``donor_id``, ``annotation``."""
-    first = F.expr("min(struct(protein_id AS donor_id, ec_number AS annotation)) AS donor")
-    return compositions.labelled.groupBy("set_id").agg(first).select("set_id", "donor.*")
+def first_donor(condition: str = "true") -> str:
+    """An aggregate over a set's members: the labelled one with the smallest id, or null."""
+    donor = "struct(protein_id AS donor_id, ec_number AS annotation)"
+    return f"min({donor}) FILTER (WHERE ec_number IS NOT NULL AND {condition})"
 
 
-def best_donors(offers: DataFrame) -> DataFrame:
-    """Of the donors offered to each ``set_id``, the most similar; ties go to the smaller id."""
-    best = F.expr("min(struct(-similarity AS distance, donor_id, annotation)) AS best")
-    return (
-        offers.groupBy("set_id")
-        .agg(best)
-        .selectExpr("set_id", "best.donor_id", "best.annotation", "-best.distance AS similarity")
-    )
+def best_donor(donor: str, condition: str = "true") -> str:
+    """An aggregate over the :func:`first_donor` of similar sets: the most similar, or null."""
+    offer = f"struct(-similarity AS rank, {donor}.donor_id, {donor}.annotation, similarity)"
+    return f"min({offer}) FILTER (WHERE {donor} IS NOT NULL AND {condition})"
 
 
-def nearest_donors(neighbors: Neighbors) -> DataFrame:
-    """The labelled protein from which the unlabelled members of each set take their label."""
-    return best_donors(neighbors.offers(first_donors(neighbors.compositions)))
+def nearest_donors(neighbors: Neighbors, takers: DataFrame) -> DataFrame:
+    """For each ``set_id`` of ``takers``: ``donor_id``, its ``annotation`` and ``similarity``."""
+    return neighbors.nearest(takers, neighbors.compositions.labelled, 1).selectExpr(
+        "set_id", "neighbor_id AS donor_id", "neighbor_ec_number AS annotation", "similarity"
+    )
 
 
 def resolve_labels(offered: DataFrame) -> DataFrame:
-    """Settle between a row's own ``ec_number`` and the columns of :func:`best_donors`.
+    """Settle between a row's own ``ec_number`` and the columns of :func:`nearest_donors`.
 
     Those columns give way to ``final_ec_number``, its ``origin`` ('own', 'propagated' or 'none'),
     ``donor_id`` and ``donor_similarity``. An own label is never replaced.
@@ -68,34 +58,16 @@ def resolve_labels(offered: DataFrame) -> DataFrame:
     )
 
 
-def final_labels(neighbors: Neighbors) -> DataFrame:
-    """All members with their own label or, failing that, their nearest labelled neighbour's."""
-    compositions = neighbors.compositions
-    return resolve_labels(
-        compositions.attach(compositions.members, nearest_donors(neighbors), "left")
-    )
-
+def final_labels(neighbors: Neighbors, members: DataFrame) -> DataFrame:
+    """``members`` with their own label or, failing that, their nearest labelled neighbour's."""
+    donors = nearest_donors(neighbors, members.where("ec_number IS NULL"))
+    return resolve_labels(neighbors.compositions.attach(members, donors, "left"))
 
-def approximate_donors(
-    compositions: Compositions, threshold: Threshold, banding: Banding
-) -> DataFrame:
-    """A nearest or nearly nearest donor for unlabelled proteins, found by MinHash.
 
-    A composition with a labelled member needs no search. The others are compared with labelled
-    compositions only.
-    """
-    donors = materialize(first_donors(compositions).join(compositions.sets, "set_id", "semi"))
-    postings = postings_of(compositions, threshold, banding)
-    candidates = similarity.candidates_between(
-        postings.join(donors, "set_id", "anti"), postings.join(donors, "set_id", "semi"), threshold
-    )
-    found = (
-        similarity.score(candidates, compositions.sets, compositions.sets, threshold)
-        .join(donors.withColumnRenamed("set_id", "set_b"), "set_b")
-        .withColumnRenamed("set_a", "set_id")
-    )
-    chosen = best_donors(found).unionByName(donors.withColumn("similarity", F.lit(1.0)))
-    annotated = compositions.attach(compositions.unlabelled, chosen)
+def new_annotations(neighbors: Neighbors) -> DataFrame:
+    """The unlabelled proteins that have a labelled neighbour, each with the nearest one."""
+    unlabelled = neighbors.compositions.unlabelled
+    annotated = neighbors.compositions.attach(unlabelled, nearest_donors(neighbors, unlabelled))
     return annotated.select("protein_id", "donor_id", "annotation", "similarity")
 
 
@@ -106,22 +78,21 @@ def labelled_neighbor_lists(neighbors: Neighbors) -> DataFrame:
     only the label matters, :func:`final_labels` finds it without any list.
     """
     compositions = neighbors.compositions
-    offers = compositions.expand(
-        neighbors.links,
-        compositions.labelled.selectExpr("set_id AS other_set", "protein_id", "ec_number"),
-        "other_set",
+    donors = compositions.labelled.where("set_id IS NOT NULL")
+    offers = neighbors.offers(
+        compositions.members, donors.select("protein_id", "ec_number", "domains")
     )
-    entry = F.struct((-F.col("similarity")).alias("distance"), "protein_id", "ec_number")
-    per_set = offers.groupBy("set_id").agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+    entry = "struct(-similarity AS rank, protein_id, ec_number, similarity)"
+    per_set = offers.groupBy("set_id").agg(F.expr(f"sort_array(collect_list({entry})) AS ranked"))
     return (
         compositions.attach(compositions.members, per_set)
+        .where("size(ranked) > int(ec_number IS NOT NULL)")
         .selectExpr("protein_id", "filter(ranked, n -> n.protein_id != protein_id) AS ranked")
-        .where("size(ranked) > 0")
         .selectExpr(
             "protein_id",
             "ranked.protein_id AS neighbors",
             "ranked.ec_number AS neighbor_ec_numbers",
-            "transform(ranked.distance, distance -> -distance) AS similarities",
+            "ranked.similarity AS similarities",
             "ranked[0].ec_number AS annotation",
         )
     )
@@ -129,23 +100,22 @@ def labelled_neighbor_lists(neighbors: Neighbors) -> DataFrame:
 
 def pairs_with_label(neighbors: Neighbors) -> DataFrame:
     """The pairs of neighbours in which at least one protein has a label to pass on."""
-    members = neighbors.compositions.members.withColumn("labelled", F.isnotnull("ec_number"))
-    return pairs_involving(neighbors, members, "labelled").selectExpr(*_LABELLED_PAIR_COLUMNS)
+    compositions, labelled = neighbors.compositions, "ec_number IS NOT NULL"
+    around = sets_around(neighbors, labelled)
+    pairs = pairs_involving(compositions, around, compositions.members, labelled)
+    return pairs.selectExpr(*_LABELLED_PAIR_COLUMNS)
 
 
-def spot_check(compositions: Compositions, flag: str, threshold: Threshold) -> DataFrame:
-    """The pairs of the members with a true ``flag``, with both labels before and after annotation.
+def spot_check(neighbors: Neighbors, condition: str) -> DataFrame:
+    """The pairs of the members that meet ``condition``, with labels before and after annotation.
 
     Only two hops around those proteins are searched: their partners, and the partners' donors.
     """
-    postings = postings_of(compositions, threshold)
-    flagged = compositions.members.where(flag)
-    near = neighbors_around(compositions, postings, flagged, threshold).materialized()
-    shown = near.links.select("set_id").distinct()
-    donors = nearest_donors(neighbors_around(compositions, postings, shown, threshold))
-    members = compositions.attach(compositions.members, shown.join(donors, "set_id", "left"))
-    labelled = resolve_labels(members).drop("origin", "donor_id", "donor_similarity")
-    return pairs_involving(near, materialize(labelled), flag).selectExpr(
+    compositions = neighbors.compositions
+    around = materialize(sets_around(neighbors, condition))
+    shown = compositions.attach(compositions.members, around.selectExpr("set_b set_id").distinct())
+    labelled = final_labels(neighbors, shown).drop("domains", "origin", "donor_id")
+    return pairs_involving(compositions, around, materialize(labelled), condition).selectExpr(
         *_LABELLED_PAIR_COLUMNS,
         "a.final_ec_number AS final_ec_number_a",
         "b.final_ec_number AS final_ec_number_b",
@@ -156,7 +126,7 @@ def majority_vote(neighbors: Neighbors, voters: int) -> DataFrame:
     """For unlabelled proteins, the commonest label among their nearest labelled ``voters``."""
     compositions = neighbors.compositions
     winners = (
-        nearest_per_set(neighbors, compositions.labelled, voters)
+        ranked_lists(neighbors.nearest(compositions.unlabelled, compositions.labelled, voters))
         .withColumn("winner", majority(F.col("nearest")))
         .selectExpr(
             "set_id",
@@ -170,6 +140,16 @@ def majority_vote(neighbors: Neighbors, voters: int) -> DataFrame:
     return compositions.attach(unlabelled, winners).drop("set_id")
 
 
+def _holders(members: DataFrame) -> DataFrame:
+    """How many ``holders`` each ``label`` has among the members of each ``other_set``."""
+    return (
+        members.where("set_id IS NOT NULL")
+        .groupBy("set_id", "domains", "ec_number")
+        .count()
+        .toDF("other_set", "domains", "label", "holders")
+    )
+
+
 def weighted_scores(neighbors: Neighbors) -> DataFrame:
     """For unlabelled proteins, every single EC number of their neighbours with its support.
 
@@ -177,20 +157,19 @@ def weighted_scores(neighbors: Neighbors) -> DataFrame:
     ``relevance`` is that weight's share of the weight of all neighbours with any number.
     """
     compositions = neighbors.compositions
-    # Every labelled protein also votes for a null candidate, whose weight is then the total.
     ballots = (
-        compositions.labelled.select("set_id", ec_numbers("ec_number").alias("numbers"))
+        _holders(compositions.labelled)
+        .select("holders", ec_numbers("label").alias("numbers"), "domains")
         .where("size(numbers) > 0")
-        .selectExpr("set_id", "explode(array_append(numbers, string(NULL))) AS candidate_ec")
-        .groupBy("set_id", "candidate_ec")
-        .count()
     )
-    total = F.expr("max(if(candidate_ec IS NULL, weight, NULL)) OVER (PARTITION BY set_id)")
+    # Every ballot also goes to a null candidate, whose weight is then the total.
+    total = "max(if(candidate_ec IS NULL, weight, NULL)) OVER (PARTITION BY set_id)"
     scores = (
-        neighbors.offers(ballots)
+        neighbors.offers(compositions.unlabelled, ballots)
+        .selectExpr("*", "explode(array_append(numbers, string(NULL))) AS candidate_ec")
         .groupBy("set_id", "candidate_ec")
-        .agg(F.sum("count").alias("votes"), F.expr("sum(count * similarity) AS weight"))
-        .withColumn("relevance", F.col("weight") / total)
+        .agg(F.expr("sum(holders) AS votes"), F.expr("sum(holders * similarity) AS weight"))
+        .selectExpr("*", f"weight / {total} AS relevance")
         .where("candidate_ec IS NOT NULL")
     )
     unlabelled = compositions.unlabelled.select("set_id", "protein_id")
@@ -199,37 +178,25 @@ def weighted_scores(neighbors: Neighbors) -> DataFrame:
     )
 
 
-def plurality_numbers(neighbors: Neighbors) -> DataFrame:
-    """Fill null ``ec_numbers`` lists with the numbers that most neighbours own, ties included.
+def plurality_numbers(compositions: Compositions, links: DataFrame) -> DataFrame:
+    """For each ``set_id``, the ``winners``: the numbers that most neighbours own, ties included.
 
-    Gives all members, with ``ec_numbers`` never null and its ``origin``.
+    Members have lists of ``ec_numbers``; ``links`` are saved pairs of sets, seen from both sides.
     """
-    compositions = neighbors.compositions
     owners = (
-        compositions.members.select("set_id", F.explode("ec_numbers").alias("number"))
-        .groupBy("set_id", "number")
+        compositions.members.selectExpr("set_id AS other_set", "explode(ec_numbers) AS number")
+        .groupBy("other_set", "number")
         .count()
     )
     most_votes = F.rank().over(Window.partitionBy("set_id").orderBy(F.desc("votes")))
-    winners = (
-        neighbors.offers(owners)
+    return (
+        lookup_join(links.selectExpr("own.set_id", "other.set_id AS other_set"), owners, "other_set")
         .groupBy("set_id", "number")
-        .agg(F.sum("count").alias("votes"))
+        .agg(F.expr("sum(count) AS votes"))
         .withColumn("rank", most_votes)
         .where("rank = 1")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("number")).alias("winners"))
-    )
-    origin = (
-        F.when(F.isnotnull("ec_numbers"), "own")
-        .when(F.isnotnull("winners"), "propagated")
-        .otherwise("none")
-    )
-    return (
-        compositions.attach(compositions.members, winners, "left")
-        .withColumn("origin", origin)
-        .withColumn("ec_numbers", F.expr("coalesce(ec_numbers, winners, array())"))
-        .drop("winners")
+        .agg(F.expr("sort_array(collect_list(number)) AS winners"))
     )
 
 
@@ -242,16 +209,14 @@ def propagate_labels(neighbors: Neighbors) -> DataFrame:
     last hop can have unlabelled neighbours, so they alone vote.
     """
     compositions = neighbors.compositions
-    waiting = compositions.unlabelled.groupBy("set_id").agg(F.count("*").alias("takers"))
-    links = materialize(neighbors.links.join(waiting, "set_id"))
-    voters = compositions.labelled.groupBy("set_id", "ec_number").count()
-    hops = []
-    while not hops or hops[-1].rows:
-        offers = links.join(voters.toDF("other_set", "label", "holders"), "other_set")
-        if hops:
-            offers = offers.join(read_together(hops), "set_id", "anti")
-        hops.append(save(_most_held(offers).withColumn("hop", F.lit(len(hops) + 1))))
-        voters = hops[-1].frame.select("set_id", "label", "takers")
+    offers = materialize(neighbors.offers(compositions.unlabelled, _holders(compositions.members)))
+    pending = offers.where("label IS NULL AND set_id != other_set").drop("label")
+    relays = SkewedRows(pending, "other_set")
+    hops = [save(_most_held(offers.where("label IS NOT NULL"), hop=1))]
+    while hops[-1].rows:
+        heard = relays.join(hops[-1].frame.selectExpr("set_id AS other_set", "label"))
+        unreached = heard.join(read_together(hops), "set_id", "anti")
+        hops.append(save(_most_held(unreached, hop=len(hops) + 1)))
     return compositions.attach(compositions.members, read_together(hops), "left").selectExpr(
         "protein_id",
         "coalesce(ec_number, label) AS ec_number",
@@ -259,10 +224,10 @@ def propagate_labels(neighbors: Neighbors) -> DataFrame:
     )
 
 
-def _most_held(offers: DataFrame) -> DataFrame:
+def _most_held(offers: DataFrame, hop: int) -> DataFrame:
     return (
-        offers.groupBy("set_id", "takers", "label")
-        .agg(F.sum("holders").alias("votes"), F.max("similarity").alias("nearest"))
-        .groupBy("set_id", "takers")
-        .agg(F.expr("min(struct(-votes, -nearest, label)).label AS label"))
+        offers.groupBy("set_id", "label")
+        .agg(F.expr("sum(holders) AS votes"), F.expr("max(similarity) AS nearest"))
+        .groupBy("set_id")
+        .agg(F.expr("min(struct(-votes, -nearest, label)).label AS label"), F.expr(f"{hop} AS hop"))
     )

@@ -1,91 +1,84 @@
 """What a feed of new and revised proteins does to the similarity edges and the annotations."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protkin.functions.domains import domain_list, domain_set
-from protkin.operators.annotation import final_labels
-from protkin.operators.compositions import Compositions, group_by_composition
-from protkin.operators.neighbors import (
-    find_neighbors,
-    neighbors_around,
-    pairs_involving,
-    postings_of,
-)
+from protkin.functions.domains import domain_list
+from protkin.operators.annotation import best_donor, first_donor
+from protkin.operators.compositions import Compositions, group_by_composition, sets_of
+from protkin.operators.neighbors import Neighbors, pairs_involving, sets_around
 from protkin.operators.proteins import distinct_entries, latest_deliveries
-from protkin.operators.similarity import Threshold
+
+_STATES = ("old", "new")
 
 
 def protein_versions(entries: DataFrame, deliveries: DataFrame) -> Compositions:
-    """The proteins before and after the deliveries, grouped together so that one search serves both.
+    """The proteins before and after the deliveries, together, so that one search serves both.
 
-    A member is ``in_old``, ``in_new`` or, if no delivery names it, both. It has ``moved`` if the
-    protein's domain set differs between the two states.
+    A member is ``in_old``, ``in_new`` or, unless it is ``in_feed``, both. It has ``moved`` if the
+    protein's domain text differs between the two states.
     """
-    version = F.struct("ec_number", domain_set(domain_list("interpro")).alias("domains"))
-    old = distinct_entries(entries).select("accession", version.alias("old"))
+    version = "struct(ec_number, interpro)"
+    old = distinct_entries(entries).selectExpr("accession", f"{version} AS old")
     new = latest_deliveries(
         deliveries.select("accession", "published_at", "delivery_id", "ec_number", "interpro")
-    ).select("accession", version.alias("new"))
+    ).selectExpr("accession", f"{version} AS new")
     versions = (
         old.join(new, "accession", "full")
         .selectExpr(
             "accession AS protein_id",
             "new IS NOT NULL AS in_feed",
-            "new IS NOT NULL AND old.domains IS DISTINCT FROM new.domains AS moved",
+            "new IS NOT NULL AND old.interpro IS DISTINCT FROM new.interpro AS moved",
             "stack(2, old, true, new IS NULL, new, false, true) AS (version, in_old, in_new)",
         )
         .where("version IS NOT NULL")
+        .select("*", "version.ec_number", domain_list("version.interpro").alias("domains"))
     )
-    return group_by_composition(versions.select("*", "version.*").drop("version"))
+    return group_by_composition(versions.drop("version"))
 
 
-def pair_changes(versions: Compositions, threshold: Threshold) -> DataFrame:
+def pair_changes(versions: Neighbors) -> DataFrame:
     """The edges that are 'added', 'removed' or 'rescored' between the two states.
 
     Only edges of proteins that moved can change, so only their surroundings are searched.
     """
-    members = versions.members.select("set_id", "protein_id", "moved", "in_old", "in_new")
-    postings = postings_of(versions, threshold)
-    near = neighbors_around(versions, postings, members.where("moved"), threshold)
+    members = versions.compositions.members.drop("in_feed", "ec_number")
     change_kind = (
         F.when(F.isnull("old_similarity"), "added")
         .when(F.isnull("new_similarity"), "removed")
         .otherwise("rescored")
     )
     return (
-        pairs_involving(near, members, "moved")
-        .groupBy(F.col("a.protein_id").alias("protein1"), F.col("b.protein_id").alias("protein2"))
+        pairs_involving(versions.compositions, sets_around(versions, "moved"), members, "moved")
+        .groupBy(F.expr("a.protein_id AS protein1"), F.expr("b.protein_id AS protein2"))
         .agg(
             F.expr("max(similarity) FILTER (WHERE a.in_old AND b.in_old) AS old_similarity"),
             F.expr("max(similarity) FILTER (WHERE a.in_new AND b.in_new) AS new_similarity"),
         )
         .where("old_similarity IS DISTINCT FROM new_similarity")
-        .select(
-            "protein1",
-            "protein2",
-            change_kind.alias("change_kind"),
-            "old_similarity",
-            "new_similarity",
-        )
+        .withColumn("change_kind", change_kind)
+        .select("protein1", "protein2", "change_kind", "old_similarity", "new_similarity")
     )
 
 
-def annotation_changes(versions: Compositions, threshold: Threshold) -> DataFrame:
+def annotation_changes(versions: Neighbors) -> DataFrame:
     """The proteins whose final label differs between the two states."""
-    neighbors = find_neighbors(versions, threshold).materialized()
-
-    def labels(state: str) -> DataFrame:
-        present = replace(versions, members=versions.members.where(f"in_{state}"))
-        return final_labels(replace(neighbors, compositions=present)).selectExpr(
-            "protein_id", "in_feed", f"final_ec_number AS {state}_ec_number"
-        )
-
+    compositions = versions.compositions
+    donors = sets_of(compositions.labelled, *(f"{first_donor(f'in_{s}')} AS {s}" for s in _STATES))
+    annotations = (
+        versions.offers(compositions.unlabelled, donors.drop("set_id"))
+        .groupBy("set_id")
+        .agg(*(F.expr(f"{best_donor(state)}.annotation AS {state}") for state in _STATES))
+    )
+    final_labels = (
+        F.expr(f"max(coalesce(ec_number, {state})) FILTER (WHERE in_{state}) AS {state}_ec_number")
+        for state in _STATES
+    )
     return (
-        labels("new")
-        .join(labels("old").drop("in_feed"), "protein_id", "left")
+        compositions.attach(compositions.members, annotations, "left")
+        .where("in_feed OR old IS DISTINCT FROM new")
+        .groupBy("protein_id", "in_feed")
+        .agg(*final_labels)
         .where("old_ec_number IS DISTINCT FROM new_ec_number")
         .select("protein_id", "old_ec_number", "new_ec_number", "in_feed")
     )

@@ -8,33 +8,33 @@ shared by a third of all proteins costs one row in that work, not the square of
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protkin.functions.domains import domain_set, set_digest
 from protkin.operators import skew
-from protkin.scratch import materialize, save
+from protkin.operators.census import Census
+from protkin.scratch import save
 
 
 @dataclass(frozen=True)
 class Compositions:
-    """The distinct domain sets of some proteins, and which protein has which.
+    """Some proteins and the domain set of each.
 
     Attributes:
-        members: the proteins, with ``set_id`` in place of ``domains``; those without domains too.
-        sets: ``set_id``, ``domains`` and the number of ``proteins`` of each non-empty set.
+        members: the saved proteins with their sorted set of ``domains`` and its ``set_id``, which
+            is null for the empty set.
+        census: the common domains and sets among them.
         proteins: the number of members.
         without_domains: the number of members whose set is empty.
-        largest: the number of proteins in the most common composition.
-        total_domains: the sizes of all sets added up.
+        longest: the size of the largest set.
     """
 
     members: DataFrame
-    sets: DataFrame
+    census: Census
     proteins: int
     without_domains: int
-    largest: int
-    total_domains: int
+    longest: int
 
     @property
     def labelled(self) -> DataFrame:
@@ -46,41 +46,44 @@ class Compositions:
         """The members that lack an EC number."""
         return self.members.where("ec_number IS NULL")
 
-    def sets_of(self, rows: DataFrame) -> DataFrame:
-        """The sets whose ``set_id`` occurs in ``rows``."""
-        return self.sets.join(rows.select("set_id").distinct(), "set_id", "semi")
-
     def attach(self, members: DataFrame, per_set: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each of ``members`` the one row that ``per_set`` holds for its set."""
-        if self.largest <= skew.ROWS_PER_CELL:
-            return members.join(per_set, "set_id", how)
-        return skew.lookup_join(members, per_set, "set_id", how=how)
+        """Inner or left join of ``members`` with the few rows that ``per_set`` holds for a set."""
+        grids = {}
+        if self.proteins > skew.ROWS_PER_CELL:
+            grids = skew.slice_left(members, self.census.common_sets, skew.ROWS_PER_CELL)
+        with_domains = members.where("set_id IS NOT NULL")
+        joined = skew.join_in_cells(with_domains, per_set, ["set_id"], grids, how)
+        if how == "inner":
+            return joined
+        return joined.unionByName(members.where("set_id IS NULL"), allowMissingColumns=True)
 
     def expand(self, rows: DataFrame, members: DataFrame, key: str = "set_id") -> DataFrame:
-        """Repeat each of ``rows`` for every one of ``members`` whose set it names in ``key``."""
-        if self.largest <= math.isqrt(skew.ROWS_PER_CELL):
-            return rows.join(members, key)
-        return skew.balanced_join(materialize(rows), members, key)
-
+        """Repeat each of any number of ``rows`` for all ``members`` of the set named in ``key``."""
+        grids = skew.slice_left(members, self.census.common_sets, math.isqrt(skew.ROWS_PER_CELL))
+        return skew.join_in_cells(members, rows, [key], grids)
 
-def group_by_composition(proteins: DataFrame, **totals: Column) -> Compositions:
-    """Group rows by the set of their ``domains``; their other columns stay with the members.
 
-    ``totals`` are further aggregates over the members, kept as columns of the sets.
-    """
-    keyed = materialize(
+def group_by_composition(proteins: DataFrame) -> Compositions:
+    """Group rows by the set of their ``domains``; their other columns stay with the members."""
+    members = save(
         proteins.withColumn("domains", domain_set("domains")).withColumn(
-            "set_id", set_digest("domains")
-        )
-    )
-    sets = save(
-        keyed.groupBy("set_id", "domains").agg(
-            F.count("*").alias("proteins"), *(total.alias(name) for name, total in totals.items())
+            "set_id", F.when(F.expr("size(domains) > 0"), set_digest("domains"))
         ),
-        proteins=F.sum("proteins"),
-        without_domains=F.expr("sum(if(size(domains) = 0, proteins, 0))"),
-        largest=F.max("proteins"),
-        total_domains=F.sum(F.size("domains")),
+        without_domains=F.expr("count_if(set_id IS NULL)"),
+        longest=F.expr("coalesce(max(size(domains)), 0)"),
     )
-    figures = {name: total or 0 for name, total in sets.totals.items() if name != "rows"}
-    return Compositions(keyed.drop("domains"), sets.frame.where("size(domains) > 0"), **figures)
+    return Compositions(
+        members.frame,
+        Census(members.frame, members.rows),
+        members.rows,
+        members.totals["without_domains"],
+        members.totals["longest"],
+    )
+
+
+def sets_of(members: DataFrame, *totals: str) -> DataFrame:
+    """``set_id`` and ``domains`` of each non-empty set of ``members``, with SQL aggregates."""
+    with_domains = members.where("set_id IS NOT NULL")
+    if not totals:
+        return with_domains.select("set_id", "domains").distinct()
+    return with_domains.groupBy("set_id", "domains").agg(*map(F.expr, totals))

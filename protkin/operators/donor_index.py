@@ -1,15 +1,15 @@
 """Labelled proteins, prepared once so that batches of new proteins can be annotated from them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from protkin.operators import similarity
 from protkin.operators.annotation import resolve_labels
-from protkin.operators.compositions import group_by_composition
+from protkin.operators.compositions import group_by_composition, sets_of
+from protkin.operators.neighbors import find_neighbors, keep_nearest, ranked_lists
 from protkin.operators.proteins import compositions_of
-from protkin.operators.ranking import first_per_group
 from protkin.operators.similarity import Threshold
-from protkin.scratch import materialize
+
+# A batch is broadcast if its postings cannot hold more domains than this, some tens of megabytes.
+MAX_BROADCAST_DOMAINS = 4_000_000
 
 # A protein never takes its own earlier version's label, so a second choice is kept for each set.
 _CHOICES = 2
@@ -18,23 +18,12 @@ _CHOICES = 2
 class DonorIndex:
     """The labelled proteins of an export and their postings, saved on shared storage.
 
-    Annotating a small batch scans these tables but shuffles only the rows that it matches.
+    Annotating a small batch scans the postings but shuffles only those that it matches.
     """
 
     def __init__(self, entries: DataFrame, threshold: Threshold) -> None:
         donors = compositions_of(entries.where("ec_number IS NOT NULL"))
-        self._threshold = threshold
-        self._sets = donors.sets
-        self._frequent = materialize(similarity.frequent_domains(donors))
-        self._postings = self._postings_of(donors.sets)
-        self._leaders = materialize(
-            first_per_group(donors.members, "set_id", ["protein_id"], _CHOICES).selectExpr(
-                "set_id AS set_b", "protein_id AS donor_id", "ec_number AS annotation"
-            )
-        )
-
-    def _postings_of(self, sets: DataFrame) -> DataFrame:
-        return materialize(similarity.prefix_postings(sets, self._frequent, self._threshold))
+        self._index = find_neighbors(donors, threshold).index_of(donors.members, _CHOICES).saved()
 
     def annotate(self, proteins: DataFrame) -> DataFrame:
         """Settle the label of rows with ``accession``, ``ec_number`` and ``domains``.
@@ -42,20 +31,17 @@ class DonorIndex:
         The donor is the most similar indexed protein of another accession. The result has the
         columns of :func:`~protkin.operators.annotation.resolve_labels`.
         """
-        batch = group_by_composition(proteins, labelled=F.count("ec_number"))
-        postings = self._postings_of(batch.sets.where("labelled < proteins"))
-        candidates = similarity.candidates_between(postings, self._postings, self._threshold)
-        scored = similarity.score(candidates, batch.sets, self._sets, self._threshold)
-        offers = scored.join(self._leaders, "set_b").withColumnRenamed("set_a", "set_id")
-        choice = F.struct("place", "donor_id", "annotation", "similarity")
-        choices = (
-            first_per_group(offers, "set_id", [F.desc("similarity"), "donor_id"], _CHOICES)
-            .groupBy("set_id")
-            .agg(F.sort_array(F.collect_list(choice)).alias("choices"))
-        )
-        chosen = (
+        batch = group_by_composition(proteins)
+        is_small = batch.proteins * batch.longest**2 <= MAX_BROADCAST_DOMAINS
+        matches = self._index.match(sets_of(batch.unlabelled), broadcast=is_small)
+        choices = ranked_lists(keep_nearest(matches, _CHOICES))
+        return resolve_labels(
             batch.attach(batch.members, choices, "left")
-            .withColumn("donor", F.expr("get(filter(choices, c -> c.donor_id != accession), 0)"))
-            .selectExpr("* EXCEPT (set_id, choices, donor)", "donor.*")
+            .selectExpr("*", "get(filter(nearest, n -> n.neighbor_id != accession), 0) AS donor")
+            .selectExpr(
+                "* EXCEPT (set_id, domains, nearest, donor)",
+                "donor.neighbor_id AS donor_id",
+                "donor.ec_number AS annotation",
+                "donor.similarity",
+            )
         )
-        return resolve_labels(chosen.drop("place"))

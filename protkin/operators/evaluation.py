@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from protkin.functions.domains import domain_list
 from protkin.functions.labels import SIMILARITY_BANDS, ec_pieces, majority, similarity_band
-from protkin.operators import similarity
-from protkin.operators.annotation import nearest_donors
-from protkin.operators.compositions import Compositions, group_by_composition
+from protkin.operators.annotation import nearest_donors, new_annotations
+from protkin.operators.compositions import Compositions, group_by_composition, sets_of
 from protkin.operators.minhash import Banding
 from protkin.operators.neighbors import (
+    PROTEIN_COUNT,
+    PROTEIN_PAIRS,
     Neighbors,
-    count_protein_pairs,
     find_neighbors,
+    from_both_sides,
     nearest_others,
-    postings_of,
+    ranked_lists,
 )
 from protkin.operators.ranking import first_overall
 from protkin.operators.similarity import Threshold
@@ -32,8 +33,7 @@ def stage_counts(entries: DataFrame, threshold: Threshold) -> DataFrame:
             "ec_number",
             F.isnotnull("interpro").alias("has_interpro"),
             domain_list("interpro").alias("domains"),
-        ),
-        labelled=F.count("ec_number"),
+        )
     )
     of_rows = {
         "raw_rows": "sum(copies)",
@@ -49,13 +49,11 @@ def stage_counts(entries: DataFrame, threshold: Threshold) -> DataFrame:
         "nodes": "sum(if(near > 1, proteins, 0))",
         "isolated": "count_if(near = 1)",
     }
-    sizes = compositions.sets.drop("domains")
+    neighbors = find_neighbors(compositions, threshold)
     per_set = (
-        find_neighbors(compositions, threshold)
-        .offers(sizes)
-        .groupBy("set_id")
-        .agg(F.sum("proteins").alias("near"), F.sum("labelled").alias("near_labelled"))
-        .join(sizes, "set_id")
+        from_both_sides(neighbors.set_pairs(PROTEIN_COUNT, "count(ec_number) AS labelled"))
+        .groupBy("own.set_id", "own.proteins", "own.labelled")
+        .agg(F.expr("sum(other.proteins) AS near"), F.expr("sum(other.labelled) AS near_labelled"))
     )
     return _stage_rows(compositions.members, of_rows).union(_stage_rows(per_set, of_sets))
 
@@ -68,18 +66,14 @@ def _stage_rows(rows: DataFrame, stages: dict[str, str]) -> DataFrame:
 def coverage(neighbors: Neighbors) -> DataFrame:
     """The share of unlabelled proteins that gain a label, per ``organism`` and over all."""
     compositions = neighbors.compositions
-    reached = (
-        neighbors.offers(compositions.labelled.select("set_id").distinct())
-        .selectExpr("set_id", "true AS reached")
-        .distinct()
-    )
+    donors = nearest_donors(neighbors, compositions.unlabelled)
     per_organism = (
-        compositions.attach(compositions.members, reached, "left")
+        compositions.attach(compositions.members, donors, "left")
         .groupBy(F.expr("coalesce(organism, '') AS organism"))
         .agg(
             F.expr("count(1) AS proteins"),
             F.expr("count_if(ec_number IS NULL) AS unannotated"),
-            F.expr("count_if(ec_number IS NULL AND reached) AS gained"),
+            F.expr("count_if(ec_number IS NULL AND similarity IS NOT NULL) AS gained"),
         )
     )
     totals = [f"coalesce(sum({name}), 0)" for name in ("proteins", "unannotated", "gained")]
@@ -91,12 +85,9 @@ def coverage(neighbors: Neighbors) -> DataFrame:
 
 
 def left_out_annotations(neighbors: Neighbors) -> DataFrame:
-    """Labelled members with the ``annotation`` and ``similarity`` that they would get unlabelled."""
-    return (
-        nearest_others(neighbors, neighbors.compositions.labelled, 1)
-        .withColumn("donor", F.explode("nearest"))
-        .selectExpr("* EXCEPT (nearest, donor)", "donor.ec_number AS annotation", "donor.similarity")
-    )
+    """Labelled members with the ``annotation`` and ``similarity`` they would get unlabelled."""
+    nearest = nearest_others(neighbors, neighbors.compositions.labelled, 1)
+    return nearest.withColumnRenamed("neighbor_ec_number", "annotation")
 
 
 def accuracy(neighbors: Neighbors) -> DataFrame:
@@ -119,7 +110,6 @@ def accuracy(neighbors: Neighbors) -> DataFrame:
 
 def compare_with_curated(neighbors: Neighbors, curated: DataFrame) -> DataFrame:
     """Judge each propagated label by the protein's sorted ``ec_numbers`` in ``curated``."""
-    compositions = neighbors.compositions
     given = F.sort_array(F.array_distinct(ec_pieces("annotation")))
     verdict = (
         F.when(given == F.col("ec_numbers"), "equal")
@@ -127,7 +117,7 @@ def compare_with_curated(neighbors: Neighbors, curated: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return (
-        compositions.attach(compositions.unlabelled, nearest_donors(neighbors))
+        new_annotations(neighbors)
         .join(curated, "protein_id")
         .select(
             "protein_id",
@@ -150,14 +140,17 @@ def search_vote_parameters(
     grid = [(count, float(threshold)) for count in voter_counts for threshold in thresholds]
     settings = ", ".join(f"struct({n} AS n_neighbors, {t!r}D AS threshold)" for n, t in grid)
     neighbors = find_neighbors(compositions, Threshold(min(thresholds)))
-    voters = F.expr("slice(filter(nearest, n -> n.similarity > threshold), 1, n_neighbors)")
-    examples = nearest_others(neighbors, compositions.labelled, max(voter_counts))
+    labelled = compositions.labelled
+    nearest = ranked_lists(neighbors.nearest(labelled, labelled, max(voter_counts) + 1))
+    eligible = "filter(nearest, n -> n.similarity > threshold AND n.neighbor_id != protein_id)"
     # An example without voters predicts nothing, but keeps every setting in the result.
-    no_voters = examples.sparkSession.range(1, numPartitions=1).select()
+    no_voters = labelled.sparkSession.range(1, numPartitions=1).select()
     scores = (
-        examples.unionByName(no_voters, allowMissingColumns=True)
-        .selectExpr("ec_number", "nearest", f"inline(array({settings}))")
-        .withColumn("prediction", majority(voters)["ec_number"])
+        compositions.attach(labelled, nearest)
+        .unionByName(no_voters, allowMissingColumns=True)
+        .selectExpr("*", f"inline(array({settings}))")
+        .selectExpr("*", f"slice({eligible}, 1, n_neighbors) AS voters")
+        .withColumn("prediction", majority(F.col("voters"))["ec_number"])
         .groupBy("n_neighbors", "threshold")
         .agg(
             F.count("prediction").alias("predicted"),
@@ -172,9 +165,10 @@ def search_vote_parameters(
 
 def recall_report(compositions: Compositions, threshold: Threshold, banding: Banding) -> DataFrame:
     """Run the exact and the MinHash search and compare their protein pairs by similarity band."""
-    exact = find_neighbors(compositions, threshold).set_pairs
-    approximate = find_neighbors(compositions, threshold, banding).set_pairs
-    compared = _compare_searches(compositions, exact, approximate)
+    compared = _compare_searches(
+        find_neighbors(compositions, threshold).set_pairs(PROTEIN_COUNT),
+        find_neighbors(compositions, threshold, banding).set_pairs(PROTEIN_COUNT),
+    )
 
     def band_row(band: str) -> str:
         return f"""struct(
@@ -195,35 +189,30 @@ def comparisons_saved(
     compositions: Compositions, threshold: Threshold, banding: Banding
 ) -> DataFrame:
     """One row that sets the protein pairs a MinHash search proposes against all and true pairs."""
-    exact = find_neighbors(compositions, threshold).set_pairs.drop("similarity")
-    candidates = similarity.candidates_within(
-        postings_of(compositions, threshold, banding), threshold
-    ).union(compositions.sets.select("set_id", "set_id"))
-    proteins = compositions.sets.selectExpr("coalesce(sum(proteins), 0)").scalar()
-    return (
-        _compare_searches(compositions, exact, candidates)
-        .selectExpr(
-            f"{_pairs_where('is_true')} AS true_pairs",
-            f"{_pairs_where('is_proposed')} AS candidate_pairs",
-            f"{_pairs_where('is_true AND is_proposed')} AS found_pairs",
-        )
-        .withColumn("proteins", proteins)
-        .selectExpr("proteins", "proteins * (proteins - 1) DIV 2 AS all_pairs", "* EXCEPT (proteins)")
-        .withColumn("saved_share", 1 - F.try_divide("candidate_pairs", "all_pairs"))
+    approximate = find_neighbors(compositions, threshold, banding).search
+    compared = _compare_searches(
+        find_neighbors(compositions, threshold).set_pairs(PROTEIN_COUNT),
+        approximate.candidates(sets_of(compositions.members, PROTEIN_COUNT)),
     )
+    proteins = compositions.proteins - compositions.without_domains
+    return compared.selectExpr(
+        f"{proteins}L AS proteins",
+        f"{proteins * (proteins - 1) // 2}L AS all_pairs",
+        f"{_pairs_where('is_true')} AS true_pairs",
+        f"{_pairs_where('is_proposed')} AS candidate_pairs",
+        f"{_pairs_where('is_true AND is_proposed')} AS found_pairs",
+    ).withColumn("saved_share", 1 - F.try_divide("candidate_pairs", "all_pairs"))
 
 
-def _compare_searches(
-    compositions: Compositions, true_pairs: DataFrame, proposed_pairs: DataFrame
-) -> DataFrame:
+def _compare_searches(true_pairs: DataFrame, proposed_pairs: DataFrame) -> DataFrame:
     """Each pair of sets from either search, with ``is_true``, ``is_proposed`` and its ``pairs``."""
-    flagged = (
-        true_pairs.selectExpr("*", "true AS exact")
-        .unionByName(proposed_pairs.selectExpr("*", "false AS exact"))
-        .groupBy(*true_pairs.columns)
+    pair = ("a.set_id AS set_a", "b.set_id AS set_b", "similarity", f"{PROTEIN_PAIRS} AS pairs")
+    return (
+        true_pairs.selectExpr(*pair, "true AS exact")
+        .union(proposed_pairs.selectExpr(*pair, "false AS exact"))
+        .groupBy("set_a", "set_b", "similarity", "pairs")
         .agg(F.expr("any(exact) AS is_true"), F.expr("any(NOT exact) AS is_proposed"))
     )
-    return count_protein_pairs(compositions, flagged)
 
 
 def _pairs_where(condition: str) -> str:

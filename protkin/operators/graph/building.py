@@ -1,37 +1,78 @@
 """From similar proteins to the nodes and edges of a graph."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from protkin.operators.annotation import nearest_donors, resolve_labels
-from protkin.operators.neighbors import Neighbors, all_pairs, degree_per_set
+from protkin.operators.annotation import (
+    best_donor,
+    first_donor,
+    plurality_numbers,
+    resolve_labels,
+)
+from protkin.operators.compositions import Compositions
+from protkin.operators.graph.model import Graph
+from protkin.operators.neighbors import PROTEIN_COUNT, Neighbors, from_both_sides, protein_pairs
 from protkin.schemas import NODE_COLUMNS
+from protkin.scratch import materialize
 
+# A set is among its own similar sets, and no protein is its own neighbour.
+_DEGREE = "sum(other.proteins) - 1 AS degree"
 
-def similarity_edges(neighbors: Neighbors) -> DataFrame:
-    """One edge per pair of neighbours, from the smaller id to the larger, not yet numbered."""
-    return all_pairs(neighbors).selectExpr("protein1 AS src", "protein2 AS dst", "similarity")
 
-
-def annotated_nodes(
+def annotated_graph(
     proteins: DataFrame, neighbors: Neighbors, min_donor_similarity: float = 0.0
-) -> DataFrame:
-    """The ``proteins`` that have a neighbour, as nodes whose ``ec_number`` is their final label.
+) -> Graph:
+    """The ``proteins`` that have a neighbour, and their edges, which have no ``edge_id`` yet.
 
-    Adds ``own_ec_number``, the label's ``origin`` and the node's ``degree``. Neighbours below
-    ``min_donor_similarity`` stay linked but pass no label on. Names and sequences are joined in
-    only here, after all searching is done.
+    A node's ``ec_number`` is its final label; it also has ``own_ec_number``, the label's
+    ``origin`` and its ``degree``. Neighbours below ``min_donor_similarity`` stay linked but pass
+    no label on. Names and sequences are joined in only after all searching is done.
     """
     compositions = neighbors.compositions
-    donors = nearest_donors(neighbors.at_least(min_donor_similarity))
-    per_set = degree_per_set(neighbors).join(donors, "set_id", "left")
+    set_pairs = materialize(neighbors.set_pairs(PROTEIN_COUNT, f"{first_donor()} AS donor"))
+    nearest = best_donor("other.donor", f"similarity >= {float(min_donor_similarity)!r}D")
+    per_set = (
+        from_both_sides(set_pairs)
+        .groupBy("own.set_id")
+        .agg(F.expr(_DEGREE), F.expr(f"{nearest} AS nearest"))
+        .where("degree > 0")
+        .select("set_id", "degree", "nearest.*")
+    )
     labels = resolve_labels(compositions.attach(compositions.members, per_set)).selectExpr(
         "protein_id", "final_ec_number AS ec_number", "origin", "degree"
     )
-    return (
+    nodes = (
         proteins.withColumnRenamed("ec_number", "own_ec_number")
         .join(labels, "protein_id")
         .select(*NODE_COLUMNS, "own_ec_number", "origin", "degree")
     )
+    return Graph(nodes, _edges(compositions, set_pairs))
+
+
+def plurality_graph(neighbors: Neighbors) -> Graph:
+    """Like :func:`annotated_graph` for members with a list of ``ec_numbers``, or null.
+
+    A node without numbers takes those that most of its neighbours own.
+    """
+    compositions = neighbors.compositions
+    set_pairs = materialize(neighbors.set_pairs(PROTEIN_COUNT))
+    links = from_both_sides(set_pairs)
+    degrees = links.groupBy("own.set_id").agg(F.expr(_DEGREE)).where("degree > 0")
+    per_set = degrees.join(plurality_numbers(compositions, links), "set_id", "left")
+    origin = "CASE WHEN ec_numbers IS NOT NULL THEN 'own' WHEN winners IS NULL THEN 'none'"
+    nodes = compositions.attach(compositions.members, per_set).selectExpr(
+        "protein_id",
+        "domains",
+        "size(domains) AS num_domains",
+        "coalesce(ec_numbers, winners, array()) AS ec_numbers",
+        f"{origin} ELSE 'propagated' END AS origin",
+        "degree",
+    )
+    return Graph(nodes, _edges(compositions, set_pairs))
+
+
+def _edges(compositions: Compositions, set_pairs: DataFrame) -> DataFrame:
+    return protein_pairs(compositions, set_pairs).toDF("src", "dst", "similarity")
 
 
 def pairs_side_by_side(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -1,74 +1,18 @@
 """Groups of connected proteins: components, loop groups and dense cores."""
 
 from functools import partial, reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protkin.operators.graph.contraction import connected_components
 from protkin.operators.graph.iteration import message_arcs, settle
 from protkin.operators.graph.model import Graph
 from protkin.operators.neighbors import Neighbors
 from protkin.operators.skew import SkewedRows, lookup_join
 from protkin.scratch import materialize, save
 
-# How many steps labels travel, after the first, before the graph is contracted.
-_STEPS_PER_CONTRACTION = 3
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` on an edge between ``src`` and ``dst``, with one node that names its ``component``.
-
-    Nodes take the smallest hashed label within a few hops, nodes with equal labels are merged,
-    and the smaller graph is treated alike. The graph shrinks geometrically, so even a long chain
-    needs only logarithmically many contractions.
-    """
-    merges = []
-    while True:
-        arcs = save(message_arcs(edges.select("src", "dst"), both_ways=True).distinct())
-        if merges and not arcs.rows:
-            break
-        own_label = f"struct(xxhash64({len(merges)}, sender) AS rank, sender AS node)"
-        labels = settle(
-            _first_labels(arcs.frame, own_label),
-            partial(_pass_on_labels, SkewedRows(arcs.frame, "sender")),
-            _STEPS_PER_CONTRACTION,
-        )
-        merged = labels.frame.selectExpr("node", "label.node AS component")
-        merges.append(merged)
-        if not labels.totals["changed"]:
-            break
-        edges = (
-            arcs.frame.where("sender < receiver")
-            .join(merged.toDF("sender", "src"), "sender")
-            .join(merged.toDF("receiver", "dst"), "receiver")
-            .where("src != dst")
-        )
-    return reduce(_follow_merges, reversed(merges))
-
-
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("component", "merged_into"), "component", "left")
-    return joined.selectExpr("node", "coalesce(merged_into, component) AS component")
-
-
-def _first_labels(arcs: DataFrame, own_label: str) -> DataFrame:
-    smallest = F.expr(f"min({own_label}) AS label")
-    return arcs.groupBy(F.expr("receiver AS node")).agg(smallest)
-
-
-def _pass_on_labels(arcs: SkewedRows, labels: DataFrame, _step: int) -> DataFrame:
-    """Give every node the smallest label that reaches it. Further arc columns are carried along."""
-    carried = arcs.rows.drop("sender", "receiver").columns
-    return (
-        arcs.join(labels.selectExpr("node AS sender", "label"))
-        .groupBy("receiver", *carried)
-        .agg(
-            F.expr("min(label) AS label"),
-            F.expr("min(label) != min(if(sender = receiver, label, NULL)) AS changed"),
-        )
-        .withColumnRenamed("receiver", "node")
-    )
-
 
 def named_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Group ``members`` by the edges between their ``node`` values; a member may have no edge.
@@ -95,13 +39,12 @@ def similarity_clusters(neighbors: Neighbors) -> DataFrame:
     """
     compositions = neighbors.compositions
     sets = (
-        compositions.members.groupBy("set_id")
-        .agg(F.min("protein_id").alias("smallest_id"))
-        .join(compositions.sets.select("set_id", "proteins"), "set_id")
-        .withColumnRenamed("set_id", "node")
+        compositions.members.where("set_id IS NOT NULL")
+        .groupBy(F.expr("set_id AS node"))
+        .agg(F.expr("min(protein_id) AS smallest_id"), F.expr("count(1) AS proteins"))
     )
-    links = neighbors.set_pairs.selectExpr("set_a AS src", "set_b AS dst").where("src != dst")
-    clusters = named_groups(sets, links).selectExpr(
+    links = neighbors.set_pairs().selectExpr("a.set_id AS src", "b.set_id AS dst")
+    clusters = named_groups(sets, links.where("src != dst")).selectExpr(
         "node AS set_id", "group_id AS cluster_id", "group_size AS cluster_size"
     )
     members = compositions.members.select("set_id", "protein_id")
@@ -137,26 +80,31 @@ def component_summary(graph: Graph) -> DataFrame:
     )
 
 
-def loop_groups(edges: DataFrame) -> DataFrame:
-    """The proteins that can reach each other along directed edges, in groups of two or more.
+def loop_members(edges: DataFrame) -> DataFrame:
+    """``protein_id`` and ``group_id`` of all proteins in loop groups, and of some that are alone.
 
-    These are the strongly connected components. The smallest id is passed along the edges until
-    nothing changes; edges between different labels lie on no loop and are dropped; the rest are
-    reversed and treated alike. A node that gets the same label in both directions is in that
-    label's group and takes no further part.
+    Loop groups are the strongly connected components. Each has an edge down to its smallest id,
+    so only the targets of such edges start a label. The smallest labels are passed against the
+    edges until nothing changes; edges between different labels lie on no loop and are dropped; the
+    rest are treated alike in the other direction. A node that gets the same label in both
+    directions is in that label's group and takes no further part.
     """
     remaining = edges.where("src != dst").selectExpr(
         "dst AS src", "src AS dst", "string(NULL) AS last_label"
     )
     settled = []
-    while True:
-        arcs = save(message_arcs(remaining, both_ways=False).distinct())
-        if settled and not arcs.rows:
-            break
-        labels = settle(
-            _first_labels(arcs.frame, "sender"),
-            partial(_pass_on_labels, SkewedRows(arcs.frame, "sender")),
-        ).frame
+    for descends in cycle(("sender < receiver", "sender > receiver")):
+        arcs = save(
+            message_arcs(remaining, both_ways=False).distinct(),
+            descending=F.expr(f"count_if({descends})"),
+        )
+        roots = arcs.frame.where(descends).selectExpr(
+            "least(sender, receiver) AS node", "least(sender, receiver) AS label"
+        )
+        if not arcs.totals["descending"]:
+            return reduce(DataFrame.union, settled or [roots]).toDF("protein_id", "group_id")
+        step = partial(_pass_on_labels, SkewedRows(arcs.frame, "sender"))
+        labels = settle(roots.distinct(), step).frame
         settled.append(labels.where("label = last_label").select("node", "label"))
         unsettled = labels.where("label IS DISTINCT FROM last_label").select("node", "label")
         remaining = (
@@ -164,7 +112,24 @@ def loop_groups(edges: DataFrame) -> DataFrame:
             .join(unsettled.toDF("receiver", "label"), ["receiver", "label"])
             .selectExpr("receiver AS src", "sender AS dst", "label AS last_label")
         )
-    members = reduce(DataFrame.union, settled).toDF("protein_id", "group_id")
+
+
+def _pass_on_labels(arcs: SkewedRows, labels: DataFrame, _step: int) -> DataFrame:
+    """Give every node the smallest label that reaches it, unless its own id is smaller still."""
+    return (
+        arcs.join(labels.selectExpr("node AS sender", "label"))
+        .where("label <= receiver")
+        .groupBy(F.expr("receiver AS node"), "last_label")
+        .agg(
+            F.expr("min(label) AS label"),
+            F.expr("min(label) IS DISTINCT FROM min(if(sender = receiver, label, NULL)) AS changed"),
+        )
+    )
+
+
+def loop_groups(edges: DataFrame) -> DataFrame:
+    """The proteins that can reach each other along directed edges, in groups of two or more."""
+    members = loop_members(edges)
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup_join(members, sizes.where("group_size > 1"), "group_id").select(
         "protein_id", "group_id", "group_size"

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from protkin.scratch import Saved, read_together, save
 
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 5
+# From this many rows on, a step costs so much more than a write that it is not run on spec.
+LARGE_FRONTIER = 200_000
 
 # Takes the rows of the previous step and the number of this step, from 1.
 Step = Callable[[DataFrame, int], DataFrame]
@@ -40,15 +42,18 @@ def unfold(
     step: Step,
     max_steps: int | None = None,
     prune: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
+    frontier_rows: int = 0,
 ) -> DataFrame:
-    """Apply ``step`` to its own result until that is empty; return all results with their ``depth``.
+    """Apply ``step`` to its own result until that is empty; give all results with their ``depth``.
 
     ``prune`` gets the rows of a pass and those kept before it, if any, and returns the new ones.
+    A large frontier is pruned after every step; ``frontier_rows`` is the first one's size, if known.
     """
     done, passes = 0, []
     while True:
         levels = []
-        for done in _next_pass(done, max_steps):
+        single_step = prune and frontier_rows >= LARGE_FRONTIER
+        for done in _next_pass(done, done + 1 if single_step else max_steps):
             frontier = step(frontier, done)
             levels.append(frontier.selectExpr("*", f"{done} AS depth"))
         found = reduce(DataFrame.union, levels)
@@ -57,7 +62,8 @@ def unfold(
         if done == max_steps:
             return found.unionByName(read_together(passes)) if passes else found
         passes.append(save(found, open=F.expr(f"count_if(depth = {done})")))
-        if not passes[-1].totals["open"]:
+        frontier_rows = passes[-1].totals["open"]
+        if not frontier_rows:
             return read_together(passes)
         frontier = passes[-1].frame.where(f"depth = {done}").drop("depth")
 

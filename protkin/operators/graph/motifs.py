@@ -1,19 +1,26 @@
 """Finding many literal motifs in many sequences without testing every pair.
 
 Motifs and sequences are cut into short *seeds* and joined on them. Each hit is then checked on
-the whole sequence. Neither side has to fit in memory, and no occurrence is missed.
+the whole sequence. Neither side has to fit in memory, and no occurrence is missed. Seeds are cut
+from the UTF-8 bytes, where taking a slice does not mean counting characters from the start.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protkin.operators.skew import spread
 from protkin.scratch import save
 
+# Up to this many bytes, the motifs' seeds are broadcast; beyond, all seeds are shuffled.
+MAX_BROADCAST_BYTES = 256 << 20
+_BYTES_PER_SEED = 64
+
 
 class _Seeding(NamedTuple):
-    """Sequences offer a seed of ``length`` letters at every ``stride``-th position.
+    """Sequences offer a seed of ``length`` bytes at every ``stride``-th position.
 
     A motif offers its first ``stride`` seeds, so wherever it occurs, one of them lines up.
     """
@@ -21,9 +28,17 @@ class _Seeding(NamedTuple):
     length: int
     stride: int
 
-    @property
-    def shortest_motif(self) -> int:
-        return self.length + self.stride - 1
+    def of_motif(self) -> str:
+        starts = range(1, self.stride + 1)
+        seeds = ", ".join(f"substring(binary(motif), {at}, {self.length})" for at in starts)
+        return f"WHEN octet_length(motif) >= {self.length + self.stride - 1} THEN array({seeds})"
+
+    def of_sequences(self, sequences: DataFrame) -> DataFrame:
+        return (
+            sequences.selectExpr("protein_id", "binary(aa_sequence) AS letters")
+            .selectExpr("*", f"explode_outer(sequence(1, length(letters), {self.stride})) AS at")
+            .selectExpr("protein_id", f"xxhash64(substring(letters, at, {self.length})) AS key")
+        )
 
 
 # A motif uses the first seeding that it is long enough for. Long motifs afford seeds that are
@@ -37,48 +52,28 @@ _SEEDINGS = (
     _Seeding(1, 1),
 )
 
-# Taking a substring costs time in proportion to its position, so seeds are cut from windows of
-# this many start positions. It is a multiple of every stride.
-_WINDOW = 64
-
 
 def find_motifs(nodes: DataFrame, motifs: DataFrame) -> DataFrame:
-    """One row per distinct, non-empty ``motif`` and node that contains it, with ``first_position``."""
+    """Each distinct, non-empty ``motif`` with each node that has it, and its ``first_position``."""
+    seeds = f"CASE {' '.join(seeding.of_motif() for seeding in _SEEDINGS)} END"
+    wanted = save(
+        motifs.selectExpr("motif", f"explode(array_distinct({seeds})) AS seed"),
+        lengths=F.expr("collect_set(length(seed))"),
+        bytes=F.expr(f"coalesce(sum(octet_length(motif) + {_BYTES_PER_SEED}), 0)"),
+    )
+    keys = wanted.frame.selectExpr("xxhash64(seed) AS key", "motif")
+    if wanted.totals["bytes"] <= MAX_BROADCAST_BYTES:
+        keys = F.broadcast(keys)
     sequences = nodes.select("protein_id", "aa_sequence").where("aa_sequence != ''")
-    wanted = save(_motif_seeds(motifs), lengths=F.collect_set(F.length("seed")))
+    shared_out = spread(sequences, "protein_id")
     in_use = [seeding for seeding in _SEEDINGS if seeding.length in wanted.totals["lengths"]]
     return (
-        _sequence_seeds(sequences, in_use or [_SEEDINGS[0]])
-        .join(wanted.frame.selectExpr("xxhash64(seed) AS key", "motif"), "key")
+        reduce(DataFrame.union, (s.of_sequences(shared_out) for s in in_use or _SEEDINGS[:1]))
+        .hint("merge")
+        .join(keys, "key")
         .select("protein_id", "motif")
         .distinct()
         .join(sequences, "protein_id")
         .selectExpr("motif", "protein_id", "instr(aa_sequence, motif) AS first_position")
         .where("first_position > 0")
     )
-
-
-def _motif_seeds(motifs: DataFrame) -> DataFrame:
-    seeds = (
-        F.when(
-            F.length("motif") >= seeding.shortest_motif,
-            F.array(*(F.substring("motif", i + 1, seeding.length) for i in range(seeding.stride))),
-        )
-        for seeding in _SEEDINGS
-    )
-    return motifs.select("motif", F.explode(F.array_distinct(F.coalesce(*seeds))).alias("seed"))
-
-
-def _sequence_seeds(sequences: DataFrame, seedings: list[_Seeding]) -> DataFrame:
-    overlap = max(seeding.length for seeding in seedings) - 1
-    cuts = ", ".join(
-        f"({offset + 1}, {seeding.length})"
-        for seeding in seedings
-        for offset in range(0, _WINDOW, seeding.stride)
-    )
-    return (
-        sequences.selectExpr("*", f"explode(sequence(1, length(aa_sequence), {_WINDOW})) AS start")
-        .selectExpr("protein_id", f"substring(aa_sequence, start, {_WINDOW + overlap}) AS letters")
-        .selectExpr("*", f"inline(array({cuts})) AS (offset, length)")
-        .selectExpr("protein_id", "xxhash64(substring(letters, offset, length)) AS key")
-    )

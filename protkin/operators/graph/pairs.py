@@ -95,7 +95,7 @@ def most_shared_domains(nodes: DataFrame, count: int) -> DataFrame:
     listed = nodes.select("protein_id", F.sort_array(F.array_compact("domains")).alias("domains"))
     # Of many nodes with one list, a later one loses every tie to each of the first.
     contenders = materialize(
-        first_per_group(listed.where("size(domains) > 0"), "domains", ["protein_id"], count + 1)
+        first_per_group(listed.where("size(domains) > 0"), ["domains"], ["protein_id"], count + 1)
     ).drop("place")
     holdings = materialize(_shared_holdings(contenders))
     best_first = [F.desc("shared_domains"), "protein1", "protein2"]

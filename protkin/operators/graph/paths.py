@@ -9,7 +9,7 @@ on a loop' without listing them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protkin.operators.graph.components import loop_groups
+from protkin.operators.graph.components import loop_members
 from protkin.operators.graph.iteration import unfold
 from protkin.operators.skew import SkewedRows
 from protkin.scratch import materialize
@@ -54,7 +54,7 @@ def loops(edges: DataFrame) -> DataFrame:
     and a graph without cycles costs no walking at all. Each loop is found once, from its smallest
     edge id, and then rotated.
     """
-    groups = materialize(loop_groups(edges).drop("group_size"))
+    groups = loop_members(edges)
     cyclic = materialize(
         edges.join(groups.toDF("src", "src_group"), "src", "left")
         .join(groups.toDF("dst", "dst_group"), "dst", "left")
@@ -83,7 +83,7 @@ def simple_arcs(edges: DataFrame) -> SkewedRows:
     return SkewedRows(materialize(steps), "node")
 
 
-def shortest_paths(arcs: SkewedRows, sources: DataFrame) -> DataFrame:
+def shortest_paths(arcs: SkewedRows, sources: DataFrame, source_count: int = 0) -> DataFrame:
     """Breadth-first search along :func:`simple_arcs` from every distinct ``source`` at once.
 
     One row per source and other ``node`` that it reaches, with the fewest hops as ``depth`` and
@@ -105,7 +105,7 @@ def shortest_paths(arcs: SkewedRows, sources: DataFrame) -> DataFrame:
         return first if visited is None else first.join(visited, ["source", "node"], "anti")
 
     start = sources.selectExpr("source", "source AS node", "1D AS paths")
-    return unfold(start, walk_on, prune=first_arrivals)
+    return unfold(start, walk_on, prune=first_arrivals, frontier_rows=source_count)
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:

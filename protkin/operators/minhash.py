@@ -1,13 +1,14 @@
-"""Approximate search for similar domain sets by banded MinHash (locality-sensitive hashing).
+"""Banded MinHash (locality-sensitive hashing): postings for an approximate similarity search.
 
-Each set is posted once per band, under a hash of that band's MinHash values, however many
-domains it has. Candidates are scored exactly, so a search can miss pairs but never reports a
-wrong pair or score.
+Each band picks the domains that hash lowest under a few fixed mappings, and the set is posted
+under that choice. Similar sets are likely to make the same choice in some band, and the bands
+bound a set's postings, however many domains it has. Candidates are scored exactly, so a search can
+miss pairs but never reports a wrong pair or score.
 
 Plain banding puts a fixed share of all sets with a widespread domain into one bucket, whose
-pairs grow quadratically. Here a band made only of widespread domains vouches only for the set's
-widespread domains: their number is its reach, and sets in such a bucket are compared only if
-those domains alone could make them similar. Other pairs are found through their rarer domains.
+pairs grow quadratically. Here a choice of frequent domains alone reaches only as far as the set
+has frequent domains, so sets in such a bucket are compared only if those could make them
+similar. Other pairs are found through their rarer domains.
 """
 
 import math
@@ -15,12 +16,8 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from protkin.operators.similarity import Threshold, domain_occurrences
-
-# A domain in more sets than this is widespread rather than the mark of one family.
-WIDESPREAD_DOMAIN_SETS = 200
+from protkin.operators.census import Census
 
 
 @dataclass(frozen=True)
@@ -44,28 +41,32 @@ class Banding:
         return cls(math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)), rows)
 
 
-def band_postings(
-    sets: DataFrame, widespread: DataFrame, threshold: Threshold, banding: Banding
-) -> DataFrame:
-    """Post each set under one key per band. ``widespread`` is a table of frequent domains."""
-    # The lowest bit of a hash value tells whether it came from a rare domain.
-    minima = [
-        f"min(xxhash64({banding.seed}, {mapping}, key) & -2 | rare) AS min_{mapping}"
-        for mapping in range(banding.bands * banding.rows)
-    ]
-
-    def posting(band: int) -> str:
-        values = [f"min_{band * banding.rows + row}" for row in range(banding.rows)]
-        key = f"xxhash64({band}, {', '.join(values)})"
-        reach = f"if(({' | '.join(values)}) & 1 = 1, size, widespread_domains)"
-        return f"struct({key} AS key, {reach} AS reach)"
-
-    postings = ", ".join(map(posting, range(banding.bands)))
+def band_postings(items: DataFrame, census: Census, banding: Banding) -> DataFrame:
+    """Post each ``item`` under the distinct choices that the bands make from its ``domains``."""
+    shuffled = f"transform(marks, m -> struct(xxhash64({banding.seed}, band, row, m.code), m))"
+    chosen = f"transform(sequence(1, {banding.rows}), row -> array_min({shuffled}).m)"
+    choices = f"transform(sequence(1, {banding.bands}), band -> sort_array({chosen}))"
+    bucket = "struct(array_min(choice.frequent) AS frequent, xxhash64(choice.code) AS key)"
+    # One more bucket stands for the whole set, so that equal sets meet whatever the bands choose.
+    whole = "struct(false AS frequent, xxhash64(domains) AS key)"
+    buckets = f"array_append(transform({choices}, choice -> {bucket}), {whole})"
+    mark = f"struct(xxhash64(domain) AS code, {census.tier('domain')} > 0 AS frequent)"
     return (
-        domain_occurrences(sets, widespread)
-        .withColumn("rare", F.col("frequency").isNull().cast("long"))
-        .groupBy("set_id", "size")
-        .agg(F.count("frequency").cast("int").alias("widespread_domains"), *map(F.expr, minima))
-        .selectExpr("set_id", "size", f"inline(array({postings}))")
-        .where(threshold.admits(F.col("reach") / F.col("size")))
+        items.selectExpr("*", f"transform(domains, domain -> {mark}) AS marks")
+        .selectExpr(
+            "item",
+            "domains",
+            "size(array_remove(marks.frequent, false)) AS frequent_domains",
+            f"sort_array(array_distinct({buckets})) AS buckets",
+        )
+        .selectExpr("*", "posexplode_outer(buckets) AS (position, bucket)")
+        .selectExpr(
+            "item",
+            "bucket.key",
+            "bucket.frequent",
+            "size(domains) AS size",
+            "if(bucket.frequent, frequent_domains, size(domains)) AS reach",
+            "slice(buckets.key, 1, position) AS earlier",
+            "domains AS rest",
+        )
     )

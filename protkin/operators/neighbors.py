@@ -1,101 +1,91 @@
-"""Which proteins are similar to which, kept as links between their compositions.
+"""Which proteins are similar to which, worked out between their compositions.
 
 Only the operators that return pairs of proteins spell the pairs out. Rankings and counts are
-taken on the links, so their cost does not depend on how many proteins share a composition.
+taken per composition, so their cost does not depend on how many proteins share one.
 """
 
 from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protkin.operators import minhash, similarity
-from protkin.operators.compositions import Compositions
+from protkin.operators.compositions import Compositions, sets_of
 from protkin.operators.minhash import Banding
 from protkin.operators.ranking import first_overall, first_per_group
-from protkin.operators.similarity import Threshold
-from protkin.scratch import materialize
+from protkin.operators.similarity import Index, Search, Threshold
 
 NEIGHBOR_THRESHOLD = 0.2
 STRONG_THRESHOLD = 0.5
 
+# An aggregate for :meth:`Neighbors.set_pairs`, and the protein pairs that such a row stands for.
+PROTEIN_COUNT = "count(1) AS proteins"
+PROTEIN_PAIRS = "if(a.set_id = b.set_id, a.proteins * (a.proteins - 1) DIV 2, a.proteins * b.proteins)"
+
 
 @dataclass(frozen=True)
 class Neighbors:
-    """The result of a similarity search.
+    """Some proteins and the rule by which they are neighbours.
 
-    Attributes:
-        compositions: the proteins that were searched.
-        set_pairs: ``set_a``, ``set_b`` and ``similarity``, once for each unordered pair of similar
-            sets. A set is paired with itself, which stands for the pairs among its own members.
+    Each method plans a search of its own, among no more sets than its question needs.
     """
 
     compositions: Compositions
-    set_pairs: DataFrame
-
-    @property
-    def links(self) -> DataFrame:
-        """``set_id``, ``other_set`` and ``similarity``: the pairs as seen from either side."""
-        return self.set_pairs.selectExpr(
-            "*", "explode(if(set_a = set_b, array(set_a), array(set_a, set_b))) AS set_id"
-        ).selectExpr("set_id", "if(set_id = set_a, set_b, set_a) AS other_set", "similarity")
-
-    def offers(self, per_set: DataFrame) -> DataFrame:
-        """Pass each row of ``per_set`` to every set that is linked to the row's ``set_id``."""
-        return self.links.join(per_set.withColumnRenamed("set_id", "other_set"), "other_set")
+    search: Search
 
-    def at_least(self, least: float) -> Self:
-        """Only the neighbours whose similarity reaches ``least``."""
-        return replace(self, set_pairs=self.set_pairs.where(F.col("similarity") >= least))
+    def set_pairs(self, *totals: str) -> DataFrame:
+        """Each unordered pair of similar sets: ``similarity`` and the structs ``a`` and ``b``.
 
-    def materialized(self) -> Self:
-        """The same neighbours with the search run once, for callers that use them repeatedly."""
-        return replace(self, set_pairs=materialize(self.set_pairs))
+        They hold ``set_id`` and the SQL aggregates ``totals`` over the set's members. A set is
+        also paired with itself, which stands for the pairs among its own members.
+        """
+        return self.search.pairs(sets_of(self.compositions.members, *totals))
 
+    def offers(self, takers: DataFrame, offered: DataFrame) -> DataFrame:
+        """Each ``set_id`` of the members ``takers`` with each ``offered`` row of similar ``domains``."""
+        return self.search.index(offered).match(sets_of(takers))
 
-def postings_of(
-    compositions: Compositions, threshold: Threshold, banding: Banding | None = None
-) -> DataFrame:
-    """The saved postings of all sets: exact ones, or MinHash bands if a ``banding`` is given."""
-    if banding is None:
-        frequent = similarity.frequent_domains(compositions)
-        return materialize(similarity.prefix_postings(compositions.sets, frequent, threshold))
-    widespread = similarity.frequent_domains(compositions, minhash.WIDESPREAD_DOMAIN_SETS)
-    return materialize(minhash.band_postings(compositions.sets, widespread, threshold, banding))
+    def index_of(self, members: DataFrame, count: int) -> Index:
+        """The ``members`` that can be among the ``count`` nearest to any set."""
+        with_domains = members.where("set_id IS NOT NULL")
+        leaders = first_per_group(with_domains, ["set_id"], ["protein_id"], count).selectExpr(
+            "protein_id AS neighbor_id", "ec_number AS neighbor_ec_number", "domains"
+        )
+        return self.search.index(leaders, best=count)
 
+    def nearest(self, takers: DataFrame, among: DataFrame, count: int) -> DataFrame:
+        """For each ``set_id`` of ``takers``, the ``count`` nearest of the members ``among``.
 
-def confirm_neighbors(
-    compositions: Compositions, candidates: DataFrame, threshold: Threshold
-) -> Neighbors:
-    """Score candidate pairs of different sets, and add the pair of each set with itself."""
-    sets = compositions.sets
-    equal = sets.selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
-    pairs = similarity.score(candidates, sets, sets, threshold)
-    return Neighbors(compositions, pairs.union(equal.where(threshold.admits(F.col("similarity")))))
+        Gives ``place``, ``neighbor_id``, ``neighbor_ec_number`` and ``similarity``. The set's own
+        members take part.
+        """
+        return keep_nearest(self.index_of(among, count).match(sets_of(takers)), count)
 
 
 def find_neighbors(
     compositions: Compositions, threshold: Threshold, banding: Banding | None = None
 ) -> Neighbors:
-    """Find all similar proteins, or most of them if a MinHash ``banding`` is given."""
-    postings = postings_of(compositions, threshold, banding)
-    candidates = similarity.candidates_within(postings, threshold)
-    return confirm_neighbors(compositions, candidates, threshold)
+    """All similar proteins, or most of them if a MinHash ``banding`` is given."""
+    return Neighbors(compositions, Search(threshold, compositions.census, banding))
 
 
-def neighbors_around(
-    compositions: Compositions, postings: DataFrame, chosen: DataFrame, threshold: Threshold
-) -> Neighbors:
-    """Only the pairs that involve a ``set_id`` of ``chosen``; cheap when those are few."""
-    own = materialize(postings.join(chosen.select("set_id").distinct(), "set_id", "semi"))
-    candidates = (
-        similarity.candidates_between(own, postings, threshold)
-        .selectExpr("least(set_a, set_b) AS set_a", "greatest(set_a, set_b) AS set_b")
-        .distinct()
+def keep_nearest(matches: DataFrame, count: int) -> DataFrame:
+    """Each set's first ``count`` matches by falling similarity, then by id, with their ``place``."""
+    return first_per_group(matches, ["set_id"], [F.desc("similarity"), "neighbor_id"], count)
+
+
+def ranked_lists(nearest: DataFrame) -> DataFrame:
+    """Each set's few ``nearest`` as one list of ``neighbor_id``, ``ec_number`` and ``similarity``."""
+    entry = "struct(place, neighbor_id, neighbor_ec_number AS ec_number, similarity)"
+    return nearest.groupBy("set_id").agg(F.expr(f"sort_array(collect_list({entry})) AS nearest"))
+
+
+def from_both_sides(set_pairs: DataFrame) -> DataFrame:
+    """Pairs of sets as seen from either side: the structs ``own`` and ``other``, and ``similarity``."""
+    return (
+        set_pairs.selectExpr("similarity", "stack(2, 1, a, b, 2, b, a) AS (side, own, other)")
+        .where("side = 1 OR own.set_id != other.set_id")
+        .drop("side")
     )
-    sets = compositions.sets
-    return Neighbors(compositions, similarity.score(candidates, sets, sets, threshold))
 
 
 def member_pairs(
@@ -105,108 +95,98 @@ def member_pairs(
 
     ``a`` is one of ``members_a`` in ``set_a`` and ``b`` one of ``members_b`` in ``set_b``.
     """
-    pairs = set_pairs.toDF("set_a", "set_b", "similarity")
+    pairs = set_pairs.select("set_a", "set_b", "similarity")
     for side, members in (("a", members_a), ("b", members_b)):
-        protein = F.struct(*members.drop("set_id").columns).alias(side)
-        keyed = members.select(F.col("set_id").alias(f"set_{side}"), protein)
+        carried = ", ".join(name for name in members.columns if name not in ("set_id", "domains"))
+        keyed = members.selectExpr(f"set_id AS set_{side}", f"struct({carried}) AS {side}")
         pairs = compositions.expand(pairs, keyed, f"set_{side}").drop(f"set_{side}")
     return pairs.where("a.protein_id != b.protein_id")
 
 
-def all_pairs(neighbors: Neighbors) -> DataFrame:
-    """Every pair of neighbours once: ``protein1`` < ``protein2``, and their ``similarity``."""
-    members = neighbors.compositions.members.select("set_id", "protein_id")
-    pairs = member_pairs(neighbors.compositions, neighbors.set_pairs, members, members)
+def protein_pairs(compositions: Compositions, set_pairs: DataFrame) -> DataFrame:
+    """The pairs behind :meth:`Neighbors.set_pairs`: ``protein1`` < ``protein2``, and ``similarity``."""
+    members = compositions.members.select("set_id", "protein_id")
+    ids = set_pairs.selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "similarity")
     # Members of one set, and only those, have similarity 1 and come in both orders.
-    return pairs.where("similarity < 1 OR a.protein_id < b.protein_id").selectExpr(
-        "least(a.protein_id, b.protein_id) AS protein1",
-        "greatest(a.protein_id, b.protein_id) AS protein2",
-        "similarity",
+    return (
+        member_pairs(compositions, ids, members, members)
+        .where("similarity < 1 OR a.protein_id < b.protein_id")
+        .selectExpr(
+            "least(a.protein_id, b.protein_id) AS protein1",
+            "greatest(a.protein_id, b.protein_id) AS protein2",
+            "similarity",
+        )
     )
 
 
-def pairs_involving(neighbors: Neighbors, members: DataFrame, flag: str) -> DataFrame:
-    """Every pair of neighbours among ``members`` of which one or both have a true ``flag``.
+def all_pairs(neighbors: Neighbors) -> DataFrame:
+    """Every pair of neighbours once: ``protein1`` < ``protein2``, and their ``similarity``."""
+    return protein_pairs(neighbors.compositions, neighbors.set_pairs())
 
-    Gives ``similarity`` and the members as structs ``a`` and ``b``, the smaller id first. Pairs
-    without a flagged protein are never formed.
-    """
-    pairs = member_pairs(neighbors.compositions, neighbors.links, members.where(flag), members)
-    return pairs.where(f"a.protein_id < b.protein_id OR NOT b.{flag}").selectExpr(
-        "if(a.protein_id < b.protein_id, a, b) AS a",
-        "if(a.protein_id < b.protein_id, b, a) AS b",
-        "similarity",
-    )
 
+def sets_around(neighbors: Neighbors, condition: str) -> DataFrame:
+    """Each ``set_a`` with a member that meets ``condition``, each ``set_b`` and their ``similarity``."""
+    members = neighbors.compositions.members
+    others = sets_of(members).withColumnRenamed("set_id", "set_b")
+    return neighbors.offers(members.where(condition), others).withColumnRenamed("set_id", "set_a")
 
-def count_protein_pairs(compositions: Compositions, set_pairs: DataFrame) -> DataFrame:
-    """Add to each pair of sets the number of unordered protein ``pairs`` that it stands for."""
-    counts = compositions.sets.select("set_id", "proteins")
-    return (
-        set_pairs.join(counts.toDF("set_a", "in_a"), "set_a")
-        .join(counts.toDF("set_b", "in_b"), "set_b")
-        .withColumn("pairs", F.expr("if(set_a = set_b, in_a * (in_a - 1) DIV 2, in_a * in_b)"))
-        .drop("in_a", "in_b")
-    )
 
+def pairs_involving(
+    compositions: Compositions, around: DataFrame, members: DataFrame, condition: str
+) -> DataFrame:
+    """The pairs of ``members`` behind :func:`sets_around`, of which one or both meet ``condition``.
 
-def degree_per_set(neighbors: Neighbors) -> DataFrame:
-    """``set_id`` and the ``degree`` of each of its members, for sets that have neighbours."""
+    Gives ``similarity`` and the members as structs ``a`` and ``b``, the smaller id first. Pairs of
+    two other proteins are never formed.
+    """
+    marked = members.selectExpr("*", f"{condition} AS chosen")
     return (
-        neighbors.offers(neighbors.compositions.sets.select("set_id", "proteins"))
-        .groupBy("set_id")
-        .agg((F.sum("proteins") - 1).alias("degree"))
-        .where("degree > 0")
+        member_pairs(compositions, around, marked.where("chosen"), marked)
+        .where("a.protein_id < b.protein_id OR NOT b.chosen")
+        .selectExpr(
+            "if(a.protein_id < b.protein_id, a, b) AS a",
+            "if(a.protein_id < b.protein_id, b, a) AS b",
+            "similarity",
+        )
     )
 
 
-def nearest_per_set(neighbors: Neighbors, among: DataFrame, count: int) -> DataFrame:
-    """For each ``set_id``, the list of the ``nearest`` proteins out of the members ``among``.
-
-    The list holds up to ``count`` structs (``place``, ``protein_id``, ``similarity``,
-    ``ec_number``), by falling similarity and then by id. The set's own members take part.
-    """
-    leaders = first_per_group(among, "set_id", ["protein_id"], count)
-    offers = neighbors.offers(leaders.select("set_id", "protein_id", "ec_number"))
-    nearest = first_per_group(offers, "set_id", [F.desc("similarity"), "protein_id"], count)
-    entry = F.struct("place", "protein_id", "similarity", "ec_number")
-    return nearest.groupBy("set_id").agg(F.sort_array(F.collect_list(entry)).alias("nearest"))
-
-
 def nearest_others(neighbors: Neighbors, members: DataFrame, count: int) -> DataFrame:
-    """``members`` with the list of the ``count`` ``nearest`` other proteins among them."""
-    per_set = nearest_per_set(neighbors, members, count + 1)
-    others = F.filter("nearest", lambda other: other["protein_id"] != F.col("protein_id"))
-    listed = neighbors.compositions.attach(members, per_set)
-    return listed.withColumn("nearest", F.slice(others, 1, count))
+    """Each of ``members`` with each of the ``count`` nearest other proteins among them."""
+    per_set = neighbors.nearest(members, members, count + 1)
+    # A protein leads its own set's ranking but for equal sets with smaller ids; the rest move up.
+    return (
+        neighbors.compositions.attach(members, per_set)
+        .withColumn("place", F.expr("place - int(similarity < 1 OR neighbor_id > protein_id)"))
+        .where(f"neighbor_id != protein_id AND place <= {count:d}")
+    )
 
 
 def top_neighbors(neighbors: Neighbors, count: int) -> DataFrame:
     """Each protein's ``count`` most similar neighbours, one per row; ties go to the smaller id."""
-    return (
-        nearest_others(neighbors, neighbors.compositions.members, count)
-        .selectExpr("protein_id", "posexplode(nearest) AS (position, neighbor)")
-        .selectExpr(
-            "protein_id",
-            "position + 1 AS place",
-            "neighbor.protein_id AS neighbor_id",
-            "neighbor.similarity",
-            "neighbor.ec_number AS neighbor_ec_number",
-        )
+    return nearest_others(neighbors, neighbors.compositions.members, count).select(
+        "protein_id", "place", "neighbor_id", "similarity", "neighbor_ec_number"
     )
 
 
-def strongest_pairs(compositions: Compositions, threshold: Threshold, count: int) -> DataFrame:
+def strongest_pairs(neighbors: Neighbors, count: int) -> DataFrame:
     """The first ``count`` pairs by falling similarity, then by their ids, with their ``place``."""
+    members = neighbors.compositions.members.where("set_id IS NOT NULL")
     # Nothing beats equal sets, so enough of them make the search unnecessary.
-    enough_equal = compositions.sets.where("proteins > 1").limit(count).count() == count
-    if enough_equal:
-        no_candidates = compositions.sets.selectExpr("set_id AS set_a", "set_id AS set_b").limit(0)
-        neighbors = confirm_neighbors(compositions, no_candidates, threshold)
+    shared_sets = (
+        members.groupBy("set_id")
+        .agg(F.expr(PROTEIN_COUNT), F.expr("min(protein_id) AS first_id"))
+        .where(f"proteins > 1 AND {neighbors.search.threshold.admits('1')}")
+        .orderBy("first_id")
+        .take(count)
+    )
+    if len(shared_sets) == count:
+        members = members.where(F.col("set_id").isin([row.set_id for row in shared_sets]))
+        own_set = sets_of(members).selectExpr("struct(set_id) AS a")
+        set_pairs = own_set.selectExpr("a", "a AS b", "1D AS similarity")
     else:
-        neighbors = find_neighbors(compositions, threshold)
+        set_pairs = neighbors.set_pairs()
     # A later member's pair is outranked by the same pair with each of the first members.
-    leaders = first_per_group(compositions.members, "set_id", ["protein_id"], count + 1)
-    reduced = replace(compositions, members=leaders, largest=min(compositions.largest, count + 1))
-    pairs = all_pairs(replace(neighbors, compositions=reduced))
+    leaders = first_per_group(members, ["set_id"], ["protein_id"], count + 1)
+    pairs = protein_pairs(replace(neighbors.compositions, members=leaders), set_pairs)
     return first_overall(pairs, [F.desc("similarity"), "protein1", "protein2"], count)

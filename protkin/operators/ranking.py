@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def first_per_group(rows: DataFrame, key: str, order: Order, count: int) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit on the map side too, so a crowded group sends no more than ``count``
     rows from each task through the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 

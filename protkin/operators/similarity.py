@@ -1,4 +1,4 @@
-"""Exact search for similar domain sets.
+"""The search for similar domain sets, as one equi-join.
 
 Joining sets on every domain would compare all pairs that share a widespread domain, and their
 number grows with the square of the data. Instead each set lists its domains from rare to
@@ -7,23 +7,36 @@ there to the end of either list: the domain's *reach*. Domains whose reach canno
 threshold are left out of the join, and widespread domains are exactly the ones that come last.
 No similar pair is lost. (Prefix and positional filtering: Xiao, Wang, Lin and Yu, WWW 2008.)
 
-A search has three steps: sets become *postings* (``key``, ``set_id``, ``size``, ``reach``),
-postings with equal keys give *candidates* (``set_a``, ``set_b``), and candidates are *scored*.
+A set enters the join as *postings*, each with these columns:
+
+    item       the columns that the caller wants back
+    key        what is joined on: a domain, or a MinHash bucket
+    frequent   whether many sets may have this key
+    size       the number of domains in the set
+    reach      the most domains it can share with a set that it first meets under this key
+    earlier    the set's keys before this one
+    rest       the domains that it can still share
+
+Two postings count only if no earlier key is common to both. So each pair comes out once and is
+scored on the spot, with no shuffle to remove repeats or to fetch the sets.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from protkin.operators import skew
+from protkin.operators.census import Census
+from protkin.operators.minhash import Banding, band_postings
+from protkin.operators.ranking import first_per_group
+from protkin.scratch import materialize
 
-from protkin.functions.domains import overlap_similarity
-from protkin.operators.compositions import Compositions
-from protkin.operators.skew import balanced_join
+# While no domain is in more sets than this, no key can hold up a task and none is salted.
+CROWDED_DOMAIN_SETS = 4096
 
-# A domain in no more sets than this is cheap to join on, wherever it stands in a list.
-RARE_DOMAIN_SETS = 16
-# The most rows that the table of frequent domains can have, which makes it safe to broadcast.
-MAX_FREQUENT_DOMAINS = 1_000_000
+_SIDE_COLUMNS = ("size", "reach", "earlier", "rest")
+_LANE_KEYS = ("key", "lane")
 
 
 @dataclass(frozen=True)
@@ -37,91 +50,171 @@ class Threshold:
         if not 0 <= self.value <= 1 or (self.inclusive and self.value == 0):
             raise ValueError("a threshold lies between 0 and 1 and must exclude disjoint sets")
 
-    def admits(self, similarity: Column) -> Column:
-        """Whether a pair with this similarity counts as similar."""
-        return similarity >= self.value if self.inclusive else similarity > self.value
+    def admits(self, similarity: str) -> str:
+        """SQL for whether a pair with this similarity counts as similar."""
+        return f"{similarity} {'>=' if self.inclusive else '>'} {float(self.value)!r}D"
 
 
-def frequent_domains(compositions: Compositions, more_than: int = RARE_DOMAIN_SETS) -> DataFrame:
-    """The ``frequency`` of each domain that is in many sets, by the domain's hash as ``key``.
+def prefix_postings(items: DataFrame, census: Census) -> DataFrame:
+    """Post each ``item`` under each of its ``domains``, taken from rare to frequent.
 
-    A listed domain has more than one ``MAX_FREQUENT_DOMAINS``-th of all occurrences, so no more
-    than that many are listed, however large the input.
+    Any census gives an exact search, as long as all compared sets use the same one.
     """
-    least = max(more_than, compositions.total_domains // MAX_FREQUENT_DOMAINS)
+    tiered = f"transform(domains, domain -> struct({census.tier('domain')} AS tier, domain))"
+    # The outer form keeps Spark from ranking the domains once more to test for an empty list.
     return (
-        compositions.sets.select(F.explode("domains").alias("domain"))
-        .groupBy(F.xxhash64("domain").alias("key"))
-        .agg(F.count("*").alias("frequency"))
-        .where(F.col("frequency") > least)
+        items.selectExpr("item", f"sort_array({tiered}) AS ranked")
+        .selectExpr("item", "ranked.domain AS domains", "ranked.tier AS tiers")
+        .selectExpr("*", "posexplode_outer(domains) AS (position, key)")
+        .selectExpr(
+            "item",
+            "key",
+            "tiers[position] > 0 AS frequent",
+            "size(domains) AS size",
+            "size(domains) - position AS reach",
+            "slice(domains, 1, position) AS earlier",
+            "slice(domains, position + 1, size(domains)) AS rest",
+        )
     )
 
 
-def domain_occurrences(sets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """One row per set and domain: ``key``, ``set_id``, ``size`` and a ``frequency`` or null."""
-    return (
-        sets.selectExpr("set_id", "size(domains) AS size", "explode(domains) AS domain")
-        .selectExpr("xxhash64(domain) AS key", "set_id", "size")
-        .join(F.broadcast(frequent), "key", "left")
-    )
+@dataclass(frozen=True)
+class Search:
+    """How similar sets are found: all of them, or most if there is a MinHash ``banding``.
 
+    Inputs are rows with a non-empty set of ``domains``; their other columns are handed back.
+    """
 
-def prefix_postings(sets: DataFrame, frequent: DataFrame, threshold: Threshold) -> DataFrame:
-    """Post each set under the domains that could be the first it shares with a similar set.
+    threshold: Threshold
+    census: Census
+    banding: Banding | None = None
+
+    def pairs(self, sets: DataFrame) -> DataFrame:
+        """Structs ``a`` and ``b`` with their ``similarity``, once for each unordered similar pair.
+
+        A row is also paired with itself. The first column must tell the rows apart.
+        """
+        return self.candidates(sets).where(self.threshold.admits("similarity"))
+
+    def candidates(self, sets: DataFrame) -> DataFrame:
+        """Like :meth:`pairs`, with the pairs that had to be scored and proved dissimilar."""
+
+        def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            postings = self.postings(rows)
+            return _side(postings.where("suits"), "a"), _side(postings, "b")
+
+        grids = {}
+        if self._may_crowd:
+            grids = skew.plan_grids(*sides(self._sampled_sets), ["key"], self.census.share)
+        smaller, larger = sides(sets)
+        matches = skew.join_in_cells(smaller.hint("merge"), larger, ["key"], grids)
+        return _score(matches.where("size_a < size_b OR size_a = size_b AND a <= b"), self.threshold)
+
+    def index(self, rows: DataFrame, best: int | None = None) -> "Index":
+        """Prepare ``rows`` for being matched with other sets.
+
+        With ``best``, the caller will keep only that many matches of each set, by falling
+        similarity and then by the first column of ``rows``; matches beyond may be left out.
+        """
+        grids = {}
+        if self._may_crowd:
+            sample = self.postings(self._sampled_sets)
+            sides = _seeking_side(sample), _indexed_side(_contenders(sample, best))
+            grids = skew.plan_grids(*sides, _LANE_KEYS, self.census.share)
+        postings = _contenders(self.postings(rows), best if self._may_crowd else None)
+        return Index(self, _indexed_side(postings), grids)
+
+    def postings(self, rows: DataFrame) -> DataFrame:
+        """The postings that reach far enough to be where two similar sets first meet.
+
+        A posting ``suits`` if it also reaches far enough for a set no smaller than its own. Of two
+        postings that do not, neither can be the smaller set's, so they need never meet.
+        """
+        others = ", ".join(name for name in rows.columns if name != "domains")
+        items = rows.selectExpr(f"struct({others}) AS item", "domains")
+        if self.banding:
+            postings = band_postings(items, self.census, self.banding)
+        else:
+            postings = prefix_postings(items, self.census)
+        suits = self.threshold.admits(_jaccard("reach", "size", "size"))
+        return postings.where(self.threshold.admits("reach / size")).selectExpr(
+            "*", f"{suits} AS suits"
+        )
+
+    @property
+    def _may_crowd(self) -> bool:
+        return max(self.census.frequent_domains.values(), default=0) > CROWDED_DOMAIN_SETS
+
+    @property
+    def _sampled_sets(self) -> DataFrame:
+        return self.census.sampled.distinct()
 
-    Any ``frequent`` table gives an exact search, as long as all compared sets use the same one.
-    """
-    frequent_first = Window.partitionBy("set_id").orderBy(F.desc_nulls_last("frequency"), "key")
-    return (
-        domain_occurrences(sets, frequent)
-        .select("key", "set_id", "size", F.row_number().over(frequent_first).alias("reach"))
-        .where(threshold.admits(F.col("reach") / F.col("size")))
-    )
 
+@dataclass(frozen=True)
+class Index:
+    """The postings of some rows, made by :meth:`Search.index`."""
+
+    search: Search
+    postings: DataFrame
+    grids: skew.Grids
 
-def candidates_within(postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs of different sets that may be similar, each in one order only."""
-    smaller = _side(postings.where(_suits_larger_set(threshold)), "a")
-    matches = balanced_join(smaller, _side(postings, "b"), "key")
-    ordered = matches.where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-    return _within_reach(ordered, threshold)
+    def saved(self) -> Self:
+        """The same index on shared storage, for matching many times."""
+        return replace(self, postings=materialize(self.postings))
 
+    def match(self, sets: DataFrame, broadcast: bool = False) -> DataFrame:
+        """The columns of each of ``sets`` and of each similar indexed row, and their ``similarity``.
 
-def candidates_between(left: DataFrame, right: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs of a ``left`` and a ``right`` set that may be similar, equal sets included."""
-    suits_larger = _suits_larger_set(threshold)
-    # One of the two postings must suit a larger partner. Making that part of the join key keeps
-    # the postings that do not from ever meeting each other.
-    left = _side(left, "a", suits_larger.alias("left_suits"))
-    accepted = F.array_distinct(F.array(F.lit(True), ~suits_larger))
-    right = _side(right, "b", F.explode(accepted).alias("left_suits"))
-    return _within_reach(balanced_join(left, right, "key", "left_suits"), threshold)
+        Spark cannot foresee the size of postings, so they are shuffled unless the caller has
+        checked that ``sets`` are few and asks to ``broadcast`` theirs.
+        """
+        seeking = _seeking_side(self.search.postings(sets))
+        seeking = seeking.hint("broadcast" if broadcast else "merge")
+        grids = {} if broadcast else self.grids
+        threshold = self.search.threshold
+        return (
+            _score(skew.join_in_cells(seeking, self.postings, _LANE_KEYS, grids), threshold)
+            .where(threshold.admits("similarity"))
+            .select("a.*", "b.*", "similarity")
+        )
 
 
-def score(
-    candidates: DataFrame, sets_a: DataFrame, sets_b: DataFrame, threshold: Threshold
-) -> DataFrame:
-    """The candidates that are similar, with the exact ``similarity`` of their domains."""
-    shared = F.size(F.array_intersect("domains_a", "domains_b"))
-    similarity = overlap_similarity(shared, F.size("domains_a"), F.size("domains_b"))
-    return (
-        candidates.join(sets_a.selectExpr("set_id AS set_a", "domains AS domains_a"), "set_a")
-        .join(sets_b.selectExpr("set_id AS set_b", "domains AS domains_b"), "set_b")
-        .select("set_a", "set_b", similarity.alias("similarity"))
-        .where(threshold.admits(F.col("similarity")))
-    )
+def _jaccard(shared: str, size_a: str, size_b: str) -> str:
+    return f"{shared} / ({size_a} + {size_b} - {shared})"
+
+
+def _side(postings: DataFrame, side: str, *more: str) -> DataFrame:
+    own = (f"{name} AS {name}_{side}" for name in _SIDE_COLUMNS)
+    return postings.selectExpr("key", f"item AS {side}", *own, *more)
+
 
+def _seeking_side(postings: DataFrame) -> DataFrame:
+    """Frequent postings that do not suit take a ``lane`` of their own, where only suiting ones wait."""
+    return _side(postings, "a", "int(frequent AND NOT suits) AS lane")
 
-def _suits_larger_set(threshold: Threshold) -> Column:
-    """Whether a posting's reach is enough for a partner at least as large as its own set."""
-    return threshold.admits(overlap_similarity(F.col("reach"), F.col("size"), F.col("size")))
 
+def _indexed_side(postings: DataFrame) -> DataFrame:
+    return _side(postings, "b", "explode(sequence(0, int(frequent AND suits))) AS lane")
 
-def _side(postings: DataFrame, side: str, *more: Column) -> DataFrame:
-    names = {"set_id": f"set_{side}", "size": f"size_{side}", "reach": f"reach_{side}"}
-    return postings.select("key", *names, *more).withColumnsRenamed(names)
 
+def _contenders(postings: DataFrame, best: int | None) -> DataFrame:
+    """Drop the frequent postings that cannot be among any set's ``best`` matches.
 
-def _within_reach(matches: DataFrame, threshold: Threshold) -> DataFrame:
-    at_best = overlap_similarity(F.least("reach_a", "reach_b"), F.col("size_a"), F.col("size_b"))
-    return matches.where(threshold.admits(at_best)).select("set_a", "set_b").distinct()
+    Rows with equal size and rest are equally similar to a set that they first meet under this key,
+    and more similar if they met it earlier. So the first few of them outrank all the others, and
+    millions of small sets with one widespread domain leave a handful of postings.
+    """
+    if best is None:
+        return postings
+    leading = first_per_group(postings.where("frequent"), ["key", "size", "rest"], ["item"], best)
+    return postings.where("NOT frequent").union(leading.drop("place"))
+
+
+def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:
+    """The exact ``similarity`` of the postings that are in reach and meet for the first time."""
+    in_reach = threshold.admits(_jaccard("least(reach_a, reach_b)", "size_a", "size_b"))
+    return (
+        matches.where(f"{in_reach} AND NOT arrays_overlap(earlier_a, earlier_b)")
+        .selectExpr("*", "size(array_intersect(rest_a, rest_b)) AS shared")
+        .selectExpr("a", "b", f"{_jaccard('shared', 'size_a', 'size_b')} AS similarity")
+    )

@@ -5,23 +5,41 @@ come straight from a shuffle. That misses a key whose few megabytes multiply int
 pairs, and any join against a fresh aggregate. The joins here find the crowded keys first and
 salt them: each is cut into a grid of cells that different tasks work on. Every pair of matching
 rows meets in exactly one cell, so the result is that of the plain join, which is all that runs
-when no key is crowded.
+when no key is crowded. Key sizes are estimated from a sample; they steer only the layout.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protkin.scratch import materialize
+from protkin import filesystem
 
 # A key that yields more joined rows than this is shared between tasks.
-ROWS_PER_CELL = 250_000
-
-# Key sizes only steer the layout of the work, so they are estimated from this share of the rows.
+ROWS_PER_CELL = 1_000_000
+# Only this many of the largest keys are salted. Any other holds a tiny share of the work.
+MAX_CROWDED_KEYS = 4096
+# The share of the rows from which key sizes are estimated.
 ESTIMATE_SHARE = 0.02
+# Looking up all rows of files no larger than this is quick even in a single task.
+SMALL_TABLE_BYTES = 8 << 20
 
 _CELLS_PER_PARTITION = 8
+_FEW_FILES = 32
+
+
+class Grid(NamedTuple):
+    """Into how many slices the rows of one key are cut on each side of a join."""
+
+    left: int
+    right: int = 1
+
+
+# The grids of the crowded keys, by the ``xxhash64`` of the key columns.
+Grids = Mapping[int, Grid]
 
 
 def balanced_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
@@ -29,8 +47,8 @@ def balanced_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
     The keys of both sides are read once beforehand: pass scans or saved tables.
     """
-    grids = _plan_grids(_seen_keys(left, keys, "left").union(_seen_keys(right, keys, "right")))
-    return _join_in_cells(left, right, keys, "inner", grids)
+    grids = plan_grids(_sample(left), _sample(right), keys, ESTIMATE_SHARE)
+    return join_in_cells(left, right, keys, grids)
 
 
 class SkewedRows:
@@ -39,11 +57,13 @@ class SkewedRows:
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.rows = rows
         self._keys = keys
-        self._grids = _plan_grids(_seen_keys(rows, keys, "left"))
+        self._grids: Grids = {}
+        if not _is_small(rows):
+            self._grids = plan_grids(_sample(rows), rows.limit(0), keys, ESTIMATE_SHARE)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Inner, left, semi or anti join with any plan that has few rows per key."""
-        return _join_in_cells(self.rows, lookup, self._keys, how, self._grids)
+        return join_in_cells(self.rows, lookup, self._keys, self._grids, how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -51,64 +71,101 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
     return SkewedRows(rows, *keys).join(lookup, how)
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)}) AS _key"
-
-
-def _seen_keys(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
-    some = rows.sample(ESTIMATE_SHARE, seed=0)
-    return some.selectExpr(_key_hash(keys), f"'{side}' AS side")
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share a scan among all cores ahead of costly work per row, if it has too few files for that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _plan_grids(seen: DataFrame) -> DataFrame | None:
-    """Into how many slices to cut each side of each crowded key; None if there is no such key."""
-    estimates = (
-        F.expr(f"greatest(count_if(side = '{side}') / {ESTIMATE_SHARE}D, 1) AS {side}_rows")
-        for side in ("left", "right")
-    )
-    crowded = seen.groupBy("_key").agg(*estimates).where(f"left_rows * right_rows > {ROWS_PER_CELL}")
-    if crowded.isEmpty():
-        return None
-    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
-    most_cells = F.lit(_partitions(seen) * _CELLS_PER_PARTITION)
-    cells = F.least(F.ceil(left_rows * right_rows / ROWS_PER_CELL), most_cells)
-    # Square cells copy the fewest rows. A lookup's side is never cut, so no left row is copied.
-    right_slices = F.least(F.ceil(F.sqrt(cells * right_rows / F.ceil(left_rows))), cells)
-    return materialize(
-        crowded.select(
-            "_key",
-            F.ceil(cells / right_slices).alias("_left_slices"),
-            right_slices.alias("_right_slices"),
+def plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], share: float) -> Grids:
+    """The grids for a join, from samples that hold this ``share`` of each side's rows."""
+    key_hash = f"{_hash_of(keys)} AS key"
+    seen = left.selectExpr(key_hash, "true AS on_left").union(right.selectExpr(key_hash, "false"))
+    joined_rows = F.expr("left_rows * right_rows")
+    crowded = (
+        seen.groupBy("key")
+        .agg(
+            F.expr(f"greatest(count_if(on_left) / {share}D, 1) AS left_rows"),
+            F.expr(f"greatest(count_if(NOT on_left) / {share}D, 1) AS right_rows"),
         )
+        .where(joined_rows > ROWS_PER_CELL)
+        .orderBy(joined_rows.desc())
+        .take(MAX_CROWDED_KEYS)
     )
+    most_cells = _partitions(left) * _CELLS_PER_PARTITION
+    return {key: _grid(in_left, in_right, most_cells) for key, in_left, in_right in crowded}
+
 
+def slice_left(left: DataFrame, key_sizes: Mapping[int, float], rows_per_slice: int) -> Grids:
+    """Grids that cut only the ``left`` side, whose large keys are already known."""
+    most_cells = _partitions(left) * _CELLS_PER_PARTITION
+    return {
+        key: Grid(_power_of_two(min(size / rows_per_slice, most_cells)))
+        for key, size in key_sizes.items()
+        if size > rows_per_slice
+    }
 
-def _join_in_cells(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grids: DataFrame | None
+
+def join_in_cells(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: Grids, how: str = "inner"
 ) -> DataFrame:
-    if grids is None:
+    """Join with the given keys salted. Unless the join is inner, no grid may cut the right side."""
+    if not grids:
         return left.join(right, list(keys), how)
     cell = [*keys, "_left_slice", "_right_slice"]
 
+    def slices(side: str) -> str:
+        return listed_value(_hash_of(keys), {k: getattr(g, side) for k, g in grids.items()}, 1)
+
     def into_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row into one slice of its own side, with a copy for each slice of the other."""
-        slices = F.col(f"_{own}_slices")
-        own_slice = F.when(slices > 1, F.pmod(F.xxhash64(*rows.columns), slices)).otherwise(0)
-        salted = (
-            rows.selectExpr("*", _key_hash(keys))
-            .join(grids, "_key", "left")
-            .select(
-                *rows.columns,
-                own_slice.alias(f"_{own}_slice"),
-                F.expr(f"explode(sequence(0, coalesce(_{other}_slices, 1) - 1)) AS _{other}_slice"),
-            )
+        salted = rows.selectExpr(
+            "*",
+            f"if({slices(own)} > 1, pmod(xxhash64(*), {slices(own)}), 0) AS _{own}_slice",
+            f"explode(sequence(0L, {slices(other)} - 1)) AS _{other}_slice",
         )
         # A stated number of partitions keeps Spark from merging cells whose input is small.
         return salted.repartition(_partitions(rows), *cell)
 
     joined = into_cells(left, "left", "right").join(into_cells(right, "right", "left"), cell, how)
     return joined.drop("_left_slice", "_right_slice")
+
+
+def listed_value(key_hash: str, values: Mapping[int, int], default: int) -> str:
+    """SQL that looks a hash up in a short table with few distinct values, as set memberships."""
+    hashes = defaultdict(list)
+    for key, value in sorted(values.items()):
+        if value != default:
+            hashes[value].append(f"{key}L")
+    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {v}" for v, keys in hashes.items())
+    return f"CASE {' '.join(cases)} ELSE {default} END" if hashes else str(default)
+
+
+def _grid(left_rows: float, right_rows: float, most_cells: int) -> Grid:
+    """Square cells copy the fewest rows. A side with a single row per key is never cut."""
+    cells = min(left_rows * right_rows / ROWS_PER_CELL, most_cells)
+    right = _power_of_two(min(math.sqrt(cells * right_rows / left_rows), cells))
+    return Grid(_power_of_two(cells / right), right)
+
+
+def _power_of_two(at_least: float) -> int:
+    return 1 << max(0, math.ceil(math.log2(at_least)))
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(ESTIMATE_SHARE, seed=0)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES:
+        return False
+    return sum(filesystem.size(rows.sparkSession, file) for file in files) <= SMALL_TABLE_BYTES

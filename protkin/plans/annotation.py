@@ -5,12 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from protkin.jobs import graph_build
 from protkin.operators import annotation, changes
 from protkin.operators.compositions import group_by_composition
-from protkin.operators.minhash import Banding
-from protkin.operators.neighbors import NEIGHBOR_THRESHOLD
-from protkin.operators.proteins import as_proteins, compositions_of
+from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, find_neighbors
+from protkin.operators.proteins import as_proteins
 from protkin.operators.similarity import Threshold
-from protkin.plans.binding import exact_neighbors, output_store, read_entries, requested_proteins
-from protkin.sources.tables import DataDir, read_table
+from protkin.plans.binding import (
+    approximate_neighbors,
+    exact_neighbors,
+    neighbors_across_feed,
+    output_store,
+    read_entries,
+    requested_proteins,
+)
+from protkin.sources.tables import DataDir
 
 
 def pairs_with_label(
@@ -55,7 +61,8 @@ def annotation_spot_check(
         .join(requested, "protein_id", "left")
         .selectExpr("protein_id", "ec_number", "domains", "requested IS NOT NULL AS requested")
     )
-    return annotation.spot_check(group_by_composition(proteins), "requested", Threshold(threshold))
+    neighbors = find_neighbors(group_by_composition(proteins), Threshold(threshold))
+    return annotation.spot_check(neighbors, "requested")
 
 
 def annotate_majority_vote(
@@ -88,15 +95,12 @@ def approx_nearest_annotation(
     spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
 ) -> DataFrame:
     """Unlabelled proteins with the label of a nearest or nearly nearest donor, found by MinHash."""
-    compositions = compositions_of(read_entries(spark, data_dir))
-    banding = Banding.for_threshold(threshold)
-    return annotation.approximate_donors(compositions, Threshold(threshold), banding)
+    neighbors = approximate_neighbors(read_entries(spark, data_dir), threshold)
+    return annotation.new_annotations(neighbors)
 
 
 def annotation_changes(
     spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
 ) -> DataFrame:
     """The proteins whose final EC number changes after the feed's new and revised proteins."""
-    feed = read_table(spark, data_dir, "entry_feed")
-    versions = changes.protein_versions(read_entries(spark, data_dir), feed)
-    return changes.annotation_changes(versions, Threshold(threshold))
+    return changes.annotation_changes(neighbors_across_feed(spark, data_dir, threshold))

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from protkin.operators.changes import protein_versions
 from protkin.operators.graph.lookups import requested_terms
 from protkin.operators.graph.model import Graph
+from protkin.operators.minhash import Banding
 from protkin.operators.neighbors import Neighbors, find_neighbors
 from protkin.operators.proteins import compositions_of
 from protkin.operators.similarity import Threshold
@@ -42,6 +44,20 @@ def exact_neighbors(entries: DataFrame, threshold: float, *carried: str) -> Neig
     return find_neighbors(compositions_of(entries, *carried), Threshold(threshold))
 
 
+def approximate_neighbors(entries: DataFrame, threshold: float) -> Neighbors:
+    """Nearly all of :func:`exact_neighbors`, found by MinHash."""
+    banding = Banding.for_threshold(threshold)
+    return find_neighbors(compositions_of(entries), Threshold(threshold), banding)
+
+
+def neighbors_across_feed(spark: SparkSession, data_dir: DataDir, threshold: float) -> Neighbors:
+    """The neighbours among the export's proteins and the versions that the feed brings."""
+    versions = protein_versions(
+        read_entries(spark, data_dir), read_table(spark, data_dir, "entry_feed")
+    )
+    return find_neighbors(versions, Threshold(threshold))
+
+
 def output_store(spark: SparkSession, output: str | None) -> TableStore:
     """The store at ``output``, or a new one that lasts until the application exits."""
     return TableStore(spark, output or new_folder(spark, "output"))

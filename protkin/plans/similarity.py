@@ -7,12 +7,17 @@ from protkin.functions import domains
 from protkin.jobs import graph_build
 from protkin.operators import changes, neighbors
 from protkin.operators.graph import components
-from protkin.operators.minhash import Banding
 from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
-from protkin.operators.proteins import as_proteins, compositions_of
+from protkin.operators.proteins import as_proteins
 from protkin.operators.similarity import Threshold
-from protkin.plans.binding import exact_neighbors, output_store, read_entries
-from protkin.sources.tables import DataDir, read_table
+from protkin.plans.binding import (
+    approximate_neighbors,
+    exact_neighbors,
+    neighbors_across_feed,
+    output_store,
+    read_entries,
+)
+from protkin.sources.tables import DataDir
 
 
 def exhaustive_jaccard_pairs(
@@ -29,9 +34,7 @@ def lsh_similar_pairs(
     spark: SparkSession, data_dir: DataDir, *, threshold: float = STRONG_THRESHOLD
 ) -> DataFrame:
     """Nearly all pairs above the threshold, found by MinHash and scored exactly."""
-    compositions = compositions_of(read_entries(spark, data_dir))
-    banding = Banding.for_threshold(threshold)
-    return neighbors.all_pairs(neighbors.find_neighbors(compositions, Threshold(threshold), banding))
+    return neighbors.all_pairs(approximate_neighbors(read_entries(spark, data_dir), threshold))
 
 
 def top_neighbors(
@@ -49,8 +52,8 @@ def strongest_pairs(
     threshold: float = NEIGHBOR_THRESHOLD,
 ) -> DataFrame:
     """The strongest similarity edges: a part of the graph that is small enough to draw."""
-    compositions = compositions_of(read_entries(spark, data_dir))
-    return neighbors.strongest_pairs(compositions, Threshold(threshold), count)
+    similar = exact_neighbors(read_entries(spark, data_dir), threshold)
+    return neighbors.strongest_pairs(similar, count)
 
 
 def similarity_clusters(
@@ -64,9 +67,7 @@ def incremental_pair_changes(
     spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
 ) -> DataFrame:
     """The edges to add, remove or rescore after the feed's new and revised proteins."""
-    feed = read_table(spark, data_dir, "entry_feed")
-    versions = changes.protein_versions(read_entries(spark, data_dir), feed)
-    return changes.pair_changes(versions, Threshold(threshold))
+    return changes.pair_changes(neighbors_across_feed(spark, data_dir, threshold))
 
 
 def _encoded_sets(spark: SparkSession, data_dir: DataDir, encoding: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protkin.functions.text import null_if_empty, strip_end
+from protkin.operators.ranking import latest_per_key
 from protkin.schemas import ENTRY_COLUMNS, SEARCH_COLUMNS, text_layout
 from protkin.scratch import materialize
 
@@ -147,6 +148,11 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("reason IS NULL").drop("reason", "raw_record")
 
 
+def latest_entries(records: DataFrame) -> DataFrame:
+    """One accepted record per accession: the last one in the newest file."""
+    return latest_per_key(accepted(records), "accession", RECORD_ORDER).drop(*RECORD_ORDER)
+
+
 def rejected(records: DataFrame) -> DataFrame:
     """Where each other record stands, its text and the ``reason`` for setting it aside."""
     return records.where("reason IS NOT NULL").drop(*ENTRY_COLUMNS)

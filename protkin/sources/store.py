@@ -52,7 +52,7 @@ class Snapshot:
     """The tables of a store as one commit left them."""
 
     def __init__(self, spark: SparkSession, root: str, version: _Version) -> None:
-        self._spark, self._root, self._version = spark, root, version
+        self.spark, self._root, self._version = spark, root, version
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -82,7 +82,7 @@ class Snapshot:
         for name, kind in more_columns.items():
             layout.add(name, kind)
         paths = (f"{self._root}/{folder}" for folder in folders)
-        return self._spark.read.schema(layout).parquet(*paths)
+        return self.spark.read.schema(layout).parquet(*paths)
 
     def _changes(self, table: _Table) -> DataFrame:
         return self._scan(table, table.change_folders, _deleted="boolean", _order="long")
