@@ -10,6 +10,10 @@ GENE_SEPARATOR = " "
 # The main enzyme classes: the first digit of an EC number.
 EC_CLASSES = (1, 2, 3, 4, 5, 6, 7)
 
+# The four places of an EC number, from the broadest, and what stands in one that is unknown.
+EC_LEVELS = ("class", "subclass", "sub-subclass", "serial number")
+UNKNOWN_PLACE = "-"
+
 SIMILARITY_BANDS = ("low", "middle", "high", "equal")
 
 
@@ -29,6 +33,21 @@ def ec_class(label: Column | str) -> Column:
     return F.when(first.between(str(EC_CLASSES[0]), str(EC_CLASSES[-1])), first.try_cast("int"))
 
 
+def ec_branches(label: Column | str) -> Column:
+    """All branches of the enzyme hierarchy that a label names: '2.7.-.-' gives '2' and '2.7'."""
+
+    def down_to(level: int) -> Column:
+        branch = rf"(?:^|{EC_SEPARATOR})((?:n?[0-9]+\.){{{level - 1}}}n?[0-9]+)(?![^.;])"
+        return F.regexp_extract_all(label, F.lit(branch))
+
+    return F.array_distinct(F.concat(*map(down_to, range(1, len(EC_LEVELS) + 1))))
+
+
+def branch_level(branch: Column | str) -> Column:
+    """How many places of an EC number one of :func:`ec_branches` has."""
+    return F.size(F.split(branch, r"\."))
+
+
 def gene_pieces(gene_names: Column | str) -> Column:
     """The single names in a field of gene names."""
     return F.split(gene_names, GENE_SEPARATOR)

@@ -9,7 +9,7 @@ from protkin.operators import models
 from protkin.operators.models import ClassModel
 from protkin.operators.proteins import as_proteins
 from protkin.scratch import materialize
-from protkin.sources.store import Snapshot, TableStore
+from protkin.sources.store import Commit, Snapshot, TableStore
 
 PRIORS = "class_priors"
 WEIGHTS = "class_weights"
@@ -31,17 +31,29 @@ def train_and_predict(entries: DataFrame, store: TableStore) -> Report:
     """
     held_out = F.substring("protein_id", -1, 1).isin(*HELD_OUT_ENDINGS)
     trains = F.isnotnull("true_class") & ~held_out
-    proteins = materialize(
-        as_proteins(entries).select(
-            "protein_id",
-            ec_class("ec_number").alias("true_class"),
-            F.array_distinct("domains").alias("domains"),
-        )
-    ).where("size(domains) > 0")
+    proteins = _classed_sets(entries)
     trained = models.train_class_model(proteins.where(trains))
     with store.commit() as commit:
-        commit.replace(PRIORS, trained.priors)
-        commit.replace(WEIGHTS, trained.weights)
-        predictions = models.predict_classes(load_model(commit), proteins.where(~trains))
-        figures = commit.replace(PREDICTIONS, predictions, **models.class_accuracies())
-        return report(commit, "train_and_predict", predictions=figures.pop("rows"), **figures)
+        commit.replace_all({PRIORS: trained.priors, WEIGHTS: trained.weights})
+        return _publish_predictions(load_model(commit), proteins.where(~trains), commit)
+
+
+def predict(model: ClassModel, entries: DataFrame, store: TableStore) -> Report:
+    """Publish a saved model's predictions for all proteins with domains, and its accuracy."""
+    with store.commit() as commit:
+        return _publish_predictions(model, _classed_sets(entries), commit)
+
+
+def _classed_sets(entries: DataFrame) -> DataFrame:
+    proteins = as_proteins(entries).select(
+        "protein_id",
+        ec_class("ec_number").alias("true_class"),
+        F.array_distinct("domains").alias("domains"),
+    )
+    return materialize(proteins).where("size(domains) > 0")
+
+
+def _publish_predictions(model: ClassModel, proteins: DataFrame, commit: Commit) -> Report:
+    predictions = models.predict_classes(model, proteins)
+    figures = commit.replace(PREDICTIONS, predictions, **models.class_accuracies())
+    return report(commit, "predict_classes", predictions=figures.pop("rows"), **figures)

@@ -15,12 +15,14 @@ from protkin.operators.graph import mutations
 from protkin.operators.graph.model import Graph
 from protkin.operators.proteins import compositions_of
 from protkin.schemas import EDGES, NODE_COLUMNS, NODES
-from protkin.scratch import materialize, save
+from protkin.scratch import materialize, measured, save
+from protkin.sources import bulk_files
 from protkin.sources.store import Commit
 
 NODE_OUTCOMES = "node_outcomes"
 EDGE_OUTCOMES = "edge_outcomes"
 INVALID_LOADS = "invalid_loads"
+BULK_FILES = "bulk_files"
 
 _CREATED = "count_if(outcome = 'created')"
 
@@ -68,14 +70,15 @@ def set_invalid_loads_aside(loads: DataFrame, commit: Commit) -> Report:
     return report(commit, "set_invalid_loads_aside", invalid_loads=invalid["rows"])
 
 
-def merge_loads(graph: Graph, loads: DataFrame, commit: Commit) -> None:
+def merge_loads(graph: Graph, loads: DataFrame, commit: Commit) -> Report:
     """Merge a batch of protein pairs into the nodes and the edges."""
-    concurrently(
+    invalid, nodes, edges = concurrently(
         commit.spark,
         lambda: set_invalid_loads_aside(loads, commit),
         lambda: merge_nodes(graph.nodes, mutations.loaded_nodes(loads), commit),
         lambda: merge_edges(graph.edges, mutations.loaded_edges(loads), commit),
     )
+    return {**invalid, "merge_nodes": nodes, "merge_edges": edges}
 
 
 def load_release(graph: Graph, entries: DataFrame, commit: Commit, options: GraphOptions) -> None:
@@ -100,12 +103,8 @@ def delete_nodes(graph: Graph, edits: DataFrame, commit: Commit) -> Report:
     """Remove the nodes that an edit deletes, and every edge that touches them."""
     deleted = save(mutations.deleted_ids(graph.nodes, edits))
     remaining = mutations.delete_nodes(graph, deleted.frame)
-    nodes, edges = concurrently(
-        commit.spark,
-        lambda: commit.replace(NODES, remaining.nodes)["rows"],
-        lambda: commit.replace(EDGES, remaining.edges)["rows"],
-    )
-    return report(commit, "delete_nodes", deleted=deleted.rows, nodes=nodes, edges=edges)
+    kept = commit.replace_all({NODES: remaining.nodes, EDGES: remaining.edges})
+    return report(commit, "delete_nodes", deleted=deleted.rows, **kept)
 
 
 def compact_edges(edges: DataFrame, commit: Commit) -> Report:
@@ -114,3 +113,13 @@ def compact_edges(edges: DataFrame, commit: Commit) -> Report:
         EDGES, mutations.compact_parallel_edges(edges), dropped=F.sum("dropped_edges")
     )
     return report(commit, "compact_edges", edges=written["rows"], dropped=written["dropped"] or 0)
+
+
+def export_graph(graph: Graph, commit: Commit) -> Report:
+    """Publish files for a bulk loader. Loaders refuse edges to missing nodes, so those stay out."""
+    nodes, node_count = measured(graph.nodes)
+    edges, edge_count = measured(graph.edges_between_nodes)
+    folder = commit.new_location(BULK_FILES)
+    bulk_files.write_graph(Graph(nodes, edges), folder)
+    figures = {"nodes": node_count.get["rows"], "edges": edge_count.get["rows"]}
+    return report(commit, "export_graph", folder=folder, **figures)

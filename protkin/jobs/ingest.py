@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from protkin.concurrency import concurrently
 from protkin.functions.domains import trimmed_domain_list
 from protkin.jobs.reports import Report, report
 from protkin.operators.proteins import entries_of_organism, upsert_search_results
@@ -27,12 +28,8 @@ def ingest_records(records: DataFrame, form: ExportFormat, store: TableStore) ->
     if form is CSV:
         accepted = accepted.withColumn("domains", trimmed_domain_list("interpro")).drop("interpro")
     with store.commit() as commit:
-        return report(
-            commit,
-            "ingest_records",
-            accepted=commit.replace(ACCEPTED_RECORDS, accepted)["rows"],
-            rejected=commit.replace(REJECTED_RECORDS, delimited.rejected(records))["rows"],
-        )
+        tables = {ACCEPTED_RECORDS: accepted, REJECTED_RECORDS: delimited.rejected(records)}
+        return report(commit, "ingest_records", **commit.replace_all(tables))
 
 
 def collect_pages(pages: DataFrame, store: TableStore) -> DataFrame:
@@ -44,9 +41,13 @@ def collect_pages(pages: DataFrame, store: TableStore) -> DataFrame:
     results = search_pages.flatten_results(parsed)
     with store.commit() as commit:
         counted, written = measured(results)
-        delimited.write_export(counted, commit.new_location(PROTEIN_CSV), CSV)
-        failed = commit.replace(FAILED_PAGES, search_pages.failed_pages(parsed))
-        report(commit, "collect_pages", results=written.get["rows"], failed_pages=failed["rows"])
+        folder = commit.new_location(PROTEIN_CSV)
+        _, failed = concurrently(
+            store.spark,
+            lambda: delimited.write_export(counted, folder, CSV),
+            lambda: commit.replace_all({FAILED_PAGES: search_pages.failed_pages(parsed)}),
+        )
+        report(commit, "collect_pages", results=written.get["rows"], folder=folder, **failed)
     return results
 
 
@@ -55,12 +56,8 @@ def update_catalog(entries: DataFrame, pages: DataFrame, store: TableStore) -> R
     parsed = materialize(search_pages.parse_pages(pages))
     merged = upsert_search_results(entries, search_pages.flatten_results(parsed))
     with store.commit() as commit:
-        return report(
-            commit,
-            "update_catalog",
-            proteins=commit.replace(CATALOG, merged)["rows"],
-            failed_pages=commit.replace(FAILED_PAGES, search_pages.failed_pages(parsed))["rows"],
-        )
+        tables = {CATALOG: merged, FAILED_PAGES: search_pages.failed_pages(parsed)}
+        return report(commit, "update_catalog", **commit.replace_all(tables))
 
 
 def dump_organism(entries: DataFrame, organism: str, store: TableStore) -> Report:

@@ -8,9 +8,10 @@ makes results independent of partitioning and retries.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from protkin.functions.labels import ec_numbers, majority
+from protkin.functions import labels
 from protkin.operators.compositions import Compositions
 from protkin.operators.neighbors import Neighbors, pairs_involving, ranked_lists, sets_around
+from protkin.operators.ranking import first_per_group
 from protkin.operators.skew import SkewedRows, lookup_join
 from protkin.scratch import materialize, read_together, save
 
@@ -127,7 +128,7 @@ def majority_vote(neighbors: Neighbors, voters: int) -> DataFrame:
     compositions = neighbors.compositions
     winners = (
         ranked_lists(neighbors.nearest(compositions.unlabelled, compositions.labelled, voters))
-        .withColumn("winner", majority(F.col("nearest")))
+        .withColumn("winner", labels.majority(F.col("nearest")))
         .selectExpr(
             "set_id",
             "winner.ec_number AS annotation",
@@ -140,6 +141,29 @@ def majority_vote(neighbors: Neighbors, voters: int) -> DataFrame:
     return compositions.attach(unlabelled, winners).drop("set_id")
 
 
+def consensus_branches(neighbors: Neighbors, voters: int, min_agreement: float) -> DataFrame:
+    """For unlabelled proteins, the most specific EC number that enough nearest ``voters`` share.
+
+    Where they disagree on the last places, the result is an incomplete number such as '2.7.-.-'.
+    Among equally specific ones, more ``votes`` win, and then the smaller number.
+    """
+    compositions = neighbors.compositions
+    nearest = neighbors.nearest(compositions.unlabelled, compositions.labelled, voters)
+    most_specific = [F.desc("level"), F.desc("votes"), "branch"]
+    agreed = (
+        nearest.selectExpr("*", "count(1) OVER (PARTITION BY set_id) AS voters")
+        .withColumn("branch", F.explode(labels.ec_branches("neighbor_ec_number")))
+        .groupBy("set_id", "voters", "branch")
+        .agg(F.expr("count(1) AS votes"))
+        .where(F.col("votes") / F.col("voters") >= min_agreement)
+        .withColumn("level", labels.branch_level("branch"))
+    )
+    padding = f"repeat('.{labels.UNKNOWN_PLACE}', {len(labels.EC_LEVELS)} - level)"
+    return compositions.attach(
+        compositions.unlabelled, first_per_group(agreed, ["set_id"], most_specific, 1)
+    ).selectExpr("protein_id", f"branch || {padding} AS annotation", "level", "votes", "voters")
+
+
 def _holders(members: DataFrame) -> DataFrame:
     """How many ``holders`` each ``label`` has among the members of each ``other_set``."""
     return (
@@ -159,7 +183,7 @@ def weighted_scores(neighbors: Neighbors) -> DataFrame:
     compositions = neighbors.compositions
     ballots = (
         _holders(compositions.labelled)
-        .select("holders", ec_numbers("label").alias("numbers"), "domains")
+        .select("other_set", "holders", labels.ec_numbers("label").alias("numbers"), "domains")
         .where("size(numbers) > 0")
     )
     # Every ballot also goes to a null candidate, whose weight is then the total.

@@ -11,6 +11,8 @@ from protkin.operators import skew
 # The sample holds about this many proteins, but no less than this share of them.
 SAMPLE_PROTEINS = 10_000
 LEAST_SHARE = 0.05
+# No more domains or compositions than this are listed, however large the input.
+MAX_LISTED = 50_000
 
 # A domain or composition that the sample shows less often than this counts as rare.
 _LEAST_SIGHTINGS = 10
@@ -22,19 +24,23 @@ class Census:
     """Estimates from a saved table of proteins with ``set_id`` and ``domains``.
 
     They decide in which order domains are joined on and which keys are salted, and have no
-    bearing on the result of an exact search. Each lists at most ``skew.MAX_CROWDED_KEYS`` hashes.
+    bearing on the result of an exact search. Each lists at most ``MAX_LISTED`` hashes.
 
     Attributes:
-        share: the share of the sets that is sampled.
-        sampled: the proteins of those sets. Set ids are digests, so the small ones are a fair
-            sample, and the same one in every run.
+        share: the share of the sets that is sampled. Set ids are digests, so the smallest ones
+            are a fair sample, and the same one in every run.
     """
 
     def __init__(self, members: DataFrame, proteins: int) -> None:
         self._members = members.select("set_id", "domains").where("set_id IS NOT NULL")
         first_bytes = math.ceil(256 * min(1, max(LEAST_SHARE, SAMPLE_PROTEINS / (proteins or 1))))
         self.share = first_bytes / 256
-        self.sampled = self._members.where(f"left(set_id, 1) <= X'{first_bytes - 1:02X}'")
+        self._sampled = self._members.where(f"left(set_id, 1) <= X'{first_bytes - 1:02X}'")
+
+    @property
+    def sampled_sets(self) -> DataFrame:
+        """``set_id`` and ``domains`` of the sets in the sample."""
+        return self._sampled.distinct()
 
     @property
     def frequent_domains(self) -> dict[int, float]:
@@ -46,6 +52,11 @@ class Census:
         """How many proteins have each common composition, by the hash of its ``set_id``."""
         return self._estimates["set"]
 
+    def frequent_among(self, domains: str) -> str:
+        """SQL for the frequent ones in a list of domains."""
+        is_listed = skew.listed_value("xxhash64(d)", dict.fromkeys(self.frequent_domains, 1), 0)
+        return f"filter({domains}, d -> {is_listed} = 1)"
+
     def tier(self, domain: str) -> str:
         """SQL for a domain's frequency class: 0 if it is rare, and greater the more sets have it."""
         tiers = {
@@ -57,7 +68,7 @@ class Census:
     @cached_property
     def _estimates(self) -> dict[str, dict[int, float]]:
         sightings = {
-            "domain": self.sampled.selectExpr("set_id", "explode(domains) AS domain")
+            "domain": self._sampled.selectExpr("set_id", "explode(domains) AS domain")
             .groupBy(F.expr("xxhash64(domain) AS key"))
             .agg(F.expr("approx_count_distinct(set_id, 0.2) AS count")),
             "set": self._members.sample(self.share, seed=0)
@@ -67,7 +78,7 @@ class Census:
         domains, sets = (
             counted.where(f"count >= {_LEAST_SIGHTINGS}")
             .orderBy(F.desc("count"), "key")
-            .limit(skew.MAX_CROWDED_KEYS)
+            .limit(MAX_LISTED)
             .selectExpr(f"'{kind}'", "key", "count")
             for kind, counted in sightings.items()
         )

@@ -66,7 +66,7 @@ def annotation_changes(versions: Neighbors) -> DataFrame:
     compositions = versions.compositions
     donors = sets_of(compositions.labelled, *(f"{first_donor(f'in_{s}')} AS {s}" for s in _STATES))
     annotations = (
-        versions.offers(compositions.unlabelled, donors.drop("set_id"))
+        versions.offers(compositions.unlabelled, donors.withColumnRenamed("set_id", "other_set"))
         .groupBy("set_id")
         .agg(*(F.expr(f"{best_donor(state)}.annotation AS {state}") for state in _STATES))
     )

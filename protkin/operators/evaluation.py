@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from protkin.functions.domains import domain_list
-from protkin.functions.labels import SIMILARITY_BANDS, ec_pieces, majority, similarity_band
+from protkin.functions.labels import (
+    SIMILARITY_BANDS,
+    branch_level,
+    ec_branches,
+    ec_pieces,
+    majority,
+    similarity_band,
+)
 from protkin.operators.annotation import nearest_donors, new_annotations
 from protkin.operators.compositions import Compositions, group_by_composition, sets_of
 from protkin.operators.minhash import Banding
@@ -19,6 +26,7 @@ from protkin.operators.neighbors import (
     nearest_others,
     ranked_lists,
 )
+from protkin.operators.profiling import totals_as_rows
 from protkin.operators.ranking import first_overall
 from protkin.operators.similarity import Threshold
 
@@ -55,12 +63,8 @@ def stage_counts(entries: DataFrame, threshold: Threshold) -> DataFrame:
         .groupBy("own.set_id", "own.proteins", "own.labelled")
         .agg(F.expr("sum(other.proteins) AS near"), F.expr("sum(other.labelled) AS near_labelled"))
     )
-    return _stage_rows(compositions.members, of_rows).union(_stage_rows(per_set, of_sets))
-
-
-def _stage_rows(rows: DataFrame, stages: dict[str, str]) -> DataFrame:
-    totals = (F.expr(f"coalesce({total}, 0) AS {stage}") for stage, total in stages.items())
-    return rows.agg(*totals).unpivot([], list(stages), "stage", "row_count")
+    early = totals_as_rows(compositions.members, of_rows, "stage", "row_count")
+    return early.union(totals_as_rows(per_set, of_sets, "stage", "row_count"))
 
 
 def coverage(neighbors: Neighbors) -> DataFrame:
@@ -108,6 +112,31 @@ def accuracy(neighbors: Neighbors) -> DataFrame:
     )
 
 
+def accuracy_by_level(neighbors: Neighbors) -> DataFrame:
+    """How far down the enzyme hierarchy the nearest neighbour's label is right, by band.
+
+    A protein is ``tested`` at each ``level`` that both its own and the neighbour's label reach.
+    """
+
+    def depth(branches: Column | str) -> Column:
+        return F.coalesce(F.array_max(F.transform(branches, branch_level)), F.lit(0))
+
+    return (
+        left_out_annotations(neighbors)
+        .withColumns({"own": ec_branches("ec_number"), "given": ec_branches("annotation")})
+        .groupBy(
+            similarity_band(F.col("similarity")).alias("band"),
+            F.least(depth("own"), depth("given")).alias("known"),
+            depth(F.array_intersect("own", "given")).alias("agreed"),
+        )
+        .count()
+        .selectExpr("*", "explode(slice(sequence(0, known), 2, known)) AS level")
+        .groupBy("band", "level")
+        .agg(F.expr("sum(count) AS tested"), F.expr("sum(if(level <= agreed, count, 0)) AS correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("tested"))
+    )
+
+
 def compare_with_curated(neighbors: Neighbors, curated: DataFrame) -> DataFrame:
     """Judge each propagated label by the protein's sorted ``ec_numbers`` in ``curated``."""
     given = F.sort_array(F.array_distinct(ec_pieces("annotation")))
@@ -168,6 +197,7 @@ def recall_report(compositions: Compositions, threshold: Threshold, banding: Ban
     compared = _compare_searches(
         find_neighbors(compositions, threshold).set_pairs(PROTEIN_COUNT),
         find_neighbors(compositions, threshold, banding).set_pairs(PROTEIN_COUNT),
+        "similarity",
     )
 
     def band_row(band: str) -> str:
@@ -204,13 +234,13 @@ def comparisons_saved(
     ).withColumn("saved_share", 1 - F.try_divide("candidate_pairs", "all_pairs"))
 
 
-def _compare_searches(true_pairs: DataFrame, proposed_pairs: DataFrame) -> DataFrame:
+def _compare_searches(true_pairs: DataFrame, proposed_pairs: DataFrame, *kept: str) -> DataFrame:
     """Each pair of sets from either search, with ``is_true``, ``is_proposed`` and its ``pairs``."""
-    pair = ("a.set_id AS set_a", "b.set_id AS set_b", "similarity", f"{PROTEIN_PAIRS} AS pairs")
+    pair = ("a.set_id AS set_a", "b.set_id AS set_b", f"{PROTEIN_PAIRS} AS pairs", *kept)
     return (
         true_pairs.selectExpr(*pair, "true AS exact")
         .union(proposed_pairs.selectExpr(*pair, "false AS exact"))
-        .groupBy("set_a", "set_b", "similarity", "pairs")
+        .groupBy("set_a", "set_b", "pairs", *kept)
         .agg(F.expr("any(exact) AS is_true"), F.expr("any(NOT exact) AS is_proposed"))
     )
 

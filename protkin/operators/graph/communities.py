@@ -24,7 +24,7 @@ def _weighted_arcs(graph: Graph) -> DataFrame:
     )
 
 
-def communities(graph: Graph, max_steps: int = 12) -> DataFrame:
+def communities(graph: Graph, max_steps: int = 10) -> DataFrame:
     """Every node with its densely linked family: ``community_id`` and ``community_size``.
 
     Each node repeatedly joins the family with the greatest vote among its neighbours (label
@@ -56,7 +56,7 @@ def communities(graph: Graph, max_steps: int = 12) -> DataFrame:
         )
 
     alone = arcs.rows.groupBy("sender").count()
-    start = alone.selectExpr("sender AS node", "sender AS label", "count - 1 AS degree")
+    start = alone.selectExpr("sender AS node", "xxhash64(sender) AS label", "count - 1 AS degree")
     labels = settle(start, vote, max_steps).frame.select("node", "label")
     inner = (
         arcs.rows.selectExpr("sender AS src", "receiver AS dst")

@@ -106,13 +106,16 @@ def compact_parallel_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def winning_updates(edits: DataFrame) -> DataFrame:
-    """Per ``protein_id``, the struct ``update`` that was made last, whenever it arrived."""
-    update = F.struct("edited_at", "edit_id", *EDITABLE_PROPERTIES)
+def net_edits(edits: DataFrame) -> DataFrame:
+    """Per ``protein_id``: the ``update`` made last, whenever it arrived, and whether ``deleted``."""
+    update = f"struct(edited_at, edit_id, {', '.join(EDITABLE_PROPERTIES)})"
     return (
-        edits.where("kind = 'update' AND protein_id IS NOT NULL")
+        edits.where("kind IN ('update', 'delete') AND protein_id IS NOT NULL")
         .groupBy("protein_id")
-        .agg(F.max_by(update, F.struct("edited_at", "edit_id")).alias("update"))
+        .agg(
+            F.expr(f"max({update}) FILTER (WHERE kind = 'update') AS update"),
+            F.expr("any(kind = 'delete') AS deleted"),
+        )
     )
 
 
@@ -125,7 +128,7 @@ def apply_updates(nodes: DataFrame) -> DataFrame:
 
 def update_nodes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
     """All nodes after their winning update. Updates of unknown proteins create nothing."""
-    return apply_updates(nodes.join(winning_updates(edits), "protein_id", "left"))
+    return apply_updates(nodes.join(net_edits(edits).drop("deleted"), "protein_id", "left"))
 
 
 def deleted_ids(nodes: DataFrame, edits: DataFrame) -> DataFrame:

@@ -13,18 +13,23 @@ similar. Other pairs are found through their rarer domains.
 
 import math
 from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
 
+from protkin.functions.domains import SIGNATURE_LENGTH
 from protkin.operators.census import Census
 
+# One band for each value of a signature.
+DEFAULT_BANDS = SIGNATURE_LENGTH
+
 
 @dataclass(frozen=True)
 class Banding:
     """Two sets become candidates if all ``rows`` MinHash values of one of the ``bands`` agree."""
 
-    bands: int
+    bands: int = DEFAULT_BANDS
     rows: int = 1
     seed: int = 0
 
@@ -33,40 +38,32 @@ class Banding:
             raise ValueError("a banding needs at least one band of at least one row")
 
     @classmethod
-    def for_threshold(cls, threshold: float, recall: float = 0.95) -> Self:
+    def for_threshold(cls, threshold: float, recall: float = 0.95, rows: int = 1) -> Self:
         """The fewest bands that propose a pair right at ``threshold`` with chance ``recall``."""
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie strictly between 0 and 1")
-        rows = 1 if threshold < 0.4 else 2
         return cls(math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)), rows)
 
 
 def band_postings(items: DataFrame, census: Census, banding: Banding) -> DataFrame:
     """Post each ``item`` under the distinct choices that the bands make from its ``domains``."""
-    shuffled = f"transform(marks, m -> struct(xxhash64({banding.seed}, band, row, m.code), m))"
-    chosen = f"transform(sequence(1, {banding.rows}), row -> array_min({shuffled}).m)"
-    choices = f"transform(sequence(1, {banding.bands}), band -> sort_array({chosen}))"
-    bucket = "struct(array_min(choice.frequent) AS frequent, xxhash64(choice.code) AS key)"
-    # One more bucket stands for the whole set, so that equal sets meet whatever the bands choose.
-    whole = "struct(false AS frequent, xxhash64(domains) AS key)"
-    buckets = f"array_append(transform({choices}, choice -> {bucket}), {whole})"
-    mark = f"struct(xxhash64(domain) AS code, {census.tier('domain')} > 0 AS frequent)"
+    mappings = range(banding.bands * banding.rows)
+    hashes = [f"transform(domains, d -> xxhash64({banding.seed}, {m}, d)) AS h{m}" for m in mappings]
+    lowest = [f"domains[array_position(h{m}, array_min(h{m})) - 1]" for m in mappings]
+    choices = (f"sort_array(array({', '.join(band)}))" for band in batched(lowest, banding.rows))
+    # If all choices are of frequent domains, the whole set is one more, so equal sets still meet.
+    has_rare = "size(array_except({}, frequent)) > 0".format
+    buckets = f"if({has_rare('flatten(choices)')}, choices, array_union(choices, array(domains)))"
     return (
-        items.selectExpr("*", f"transform(domains, domain -> {mark}) AS marks")
-        .selectExpr(
-            "item",
-            "domains",
-            "size(array_remove(marks.frequent, false)) AS frequent_domains",
-            f"sort_array(array_distinct({buckets})) AS buckets",
-        )
-        .selectExpr("*", "posexplode_outer(buckets) AS (position, bucket)")
+        items.selectExpr("*", f"{census.frequent_among('domains')} AS frequent", *hashes)
+        .selectExpr("*", f"array_distinct(array({', '.join(choices)})) AS choices")
+        .selectExpr("*", f"explode_outer({buckets}) AS choice")
         .selectExpr(
             "item",
-            "bucket.key",
-            "bucket.frequent",
+            "xxhash64(choice) AS key",
+            "string(NULL) AS counted",
+            "domains AS listed",
             "size(domains) AS size",
-            "if(bucket.frequent, frequent_domains, size(domains)) AS reach",
-            "slice(buckets.key, 1, position) AS earlier",
-            "domains AS rest",
+            f"size(if(size(frequent) = 0 OR {has_rare('choice')}, domains, frequent)) AS reach",
         )
     )

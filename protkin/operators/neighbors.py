@@ -14,8 +14,10 @@ from protkin.operators.minhash import Banding
 from protkin.operators.ranking import first_overall, first_per_group
 from protkin.operators.similarity import Index, Search, Threshold
 
+# The usual similarities for annotating, for forming families, and for listing close pairs.
 NEIGHBOR_THRESHOLD = 0.2
 STRONG_THRESHOLD = 0.5
+CLOSE_THRESHOLD = 0.7
 
 # An aggregate for :meth:`Neighbors.set_pairs`, and the protein pairs that such a row stands for.
 PROTEIN_COUNT = "count(1) AS proteins"

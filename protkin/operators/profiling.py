@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from protkin.functions.domains import domain_list, domain_set
 from protkin.functions.text import is_filled, or_empty_list
+from protkin.operators.graph.model import Graph
 from protkin.operators.proteins import distinct_entries, domain_sets_from_hits
 
 
@@ -92,3 +93,35 @@ def domain_source_differences(proteins: DataFrame, hits: DataFrame) -> DataFrame
             F.size(F.array_intersect(in_export, in_file)).alias("shared_domains"),
         )
     )
+
+
+def totals_as_rows(rows: DataFrame, totals: dict[str, str], name: str, value: str) -> DataFrame:
+    """One row for each named SQL aggregate over ``rows``, with 0 where there are no rows."""
+    columns = (F.expr(f"coalesce({total}, 0) AS {label}") for label, total in totals.items())
+    return rows.agg(*columns).unpivot([], list(totals), name, value)
+
+
+def graph_audit(graph: Graph) -> DataFrame:
+    """The ``row_count`` of each ``finding``: a graph's size, and what loads and edits left behind."""
+    linked = graph.edges.selectExpr("explode(array(src, dst)) AS protein_id", "true AS linked")
+    nodes = graph.nodes.selectExpr(
+        "protein_id", "num_domains IS DISTINCT FROM array_size(domains) AS stale"
+    ).join(linked.distinct(), "protein_id", "full")
+    of_nodes = {
+        "nodes": "count(stale)",
+        "nodes_without_edges": "count_if(linked IS NULL)",
+        "nodes_with_stale_domain_count": "count_if(stale)",
+        "linked_proteins_without_node": "count_if(stale IS NULL)",
+    }
+    pairs = graph.edges.groupBy("src", "dst").agg(
+        F.expr("count(1) AS edges"), F.expr("count_if(similarity NOT BETWEEN 0 AND 1) AS invalid")
+    )
+    of_edges = {
+        "edges": "sum(edges)",
+        "surplus_parallel_edges": "sum(edges - 1)",
+        "self_loops": "sum(if(src = dst, edges, 0))",
+        "edges_to_smaller_id": "sum(if(src > dst, edges, 0))",
+        "edges_with_invalid_score": "sum(invalid)",
+    }
+    columns = ("finding", "row_count")
+    return totals_as_rows(nodes, of_nodes, *columns).union(totals_as_rows(pairs, of_edges, *columns))

@@ -30,8 +30,9 @@ def as_proteins(entries: DataFrame) -> DataFrame:
 
 def compositions_of(entries: DataFrame, *carried: str) -> Compositions:
     """Group an export's proteins by domain set. Members keep id, label and ``carried`` columns."""
-    proteins = as_proteins(entries).select("protein_id", "ec_number", "domains", *carried)
-    return group_by_composition(proteins)
+    proteins = entries.selectExpr("accession AS protein_id", "ec_number", "interpro", *carried)
+    listed = proteins.distinct().withColumn("domains", domain_list("interpro"))
+    return group_by_composition(listed.drop("interpro"))
 
 
 def entries_of_organism(entries: DataFrame, organism: str) -> DataFrame:

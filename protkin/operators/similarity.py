@@ -1,30 +1,33 @@
-"""The search for similar domain sets, as one equi-join.
+"""The search for similar domain sets, as one equi-join and one grouping.
 
 Joining sets on every domain would compare all pairs that share a widespread domain, and their
-number grows with the square of the data. Instead each set lists its domains from rare to
-frequent. If a domain is the first that two sets share, they can share at most the domains from
-there to the end of either list: the domain's *reach*. Domains whose reach cannot meet the
-threshold are left out of the join, and widespread domains are exactly the ones that come last.
-No similar pair is lost. (Prefix and positional filtering: Xiao, Wang, Lin and Yu, WWW 2008.)
-
-A set enters the join as *postings*, each with these columns:
-
-    item       the columns that the caller wants back
-    key        what is joined on: a domain, or a MinHash bucket
-    frequent   whether many sets may have this key
-    size       the number of domains in the set
-    reach      the most domains it can share with a set that it first meets under this key
-    earlier    the set's keys before this one
-    rest       the domains that it can still share
-
-Two postings count only if no earlier key is common to both. So each pair comes out once and is
-scored on the spot, with no shuffle to remove repeats or to fetch the sets.
+number grows with the square of the data. So rare and frequent domains are treated differently.
+
+* Sets are joined on all their rare domains, and the matches of a pair are counted. Each set
+  brings the list of its frequent domains along, which completes the count to the exact overlap.
+* A pair without a common rare domain must be similar through its frequent domains alone. These
+  are ordered by frequency. If one is the first that two sets share, they can share at most those
+  from there to the end of either list: the domain's *reach*. Domains whose reach cannot meet the
+  threshold stay out of the join, and the most widespread ones have the least reach.
+  (Prefix and positional filtering: Xiao, Wang, Lin and Yu, WWW 2008.)
+
+No similar pair is lost. A set enters the join as *postings*, each with these columns:
+
+    item      the columns that the caller wants back
+    key       what is joined on: the hash of a domain or of a MinHash bucket
+    counted   the rare domain that a match adds to the pair's overlap, or null
+    listed    the domains whose overlap is found by comparing lists instead
+    size      the number of domains in the set
+    reach     the most domains it can share with a set that it first meets under this key
+
+Overlaps are taken on the domains' text, so keys that collide change no score.
 """
 
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from protkin.operators import skew
 from protkin.operators.census import Census
@@ -35,8 +38,10 @@ from protkin.scratch import materialize
 # While no domain is in more sets than this, no key can hold up a task and none is salted.
 CROWDED_DOMAIN_SETS = 4096
 
-_SIDE_COLUMNS = ("size", "reach", "earlier", "rest")
-_LANE_KEYS = ("key", "lane")
+_LISTED_OVERLAP = """CASE
+    WHEN size(listed_a) = 0 OR size(listed_b) = 0 THEN 0
+    WHEN listed_a = listed_b THEN size(listed_a)
+    ELSE size(array_intersect(listed_a, listed_b)) END"""
 
 
 @dataclass(frozen=True)
@@ -55,25 +60,23 @@ class Threshold:
         return f"{similarity} {'>=' if self.inclusive else '>'} {float(self.value)!r}D"
 
 
-def prefix_postings(items: DataFrame, census: Census) -> DataFrame:
-    """Post each ``item`` under each of its ``domains``, taken from rare to frequent.
+def domain_postings(items: DataFrame, census: Census) -> DataFrame:
+    """Post each ``item`` under each of its ``domains``.
 
     Any census gives an exact search, as long as all compared sets use the same one.
     """
-    tiered = f"transform(domains, domain -> struct({census.tier('domain')} AS tier, domain))"
-    # The outer form keeps Spark from ranking the domains once more to test for an empty list.
+    tiered = f"transform({census.frequent_among('domains')}, d -> struct({census.tier('d')}, d))"
     return (
-        items.selectExpr("item", f"sort_array({tiered}) AS ranked")
-        .selectExpr("item", "ranked.domain AS domains", "ranked.tier AS tiers")
-        .selectExpr("*", "posexplode_outer(domains) AS (position, key)")
+        items.selectExpr("*", f"sort_array({tiered}).d AS listed")
+        .selectExpr("item", "listed", "size(domains) AS size", "explode(domains) AS domain")
+        .selectExpr("*", "int(array_position(listed, domain)) AS place")
         .selectExpr(
             "item",
-            "key",
-            "tiers[position] > 0 AS frequent",
-            "size(domains) AS size",
-            "size(domains) - position AS reach",
-            "slice(domains, 1, position) AS earlier",
-            "slice(domains, position + 1, size(domains)) AS rest",
+            "xxhash64(domain) AS key",
+            "if(place = 0, domain, NULL) AS counted",
+            "listed",
+            "size",
+            "if(place = 0, size, size(listed) - place + 1) AS reach",
         )
     )
 
@@ -82,7 +85,8 @@ def prefix_postings(items: DataFrame, census: Census) -> DataFrame:
 class Search:
     """How similar sets are found: all of them, or most if there is a MinHash ``banding``.
 
-    Inputs are rows with a non-empty set of ``domains``; their other columns are handed back.
+    Inputs are distinct rows with a non-empty set of ``domains``; their other columns, which must
+    tell the rows apart, are handed back.
     """
 
     threshold: Threshold
@@ -92,23 +96,16 @@ class Search:
     def pairs(self, sets: DataFrame) -> DataFrame:
         """Structs ``a`` and ``b`` with their ``similarity``, once for each unordered similar pair.
 
-        A row is also paired with itself. The first column must tell the rows apart.
+        Each row is also paired with itself.
         """
-        return self.candidates(sets).where(self.threshold.admits("similarity"))
+        equal = _items(sets).selectExpr("item AS a", "item AS b", "1D AS similarity")
+        different = _score(self._matches_within(sets), self.threshold)
+        return different.union(equal.where(self.threshold.admits("similarity")))
 
     def candidates(self, sets: DataFrame) -> DataFrame:
-        """Like :meth:`pairs`, with the pairs that had to be scored and proved dissimilar."""
-
-        def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-            postings = self.postings(rows)
-            return _side(postings.where("suits"), "a"), _side(postings, "b")
-
-        grids = {}
-        if self._may_crowd:
-            grids = skew.plan_grids(*sides(self._sampled_sets), ["key"], self.census.share)
-        smaller, larger = sides(sets)
-        matches = skew.join_in_cells(smaller.hint("merge"), larger, ["key"], grids)
-        return _score(matches.where("size_a < size_b OR size_a = size_b AND a <= b"), self.threshold)
+        """The ``a`` and ``b`` that :meth:`pairs` compares, whether or not they prove similar."""
+        different = self._matches_within(sets).select("a", "b").distinct()
+        return different.union(_items(sets).select("item", "item"))
 
     def index(self, rows: DataFrame, best: int | None = None) -> "Index":
         """Prepare ``rows`` for being matched with other sets.
@@ -116,12 +113,13 @@ class Search:
         With ``best``, the caller will keep only that many matches of each set, by falling
         similarity and then by the first column of ``rows``; matches beyond may be left out.
         """
-        grids = {}
+        postings, grids = self.postings(rows), {}
         if self._may_crowd:
-            sample = self.postings(self._sampled_sets)
-            sides = _seeking_side(sample), _indexed_side(_contenders(sample, best))
-            grids = skew.plan_grids(*sides, _LANE_KEYS, self.census.share)
-        postings = _contenders(self.postings(rows), best if self._may_crowd else None)
+            sample = self.postings(self.census.sampled_sets)
+            grids = self._plan_grids(sample, sample)
+            if grids and best:
+                postings = _contenders(postings, best)
+                grids = self._plan_grids(sample, _contenders(sample, best))
         return Index(self, _indexed_side(postings), grids)
 
     def postings(self, rows: DataFrame) -> DataFrame:
@@ -130,24 +128,34 @@ class Search:
         A posting ``suits`` if it also reaches far enough for a set no smaller than its own. Of two
         postings that do not, neither can be the smaller set's, so they need never meet.
         """
-        others = ", ".join(name for name in rows.columns if name != "domains")
-        items = rows.selectExpr(f"struct({others}) AS item", "domains")
         if self.banding:
-            postings = band_postings(items, self.census, self.banding)
+            postings = band_postings(_items(rows), self.census, self.banding)
         else:
-            postings = prefix_postings(items, self.census)
+            postings = domain_postings(_items(rows), self.census)
         suits = self.threshold.admits(_jaccard("reach", "size", "size"))
-        return postings.where(self.threshold.admits("reach / size")).selectExpr(
-            "*", f"{suits} AS suits"
-        )
+        reaching = postings.where(self.threshold.admits("reach / size"))
+        return reaching.selectExpr("*", f"{suits} AS suits")
 
     @property
     def _may_crowd(self) -> bool:
         return max(self.census.frequent_domains.values(), default=0) > CROWDED_DOMAIN_SETS
 
-    @property
-    def _sampled_sets(self) -> DataFrame:
-        return self.census.sampled.distinct()
+    def _plan_grids(self, seeking: DataFrame, indexed: DataFrame) -> skew.Grids:
+        sides = _seeking_side(seeking), _indexed_side(indexed)
+        return skew.plan_grids(*sides, ["key"], self.census.share)
+
+    def _matches_within(self, sets: DataFrame) -> DataFrame:
+        def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+            postings = self.postings(rows)
+            return _side(postings.where("suits"), "a"), _side(postings, "b")
+
+        grids = {}
+        if self._may_crowd:
+            grids = skew.plan_grids(*sides(self.census.sampled_sets), ["key"], self.census.share)
+        matches = skew.join_in_cells(*sides(sets), ["key"], grids, strategy="merge")
+        return _in_reach(matches, self.threshold).where(
+            "size_a < size_b OR size_a = size_b AND a < b"
+        )
 
 
 @dataclass(frozen=True)
@@ -163,58 +171,66 @@ class Index:
         return replace(self, postings=materialize(self.postings))
 
     def match(self, sets: DataFrame, broadcast: bool = False) -> DataFrame:
-        """The columns of each of ``sets`` and of each similar indexed row, and their ``similarity``.
+        """The columns of each of ``sets`` and of each similar indexed row, with ``similarity``.
 
         Spark cannot foresee the size of postings, so they are shuffled unless the caller has
         checked that ``sets`` are few and asks to ``broadcast`` theirs.
         """
-        seeking = _seeking_side(self.search.postings(sets))
-        seeking = seeking.hint("broadcast" if broadcast else "merge")
-        grids = {} if broadcast else self.grids
-        threshold = self.search.threshold
-        return (
-            _score(skew.join_in_cells(seeking, self.postings, _LANE_KEYS, grids), threshold)
-            .where(threshold.admits("similarity"))
-            .select("a.*", "b.*", "similarity")
-        )
+        threshold, seeking = self.search.threshold, _seeking_side(self.search.postings(sets))
+        grids, strategy = ({}, "broadcast") if broadcast else (self.grids, "merge")
+        matches = skew.join_in_cells(seeking, self.postings, ["key"], grids, strategy=strategy)
+        return _score(_in_reach(matches, threshold), threshold).select("a.*", "b.*", "similarity")
 
 
-def _jaccard(shared: str, size_a: str, size_b: str) -> str:
+def _jaccard(shared: str, size_a: str = "size_a", size_b: str = "size_b") -> str:
     return f"{shared} / ({size_a} + {size_b} - {shared})"
 
 
-def _side(postings: DataFrame, side: str, *more: str) -> DataFrame:
-    own = (f"{name} AS {name}_{side}" for name in _SIDE_COLUMNS)
-    return postings.selectExpr("key", f"item AS {side}", *own, *more)
+def _items(rows: DataFrame) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name != "domains")
+    return rows.selectExpr(f"struct({others}) AS item", "domains")
+
+
+def _side(postings: DataFrame, side: str, key: str = "key") -> DataFrame:
+    own = (f"{name} AS {name}_{side}" for name in ("counted", "listed", "size", "reach"))
+    return postings.selectExpr(f"{key} AS key", f"item AS {side}", *own)
 
 
 def _seeking_side(postings: DataFrame) -> DataFrame:
-    """Frequent postings that do not suit take a ``lane`` of their own, where only suiting ones wait."""
-    return _side(postings, "a", "int(frequent AND NOT suits) AS lane")
+    """Postings that do not suit use a second key, under which only suiting ones are indexed."""
+    return _side(postings, "a", "if(suits, key, ~key)")
 
 
 def _indexed_side(postings: DataFrame) -> DataFrame:
-    return _side(postings, "b", "explode(sequence(0, int(frequent AND suits))) AS lane")
+    return _side(postings, "b", "explode(if(suits AND counted IS NULL, array(key, ~key), array(key)))")
 
 
-def _contenders(postings: DataFrame, best: int | None) -> DataFrame:
-    """Drop the frequent postings that cannot be among any set's ``best`` matches.
+def _contenders(postings: DataFrame, best: int) -> DataFrame:
+    """Drop the postings of frequent domains that cannot give any set one of its ``best`` matches.
 
-    Rows with equal size and rest are equally similar to a set that they first meet under this key,
-    and more similar if they met it earlier. So the first few of them outrank all the others, and
-    millions of small sets with one widespread domain leave a handful of postings.
+    Rows of one size and with the same frequent domains are equally similar to a set, unless they
+    also meet it under a rare domain. So the first few outrank the others, and millions of small
+    sets with one widespread domain leave a handful of postings.
     """
-    if best is None:
-        return postings
-    leading = first_per_group(postings.where("frequent"), ["key", "size", "rest"], ["item"], best)
-    return postings.where("NOT frequent").union(leading.drop("place"))
+    uncounted = postings.where("counted IS NULL")
+    leading = first_per_group(uncounted, ["key", "size", "listed"], ["item"], best)
+    return postings.where("counted IS NOT NULL").union(leading.drop("place"))
+
+
+def _in_reach(matches: DataFrame, threshold: Threshold) -> DataFrame:
+    return matches.where(threshold.admits(_jaccard("least(reach_a, reach_b)")))
 
 
 def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:
-    """The exact ``similarity`` of the postings that are in reach and meet for the first time."""
-    in_reach = threshold.admits(_jaccard("least(reach_a, reach_b)", "size_a", "size_b"))
+    """The similar pairs among the matches. Those that prove nothing never leave the join."""
     return (
-        matches.where(f"{in_reach} AND NOT arrays_overlap(earlier_a, earlier_b)")
-        .selectExpr("*", "size(array_intersect(rest_a, rest_b)) AS shared")
-        .selectExpr("a", "b", f"{_jaccard('shared', 'size_a', 'size_b')} AS similarity")
+        matches.selectExpr("*", f"{_LISTED_OVERLAP} AS overlap")
+        .where(f"counted_a IS NOT NULL OR {threshold.admits(_jaccard('overlap'))}")
+        .selectExpr("a", "b", "size_a", "size_b", "overlap", "counted_a = counted_b AS counted")
+        # A pair's few matches lie in different tasks, so there is nothing to combine beforehand.
+        .repartition("a", "b")
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.expr("count_if(counted) + max(overlap) AS shared"))
+        .selectExpr("a", "b", f"{_jaccard('shared')} AS similarity")
+        .where(threshold.admits("similarity"))
     )

@@ -107,12 +107,18 @@ def slice_left(left: DataFrame, key_sizes: Mapping[int, float], rows_per_slice:
 
 
 def join_in_cells(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: Grids, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    grids: Grids,
+    how: str = "inner",
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Join with the given keys salted. Unless the join is inner, no grid may cut the right side."""
-    if not grids:
-        return left.join(right, list(keys), how)
-    cell = [*keys, "_left_slice", "_right_slice"]
+    """Join with the crowded keys salted; ``strategy`` is a join hint for the left side.
+
+    Unless the join is inner, no grid may cut the right side.
+    """
+    cell = [*keys, "_left_slice", "_right_slice"] if grids else list(keys)
 
     def slices(side: str) -> str:
         return listed_value(_hash_of(keys), {k: getattr(g, side) for k, g in grids.items()}, 1)
@@ -127,7 +133,9 @@ def join_in_cells(
         # A stated number of partitions keeps Spark from merging cells whose input is small.
         return salted.repartition(_partitions(rows), *cell)
 
-    joined = into_cells(left, "left", "right").join(into_cells(right, "right", "left"), cell, how)
+    if grids:
+        left, right = into_cells(left, "left", "right"), into_cells(right, "right", "left")
+    joined = (left.hint(strategy) if strategy else left).join(right, cell, how)
     return joined.drop("_left_slice", "_right_slice")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from protkin.jobs import graph_build
 from protkin.operators import annotation, changes
 from protkin.operators.compositions import group_by_composition
+from protkin.operators.minhash import DEFAULT_BANDS
 from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, find_neighbors
 from protkin.operators.proteins import as_proteins
 from protkin.operators.similarity import Threshold
@@ -77,6 +78,19 @@ def annotate_majority_vote(
     return annotation.majority_vote(neighbors, voters)
 
 
+def annotate_consensus(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    voters: int = 5,
+    min_agreement: float = 0.8,
+    threshold: float = NEIGHBOR_THRESHOLD,
+) -> DataFrame:
+    """Each unlabelled protein's EC number, down to the place where its neighbours still agree."""
+    neighbors = exact_neighbors(read_entries(spark, data_dir), threshold)
+    return annotation.consensus_branches(neighbors, voters, min_agreement)
+
+
 def annotate_weighted_scores(
     spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
 ) -> DataFrame:
@@ -92,10 +106,14 @@ def label_propagation(
 
 
 def approx_nearest_annotation(
-    spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    threshold: float = NEIGHBOR_THRESHOLD,
+    bands: int = DEFAULT_BANDS,
 ) -> DataFrame:
     """Unlabelled proteins with the label of a nearest or nearly nearest donor, found by MinHash."""
-    neighbors = approximate_neighbors(read_entries(spark, data_dir), threshold)
+    neighbors = approximate_neighbors(read_entries(spark, data_dir), threshold, bands)
     return annotation.new_annotations(neighbors)
 
 

@@ -1,6 +1,6 @@
 """The results of :mod:`protkin.plans.annotation`, stated in SQL for DuckDB."""
 
-from protkin.plans.shared_sql import AFTER_FEED, NEIGHBORS, REQUESTED
+from protkin.plans.shared_sql import AFTER_FEED, NEIGHBORS, REQUESTED, branches
 
 _LABELLED_PAIRS = """
 labelled_pairs AS (
@@ -45,6 +45,18 @@ WHERE ec_number IS NULL AND place <= 5
 GROUP BY id, label
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, min(place)) = 1"""
 
+ANNOTATE_CONSENSUS = f"""
+WITH {NEIGHBORS},
+voters AS (
+    SELECT id, count(*) OVER (PARTITION BY id) AS voters, {branches("label")} AS branches
+    FROM labelled_links JOIN proteins USING (id) WHERE ec_number IS NULL AND place <= 5),
+tallies AS (
+    SELECT id, branch, len(string_split(branch, '.'))::INT AS level, count(*) AS votes, voters
+    FROM voters, unnest(branches) t(branch) GROUP BY id, branch, voters)
+SELECT id AS protein_id, branch || repeat('.-', 4 - level) AS annotation, level, votes, voters
+FROM tallies WHERE votes / voters >= 0.8::DOUBLE
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY level DESC, votes DESC, branch) = 1"""
+
 ANNOTATE_WEIGHTED_SCORES = f"""
 WITH {NEIGHBORS},
 voters AS (

@@ -44,10 +44,9 @@ def exact_neighbors(entries: DataFrame, threshold: float, *carried: str) -> Neig
     return find_neighbors(compositions_of(entries, *carried), Threshold(threshold))
 
 
-def approximate_neighbors(entries: DataFrame, threshold: float) -> Neighbors:
-    """Nearly all of :func:`exact_neighbors`, found by MinHash."""
-    banding = Banding.for_threshold(threshold)
-    return find_neighbors(compositions_of(entries), Threshold(threshold), banding)
+def approximate_neighbors(entries: DataFrame, threshold: float, bands: int) -> Neighbors:
+    """Most of :func:`exact_neighbors`, found by MinHash; more ``bands`` miss fewer."""
+    return find_neighbors(compositions_of(entries), Threshold(threshold), Banding(bands))
 
 
 def neighbors_across_feed(spark: SparkSession, data_dir: DataDir, threshold: float) -> Neighbors:

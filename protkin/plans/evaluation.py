@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from protkin.jobs import class_model
 from protkin.operators import evaluation, models
-from protkin.operators.minhash import Banding
+from protkin.operators.minhash import DEFAULT_BANDS, Banding
 from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
 from protkin.operators.proteins import as_proteins, compositions_of
 from protkin.operators.similarity import Threshold
@@ -44,6 +44,14 @@ def annotation_accuracy(
     return evaluation.accuracy(neighbors)
 
 
+def accuracy_by_ec_level(
+    spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
+) -> DataFrame:
+    """How many places of a propagated EC number can be trusted, by similarity band."""
+    neighbors = exact_neighbors(read_labelled_entries(spark, data_dir), threshold)
+    return evaluation.accuracy_by_level(neighbors)
+
+
 def accuracy_against_enzyme_file(
     spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
 ) -> DataFrame:
@@ -60,21 +68,27 @@ def vote_parameter_search(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def lsh_recall_report(
-    spark: SparkSession, data_dir: DataDir, *, threshold: float = NEIGHBOR_THRESHOLD
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    threshold: float = NEIGHBOR_THRESHOLD,
+    bands: int = DEFAULT_BANDS,
 ) -> DataFrame:
     """Recall and precision of the MinHash search against the exact one, by similarity band."""
     compositions = compositions_of(read_entries(spark, data_dir))
-    banding = Banding.for_threshold(threshold)
-    return evaluation.recall_report(compositions, Threshold(threshold), banding)
+    return evaluation.recall_report(compositions, Threshold(threshold), Banding(bands))
 
 
 def lsh_comparisons_saved(
-    spark: SparkSession, data_dir: DataDir, *, threshold: float = STRONG_THRESHOLD
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    threshold: float = STRONG_THRESHOLD,
+    bands: int = DEFAULT_BANDS,
 ) -> DataFrame:
     """How many detailed comparisons the MinHash search saves against comparing all pairs."""
     compositions = compositions_of(read_entries(spark, data_dir))
-    banding = Banding.for_threshold(threshold)
-    return evaluation.comparisons_saved(compositions, Threshold(threshold), banding)
+    return evaluation.comparisons_saved(compositions, Threshold(threshold), Banding(bands))
 
 
 def annotation_confidence_model(

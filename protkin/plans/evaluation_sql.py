@@ -1,6 +1,6 @@
 """The results of :mod:`protkin.plans.evaluation`, stated in SQL for DuckDB."""
 
-from protkin.plans.shared_sql import ENZYME_LINKS, NEIGHBORS, PROTEINS
+from protkin.plans.shared_sql import ENZYME_LINKS, NEIGHBORS, PROTEINS, branches
 
 STAGE_COUNTS = f"""
 WITH {NEIGHBORS}
@@ -36,6 +36,19 @@ SELECT CASE WHEN similarity <= 0.5 THEN 'low' WHEN similarity < 0.7::DOUBLE THEN
 FROM annotated WHERE ec_number IS NOT NULL AND annotation IS NOT NULL
 GROUP BY 1, 2"""
 
+ACCURACY_BY_EC_LEVEL = f"""
+WITH {NEIGHBORS},
+at_level AS (
+    SELECT similarity, level::INT AS level,
+        [b FOR b IN {branches("ec_number")} IF len(string_split(b, '.')) = level] AS own,
+        [b FOR b IN {branches("annotation")} IF len(string_split(b, '.')) = level] AS given
+    FROM annotated, range(1, 5) t(level))
+SELECT CASE WHEN similarity <= 0.5 THEN 'low' WHEN similarity < 0.7::DOUBLE THEN 'middle'
+        WHEN similarity < 1 THEN 'high' ELSE 'equal' END AS band,
+    level, count(*) AS tested, count(*) FILTER (list_has_any(own, given)) AS correct,
+    correct / tested AS accuracy
+FROM at_level WHERE len(own) > 0 AND len(given) > 0 GROUP BY band, level"""
+
 ACCURACY_AGAINST_ENZYME_FILE = f"""
 WITH {NEIGHBORS}, {ENZYME_LINKS}
 SELECT id AS protein_id, annotation, similarity, numbers AS curated_ec_numbers,

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from protkin.concurrency import concurrently
 from protkin.jobs import graph_build, graph_upkeep
 from protkin.jobs.graph_build import GraphOptions
 from protkin.operators.graph import mutations
 from protkin.operators.graph.building import pairs_side_by_side
 from protkin.operators.graph.model import with_degrees
+from protkin.operators.minhash import DEFAULT_BANDS, Banding
 from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
 from protkin.operators.similarity import Threshold
 from protkin.plans.binding import output_store, read_entries, read_graph
 from protkin.schemas import EDGES, NODES
-from protkin.sources import delimited
+from protkin.sources import bulk_files, delimited
 from protkin.sources.store import Snapshot
 from protkin.sources.tables import DataDir, read_table
 
@@ -31,6 +33,21 @@ def annotated_graph_build(
     return pairs_side_by_side(published.read(NODES), published.read(EDGES))
 
 
+def lsh_graph_build(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    threshold: float = NEIGHBOR_THRESHOLD,
+    bands: int = DEFAULT_BANDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the annotated graph of the pairs that MinHash finds; gives its nodes and labels."""
+    store = output_store(spark, output)
+    options = GraphOptions(Threshold(threshold), Banding(bands))
+    graph_build.build_graph(read_entries(spark, data_dir), store, options)
+    return store.read(NODES).select("protein_id", "own_ec_number", "ec_number", "origin", "degree")
+
+
 def tsv_files_to_graph(
     spark: SparkSession,
     data_dir: DataDir,
@@ -91,8 +108,11 @@ def graph_merge_nodes(
     """Merge a batch of protein pairs into the stored nodes, creating and overwriting proteins."""
     nodes, loads = read_table(spark, data_dir, NODES), read_table(spark, data_dir, "pair_loads")
     with output_store(spark, output).commit() as commit:
-        graph_upkeep.set_invalid_loads_aside(loads, commit)
-        graph_upkeep.merge_nodes(nodes, mutations.loaded_nodes(loads), commit)
+        concurrently(
+            spark,
+            lambda: graph_upkeep.set_invalid_loads_aside(loads, commit),
+            lambda: graph_upkeep.merge_nodes(nodes, mutations.loaded_nodes(loads), commit),
+        )
     return _nodes_with_outcomes(commit).selectExpr("* EXCEPT (last_load_id)", "last_load_id")
 
 
@@ -102,8 +122,11 @@ def graph_merge_edges(
     """Merge a batch of protein pairs into the stored edges without storing any edge twice."""
     edges, loads = read_table(spark, data_dir, EDGES), read_table(spark, data_dir, "pair_loads")
     with output_store(spark, output).commit() as commit:
-        graph_upkeep.set_invalid_loads_aside(loads, commit)
-        graph_upkeep.merge_edges(edges, mutations.loaded_edges(loads), commit)
+        concurrently(
+            spark,
+            lambda: graph_upkeep.set_invalid_loads_aside(loads, commit),
+            lambda: graph_upkeep.merge_edges(edges, mutations.loaded_edges(loads), commit),
+        )
     merged = commit.read(EDGES).select(*mutations.EDGE_IDENTITY).distinct()
     outcomes = commit.read(graph_upkeep.EDGE_OUTCOMES)
     return merged.join(outcomes, mutations.EDGE_IDENTITY, "left").fillna("kept", ["outcome"])
@@ -139,3 +162,13 @@ def parallel_edge_compaction(
     with output_store(spark, output).commit() as commit:
         graph_upkeep.compact_edges(read_table(spark, data_dir, EDGES), commit)
     return commit.read(EDGES)
+
+
+def graph_bulk_export(
+    spark: SparkSession, data_dir: DataDir, *, output: str | None = None
+) -> DataFrame:
+    """Write the stored graph for a graph database's bulk loader; gives the nodes as read back."""
+    with output_store(spark, output).commit() as commit:
+        graph_upkeep.export_graph(read_graph(spark, data_dir), commit)
+    written = bulk_files.read_graph(spark, commit.location(graph_upkeep.BULK_FILES))
+    return with_degrees(*written).drop("edges")

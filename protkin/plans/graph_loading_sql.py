@@ -3,6 +3,7 @@
 from protkin.plans.shared_sql import (
     ENZYME_LINKS,
     HIT_SETS,
+    INNER_EDGES,
     MERGED_GRAPH,
     NEIGHBORS,
     UPDATED_NODES,
@@ -80,3 +81,12 @@ PARALLEL_EDGE_COMPACTION = """
 SELECT src, dst, edge_id, similarity, count(*) OVER pair - 1 AS dropped_edges
 FROM graph_edges WINDOW pair AS (PARTITION BY src, dst)
 QUALIFY edge_id = max(edge_id) OVER pair"""
+
+GRAPH_BULK_EXPORT = f"""
+WITH {INNER_EDGES}
+SELECT * REPLACE (
+        CASE array_to_string(domains, ';') WHEN '' THEN []
+            ELSE string_split(array_to_string(domains, ';'), ';') END AS domains),
+    (SELECT count(*) FROM inner_edges WHERE src = protein_id) AS out_edges,
+    (SELECT count(*) FROM inner_edges WHERE dst = protein_id) AS in_edges
+FROM (SELECT * REPLACE ([d FOR d IN domains IF d IS NOT NULL] AS domains) FROM graph_nodes)"""

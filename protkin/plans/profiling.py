@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from protkin.operators import profiling
 from protkin.operators.proteins import as_proteins
-from protkin.plans.binding import read_entries
+from protkin.plans.binding import read_entries, read_graph
 from protkin.sources.tables import DataDir, read_table
 
 
@@ -47,3 +47,8 @@ def domain_source_differences(spark: SparkSession, data_dir: DataDir) -> DataFra
     """The proteins on whose domains the export and the association rows disagree."""
     hits = read_table(spark, data_dir, "domain_hits")
     return profiling.domain_source_differences(as_proteins(read_entries(spark, data_dir)), hits)
+
+
+def graph_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The stored graph's size, and its stale counts, missing nodes, self-loops and surplus edges."""
+    return profiling.graph_audit(read_graph(spark, data_dir))

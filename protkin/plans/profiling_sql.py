@@ -60,3 +60,18 @@ SELECT accession, presence,
     [d FOR d IN filed IF NOT list_contains(exported, d)] AS only_in_file,
     len(list_intersect(exported, filed))::INT AS shared_domains
 FROM both_sources WHERE exported <> filed"""
+
+GRAPH_AUDIT = """
+WITH ends AS (SELECT src AS protein_id FROM graph_edges UNION SELECT dst FROM graph_edges)
+SELECT 'nodes' AS finding, count(*) AS row_count FROM graph_nodes
+UNION ALL SELECT 'nodes_without_edges', count(*) FROM graph_nodes ANTI JOIN ends USING (protein_id)
+UNION ALL SELECT 'nodes_with_stale_domain_count', count(*) FROM graph_nodes
+    WHERE num_domains IS DISTINCT FROM len(domains)
+UNION ALL SELECT 'linked_proteins_without_node', count(*)
+    FROM ends ANTI JOIN graph_nodes USING (protein_id)
+UNION ALL SELECT 'edges', count(*) FROM graph_edges
+UNION ALL SELECT 'surplus_parallel_edges', count(*) - count(DISTINCT (src, dst)) FROM graph_edges
+UNION ALL SELECT 'self_loops', count(*) FROM graph_edges WHERE src = dst
+UNION ALL SELECT 'edges_to_smaller_id', count(*) FROM graph_edges WHERE src > dst
+UNION ALL SELECT 'edges_with_invalid_score', count(*) FROM graph_edges
+    WHERE similarity < 0 OR similarity > 1"""

@@ -17,6 +17,15 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
+def branches(label: str) -> str:
+    """The list of the distinct leading runs of known places in a label's EC numbers."""
+    return f"""list_distinct(flatten([
+        [array_to_string(places[:n], '.') FOR n IN range(1, least(len(places), 4) + 1)
+            IF list_bool_and([regexp_full_match(p, 'n?[0-9]+') FOR p IN places[:n]])]
+        FOR places IN [string_split(split_part(piece, ';', 1), '.')
+            FOR piece IN string_split({label}, '; ')]]))"""
+
+
 def links(left: str, right: str, threshold: float = 0.2) -> str:
     """``id``, ``other`` and ``similarity`` of similar rows of two tables with id and domains."""
 

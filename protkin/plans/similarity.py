@@ -7,7 +7,8 @@ from protkin.functions import domains
 from protkin.jobs import graph_build
 from protkin.operators import changes, neighbors
 from protkin.operators.graph import components
-from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
+from protkin.operators.minhash import DEFAULT_BANDS
+from protkin.operators.neighbors import CLOSE_THRESHOLD, NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
 from protkin.operators.proteins import as_proteins
 from protkin.operators.similarity import Threshold
 from protkin.plans.binding import (
@@ -21,7 +22,11 @@ from protkin.sources.tables import DataDir
 
 
 def exhaustive_jaccard_pairs(
-    spark: SparkSession, data_dir: DataDir, *, threshold: float = 0.7, output: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    threshold: float = CLOSE_THRESHOLD,
+    output: str | None = None,
 ) -> DataFrame:
     """Every pair of proteins whose similarity is at least the threshold."""
     store = output_store(spark, output)
@@ -31,10 +36,15 @@ def exhaustive_jaccard_pairs(
 
 
 def lsh_similar_pairs(
-    spark: SparkSession, data_dir: DataDir, *, threshold: float = STRONG_THRESHOLD
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    threshold: float = STRONG_THRESHOLD,
+    bands: int = DEFAULT_BANDS,
 ) -> DataFrame:
     """Nearly all pairs above the threshold, found by MinHash and scored exactly."""
-    return neighbors.all_pairs(approximate_neighbors(read_entries(spark, data_dir), threshold))
+    similar = approximate_neighbors(read_entries(spark, data_dir), threshold, bands)
+    return neighbors.all_pairs(similar)
 
 
 def top_neighbors(

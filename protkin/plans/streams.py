@@ -10,6 +10,7 @@ from protkin.operators.neighbors import NEIGHBOR_THRESHOLD
 from protkin.operators.similarity import Threshold
 from protkin.plans.binding import output_store, read_entries, read_graph
 from protkin.schemas import EDGES, ENTRY_COLUMNS, NODE_COLUMNS, NODES
+from protkin.sources.store import TableStore
 from protkin.sources.tables import DataDir, read_table
 from protkin.streaming import entries as entry_streams
 from protkin.streaming import graph as graph_streams
@@ -18,8 +19,8 @@ from protkin.streaming.runner import replay
 BATCHES = 3
 
 
-def _replayed(spark: SparkSession, data_dir: DataDir, table: str, batches: int) -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table, batches)
+def _replayed(data_dir: DataDir, table: str, batches: int, store: TableStore) -> DataFrame:
+    return replay(read_table(store.spark, data_dir, table), table, batches, store)
 
 
 def stream_latest_entries(
@@ -27,7 +28,7 @@ def stream_latest_entries(
 ) -> DataFrame:
     """Each protein's newest version after the feed has been streamed into a stored table."""
     store = output_store(spark, output)
-    feed = _replayed(spark, data_dir, "entry_feed", batches)
+    feed = _replayed(data_dir, "entry_feed", batches, store)
     entry_streams.latest_entries(feed, store).catch_up()
     latest = store.read(entry_streams.LATEST_ENTRIES)
     return latest.select(*ENTRY_COLUMNS, "delivery_id", "published_at", "deliveries")
@@ -44,7 +45,7 @@ def stream_annotate_arrivals(
     """Every delivery of the feed, annotated on arrival from the export's labelled proteins."""
     store = output_store(spark, output)
     donors = DonorIndex(read_entries(spark, data_dir), Threshold(threshold))
-    feed = _replayed(spark, data_dir, "entry_feed", batches)
+    feed = _replayed(data_dir, "entry_feed", batches, store)
     entry_streams.annotate_arrivals(feed, donors, store).catch_up()
     return store.read(entry_streams.ANNOTATED_DELIVERIES)
 
@@ -54,7 +55,7 @@ def stream_daily_intake(
 ) -> DataFrame:
     """Per day, how many proteins arrive, lack labels or domains, or come late."""
     store = output_store(spark, output)
-    entry_streams.daily_intake(_replayed(spark, data_dir, "entry_feed", batches), store).catch_up()
+    entry_streams.daily_intake(_replayed(data_dir, "entry_feed", batches, store), store).catch_up()
     return store.read(entry_streams.DAILY_INTAKE)
 
 
@@ -64,7 +65,7 @@ def stream_graph_merge(
     """The graph's edges, with their ends' labels, after the pair loads have been streamed in."""
     store, graph = output_store(spark, output), read_graph(spark, data_dir)
     graph_streams.open_graph(graph, store)
-    graph_streams.merge_loads(_replayed(spark, data_dir, "pair_loads", batches), store).catch_up()
+    graph_streams.merge_loads(_replayed(data_dir, "pair_loads", batches, store), store).catch_up()
     published = store.snapshot()
     labels = published.read(NODES).select("protein_id", "ec_number")
     last_stored_id = graph.edges.agg(F.max("edge_id")).scalar()
@@ -85,7 +86,7 @@ def stream_node_edits(
     """The graph's nodes, with their edge counts, after the edits have been streamed in."""
     store = output_store(spark, output)
     graph_streams.open_graph(read_graph(spark, data_dir), store)
-    graph_streams.apply_edits(_replayed(spark, data_dir, "node_edits", batches), store).catch_up()
+    graph_streams.apply_edits(_replayed(data_dir, "node_edits", batches, store), store).catch_up()
     published = store.snapshot()
     nodes = with_degrees(published.read(NODES), published.read(EDGES))
     return nodes.select(*NODE_COLUMNS, "last_edit_id", "edges")

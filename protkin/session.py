@@ -15,6 +15,9 @@ DEFAULT_SETTINGS: dict[str, Setting] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": True,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+    # Iterative jobs meet the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.sql.codegen.useIdInClassName": False,
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
 

@@ -112,16 +112,19 @@ def _field_value(raw: Column, form: ExportFormat) -> Column:
     return null_if_empty(F.when(raw.startswith('"'), unquoted).otherwise(text))
 
 
-def read_records(spark: SparkSession, path: str, form: ExportFormat) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, form: ExportFormat, quoted_line_breaks: bool = True
+) -> DataFrame:
     """The saved records of plain or compressed files of unknown quality.
 
     ``file_id`` is the time a file was last changed, and ``record_no`` rises within each file.
-    Quoted line breaks rule out splitting a file, so a large export should come as many files.
+    Several tasks can share a plain file only if it is known to have no ``quoted_line_breaks``;
+    otherwise a large export should come as many files.
     """
     parsed = (
         spark.read.schema(text_layout(*form.header, "raw_record"))
-        .options(**_options(form), multiLine=True, columnNameOfCorruptRecord="raw_record")
-        .csv(path, ignoreTrailingWhiteSpace=form.trims_field_ends)
+        .options(**_options(form), columnNameOfCorruptRecord="raw_record")
+        .csv(path, multiLine=quoted_line_breaks, ignoreTrailingWhiteSpace=form.trims_field_ends)
         .select(
             F.unix_micros("_metadata.file_modification_time"),
             "_metadata.file_path",

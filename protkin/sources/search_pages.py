@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from protkin.operators.skew import spread
+
 # The parts of a search result that the protein table is made from.
 _RESULT_LAYOUT = """struct<
     primaryAccession: string,
@@ -53,9 +55,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     succeeded = F.col("status_code").eqNullSafe(_SUCCESS)
     readable = F.expr("page.is_whole AND size(page.body) = 1 AND get(page.body, 0) IS NOT NULL")
     reason = F.when(~succeeded, "request failed").when(readable, None).otherwise("unreadable body")
-    return pages.withColumn(
-        "page", F.from_json(F.when(succeeded, framed), layout, _STRICT_JSON)
-    ).select(
+    page = F.from_json(F.when(succeeded, framed), layout, _STRICT_JSON)
+    parsed = spread(pages, "page_id").withColumn("page", page)
+    return parsed.select(
         "page_id",
         "fetched_at",
         "status_code",

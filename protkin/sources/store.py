@@ -10,9 +10,10 @@ table. They are applied when the table is read, and folded in once they have pil
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -21,23 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from protkin import filesystem
+from protkin.concurrency import concurrently
 from protkin.operators.ranking import latest_per_key
 from protkin.scratch import measured
 
-# Reading a table opens at most this many folders of changes.
-MAX_CHANGE_FOLDERS = 16
+# Reading a table opens at most this many folders of rows, and as many of changes.
+MAX_FOLDERS = 16
 # A table is rewritten only once its changed rows amount to this share of it.
 REWRITE_SHARE = 0.25
 
 
 @dataclass
 class _Table:
+    """A table's folders, each with its number of rows."""
+
     layout: str
-    folders: list[str] = field(default_factory=list)
-    rows: int = 0
+    folders: dict[str, int]
     key: str | None = None
-    change_folders: list[str] = field(default_factory=list)
-    changed_rows: int = 0
+    change_folders: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -59,12 +61,19 @@ class Snapshot:
         """Small JSON values kept with the tables, such as a job's report or a stream's progress."""
         return self._version.notes
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the tables."""
+        return sorted(self._version.tables)
+
     def has(self, name: str) -> bool:
-        """Whether there is a table of this name."""
-        return name in self._version.tables
+        """Whether a table or a folder of files is published under this name."""
+        return name in self._version.tables or name in self._version.files
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with all upserts and deletions applied."""
+        if name not in self._version.tables:
+            raise FileNotFoundError(f"no table {name} in {self._root}")
         table = self._version.tables[name]
         rows = self._scan(table, table.folders)
         if not table.change_folders:
@@ -77,7 +86,7 @@ class Snapshot:
         """The folder that holds the files published under this name."""
         return f"{self._root}/{self._version.files[name]}"
 
-    def _scan(self, table: _Table, folders: list[str], **more_columns: str) -> DataFrame:
+    def _scan(self, table: _Table, folders: Iterable[str], **more_columns: str) -> DataFrame:
         layout = StructType.fromJson(json.loads(table.layout))
         for name, kind in more_columns.items():
             layout.add(name, kind)
@@ -97,9 +106,15 @@ class Commit(Snapshot):
     def replace(self, name: str, rows: DataFrame, **totals: Column) -> dict[str, Any]:
         """Make ``rows`` the whole table. Returns the number of ``rows`` and further ``totals``."""
         folder, measures = self._write(name, rows, **totals)
-        self._version.tables[name] = _Table(rows.schema.json(), [folder], measures["rows"])
+        self._version.tables[name] = _Table(rows.schema.json(), {folder: measures["rows"]})
         return measures
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables, written side by side. Returns the number of rows in each."""
+        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
+        written = concurrently(self.spark, *writes)
+        return {name: measures["rows"] for name, measures in zip(tables, written, strict=True)}
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be."""
         if not self.has(name):
@@ -107,38 +122,38 @@ class Commit(Snapshot):
         elif (table := self._version.tables[name]).change_folders:
             self.upsert(name, rows, table.key)
         else:
-            folder, measures = self._write(name, rows)
-            if measures["rows"]:
-                table.folders.append(folder)
-                table.rows += measures["rows"]
+            if len(table.folders) >= MAX_FOLDERS:
+                smallest = sorted(table.folders, key=table.folders.get)[: MAX_FOLDERS // 2]
+                rows = rows.unionByName(self._scan(table, smallest))
+                table.folders = {f: n for f, n in table.folders.items() if f not in smallest}
+            self._add(name, rows, table.folders)
 
-    def upsert(self, name: str, rows: DataFrame, key: str, deleted: Column | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: str, deleted: str = "false") -> None:
         """Put ``rows``, one per ``key``, in place of the table's rows with those keys.
 
-        A row for which ``deleted`` is true removes its key from the table instead.
+        A row that meets the SQL condition ``deleted`` removes its key from the table instead.
         """
-        deleted = F.lit(False) if deleted is None else deleted
         if not self.has(name):
-            self.replace(name, rows.where(~deleted))
+            self.replace(name, rows.where(~F.expr(deleted)))
             return
         table = self._version.tables[name]
         if table.key not in (None, key):
             raise ValueError(f"{name} has pending changes by {table.key}, not by {key}")
         table.key = key
-        self._add_changes(name, rows.withColumn("_deleted", deleted))
-        if len(table.change_folders) <= MAX_CHANGE_FOLDERS:
+        self._add_changes(name, rows.withColumn("_deleted", F.expr(deleted)))
+        if len(table.change_folders) <= MAX_FOLDERS:
             return
-        if table.changed_rows >= REWRITE_SHARE * table.rows:
+        if sum(table.change_folders.values()) >= REWRITE_SHARE * sum(table.folders.values()):
             self.replace(name, self.read(name))
         else:
             latest = self._latest_changes(table)
-            table.change_folders, table.changed_rows = [], 0
+            table.change_folders = {}
             self._add_changes(name, latest)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows whose key is in ``keys``, a frame of just the key column."""
         (key,) = keys.columns
-        self.upsert(name, keys, key, deleted=F.lit(True))
+        self.upsert(name, keys, key, deleted="true")
 
     def new_location(self, name: str) -> str:
         """A new folder for files of any format; it takes the place of the name's earlier one."""
@@ -146,12 +161,13 @@ class Commit(Snapshot):
         return self.location(name)
 
     def _add_changes(self, name: str, changes: DataFrame) -> None:
-        table = self._version.tables[name]
-        order = F.lit(len(table.change_folders)).cast("long")
-        folder, measures = self._write(name, changes.withColumn("_order", order))
+        folders = self._version.tables[name].change_folders
+        self._add(name, changes.withColumn("_order", F.lit(len(folders)).cast("long")), folders)
+
+    def _add(self, name: str, rows: DataFrame, folders: dict[str, int]) -> None:
+        folder, measures = self._write(name, rows)
         if measures["rows"]:
-            table.change_folders.append(folder)
-            table.changed_rows += measures["rows"]
+            folders[folder] = measures["rows"]
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self._version.number:08d}-{uuid4().hex[:12]}"

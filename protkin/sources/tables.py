@@ -28,4 +28,4 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
             return read_parquet(spark, path, name)
         if (published := TableStore(spark, folder).snapshot()).has(name):
             return published.read(name).select(*TABLES[name].names)
-    raise FileNotFoundError(f"no table {name} in {', '.join(folders)}")
+    raise FileNotFoundError(f"no table {name} in the data folders {list(folders)}")

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protkin.concurrency import concurrently
 from protkin.functions.domains import domain_list
 from protkin.operators.donor_index import DonorIndex
 from protkin.operators.proteins import latest_deliveries
@@ -32,14 +33,17 @@ def latest_entries(feed: DataFrame, store: TableStore) -> StreamJob:
     """
 
     def upsert_versions(batch: DataFrame, commit: Commit) -> None:
-        commit.append(QUARANTINED_DELIVERIES, batch.where("accession IS NULL"))
         versions = batch.selectExpr("* EXCEPT (received_at)", "1L AS deliveries")
         if commit.has(LATEST_ENTRIES):
             known = commit.read(LATEST_ENTRIES)
             named = batch.select("accession").distinct()
             versions = versions.unionByName(known.join(named, "accession", "semi"))
         newest = latest_deliveries(versions, deliveries=F.sum("deliveries"))
-        commit.upsert(LATEST_ENTRIES, newest, "accession")
+        concurrently(
+            store.spark,
+            lambda: commit.upsert(LATEST_ENTRIES, newest, "accession"),
+            lambda: commit.append(QUARANTINED_DELIVERIES, batch.where("accession IS NULL")),
+        )
 
     return StreamJob("latest_entries", feed, store, upsert_versions)
 

@@ -5,40 +5,47 @@ newer one. A batch writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from protkin.concurrency import concurrently
 from protkin.jobs.graph_upkeep import INVALID_LOADS
 from protkin.operators.graph import mutations
 from protkin.operators.graph.model import Graph
-from protkin.schemas import EDGES, NODE_COLUMNS, NODES
+from protkin.schemas import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES
 from protkin.scratch import materialize
 from protkin.sources.store import Commit, TableStore
 from protkin.streaming.runner import StreamJob
 
-_BOOKKEEPING = (
-    "bigint(NULL) AS last_load_id",
-    "bigint(NULL) AS last_edit_id",
-    "timestamp(NULL) AS last_edited_at",
-)
+_BOOKKEEPING = {"last_load_id": "bigint", "last_edit_id": "bigint", "last_edited_at": "timestamp"}
 
 
 def open_graph(graph: Graph, store: TableStore) -> None:
-    """Make ``graph`` the starting point of the store's streams, unless they have one already."""
-    if store.snapshot().notes.get("graph_opened"):
-        return
-    with store.commit() as commit:
-        commit.replace(NODES, graph.nodes.selectExpr(*NODE_COLUMNS, *_BOOKKEEPING))
-        commit.replace(EDGES, graph.edges)
-        commit.notes["graph_opened"] = True
+    """Prepare the store's graph for streams; ``graph`` supplies the tables that it lacks."""
+    published, tables = store.snapshot(), {}
+    nodes = published.read(NODES) if published.has(NODES) else graph.nodes.select(*NODE_COLUMNS)
+    if not _BOOKKEEPING.keys() <= set(nodes.columns):
+        bookkeeping = (
+            name if name in nodes.columns else f"{kind}(NULL) AS {name}"
+            for name, kind in _BOOKKEEPING.items()
+        )
+        tables[NODES] = nodes.selectExpr(*NODE_COLUMNS, *bookkeeping)
+    if not published.has(EDGES) or published.read(EDGES).columns != list(EDGE_COLUMNS):
+        edges = published.read(EDGES) if published.has(EDGES) else graph.edges
+        tables[EDGES] = edges.select(*EDGE_COLUMNS)
+    if tables:
+        with store.commit() as commit:
+            commit.replace_all(tables)
 
 
 def merge_loads(loads: DataFrame, store: TableStore) -> StreamJob:
     """Merge arriving protein pairs into a graph prepared by :func:`open_graph`."""
 
     def merge(batch: DataFrame, commit: Commit) -> None:
-        commit.upsert(INVALID_LOADS, mutations.invalid_loads(batch), "load_id")
-        _merge_nodes(materialize(mutations.loaded_nodes(batch)), commit)
-        _merge_edges(materialize(mutations.loaded_edges(batch)), commit)
+        concurrently(
+            store.spark,
+            lambda: commit.upsert(INVALID_LOADS, mutations.invalid_loads(batch), "load_id"),
+            lambda: _merge_nodes(materialize(mutations.loaded_nodes(batch)), commit),
+            lambda: _merge_edges(materialize(mutations.loaded_edges(batch)), commit),
+        )
 
     return StreamJob("merge_loads", loads, store, merge)
 
@@ -69,14 +76,18 @@ def apply_edits(edits: DataFrame, store: TableStore) -> StreamJob:
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         nodes, edges = commit.read(NODES), commit.read(EDGES)
-        deleted = materialize(mutations.deleted_ids(nodes, batch))
-        newer = nodes.join(mutations.winning_updates(batch), "protein_id").where(
-            "last_edit_id IS NULL OR update.edited_at > last_edited_at"
-            " OR (update.edited_at = last_edited_at AND update.edit_id > last_edit_id)"
+        edited = materialize(
+            nodes.join(mutations.net_edits(batch), "protein_id").where(
+                "deleted OR struct(update.edited_at, update.edit_id)"
+                " > struct(last_edited_at AS edited_at, last_edit_id AS edit_id)"
+            )
+        )
+        ends = edges.selectExpr("edge_id", "explode(array(src, dst)) AS protein_id")
+        cut = ends.join(edited.where("deleted"), "protein_id", "semi").select("edge_id").distinct()
+        concurrently(
+            store.spark,
+            lambda: commit.upsert(NODES, mutations.apply_updates(edited), "protein_id", "deleted"),
+            lambda: commit.delete(EDGES, cut),
         )
-        commit.upsert(NODES, mutations.apply_updates(newer), "protein_id")
-        commit.delete(NODES, deleted)
-        ends = edges.select("edge_id", F.explode(F.array("src", "dst")).alias("protein_id"))
-        commit.delete(EDGES, ends.join(deleted, "protein_id").select("edge_id").distinct())
 
     return StreamJob("apply_edits", edits, store, apply)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from protkin.schemas import TABLES
-from protkin.scratch import new_folder, temporary_tables
+from protkin.scratch import temporary_tables
 from protkin.sources.store import Commit, TableStore
+from protkin.sources.tables import read_parquet
 
 
 def read_arrivals(
@@ -22,18 +23,22 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def replay(history: DataFrame, table: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches, for backfills.
+def replay(history: DataFrame, table: str, batches: int, store: TableStore) -> DataFrame:
+    """A stored table as a stream of about ``batches`` micro-batches, to backfill ``store``.
 
     The file source never divides a file between batches, so the unchanged rows are first copied
-    into files of no more than a batch each.
+    into files of no more than a batch each. The copy is made once and kept in the store: a
+    backfill that is started again finds the same files and goes on where it stopped.
     """
-    spark = history.sparkSession
-    folder = new_folder(spark, "replay")
-    rows_per_batch = math.ceil(history.count() / batches)
-    history.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    files = len(spark.read.schema(history.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, math.ceil(files / batches))
+    name = f"{table}_history"
+    if not store.snapshot().has(name):
+        with store.commit() as commit:
+            rows_per_batch = math.ceil(history.count() / batches)
+            writer = history.write.option("maxRecordsPerFile", rows_per_batch)
+            writer.parquet(commit.new_location(name))
+    folder = store.snapshot().location(name)
+    files = len(read_parquet(store.spark, folder, table).inputFiles())
+    return read_arrivals(store.spark, folder, table, math.ceil(files / batches))
 
 
 @dataclass(frozen=True)

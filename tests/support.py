@@ -1,7 +1,8 @@
 """Building small tables for tests, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -9,10 +10,11 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from protkin.schemas import TABLES
+from protkin.operators.graph.model import Graph
+from protkin.schemas import EDGE_COLUMNS, EDGES, NODES, TABLES
 
 Record = dict[str, Any]
 
@@ -35,6 +37,34 @@ def write_tables(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+def frame_of(spark: SparkSession, table: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A DataFrame in the layout of the named table; columns left out are null."""
+    layout = TABLES[table]
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(layout)), layout)
+
+
+def graph_of(spark: SparkSession, links: Iterable[tuple], *more_nodes: str) -> Graph:
+    """The graph with these edges, each ``(src, dst)`` or ``(src, dst, similarity)``."""
+    edges = [
+        dict(zip(EDGE_COLUMNS, (number, *link, 1.0), strict=False))
+        for number, link in enumerate(links)
+    ]
+    ids = {*more_nodes, *(edge[end] for edge in edges for end in ("src", "dst"))}
+    nodes = frame_of(spark, NODES, ({"protein_id": name} for name in sorted(ids)))
+    return Graph(nodes, frame_of(spark, EDGES, edges))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def table_rows(data_dir: str, name: str) -> list[Record]:
     """All rows of an input table."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
