@@ -22,7 +22,6 @@ class ExportFormat:
 
     name: str
     separator: str
-    line_end: str
     header: tuple[str, ...]
     columns: tuple[str, ...]
     trims_field_ends: bool
@@ -32,7 +31,6 @@ class ExportFormat:
 TSV = ExportFormat(
     name="tsv",
     separator="\t",
-    line_end="\n",
     header=(
         "Entry",
         "Reviewed",
@@ -53,7 +51,6 @@ TSV = ExportFormat(
 CSV = ExportFormat(
     name="csv",
     separator=",",
-    line_end="\r\n",
     header=(
         "Entry",
         "Entry Name",
@@ -72,6 +69,9 @@ CSV = ExportFormat(
 # The columns that order records from the oldest to the newest.
 RECORD_ORDER = ("file_id", "file_name", "record_no")
 
+# Written files end records with LF. Given CRLF, Spark would also put it for LF inside values.
+_LINE_END = "\n"
+
 # Possessive quantifiers keep matching linear and off the stack, whatever the length of a field.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
@@ -119,7 +119,8 @@ def read_records(
 
     ``file_id`` is the time a file was last changed, and ``record_no`` rises within each file.
     Several tasks can share a plain file only if it is known to have no ``quoted_line_breaks``;
-    otherwise a large export should come as many files.
+    otherwise a large export should come as many files. In a file with CRLF line ends, Spark reads
+    a quoted CRLF as LF.
     """
     parsed = (
         spark.read.schema(text_layout(*form.header, "raw_record"))
@@ -166,7 +167,7 @@ def write_export(rows: DataFrame, path: str, form: ExportFormat, compression: st
     rows.select(*form.columns).toDF(*form.header).write.options(**_options(form)).csv(
         path,
         compression=compression,
-        lineSep=form.line_end,
+        lineSep=_LINE_END,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -177,7 +178,7 @@ def read_export(spark: SparkSession, path: str, form: ExportFormat) -> DataFrame
     """Read back exactly what :func:`write_export` wrote, except that '' has become null."""
     return (
         spark.read.schema(text_layout(*form.header))
-        .options(**_options(form), multiLine=True, lineSep=form.line_end, mode="FAILFAST")
+        .options(**_options(form), multiLine=True, lineSep=_LINE_END, mode="FAILFAST")
         .csv(path)
         .toDF(*form.columns)
     )

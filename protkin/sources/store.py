@@ -124,7 +124,7 @@ class Commit(Snapshot):
         else:
             if len(table.folders) >= MAX_FOLDERS:
                 smallest = sorted(table.folders, key=table.folders.get)[: MAX_FOLDERS // 2]
-                rows = rows.unionByName(self._scan(table, smallest))
+                rows = rows.unionByName(self._scan(table, smallest)).hint("rebalance")
                 table.folders = {f: n for f, n in table.folders.items() if f not in smallest}
             self._add(name, rows, table.folders)
 
@@ -144,7 +144,7 @@ class Commit(Snapshot):
         if len(table.change_folders) <= MAX_FOLDERS:
             return
         if sum(table.change_folders.values()) >= REWRITE_SHARE * sum(table.folders.values()):
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).hint("rebalance"))
         else:
             latest = self._latest_changes(table)
             table.change_folders = {}

@@ -78,7 +78,8 @@ def _edges(random: Random) -> list[Record]:
 def _body(random: Random, form: ExportFormat, records: int) -> str:
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    writer = csv.writer(text, delimiter=form.separator, lineterminator=form.line_end, quoting=quoting)
+    line_end = "\r\n" if form is CSV else "\n"
+    writer = csv.writer(text, delimiter=form.separator, lineterminator=line_end, quoting=quoting)
     writer.writerow(form.header)
     for _ in range(records):
         entry = _entry(random, random.choice([*IDS[:30], None, " "]))

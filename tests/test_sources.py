@@ -73,7 +73,7 @@ def test_an_export_survives_a_round_trip(spark, tmp_path, form):
     rows = [dict.fromkeys(ENTRY_COLUMNS, text) | {"seq_length": "1"} for text in AWKWARD_TEXTS]
     folder = tmp_path / "export"
     delimited.write_export(frame_of(spark, "protein_entries", rows), str(folder), form, "gzip")
-    header = form.separator.join(form.header) + form.line_end
+    header = form.separator.join(form.header) + "\n"
     parts = [gzip.decompress(part.read_bytes()).decode() for part in folder.glob("*.gz")]
     assert parts and all(part.startswith(header) for part in parts)
     wanted = [{name: row[name] or None for name in form.columns} for row in rows]
