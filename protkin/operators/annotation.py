@@ -181,15 +181,12 @@ def weighted_scores(neighbors: Neighbors) -> DataFrame:
     ``relevance`` is that weight's share of the weight of all neighbours with any number.
     """
     compositions = neighbors.compositions
-    ballots = (
-        _holders(compositions.labelled)
-        .select("other_set", "holders", labels.ec_numbers("label").alias("numbers"), "domains")
-        .where("size(numbers) > 0")
-    )
-    # Every ballot also goes to a null candidate, whose weight is then the total.
+    # Every vote also goes to a null candidate, whose weight is then the total.
     total = "max(if(candidate_ec IS NULL, weight, NULL)) OVER (PARTITION BY set_id)"
     scores = (
-        neighbors.offers(compositions.unlabelled, ballots)
+        neighbors.offers(compositions.unlabelled, _holders(compositions.labelled))
+        .withColumn("numbers", labels.ec_numbers("label"))
+        .where("size(numbers) > 0")
         .selectExpr("*", "explode(array_append(numbers, string(NULL))) AS candidate_ec")
         .groupBy("set_id", "candidate_ec")
         .agg(F.expr("sum(holders) AS votes"), F.expr("sum(holders * similarity) AS weight"))

@@ -1,6 +1,6 @@
 """Pairs of stored edges or nodes that stand in some relation, found without cross joins."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from protkin.functions.domains import domain_set, jaccard
@@ -92,38 +92,35 @@ def most_shared_domains(nodes: DataFrame, count: int) -> DataFrame:
     Repeats in the first node's list each count. A cheap guess at good pairs sets a bar; then only
     the domains through which a pair could still clear the bar are joined on. The result is exact.
     """
-    listed = nodes.select("protein_id", F.sort_array(F.array_compact("domains")).alias("domains"))
-    # Of many nodes with one list, a later one loses every tie to each of the first.
-    contenders = materialize(
-        first_per_group(listed.where("size(domains) > 0"), ["domains"], ["protein_id"], count + 1)
-    ).drop("place")
-    holdings = materialize(_shared_holdings(contenders))
+    # Nodes that agree from a domain on can share the same with any node that they first meet
+    # there, so a later one loses every tie to each of the first.
+    holdings = materialize(
+        first_per_group(_shared_holdings(nodes), ["rest", "domain"], ["protein1"], count + 1)
+    )
     best_first = [F.desc("shared_domains"), "protein1", "protein2"]
-
-    def best(candidates: DataFrame) -> DataFrame:
-        scored = (
-            candidates.select("protein1", "protein2")
-            .join(contenders.toDF("protein1", "domains1"), "protein1")
-            .join(contenders.toDF("protein2", "domains2"), "protein2")
-            .selectExpr(
-                "protein1",
-                "protein2",
-                "size(filter(domains1, domain -> array_contains(domains2, domain))) shared_domains",
-            )
-        )
-        return first_overall(scored, best_first, count)
-
-    guesses = holdings.groupBy("protein1", F.col("fellow").alias("protein2")).agg(
-        F.sum("copies").alias("shared_domains")
+    guesses = (
+        holdings.groupBy("protein1", F.expr("fellow AS protein2"))
+        .agg(F.expr("sum(copies) AS shared_domains"))
+        .orderBy(*best_first)
+        .take(count)
     )
-    bar = best(first_overall(guesses, best_first, count)).where(F.col("place") == count).first()
-    promising = holdings.where(_can_match(bar.shared_domains, bar.protein1)) if bar else holdings
+    promising = holdings.where(_can_match(guesses[-1])) if len(guesses) == count > 0 else holdings
     candidates = balanced_join(
         promising.select("domain", "protein1"),
         holdings.selectExpr("domain", "protein1 AS protein2"),
         "domain",
     )
-    return best(candidates.drop("domain").where("protein1 != protein2").distinct())
+    lists = nodes.select("protein_id", "domains")
+    shared = "size(filter(domains1, domain -> array_contains(domains2, domain)))"
+    scored = (
+        candidates.drop("domain")
+        .where("protein1 != protein2")
+        .distinct()
+        .join(lists.toDF("protein1", "domains1"), "protein1")
+        .join(lists.toDF("protein2", "domains2"), "protein2")
+        .selectExpr("protein1", "protein2", f"{shared} AS shared_domains")
+    )
+    return first_overall(scored, best_first, count)
 
 
 def _shared_holdings(nodes: DataFrame) -> DataFrame:
@@ -131,6 +128,7 @@ def _shared_holdings(nodes: DataFrame) -> DataFrame:
 
     ``copies`` counts the domain in the node's list. ``reach`` adds the copies of its more frequent
     domains: the most that it can share with a node if this is the rarest domain they share.
+    ``rest`` is a fingerprint of those domains and their copies.
     """
     held = nodes.selectExpr("protein_id AS protein1", "explode(domains) AS domain")
     holders = (
@@ -149,12 +147,18 @@ def _shared_holdings(nodes: DataFrame) -> DataFrame:
         .repartition("protein1")
         .groupBy("protein1", "domain", "frequency", "fellow")
         .agg(F.count("*").alias("copies"))
-        .withColumn("reach", F.sum("copies").over(frequent_first))
-        .drop("frequency")
+        .select(
+            "protein1",
+            "domain",
+            "fellow",
+            "copies",
+            F.sum("copies").over(frequent_first).alias("reach"),
+            F.bit_xor(F.xxhash64("domain", "copies")).over(frequent_first).alias("rest"),
+        )
     )
 
 
-def _can_match(shared_domains: int, protein1: str) -> Column:
-    """Whether a holding could give a pair that ranks no lower than one with these values."""
-    loses_tie = (F.col("protein1") > protein1).cast("int")
-    return F.col("reach") >= shared_domains + loses_tie
+def _can_match(bar: Row) -> Column:
+    """Whether a holding could give a pair that ranks no lower than the pair ``bar``."""
+    loses_tie = (F.col("protein1") > bar.protein1).cast("int")
+    return F.col("reach") >= bar.shared_domains + loses_tie

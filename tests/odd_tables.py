@@ -85,7 +85,7 @@ def _body(random: Random, form: ExportFormat, records: int) -> str:
         entry = _entry(random, random.choice([*IDS[:30], None, " "]))
         fields = [entry[name] for name in form.columns]
         writer.writerow(random.choice([fields] * 8 + [fields[:-1], [*fields, "x"], []]))
-    return text.getvalue().removesuffix(random.choice(["", form.line_end]))
+    return text.getvalue().removesuffix(random.choice(["", line_end]))
 
 
 def _page_bodies(random: Random) -> list[str | None]:

@@ -6,7 +6,7 @@ from statistics import mean
 import pytest
 
 from protkin.jobs import class_model
-from protkin.plans.annotation import annotate_consensus, label_propagation
+from protkin.plans.annotation import annotate_consensus, annotate_weighted_scores, label_propagation
 from tests import brute_force
 from tests.support import frame_of, table_rows, tuples, write_tables
 
@@ -41,6 +41,12 @@ def test_consensus_stops_where_the_neighbours_disagree(spark, tmp_path):
     assert tuples(found) == [("NEW", "2.7.-.-", 2, 2, 2)]
 
 
+def test_labels_that_spell_the_same_numbers_differently_each_vote_once(spark, tmp_path):
+    entries = entries_of(("A", "1;2", "1.1.1.1"), ("B", "1;2", "1.1.1.1; 1.1.1.1"), ("NEW", "1"))
+    found = annotate_weighted_scores(spark, write_tables(tmp_path, protein_entries=entries))
+    assert tuples(found) == [("NEW", "1.1.1.1", 2, 1.0, 1.0)]
+
+
 def class_of(label):
     return int(label[0]) if label and label[0] in "1234567" else None
 

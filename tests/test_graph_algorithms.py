@@ -1,7 +1,7 @@
 """The iterative operators on graphs that are deeper and more tangled than a stored one."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 from random import Random
 
 import pytest
@@ -181,3 +181,29 @@ def test_most_shared_domains_avoids_the_pairs_of_a_domain_that_all_nodes_have(sp
         (2, "P099999", "P099998", 2),
         (3, "P000000", "P000001", 1),
     ]
+
+
+def test_most_shared_domains_stays_cheap_when_the_first_guess_is_poor(spark):
+    # The first holder of each widespread domain has no other, so every guessed pair shares one.
+    both = "array('W' || id % 4, 'W' || (id + 1) % 4, string(id))"
+    nodes = spark.range(200_000).selectExpr(
+        "format_string('P%06d', id) AS protein_id", f"if(id < 4, array('W' || id), {both}) domains"
+    )
+    assert tuples(pairs.most_shared_domains(nodes, 2)) == [
+        (1, "P000004", "P000008", 2),
+        (2, "P000004", "P000012", 2),
+    ]
+
+
+@pytest.mark.parametrize(("vocabulary", "count"), [(5, 1), (9, 4), (60, 25)])
+def test_most_shared_domains_matches_comparing_all_pairs(spark, vocabulary, count):
+    random = Random(vocabulary)
+    lists = {
+        f"P{n}": [f"D{random.randrange(vocabulary)}" for _ in range(random.randint(0, 4))]
+        for n in range(200)
+    }
+    ranked = sorted((-sum(d in lists[b] for d in lists[a]), a, b) for a, b in permutations(lists, 2))
+    nodes = ({"protein_id": name, "domains": domains} for name, domains in lists.items())
+    assert tuples(pairs.most_shared_domains(frame_of(spark, "graph_nodes", nodes), count)) == [
+        (place, a, b, -shared) for place, (shared, a, b) in enumerate(ranked[:count], 1)
+    ]
