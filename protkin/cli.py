@@ -36,7 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     queries = query.add_subparsers(required=True, metavar="NAME")
     for name, function in QUERIES.items():
         options = _add_action(queries.add_parser, name, function)
-        options.add_argument("--data", dest="data_dir", nargs="+", required=True, help=_HELP["data"])
+        options.add_argument(
+            "--data", dest="data_dir", nargs="+", required=True, help=_HELP["data"]
+        )
         _add_result_options(options)
     return parser
 
@@ -76,7 +78,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
 
 def _add_result_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--save", metavar="FOLDER", help="write all rows to a new Parquet folder")
-    options.add_argument("--rows", type=int, default=20, help="rows to show otherwise (default: 20)")
+    options.add_argument("--rows", type=int, default=20, help="rows to show (default: 20)")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

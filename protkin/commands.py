@@ -96,7 +96,11 @@ def similar_pairs(
 
 
 def load_export(
-    spark: SparkSession, *, input_path: str, output: str, input_format: Literal["tsv", "csv"] = "tsv"
+    spark: SparkSession,
+    *,
+    input_path: str,
+    output: str,
+    input_format: Literal["tsv", "csv"] = "tsv",
 ) -> Report:
     """Load delimited files, plain or compressed, into a table; set malformed records aside."""
     form = delimited.TSV if input_format == "tsv" else delimited.CSV

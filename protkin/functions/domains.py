@@ -32,18 +32,14 @@ def domain_set(domains: Column | str) -> Column:
 
 def set_digest(domains: Column | str) -> Column:
     """A 128-bit id for a :func:`domain_set`, which any task can work out on its own."""
-    return F.unhex(F.substring(F.sha2(F.to_json(domains), 256), 1, 32))
-
-
-def overlap_similarity(shared: Column, size_a: Column, size_b: Column) -> Column:
-    """The Jaccard similarity of two sets with ``shared`` common elements; null if both are empty."""
-    return F.try_divide(shared, size_a + size_b - shared)
+    halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), domains)), 16, "0") for seed in (1, 2))
+    return F.unhex(F.concat(*halves))
 
 
 def jaccard(set_a: Column | str, set_b: Column | str) -> Column:
     """Intersection size over union size of two sets; 0 if one is null or both are empty."""
     shared = F.array_size(F.array_intersect(set_a, set_b))
-    similarity = overlap_similarity(shared, F.array_size(set_a), F.array_size(set_b))
+    similarity = F.try_divide(shared, F.array_size(set_a) + F.array_size(set_b) - shared)
     return F.coalesce(similarity, F.lit(0.0))
 
 

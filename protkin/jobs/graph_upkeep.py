@@ -50,7 +50,7 @@ def merge_edges(stored: DataFrame, incoming: DataFrame, commit: Commit) -> Repor
     """Add those of the distinct ``incoming`` edges that are not stored yet."""
     outcomes = commit.replace(
         EDGE_OUTCOMES,
-        mutations.with_outcomes(materialize(incoming), stored, mutations.EDGE_IDENTITY, "matched"),
+        mutations.with_outcomes(incoming, stored, mutations.EDGE_IDENTITY, "matched"),
         created=F.expr(_CREATED),
     )
     created = commit.read(EDGE_OUTCOMES).where("outcome = 'created'")

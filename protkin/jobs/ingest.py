@@ -52,7 +52,7 @@ def collect_pages(pages: DataFrame, store: TableStore) -> DataFrame:
 
 
 def update_catalog(entries: DataFrame, pages: DataFrame, store: TableStore) -> Report:
-    """Publish the export brought up to date with the search answers, and list the unusable pages."""
+    """Publish the export brought up to date with the search answers, and list unusable pages."""
     parsed = materialize(search_pages.parse_pages(pages))
     merged = upsert_search_results(entries, search_pages.flatten_results(parsed))
     with store.commit() as commit:

@@ -209,9 +209,10 @@ def plurality_numbers(compositions: Compositions, links: DataFrame) -> DataFrame
         .groupBy("other_set", "number")
         .count()
     )
+    linked_sets = links.selectExpr("own.set_id", "other.set_id AS other_set")
     most_votes = F.rank().over(Window.partitionBy("set_id").orderBy(F.desc("votes")))
     return (
-        lookup_join(links.selectExpr("own.set_id", "other.set_id AS other_set"), owners, "other_set")
+        lookup_join(linked_sets, owners, "other_set")
         .groupBy("set_id", "number")
         .agg(F.expr("sum(count) AS votes"))
         .withColumn("rank", most_votes)

@@ -52,13 +52,13 @@ class Census:
         """How many proteins have each common composition, by the hash of its ``set_id``."""
         return self._estimates["set"]
 
-    def frequent_among(self, domains: str) -> str:
-        """SQL for the frequent ones in a list of domains."""
-        is_listed = skew.listed_value("xxhash64(d)", dict.fromkeys(self.frequent_domains, 1), 0)
-        return f"filter({domains}, d -> {is_listed} = 1)"
+    def frequent_among(self, domains: str, more_than: int = 0) -> str:
+        """SQL for the frequent ones in a list of domains, if in ``more_than`` so many sets."""
+        listed = {key: 1 for key, sets in self.frequent_domains.items() if sets > more_than}
+        return f"filter({domains}, d -> {skew.listed_value('xxhash64(d)', listed, 0)} = 1)"
 
     def tier(self, domain: str) -> str:
-        """SQL for a domain's frequency class: 0 if it is rare, and greater the more sets have it."""
+        """SQL for a domain's frequency class: 0 if it is rare, and greater for more sets."""
         tiers = {
             key: math.ceil(math.log(sets, _TIER_FACTOR))
             for key, sets in self.frequent_domains.items()

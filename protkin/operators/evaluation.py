@@ -132,7 +132,10 @@ def accuracy_by_level(neighbors: Neighbors) -> DataFrame:
         .count()
         .selectExpr("*", "explode(slice(sequence(0, known), 2, known)) AS level")
         .groupBy("band", "level")
-        .agg(F.expr("sum(count) AS tested"), F.expr("sum(if(level <= agreed, count, 0)) AS correct"))
+        .agg(
+            F.expr("sum(count) AS tested"),
+            F.expr("sum(if(level <= agreed, count, 0)) AS correct"),
+        )
         .withColumn("accuracy", F.col("correct") / F.col("tested"))
     )
 

@@ -76,7 +76,7 @@ def _edges(compositions: Compositions, set_pairs: DataFrame) -> DataFrame:
 
 
 def pairs_side_by_side(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One wide row per edge: the properties of both ends, prefixed ``a_`` and ``b_``, and labels."""
+    """One wide row per edge: both ends' properties, prefixed ``a_`` and ``b_``, and labels."""
     properties = [name for name in NODE_COLUMNS if name not in ("protein_id", "ec_number")]
     pairs = edges.selectExpr(
         "src AS a_protein_id", "dst AS b_protein_id", "similarity AS jaccard_similarity"

@@ -34,9 +34,11 @@ def _dependencies(arcs: SkewedRows, sources: Saved) -> DataFrame:
     deepest = steps.totals["deepest"] or 1
 
     def sweep_back(deeper: DataFrame, step: int) -> DataFrame:
+        # The deeper level is already partitioned by the join keys, so a broadcast saves nothing.
+        onward = deeper.withColumnRenamed("node", "next").hint("merge")
         return (
             steps.frame.where(f"level = {deepest + 1 - step}")
-            .join(deeper.withColumnRenamed("node", "next").hint("merge"), ["source", "next"], "left")
+            .join(onward, ["source", "next"], "left")
             .groupBy("source", "node")
             .agg(F.expr("sum(share * (1 + coalesce(dependency, 0))) AS dependency"))
         )

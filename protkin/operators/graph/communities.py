@@ -33,7 +33,10 @@ def communities(graph: Graph, max_steps: int = 10) -> DataFrame:
     Moves to greater and to smaller labels take turns, or neighbours would swap labels forever.
     Families are finally split into their connected parts and named by their smallest id.
     """
-    arcs = SkewedRows(materialize(_weighted_arcs(graph)), "sender")
+    named = materialize(_weighted_arcs(graph))
+    # Voting runs on hashes, which sort faster than ids; the final split uses the ids again.
+    hashed = named.selectExpr("xxhash64(sender) sender", "xxhash64(receiver) receiver", "weight")
+    arcs = SkewedRows(hashed, "sender")
 
     def vote(state: DataFrame, step: int) -> DataFrame:
         move = "greatest" if step % 2 else "least"
@@ -51,20 +54,26 @@ def communities(graph: Graph, max_steps: int = 10) -> DataFrame:
                 F.expr("max(own_degree) AS degree"),
             )
             .selectExpr(
-                "receiver AS node", f"{move}(best, own) AS label", "degree", "best != own AS changed"
+                "receiver AS node",
+                f"{move}(best, own) AS label",
+                "degree",
+                "best != own AS changed",
             )
         )
 
     alone = arcs.rows.groupBy("sender").count()
-    start = alone.selectExpr("sender AS node", "xxhash64(sender) AS label", "count - 1 AS degree")
+    start = alone.selectExpr("sender AS node", "sender AS label", "count - 1 AS degree")
     labels = settle(start, vote, max_steps).frame.select("node", "label")
     inner = (
-        arcs.rows.selectExpr("sender AS src", "receiver AS dst")
+        named.selectExpr("sender AS src", "receiver AS dst")
         .where("src < dst")
-        .join(labels.toDF("src", "label"), "src")
-        .join(labels.toDF("dst", "label"), ["dst", "label"])
+        .selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash")
+        .join(labels.toDF("src_hash", "label"), "src_hash")
+        .join(labels.toDF("dst_hash", "label"), ["dst_hash", "label"])
+    )
+    nodes = graph.nodes.selectExpr(
+        "protein_id AS node", "protein_id AS smallest_id", "1 AS proteins"
     )
-    nodes = graph.nodes.selectExpr("protein_id AS node", "protein_id AS smallest_id", "1 AS proteins")
     return named_groups(nodes, inner).selectExpr(
         "node AS protein_id", "group_id AS community_id", "group_size AS community_size"
     )

@@ -116,13 +116,14 @@ def loop_members(edges: DataFrame) -> DataFrame:
 
 def _pass_on_labels(arcs: SkewedRows, labels: DataFrame, _step: int) -> DataFrame:
     """Give every node the smallest label that reaches it, unless its own id is smaller still."""
+    previous = "min(label) FILTER (WHERE sender = receiver)"
     return (
         arcs.join(labels.selectExpr("node AS sender", "label"))
         .where("label <= receiver")
         .groupBy(F.expr("receiver AS node"), "last_label")
         .agg(
             F.expr("min(label) AS label"),
-            F.expr("min(label) IS DISTINCT FROM min(if(sender = receiver, label, NULL)) AS changed"),
+            F.expr(f"min(label) IS DISTINCT FROM {previous} AS changed"),
         )
     )
 

@@ -43,13 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _grouped_by_later_end(edges: DataFrame, seed: int) -> DataFrame:
-    """Edges with the random rank of each end. Spark splits the partition of a hub."""
+    """Edges with the random rank of each end. Spark splits the partition of a hub.
+
+    The order is total, so a task that is run again after a lost executor forms the same chunks.
+    """
     return (
         edges.selectExpr(
             "src", "dst", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
         )
         .selectExpr("*", "greatest(src_rank, dst_rank) AS later")
         .hint("rebalance", "later")
+        .sortWithinPartitions("later", "src_rank", "dst_rank")
     )
 
 

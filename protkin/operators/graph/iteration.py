@@ -47,7 +47,7 @@ def unfold(
     """Apply ``step`` to its own result until that is empty; give all results with their ``depth``.
 
     ``prune`` gets the rows of a pass and those kept before it, if any, and returns the new ones.
-    A large frontier is pruned after every step; ``frontier_rows`` is the first one's size, if known.
+    A large frontier is pruned after every step; ``frontier_rows`` is the first one's size.
     """
     done, passes = 0, []
     while True:

@@ -72,13 +72,17 @@ def upsert_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def with_outcomes(incoming: DataFrame, stored: DataFrame, key: list[str], known: str) -> DataFrame:
-    """``incoming`` rows, one per ``key``, with the ``outcome`` ``known`` if stored, else 'created'.
+    """``incoming`` rows with the ``outcome`` ``known`` if their key is stored, else 'created'."""
+    present = stored.select(*key).distinct().withColumn("outcome", F.lit(known))
+    return incoming.join(present, key, "left").fillna("created", ["outcome"])
 
-    The stored rows are narrowed to the incoming keys first, so a small batch never shuffles them.
+
+def unstored_edges(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``incoming`` edges that are not stored yet.
+
+    The stored edges are narrowed to the incoming ones first, so a small batch never shuffles them.
     """
-    present = stored.select(*key).join(incoming, key, "semi").distinct()
-    marked = incoming.join(present.withColumn("outcome", F.lit(known)), key, "left")
-    return marked.fillna("created", ["outcome"])
+    return incoming.join(stored.join(incoming, EDGE_IDENTITY, "semi"), EDGE_IDENTITY, "anti")
 
 
 def number_edges(edges: DataFrame, after: DataFrame | None = None) -> DataFrame:
@@ -107,7 +111,7 @@ def compact_parallel_edges(edges: DataFrame) -> DataFrame:
 
 
 def net_edits(edits: DataFrame) -> DataFrame:
-    """Per ``protein_id``: the ``update`` made last, whenever it arrived, and whether ``deleted``."""
+    """Per ``protein_id``: the ``update`` made last, whenever it arrived, and if ``deleted``."""
     update = f"struct(edited_at, edit_id, {', '.join(EDITABLE_PROPERTIES)})"
     return (
         edits.where("kind IN ('update', 'delete') AND protein_id IS NOT NULL")

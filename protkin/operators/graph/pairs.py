@@ -14,7 +14,7 @@ SCORE_TOLERANCE = 1e-9
 
 
 def rescore(graph: Graph) -> DataFrame:
-    """Every edge with its stored score, the score of its nodes' present domains, and ``outdated``."""
+    """Every edge with its stored score, that of its nodes' present domains, and ``outdated``."""
     sets = graph.nodes.select("protein_id", domain_set("domains"))
     change = F.abs(F.col("stored_similarity") - F.col("current_similarity"))
     return (

@@ -109,6 +109,6 @@ def shortest_paths(arcs: SkewedRows, sources: DataFrame, source_count: int = 0)
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Every other protein that each distinct ``protein_id`` in ``starts`` reaches, in fewest ``hops``."""
+    """Every other protein that each distinct ``protein_id`` in ``starts`` reaches, and ``hops``."""
     found = shortest_paths(simple_arcs(edges), starts.selectExpr("protein_id AS source"))
     return found.selectExpr("source AS protein_id", "node AS reached_id", "depth AS hops")

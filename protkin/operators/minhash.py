@@ -1,13 +1,13 @@
 """Banded MinHash (locality-sensitive hashing): postings for an approximate similarity search.
 
 Each band picks the domains that hash lowest under a few fixed mappings, and the set is posted
-under that choice. Similar sets are likely to make the same choice in some band, and the bands
-bound a set's postings, however many domains it has. Candidates are scored exactly, so a search can
-miss pairs but never reports a wrong pair or score.
+under that choice. Similar sets are likely to make the same choice in some band, and the number of
+bands bounds a set's postings, however many domains it has. Candidates are scored exactly, so a
+search can miss pairs but never reports a wrong pair or score.
 
 Plain banding puts a fixed share of all sets with a widespread domain into one bucket, whose
-pairs grow quadratically. Here a choice of frequent domains alone reaches only as far as the set
-has frequent domains, so sets in such a bucket are compared only if those could make them
+pairs grow quadratically. Here a choice of widespread domains alone reaches only as far as the set
+has widespread domains, so sets in such a bucket are compared only if those could make them
 similar. Other pairs are found through their rarer domains.
 """
 
@@ -17,12 +17,15 @@ from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from protkin.functions.domains import SIGNATURE_LENGTH
 from protkin.operators.census import Census
 
 # One band for each value of a signature.
 DEFAULT_BANDS = SIGNATURE_LENGTH
+# A domain in more sets than this is widespread rather than the mark of one family.
+WIDESPREAD_DOMAIN_SETS = 200
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,21 @@ class Banding:
 
 def band_postings(items: DataFrame, census: Census, banding: Banding) -> DataFrame:
     """Post each ``item`` under the distinct choices that the bands make from its ``domains``."""
-    mappings = range(banding.bands * banding.rows)
-    hashes = [f"transform(domains, d -> xxhash64({banding.seed}, {m}, d)) AS h{m}" for m in mappings]
-    lowest = [f"domains[array_position(h{m}, array_min(h{m})) - 1]" for m in mappings]
+    hashes = {
+        f"hashes_{n}": F.expr(f"transform(domains, d -> xxhash64({banding.seed}, {n}, d))")
+        for n in range(banding.bands * banding.rows)
+    }
+    lowest = [f"domains[array_position({name}, array_min({name})) - 1]" for name in hashes]
     choices = (f"sort_array(array({', '.join(band)}))" for band in batched(lowest, banding.rows))
-    # If all choices are of frequent domains, the whole set is one more, so equal sets still meet.
-    has_rare = "size(array_except({}, frequent)) > 0".format
-    buckets = f"if({has_rare('flatten(choices)')}, choices, array_union(choices, array(domains)))"
+    # If only widespread domains were chosen, the whole set is one more choice, so equal sets meet.
+    buckets = f"if({_has_rare('flatten(choices)')}, choices, array_union(choices, array(domains)))"
     return (
-        items.selectExpr("*", f"{census.frequent_among('domains')} AS frequent", *hashes)
-        .selectExpr("*", f"array_distinct(array({', '.join(choices)})) AS choices")
+        items.withColumns(hashes)
+        .selectExpr(
+            "*",
+            f"{census.frequent_among('domains', WIDESPREAD_DOMAIN_SETS)} AS widespread",
+            f"array_distinct(array({', '.join(choices)})) AS choices",
+        )
         .selectExpr("*", f"explode_outer({buckets}) AS choice")
         .selectExpr(
             "item",
@@ -64,6 +72,10 @@ def band_postings(items: DataFrame, census: Census, banding: Banding) -> DataFra
             "string(NULL) AS counted",
             "domains AS listed",
             "size(domains) AS size",
-            f"size(if(size(frequent) = 0 OR {has_rare('choice')}, domains, frequent)) AS reach",
+            f"size(if({_has_rare('choice')}, domains, widespread)) AS reach",
         )
     )
+
+
+def _has_rare(domains: str) -> str:
+    return f"(size(widespread) = 0 OR size(array_except({domains}, widespread)) > 0)"

@@ -41,7 +41,11 @@ def domain_ec_rules(proteins: DataFrame, min_support: int, min_confidence: float
         .groupBy("domain_id", "ec_number", "labelled", "would_annotate")
         .agg(F.sum("count").alias("support"))
         .selectExpr(
-            "domain_id", "ec_number", "support", "support / labelled AS confidence", "would_annotate"
+            "domain_id",
+            "ec_number",
+            "support",
+            "support / labelled AS confidence",
+            "would_annotate",
         )
         .where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
     )
@@ -110,7 +114,7 @@ def predict_classes(model: ClassModel, proteins: DataFrame) -> DataFrame:
     sums = (F.expr(f"coalesce(sum(evidence[{place}]), 0)") for place in range(len(EC_CLASSES)))
     # The logarithm of an unseen class's count is null, which sorts below every score.
     scores = ", ".join(
-        f"struct(ln(examples[{place}]) + evidence[{place}] / {_WEIGHT_UNITS} AS score, {c} AS class)"
+        f"struct(ln(examples[{place}]) + evidence[{place}] / {_WEIGHT_UNITS} score, {c} class)"
         for place, c in enumerate(EC_CLASSES)
     )
     return (

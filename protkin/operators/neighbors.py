@@ -21,7 +21,9 @@ CLOSE_THRESHOLD = 0.7
 
 # An aggregate for :meth:`Neighbors.set_pairs`, and the protein pairs that such a row stands for.
 PROTEIN_COUNT = "count(1) AS proteins"
-PROTEIN_PAIRS = "if(a.set_id = b.set_id, a.proteins * (a.proteins - 1) DIV 2, a.proteins * b.proteins)"
+PROTEIN_PAIRS = (
+    "if(a.set_id = b.set_id, a.proteins * (a.proteins - 1) DIV 2, a.proteins * b.proteins)"
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,10 @@ class Neighbors:
         return self.search.pairs(sets_of(self.compositions.members, *totals))
 
     def offers(self, takers: DataFrame, offered: DataFrame) -> DataFrame:
-        """Each ``set_id`` of the members ``takers`` with each ``offered`` row of similar ``domains``."""
+        """Each ``set_id`` of the members ``takers`` with each similar row of ``offered``.
+
+        Offered rows have ``domains``, and other columns in which no two of them are equal.
+        """
         return self.search.index(offered).match(sets_of(takers))
 
     def index_of(self, members: DataFrame, count: int) -> Index:
@@ -71,18 +76,18 @@ def find_neighbors(
 
 
 def keep_nearest(matches: DataFrame, count: int) -> DataFrame:
-    """Each set's first ``count`` matches by falling similarity, then by id, with their ``place``."""
+    """Each set's first ``count`` matches by falling similarity, then by id, with a ``place``."""
     return first_per_group(matches, ["set_id"], [F.desc("similarity"), "neighbor_id"], count)
 
 
 def ranked_lists(nearest: DataFrame) -> DataFrame:
-    """Each set's few ``nearest`` as one list of ``neighbor_id``, ``ec_number`` and ``similarity``."""
+    """Each set's few ``nearest`` as one list, in the order of their places."""
     entry = "struct(place, neighbor_id, neighbor_ec_number AS ec_number, similarity)"
     return nearest.groupBy("set_id").agg(F.expr(f"sort_array(collect_list({entry})) AS nearest"))
 
 
 def from_both_sides(set_pairs: DataFrame) -> DataFrame:
-    """Pairs of sets as seen from either side: the structs ``own`` and ``other``, and ``similarity``."""
+    """Pairs of sets as seen from either side: ``similarity``, ``own`` and ``other``."""
     return (
         set_pairs.selectExpr("similarity", "stack(2, 1, a, b, 2, b, a) AS (side, own, other)")
         .where("side = 1 OR own.set_id != other.set_id")
@@ -106,7 +111,7 @@ def member_pairs(
 
 
 def protein_pairs(compositions: Compositions, set_pairs: DataFrame) -> DataFrame:
-    """The pairs behind :meth:`Neighbors.set_pairs`: ``protein1`` < ``protein2``, and ``similarity``."""
+    """Spell out :meth:`Neighbors.set_pairs`: ``protein1`` < ``protein2``, and ``similarity``."""
     members = compositions.members.select("set_id", "protein_id")
     ids = set_pairs.selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "similarity")
     # Members of one set, and only those, have similarity 1 and come in both orders.
@@ -127,7 +132,7 @@ def all_pairs(neighbors: Neighbors) -> DataFrame:
 
 
 def sets_around(neighbors: Neighbors, condition: str) -> DataFrame:
-    """Each ``set_a`` with a member that meets ``condition``, each ``set_b`` and their ``similarity``."""
+    """Each ``set_a`` with a member that meets ``condition``, with each similar ``set_b``."""
     members = neighbors.compositions.members
     others = sets_of(members).withColumnRenamed("set_id", "set_b")
     return neighbors.offers(members.where(condition), others).withColumnRenamed("set_id", "set_a")

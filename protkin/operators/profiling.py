@@ -53,7 +53,9 @@ def domain_frequencies(hits: DataFrame, entries: DataFrame) -> DataFrame:
     used = hits.where(is_filled("domain_id"))
     all_proteins = used.agg(F.count_distinct("accession")).scalar()
     labelled = (
-        entries.where("ec_number IS NOT NULL").selectExpr("accession", "true AS labelled").distinct()
+        entries.where("ec_number IS NOT NULL")
+        .selectExpr("accession", "true AS labelled")
+        .distinct()
     )
     return (
         used.distinct()
@@ -102,7 +104,7 @@ def totals_as_rows(rows: DataFrame, totals: dict[str, str], name: str, value: st
 
 
 def graph_audit(graph: Graph) -> DataFrame:
-    """The ``row_count`` of each ``finding``: a graph's size, and what loads and edits left behind."""
+    """The ``row_count`` of each ``finding``: a graph's size, and what loads and edits left."""
     linked = graph.edges.selectExpr("explode(array(src, dst)) AS protein_id", "true AS linked")
     nodes = graph.nodes.selectExpr(
         "protein_id", "num_domains IS DISTINCT FROM array_size(domains) AS stale"
@@ -123,5 +125,5 @@ def graph_audit(graph: Graph) -> DataFrame:
         "edges_to_smaller_id": "sum(if(src > dst, edges, 0))",
         "edges_with_invalid_score": "sum(invalid)",
     }
-    columns = ("finding", "row_count")
-    return totals_as_rows(nodes, of_nodes, *columns).union(totals_as_rows(pairs, of_edges, *columns))
+    about_nodes = totals_as_rows(nodes, of_nodes, "finding", "row_count")
+    return about_nodes.union(totals_as_rows(pairs, of_edges, "finding", "row_count"))

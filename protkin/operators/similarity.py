@@ -202,7 +202,8 @@ def _seeking_side(postings: DataFrame) -> DataFrame:
 
 
 def _indexed_side(postings: DataFrame) -> DataFrame:
-    return _side(postings, "b", "explode(if(suits AND counted IS NULL, array(key, ~key), array(key)))")
+    keys = "if(suits AND counted IS NULL, array(key, ~key), array(key))"
+    return _side(postings, "b", f"explode({keys})")
 
 
 def _contenders(postings: DataFrame, best: int) -> DataFrame:

@@ -72,7 +72,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores ahead of costly work per row, if it has too few files for that."""
+    """Share a scan of just a few files among all cores, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
@@ -118,25 +118,22 @@ def join_in_cells(
 
     Unless the join is inner, no grid may cut the right side.
     """
-    cell = [*keys, "_left_slice", "_right_slice"] if grids else list(keys)
-
-    def slices(side: str) -> str:
-        return listed_value(_hash_of(keys), {k: getattr(g, side) for k, g in grids.items()}, 1)
-
-    def into_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row into one slice of its own side, with a copy for each slice of the other."""
-        salted = rows.selectExpr(
-            "*",
-            f"if({slices(own)} > 1, pmod(xxhash64(*), {slices(own)}), 0) AS _{own}_slice",
-            f"explode(sequence(0L, {slices(other)} - 1)) AS _{other}_slice",
-        )
+    sides, salts = {"left": left, "right": right}, []
+    for cut, copied in (("left", "right"), ("right", "left")):
+        counts = {key: getattr(grid, cut) for key, grid in grids.items()}
+        if max(counts.values(), default=1) == 1:
+            continue
+        # A row of the cut side falls into one slice; the other side is copied to each of them.
+        slices, salt = listed_value(_hash_of(keys), counts, 1), f"_{cut}_slice"
+        own_slice = f"nvl(pmod(xxhash64(*), {slices}), 0)"
+        sides[cut] = sides[cut].selectExpr("*", f"{own_slice} AS {salt}")
+        sides[copied] = sides[copied].selectExpr("*", f"explode(sequence(0L, {slices} - 1)) {salt}")
+        salts.append(salt)
+    cell = [*keys, *salts]
+    if salts:
         # A stated number of partitions keeps Spark from merging cells whose input is small.
-        return salted.repartition(_partitions(rows), *cell)
-
-    if grids:
-        left, right = into_cells(left, "left", "right"), into_cells(right, "right", "left")
-    joined = (left.hint(strategy) if strategy else left).join(right, cell, how)
-    return joined.drop("_left_slice", "_right_slice")
+        left, right = (rows.repartition(_partitions(rows), *cell) for rows in sides.values())
+    return (left.hint(strategy) if strategy else left).join(right, cell, how).drop(*salts)
 
 
 def listed_value(key_hash: str, values: Mapping[int, int], default: int) -> str:

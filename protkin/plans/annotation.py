@@ -55,7 +55,7 @@ def annotation_spot_check(
     protein: str | None = None,
     threshold: float = NEIGHBOR_THRESHOLD,
 ) -> DataFrame:
-    """The similar pairs of one or all requested proteins, with labels before and after annotation."""
+    """The pairs of one or all requested proteins, with labels before and after annotation."""
     requested = requested_proteins(spark, data_dir, protein).selectExpr("*", "true AS requested")
     proteins = (
         as_proteins(read_entries(spark, data_dir))

@@ -60,7 +60,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY level DESC, votes DESC, bran
 ANNOTATE_WEIGHTED_SCORES = f"""
 WITH {NEIGHBORS},
 voters AS (
-    SELECT id, similarity, [n FOR n IN list_distinct(string_split(label, '; ')) IF n <> ''] AS numbers
+    SELECT id, similarity,
+        [n FOR n IN list_distinct(string_split(label, '; ')) IF n <> ''] AS numbers
     FROM labelled_links JOIN proteins USING (id) WHERE ec_number IS NULL),
 totals AS (SELECT id, sum(similarity) AS total FROM voters WHERE len(numbers) > 0 GROUP BY id)
 SELECT id AS protein_id, candidate_ec, count(*) AS votes, sum(similarity) AS weight,

@@ -71,7 +71,8 @@ predictions AS (
     QUALIFY row_number() OVER (
         PARTITION BY n_neighbors, threshold, id ORDER BY count(*) DESC, min(place)) = 1),
 scores AS (
-    SELECT n_neighbors, threshold, count(is_right) AS predicted, count(*) FILTER (is_right) AS correct
+    SELECT n_neighbors, threshold, count(is_right) AS predicted,
+        count(*) FILTER (is_right) AS correct
     FROM settings LEFT JOIN predictions USING (n_neighbors, threshold)
     GROUP BY n_neighbors, threshold)
 SELECT *, correct / nullif(predicted, 0) AS accuracy,

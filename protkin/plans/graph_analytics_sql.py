@@ -27,7 +27,8 @@ WHERE protein1 <> protein2 GROUP BY protein1, protein2 QUALIFY place <= 10"""
 RECIPROCAL_PAIRS = """
 SELECT a.edge_id AS edge1_id, b.edge_id AS edge2_id, a.src AS protein1, a.dst AS protein2,
     a.similarity AS similarity1, b.similarity AS similarity2
-FROM graph_edges a JOIN graph_edges b ON a.src = b.dst AND a.dst = b.src AND a.edge_id <> b.edge_id"""
+FROM graph_edges a
+JOIN graph_edges b ON a.src = b.dst AND a.dst = b.src AND a.edge_id <> b.edge_id"""
 
 ASYMMETRIC_PAIRS = f"{RECIPROCAL_PAIRS} WHERE abs(a.similarity - b.similarity) > 0.25"
 

@@ -68,7 +68,8 @@ GRAPH_UPDATE_NODES = f"WITH {UPDATED_NODES} SELECT * FROM updated_nodes"
 
 GRAPH_DELETE_NODES = """
 WITH deleted AS (
-    SELECT protein_id FROM node_edits SEMI JOIN graph_nodes USING (protein_id) WHERE kind = 'delete'),
+    SELECT protein_id FROM node_edits SEMI JOIN graph_nodes USING (protein_id)
+    WHERE kind = 'delete'),
 edges AS (
     SELECT src, dst, src IN (FROM deleted) OR dst IN (FROM deleted) AS removed FROM graph_edges)
 SELECT protein_id,

@@ -58,7 +58,8 @@ JOIN graph_nodes neighbor ON other = neighbor.protein_id"""
 BATCH_ATTRIBUTE_LOOKUP = """
 WITH offered(kind, term, protein_id, entry_name) AS (
     SELECT 'gene', unnest(string_split(gene_names, ' ')), protein_id, entry_name FROM graph_nodes
-    UNION SELECT 'ec', unnest(string_split(ec_number, '; ')), protein_id, entry_name FROM graph_nodes
+    UNION SELECT 'ec', unnest(string_split(ec_number, '; ')), protein_id, entry_name
+        FROM graph_nodes
     UNION SELECT 'domain', unnest(domains), protein_id, entry_name FROM graph_nodes
     UNION SELECT 'entry_name', entry_name, protein_id, entry_name FROM graph_nodes
     UNION SELECT 'protein_name', protein_names, protein_id, entry_name FROM graph_nodes)

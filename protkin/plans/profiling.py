@@ -50,5 +50,5 @@ def domain_source_differences(spark: SparkSession, data_dir: DataDir) -> DataFra
 
 
 def graph_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The stored graph's size, and its stale counts, missing nodes, self-loops and surplus edges."""
+    """The stored graph's size, stale counts, missing nodes, self-loops and surplus edges."""
     return profiling.graph_audit(read_graph(spark, data_dir))

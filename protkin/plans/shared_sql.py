@@ -74,7 +74,8 @@ new_links AS ({links("new_proteins", "new_proteins")})"""
 ENZYME_LINKS = f"""
 enzyme_lines AS (
     SELECT record_id, line_no, line[:5] AS code, {stripped("line[6:]")} AS content
-    FROM enzyme_records, unnest(string_split(record_text, chr(10))) WITH ORDINALITY t(line, line_no)),
+    FROM enzyme_records,
+        unnest(string_split(record_text, chr(10))) WITH ORDINALITY t(line, line_no)),
 enzyme_heads AS (
     SELECT record_id, arg_min(content, line_no) FILTER (code = 'ID   ') AS number,
         string_agg(content, ' ' ORDER BY line_no) FILTER (code = 'DE   ') AS description
@@ -98,7 +99,8 @@ requested AS (
 INNER_EDGES = """
 inner_edges AS (
     SELECT * FROM graph_edges
-    WHERE src IN (SELECT protein_id FROM graph_nodes) AND dst IN (SELECT protein_id FROM graph_nodes))"""
+    WHERE src IN (SELECT protein_id FROM graph_nodes)
+        AND dst IN (SELECT protein_id FROM graph_nodes))"""
 
 MERGED_GRAPH = """
 valid_loads AS (
@@ -122,7 +124,8 @@ merged_edges AS (
             AS outcome
     FROM (
         SELECT src, dst, similarity, false AS asked FROM graph_edges
-        UNION ALL SELECT protein1.protein_id, protein2.protein_id, similarity, true FROM valid_loads)
+        UNION ALL
+        SELECT protein1.protein_id, protein2.protein_id, similarity, true FROM valid_loads)
     GROUP BY src, dst, similarity)"""
 
 UPDATED_NODES = """

@@ -6,7 +6,8 @@ STREAM_LATEST_ENTRIES = """
 SELECT * EXCLUDE (delivery_id, published_at, received_at), delivery_id, published_at,
     count(*) OVER (PARTITION BY accession) AS deliveries
 FROM entry_feed WHERE accession IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY accession ORDER BY published_at DESC, delivery_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY accession ORDER BY published_at DESC, delivery_id DESC) = 1"""
 
 STREAM_ANNOTATE_ARRIVALS = f"""
 WITH {PROTEINS},
@@ -43,7 +44,8 @@ LEFT JOIN merged_nodes a ON src = a.protein_id LEFT JOIN merged_nodes b ON dst =
 STREAM_NODE_EDITS = f"""
 WITH {UPDATED_NODES},
 deleted AS (
-    SELECT protein_id FROM node_edits SEMI JOIN graph_nodes USING (protein_id) WHERE kind = 'delete'),
+    SELECT protein_id FROM node_edits SEMI JOIN graph_nodes USING (protein_id)
+    WHERE kind = 'delete'),
 ends AS (
     SELECT unnest(list_distinct([src, dst])) AS id FROM graph_edges
     WHERE src NOT IN (FROM deleted) AND dst NOT IN (FROM deleted))

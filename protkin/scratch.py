@@ -10,7 +10,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -104,20 +104,24 @@ def temporary_tables() -> Iterator[None]:
 
 
 def save(rows: DataFrame, **totals: Column) -> Saved:
-    """Compute ``rows`` once, and the aggregates ``totals`` in the same pass."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    """Compute ``rows`` once, and their number and the aggregates ``totals`` in the same pass."""
     observed, observation = measured(rows, **totals)
-    observed.write.options(**_WRITE_OPTIONS).parquet(folder)
-    saved = Saved(spark.read.schema(rows.schema).parquet(folder), observation.get, folder)
-    if (tables := _temporary.get()) is not None:
-        tables.append(saved)
-    return saved
+    return replace(_write(observed), totals=observation.get)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage."""
-    return save(rows).frame
+    return _write(rows).frame
+
+
+def _write(rows: DataFrame) -> Saved:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+    saved = Saved(spark.read.schema(rows.schema).parquet(folder), {}, folder)
+    if (tables := _temporary.get()) is not None:
+        tables.append(saved)
+    return saved
 
 
 def read_together(tables: Sequence[Saved]) -> DataFrame:

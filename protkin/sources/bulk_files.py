@@ -45,7 +45,7 @@ _QUOTING = {"quote": '"', "escape": '"'}
 
 
 def write_graph(graph: Graph, folder: str) -> None:
-    """Write ``nodes/``, ``edges/``, ``nodes_header.csv`` and ``edges_header.csv`` to a new folder."""
+    """Fill a new folder with ``nodes/``, ``edges/`` and a ``*_header.csv`` for each."""
     nodes = graph.nodes.withColumn("domains", F.array_join("domains", ";"))
     concurrently(
         nodes.sparkSession,
@@ -72,7 +72,8 @@ def _write(rows: DataFrame, kind: str, header: dict[str, str], path: str) -> Non
     rows.withColumn("kind", F.lit(kind)).select(*header).write.options(**_QUOTING).csv(
         path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    filesystem.create_text(rows.sparkSession, f"{path}_header.csv", ",".join(header.values()) + "\n")
+    header_line = ",".join(header.values()) + "\n"
+    filesystem.create_text(rows.sparkSession, f"{path}_header.csv", header_line)
 
 
 def _read(spark: SparkSession, header: dict[str, str], path: str) -> DataFrame:

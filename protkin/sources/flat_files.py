@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protkin.functions.text import strip
+from protkin.operators.skew import spread
 from protkin.schemas import TABLES
 
 _RECORD_END = "\n//"
+_LINK_COLUMNS = ("ec_number", "description", "record_id")
 
 
 def read_association_file(spark: SparkSession, path: str) -> DataFrame:
@@ -22,29 +24,24 @@ def read_enzyme_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _contents(code: str) -> Column:
-    """The stripped contents of a record's lines that start with ``code`` and three spaces."""
-    lines = F.regexp_extract_all("record_text", F.lit(rf"(?<![^\n]){code}   ([^\n]*)"))
-    return F.transform(lines, strip)
+    """What follows ``code`` and three spaces in each of the ``lines`` that starts with them."""
+    start = f"{code}   "
+    chosen = f"filter(lines, line -> startswith(line, '{start}'))"
+    return F.expr(f"transform({chosen}, line -> substring(line, {len(start) + 1}))")
 
 
 def enzyme_links(records: DataFrame) -> DataFrame:
-    """One row per link from an ``accession`` to an ``ec_number``, repeats included."""
-    descriptions = F.col("descriptions")
+    """One row per link from an ``accession`` to an ``ec_number``, and record that gives it."""
+    descriptions = F.transform(_contents("DE"), strip)
+    links = F.split(F.array_join(_contents("DR"), ";"), ";")
+    accessions = F.transform(links, lambda link: strip(F.substring_index(link, ",", 1)))
     return (
-        records.select(
-            "record_id",
-            F.get(_contents("ID"), 0).alias("ec_number"),
-            _contents("DE").alias("descriptions"),
-            F.split(F.array_join(_contents("DR"), ";"), ";").alias("links"),
-        )
-        .select("*", F.explode("links").alias("link"))
-        .select(
-            strip(F.substring_index("link", ",", 1)).alias("accession"),
-            "ec_number",
-            F.when(F.size(descriptions) > 0, F.array_join(descriptions, " ")).alias("description"),
-            "record_id",
-        )
-        .where("accession != '' AND ec_number != ''")
+        spread(records, "record_id")
+        .select("record_id", F.split("record_text", "\n").alias("lines"))
+        .withColumns({"ec_number": strip(F.get(_contents("ID"), 0)), "parts": descriptions})
+        .withColumn("description", F.expr("if(size(parts) > 0, array_join(parts, ' '), NULL)"))
+        .withColumn("linked", F.when(F.col("ec_number") != "", F.array_remove(accessions, "")))
+        .selectExpr("explode(array_distinct(linked)) AS accession", *_LINK_COLUMNS)
     )
 
 

@@ -47,7 +47,7 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their list of ``results`` in place of the body, or the ``reason`` for having none."""
+    """Pages with their list of ``results`` in place of the body, or the ``reason`` for none."""
     # Spark stops reading after the first JSON value and keeps what it could read of a broken
     # one. A marker placed behind the body is reached only if all of the body is one sound value.
     framed = F.concat(F.lit('{"body":['), "body", F.lit('],"is_whole":true}'))

@@ -64,8 +64,7 @@ def _merge_nodes(incoming: DataFrame, commit: Commit) -> None:
 
 def _merge_edges(incoming: DataFrame, commit: Commit) -> None:
     stored = commit.read(EDGES)
-    outcomes = mutations.with_outcomes(incoming, stored, mutations.EDGE_IDENTITY, "matched")
-    commit.append(EDGES, mutations.number_edges(outcomes.where("outcome = 'created'"), stored))
+    commit.append(EDGES, mutations.number_edges(mutations.unstored_edges(incoming, stored), stored))
 
 
 def apply_edits(edits: DataFrame, store: TableStore) -> StreamJob:

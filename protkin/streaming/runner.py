@@ -56,7 +56,7 @@ class StreamJob:
     apply_batch: Callable[[DataFrame, Commit], None]
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
-        """Start or resume the stream with the given trigger, such as ``processingTime='1 minute'``."""
+        """Start or resume the stream with a trigger such as ``processingTime='1 minute'``."""
         return (
             self.rows.writeStream.foreachBatch(self._commit_once)
             .outputMode("update")

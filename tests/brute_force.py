@@ -75,7 +75,7 @@ def propagate(pairs: Pairs, labels: Labels) -> dict[str, tuple[str, int]]:
     return held
 
 
-def shortest_paths(arcs: Iterable[tuple[str, str]], source: str) -> dict[str, list[tuple[str, ...]]]:
+def shortest_paths(arcs: Iterable[tuple[str, str]], source: str) -> dict[str, list[tuple]]:
     """All shortest paths from ``source`` to each node that it reaches, itself included."""
     arcs = set(arcs)
     found = frontier = {source: [(source,)]}

@@ -15,7 +15,8 @@ DOMAINS = [f"IPR10010{number}" for number in range(1, 10)] + [f"D{n}" for n in r
 ODD_PIECES = ["", " ", "\t", "\u00a0", "\u3000 ", " D1", "D1 ", "d1", "IPR100001", "IPR100001"]
 LABELS = ["2.7.91.1", "2.7.91.12", "2.7.-.-", "3.1.1.1; 2.7.91.1", "3.1.1.1", "1.1.1.n2"]
 ODD_LABELS = ["", " ", "; ", "3.1.1.1; 3.1.1.1", "3.1.1.1;2.7.91.1", "9.1.1.1", "x", "2.x.1.1"]
-TEXTS = [None, "", " lead", "trail ", 'a "b"', '"', "c:\\d\\", "a\tb", "a\nb", "a\r\nb", "a,b", "#x"]
+TEXTS = [None, "", " lead", "trail ", 'a "b"', '"', "c:\\d\\", "a\tb", "a\nb", "a\r\nb", "a,b", "#"]
+LENGTHS = ["10", "011", "12", "13", "12\n", "-1", "1,204", "9" * 10, None]
 SEQUENCES = [None, "", "MKV", "wchkmy", "AAWCHKMYAAWCHKMY", "éWCHKMY", "ACDEFGHIKLMNPQRSTVWY" * 40]
 TERMS = {
     "protein": IDS,
@@ -40,7 +41,7 @@ def _entry(random: Random, accession: str | None) -> Record:
         "protein_names": random.choice(["Tavorin kinase", "Tavorin kinase 2", "Čtav", *TEXTS]),
         "gene_names": random.choice(["QZR1", "ABC  QZR1 QZR1", "QZR11", "qzr1", "", None]),
         "organism": random.choice(["Velmora tessalis"] * 4 + ["velmora tessalis", "", None]),
-        "seq_length": random.choice(["10", "011", "12", "13", "12\n", "-1", "1,204", "9" * 10, None]),
+        "seq_length": random.choice(LENGTHS),
         "aa_sequence": random.choice(SEQUENCES),
         "ec_number": random.choice([None] * 24 + LABELS * 2 + ODD_LABELS),
         "interpro": random.choice(
@@ -61,7 +62,8 @@ def _node(random: Random, protein_id: str | None) -> Record:
 def _edges(random: Random) -> list[Record]:
     forward = [(n, min(n + random.randint(1, 4), 60)) for n in random.choices(range(8, 60), k=45)]
     # Loops that touch and feed each other, parallel edges, self-loops, and a clique.
-    looped = [(0, 1), (1, 0), (1, 0), (1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4), (6, 6), (6, 6)]
+    looped = [(0, 1), (1, 0), (1, 0), (1, 2), (2, 3), (3, 1), (3, 4), (4, 5), (5, 4)]
+    to_self = [(6, 6), (6, 6), (5, 5)]
     clique = [(a, b) for a in range(57, 61) for b in range(a + 1, 61)]
     scores = [0.2, 0.5, 0.7, 0.75, 1.0, 0.0, -0.1]
     return [
@@ -71,7 +73,7 @@ def _edges(random: Random) -> list[Record]:
             "dst": IDS[b],
             "similarity": 0.9 if (a, b) in clique else random.choice(scores),
         }
-        for number, (a, b) in enumerate([*forward, *looped, (5, 5), *clique])
+        for number, (a, b) in enumerate([*forward, *looped, *to_self, *clique])
     ]
 
 
@@ -98,7 +100,7 @@ def _page_bodies(random: Random) -> list[str | None]:
             "proteinDescription": {
                 "recommendedName": {**name, "ecNumbers": [{"value": "1.1"}, {}, {"value": "2.2"}]}
             },
-            "genes": [{"geneName": {"value": "G1"}}, {"orfNames": []}, {"geneName": {"value": "é"}}],
+            "genes": [{"geneName": {"value": "G"}}, {"orfNames": []}, {"geneName": {"value": "é"}}],
             "organism": {"scientificName": entry["organism"], "taxonId": 1},
             "sequence": {"length": random.choice([3, 10**11, None]), "value": entry["aa_sequence"]},
             "uniProtKBCrossReferences": [*links, {"database": "InterPro"}, {"id": "X"}],
@@ -106,7 +108,8 @@ def _page_bodies(random: Random) -> list[str | None]:
         kept = {name: value for name, value in fields.items() if random.random() < 0.8}
         return {"primaryAccession": entry["accession"], **kept}
 
-    whole = [json.dumps({"results": [result() for _ in range(5)]}, indent=n or None) for n in (0, 1)]
+    answers = [{"results": [result() for _ in range(5)]} for _ in range(2)]
+    whole = [json.dumps(answers[0]), json.dumps(answers[1], indent=1)]
     broken = [whole[0][:-1], whole[0][:200], whole[0] + " x", whole[0] * 2, f"[{whole[0]}]"]
     bare = ['{"results": []}', '{"results": null}', '{"results": [{}]}', "{}", "null", "", None]
     return [*whole, *whole, *broken, *bare, "{'results': [{}]}", "<html>"]
@@ -114,8 +117,9 @@ def _page_bodies(random: Random) -> list[str | None]:
 
 def _enzyme_text(random: Random) -> str:
     links = "".join(f"{accession}, X_Y;  " for accession in random.sample(IDS, 6))
+    number = random.choice(LABELS[:3] + LABELS[4:])
     lines = [
-        random.choice([f"ID   {random.choice(LABELS[:3] + LABELS[4:])} "] * 5 + ["ID   ", "id   1"]),
+        random.choice([f"ID   {number} "] * 5 + ["ID   ", "id   1"]),
         *random.sample(["DE   One", "DE   ", "DE   two.\r", "ID   9.9", "CC   DR   P03, Z;"], 2),
         f"DR   {links}",
         random.choice(["DR   P04 ; , Z;;", "DR  P05, Z;", " DR   P06, Z;", "DR   NOBODY"]),
@@ -169,8 +173,9 @@ def build() -> dict[str, list[Record]]:
             {"record_id": 20 - number, "record_text": _enzyme_text(random)} for number in range(14)
         ],
         "export_files": [
-            {"file_id": 9 - n, "file_name": "f", "file_format": f.name, "body": _body(random, f, size)}
+            {"file_id": 9 - n, "file_name": "f", "file_format": f.name, "body": body}
             for n, (f, size) in enumerate((f, size) for f in (TSV, CSV) for size in (0, 30, 30, 30))
+            for body in [_body(random, f, size)]
         ],
         "api_pages": [
             {"page_id": n * 3 + k, "fetched_at": at(n % 2), "status_code": status, "body": body}

@@ -16,14 +16,14 @@ TEXT_CASES = {
     domains.domain_list: [
         ("I1;;  ;I2;", ["I1", "I2"]),
         ("I2; I1;i1;I2", ["I2", " I1", "i1", "I2"]),
-        ("\t; ; \n;a\nb", ["a\nb"]),
+        ("\t;\u00a0;\u2003\n;a\nb", ["a\nb"]),
         ("", []),
         (None, []),
     ],
-    domains.trimmed_domain_list: [("I1; I2\t; ; I1", ["I1", "I2", "I1"]), (None, [])],
-    text.strip: [("　 a b\r\n", "a b"), (" ", ""), (None, None)],
+    domains.trimmed_domain_list: [("I1; I2\t; ;\u00a0I1", ["I1", "I2", "I1"]), (None, [])],
+    text.strip: [("\u3000 a b\r\n", "a b"), (" ", ""), (None, None)],
     labels.ec_numbers: [("1.1; 2.2; 1.1; ", ["1.1", "2.2"]), ("1.1;2.2", ["1.1;2.2"]), ("", [])],
-    labels.ec_class: [("7.1", 7), ("12", 1), ("8.1", None), (" 1", None), ("", None), ("٣", None)],
+    labels.ec_class: [("7.1", 7), ("12", 1), *((x, None) for x in ("8.1", " 1", "", "\u0663"))],
     labels.ec_branches: [
         ("2.7.-.-", ["2", "2.7"]),
         ("1.1.1.n2; 1.2.-.-", ["1", "1.1", "1.2", "1.1.1", "1.1.1.n2"]),

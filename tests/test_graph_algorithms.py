@@ -159,7 +159,8 @@ def test_motifs_of_every_length_are_found_at_every_offset(spark, monkeypatch, br
     monkeypatch.setattr(motifs, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = Random(4)
     sequences = {f"P{n}": "".join(random.choices("ACDé", k=n)) for n in (1, 7, 16, 33, 40_000)}
-    sought = {text[start:][:n] for text in sequences.values() for start in range(-30, 1) for n in range(1, 31)}
+    tails = [text[start:] for text in sequences.values() for start in range(-30, 1)]
+    sought = {tail[:length] for tail in tails for length in range(1, 31)}
     nodes = [{"protein_id": name, "aa_sequence": text} for name, text in sequences.items()]
     found = motifs.find_motifs(
         frame_of(spark, "graph_nodes", nodes), spark.createDataFrame(zip(sought), "motif string")
@@ -202,7 +203,9 @@ def test_most_shared_domains_matches_comparing_all_pairs(spark, vocabulary, coun
         f"P{n}": [f"D{random.randrange(vocabulary)}" for _ in range(random.randint(0, 4))]
         for n in range(200)
     }
-    ranked = sorted((-sum(d in lists[b] for d in lists[a]), a, b) for a, b in permutations(lists, 2))
+    ranked = sorted(
+        (-sum(domain in lists[b] for domain in lists[a]), a, b) for a, b in permutations(lists, 2)
+    )
     nodes = ({"protein_id": name, "domains": domains} for name, domains in lists.items())
     assert tuples(pairs.most_shared_domains(frame_of(spark, "graph_nodes", nodes), count)) == [
         (place, a, b, -shared) for place, (shared, a, b) in enumerate(ranked[:count], 1)

@@ -83,7 +83,7 @@ def test_the_graph_of_raw_files_uses_the_last_record_of_each_protein(results, da
 
 
 @pytest.mark.parametrize("data", ["given", "odd"])
-def test_a_minhash_graph_is_annotated_from_the_true_pairs_that_it_finds(spark, data_dirs, store, data):
+def test_a_minhash_graph_is_annotated_from_the_pairs_that_it_finds(spark, data_dirs, store, data):
     nodes = graph_loading.lsh_graph_build(spark, data_dirs[data], output=store.root)
     found = {(a, b): score for _, a, b, score in tuples(store.read(EDGES))}
     true_pairs = brute_force.export_pairs(data_dirs[data], 0.2)

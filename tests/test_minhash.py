@@ -35,7 +35,7 @@ def test_most_strong_pairs_and_all_equal_ones_are_found(results, data_dirs, data
     assert all(pair in found for pair, score in true_pairs.items() if score == 1)
 
 
-def test_row_order_and_partitioning_do_not_change_what_is_found(spark, results, data_dirs, tmp_path):
+def test_row_order_and_partitioning_do_not_change_the_pairs(spark, results, data_dirs, tmp_path):
     backwards = table_rows(data_dirs["given"], "protein_entries")[::-1]
     folder = write_tables(tmp_path, protein_entries=backwards)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):

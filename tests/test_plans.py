@@ -57,7 +57,8 @@ def test_large_inputs_need_no_sequences_broadcasts_cross_joins_or_python(spark,
 
 
 def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, capsys):
-    first_per_group(spark.range(99).selectExpr("id", "id DIV 9 AS key"), ["key"], ["id"], 2).explain()
+    rows = spark.range(99).selectExpr("id", "id DIV 9 AS key")
+    first_per_group(rows, ["key"], ["id"], 2).explain()
     assert "Partial" in capsys.readouterr().out.split("Exchange")[1]
 
 

@@ -39,6 +39,13 @@ def test_lookups_give_the_rows_of_the_plain_join(spark, how):
     assert largest_share(joined) < 0.3
 
 
+def test_a_salted_lookup_shuffles_each_side_once(spark, capsys):
+    lookup = spark.range(100).toDF("key").hint("merge")
+    skew.lookup_join(crowded(spark, 9000, "a"), lookup, "key").explain()
+    plan = capsys.readouterr().out
+    assert "_left_slice" in plan and plan.count("Exchange") == 2
+
+
 def test_nothing_is_salted_without_a_crowded_key(spark):
     rows = spark.range(5000).toDF("key")
     assert skew.plan_grids(rows, rows, ["key"], share=1) == {}

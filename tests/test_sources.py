@@ -32,13 +32,15 @@ def test_comma_separated_bodies_get_trimmed_domain_lists(results, data_dirs, dat
 
 
 @pytest.mark.parametrize("form", [TSV, CSV], ids=lambda form: form.name)
-def test_every_record_is_accepted_or_rejected_once_also_after_a_rerun(spark, data_dirs, store, form):
-    files = [f for f in table_rows(data_dirs["odd"], "export_files") if f["file_format"] == form.name]
+def test_every_record_is_accepted_or_rejected_once_after_a_rerun(spark, data_dirs, store, form):
+    files = table_rows(data_dirs["odd"], "export_files")
     records = delimited.parse_bodies(frame_of(spark, "export_files", files), form)
-    assert ingest.ingest_records(records, form, store) == ingest.ingest_records(records, form, store)
+    first, second = (ingest.ingest_records(records, form, store) for _ in range(2))
+    assert first == second
     wanted = [
         (file["file_id"], "no accession" if complete else "wrong number of fields")
         for file in files
+        if file["file_format"] == form.name
         for fields in brute_force.records(file["body"], form)
         if not (complete := len(fields) == len(form.columns)) or fields[0] is None
     ]
@@ -90,19 +92,21 @@ def test_a_new_dump_replaces_the_earlier_one(spark, store):
 def test_bulk_files_survive_a_round_trip(spark, data_dirs, tmp_path):
     lists = [None, [], ["D1", " D1", "D1"]]
     nodes = [
-        {"protein_id": f"P{n}", "protein_names": text, "domains": lists[n % 3], "num_domains": n or None}
+        {"protein_id": f"P{n}", "organism": text, "domains": lists[n % 3], "num_domains": n or None}
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
     edges = read_table(spark, data_dirs["odd"], "graph_edges")
     graph = Graph(frame_of(spark, "graph_nodes", nodes), edges)
     bulk_files.write_graph(graph, str(tmp_path))
-    assert list(map(tuples, bulk_files.read_graph(spark, str(tmp_path)))) == list(map(tuples, graph))
+    read_back = bulk_files.read_graph(spark, str(tmp_path))
+    assert list(map(tuples, read_back)) == list(map(tuples, graph))
     assert (tmp_path / "edges_header.csv").read_text().startswith(":START_ID,:END_ID,similarity")
 
 
 def test_unusable_pages_are_listed_and_the_others_published_as_csv(spark, store):
     sound = '{"results": [{"primaryAccession": "P1", "sequence": {"length": 7}}]}'
-    answers = [(200, sound), (500, sound), (None, None), (200, sound[:-2]), (200, "[]"), (200, "{}")]
+    cut_off = sound[:-2]
+    answers = [(200, sound), (500, sound), (None, None), (200, cut_off), (200, "[]"), (200, "{}")]
     pages = [
         {"page_id": number, "fetched_at": at(0), "status_code": status, "body": body}
         for number, (status, body) in enumerate(answers)

@@ -55,7 +55,8 @@ def test_stops_just_before_and_after_a_commit_lose_and_repeat_nothing(
     while stops:
         with pytest.raises(StreamingQueryException, match="made-up stop"):
             backfill(spark, backwards, batches=4, output=store.root)
-    assert_final_result(backfill(spark, backwards, batches=4, output=store.root), backfill, backwards)
+    resumed = backfill(spark, backwards, batches=4, output=store.root)
+    assert_final_result(resumed, backfill, backwards)
     notes = store.snapshot().notes
     assert [number for name, number in notes.items() if name.endswith("last_batch")] == [3]
 
