@@ -53,17 +53,19 @@ class Census:
         return self._estimates["set"]
 
     def frequent_among(self, domains: str, more_than: int = 0) -> str:
-        """SQL for the frequent ones in a list of domains, if in ``more_than`` so many sets."""
-        listed = {key: 1 for key, sets in self.frequent_domains.items() if sets > more_than}
-        return f"filter({domains}, d -> {skew.listed_value('xxhash64(d)', listed, 0)} = 1)"
+        """SQL for the frequent ones in a list of domains, from the least to the most frequent.
 
-    def tier(self, domain: str) -> str:
-        """SQL for a domain's frequency class: 0 if it is rare, and greater for more sets."""
+        With ``more_than``, only the domains that are in more than so many sets count.
+        """
         tiers = {
             key: math.ceil(math.log(sets, _TIER_FACTOR))
             for key, sets in self.frequent_domains.items()
+            if sets > more_than
         }
-        return skew.listed_value(f"xxhash64({domain})", tiers, 0)
+        is_frequent = skew.listed_value("xxhash64(d)", dict.fromkeys(tiers, 1), 0)
+        tier = skew.listed_value("xxhash64(d)", tiers, min(tiers.values(), default=0))
+        frequent = f"filter({domains}, d -> {is_frequent} = 1)"
+        return f"sort_array(transform({frequent}, d -> struct({tier}, d))).d"
 
     @cached_property
     def _estimates(self) -> dict[str, dict[int, float]]:

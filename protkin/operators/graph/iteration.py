@@ -69,6 +69,8 @@ def unfold(
 
 
 def _next_pass(done: int, max_steps: int | None) -> range:
+    if max_steps is not None and max_steps < 1:
+        raise ValueError("the number of steps must be at least 1")
     last = done + STEPS_PER_PASS
     return range(done + 1, (last if max_steps is None else min(last, max_steps)) + 1)
 

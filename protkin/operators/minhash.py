@@ -1,14 +1,13 @@
 """Banded MinHash (locality-sensitive hashing): postings for an approximate similarity search.
 
 Each band picks the domains that hash lowest under a few fixed mappings, and the set is posted
-under that choice. Similar sets are likely to make the same choice in some band, and the number of
-bands bounds a set's postings, however many domains it has. Candidates are scored exactly, so a
-search can miss pairs but never reports a wrong pair or score.
+under that choice instead of under every domain. Similar sets are likely to make the same choice
+in some band. Candidates are scored exactly, so a search can miss pairs but never reports a wrong
+pair or score, and equal sets always meet.
 
 Plain banding puts a fixed share of all sets with a widespread domain into one bucket, whose
-pairs grow quadratically. Here a choice of widespread domains alone reaches only as far as the set
-has widespread domains, so sets in such a bucket are compared only if those could make them
-similar. Other pairs are found through their rarer domains.
+pairs grow quadratically. So the bands choose among the other domains only. Widespread domains
+are posted as in the exact search: just where they alone could make two sets similar.
 """
 
 import math
@@ -49,33 +48,30 @@ class Banding:
 
 
 def band_postings(items: DataFrame, census: Census, banding: Banding) -> DataFrame:
-    """Post each ``item`` under the distinct choices that the bands make from its ``domains``."""
+    """Post each ``item`` under the bands' distinct choices, and then its widespread ``domains``."""
     hashes = {
-        f"hashes_{n}": F.expr(f"transform(domains, d -> xxhash64({banding.seed}, {n}, d))")
+        f"hashes_{n}": F.expr(f"transform(rare, code -> xxhash64({banding.seed}, {n}, code))")
         for n in range(banding.bands * banding.rows)
     }
-    lowest = [f"domains[array_position({name}, array_min({name})) - 1]" for name in hashes]
-    choices = (f"sort_array(array({', '.join(band)}))" for band in batched(lowest, banding.rows))
-    # If only widespread domains were chosen, the whole set is one more choice, so equal sets meet.
-    buckets = f"if({_has_rare('flatten(choices)')}, choices, array_union(choices, array(domains)))"
+    lowest = [f"rare[array_position({name}, array_min({name})) - 1]" for name in hashes]
+    choices = ", ".join(
+        f"xxhash64(sort_array(array({', '.join(band)})))" for band in batched(lowest, banding.rows)
+    )
+    buckets = f"if(size(rare) > 0, array_distinct(array({choices})), array())"
+    widespread = census.frequent_among("domains", WIDESPREAD_DOMAIN_SETS)
     return (
-        items.withColumns(hashes)
-        .selectExpr(
-            "*",
-            f"{census.frequent_among('domains', WIDESPREAD_DOMAIN_SETS)} AS widespread",
-            f"array_distinct(array({', '.join(choices)})) AS choices",
-        )
-        .selectExpr("*", f"explode_outer({buckets}) AS choice")
+        items.selectExpr("*", f"transform({widespread}, d -> xxhash64(d)) AS widespread")
+        .selectExpr("*", "array_except(transform(domains, d -> xxhash64(d)), widespread) AS rare")
+        .withColumns(hashes)
+        .selectExpr("item", "bits", "domains", "widespread", f"{buckets} AS buckets")
+        .selectExpr("*", "posexplode_outer(reverse(widespread) || buckets) AS (position, key)")
         .selectExpr(
             "item",
-            "xxhash64(choice) AS key",
+            "key",
             "string(NULL) AS counted",
             "domains AS listed",
             "size(domains) AS size",
-            f"size(if({_has_rare('choice')}, domains, widespread)) AS reach",
+            "bits",
+            "if(position < size(widespread), position + 1, size(domains)) AS reach",
         )
     )
-
-
-def _has_rare(domains: str) -> str:
-    return f"(size(widespread) = 0 OR size(array_except({domains}, widespread)) > 0)"

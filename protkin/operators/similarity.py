@@ -10,6 +10,9 @@ number grows with the square of the data. So rare and frequent domains are treat
   from there to the end of either list: the domain's *reach*. Domains whose reach cannot meet the
   threshold stay out of the join, and the most widespread ones have the least reach.
   (Prefix and positional filtering: Xiao, Wang, Lin and Yu, WWW 2008.)
+* Each set also brings 64 bits, with one set for each of its domains. Every bit in which two sets
+  differ is a domain that they do not share, which rules out most chance matches within the join.
+  (Bitmap filtering: Sandes, Teodoro and Melo, 2020.)
 
 No similar pair is lost. A set enters the join as *postings*, each with these columns:
 
@@ -18,6 +21,7 @@ No similar pair is lost. A set enters the join as *postings*, each with these co
     counted   the rare domain that a match adds to the pair's overlap, or null
     listed    the domains whose overlap is found by comparing lists instead
     size      the number of domains in the set
+    bits      the set's bitmap
     reach     the most domains it can share with a set that it first meets under this key
 
 Overlaps are taken on the domains' text, so keys that collide change no score.
@@ -65,10 +69,9 @@ def domain_postings(items: DataFrame, census: Census) -> DataFrame:
 
     Any census gives an exact search, as long as all compared sets use the same one.
     """
-    tiered = f"transform({census.frequent_among('domains')}, d -> struct({census.tier('d')}, d))"
     return (
-        items.selectExpr("*", f"sort_array({tiered}).d AS listed")
-        .selectExpr("item", "listed", "size(domains) AS size", "explode(domains) AS domain")
+        items.selectExpr("*", f"{census.frequent_among('domains')} AS listed")
+        .selectExpr("item", "bits", "listed", "size(domains) AS size", "explode(domains) AS domain")
         .selectExpr("*", "int(array_position(listed, domain)) AS place")
         .selectExpr(
             "item",
@@ -76,6 +79,7 @@ def domain_postings(items: DataFrame, census: Census) -> DataFrame:
             "if(place = 0, domain, NULL) AS counted",
             "listed",
             "size",
+            "bits",
             "if(place = 0, size, size(listed) - place + 1) AS reach",
         )
     )
@@ -188,11 +192,12 @@ def _jaccard(shared: str, size_a: str = "size_a", size_b: str = "size_b") -> str
 
 def _items(rows: DataFrame) -> DataFrame:
     others = ", ".join(name for name in rows.columns if name != "domains")
-    return rows.selectExpr(f"struct({others}) AS item", "domains")
+    bits = "aggregate(domains, 0L, (bits, d) -> bits | shiftleft(1L, hash(d) & 63))"
+    return rows.selectExpr(f"struct({others}) AS item", "domains", f"{bits} AS bits")
 
 
 def _side(postings: DataFrame, side: str, key: str = "key") -> DataFrame:
-    own = (f"{name} AS {name}_{side}" for name in ("counted", "listed", "size", "reach"))
+    own = (f"{name} AS {name}_{side}" for name in ("counted", "listed", "size", "bits", "reach"))
     return postings.selectExpr(f"{key} AS key", f"item AS {side}", *own)
 
 
@@ -219,7 +224,8 @@ def _contenders(postings: DataFrame, best: int) -> DataFrame:
 
 
 def _in_reach(matches: DataFrame, threshold: Threshold) -> DataFrame:
-    return matches.where(threshold.admits(_jaccard("least(reach_a, reach_b)")))
+    at_most = "least(reach_a, reach_b, (size_a + size_b - bit_count(bits_a ^ bits_b)) DIV 2)"
+    return matches.where(threshold.admits(_jaccard(at_most)))
 
 
 def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:

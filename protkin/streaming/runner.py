@@ -30,6 +30,8 @@ def replay(history: DataFrame, table: str, batches: int, store: TableStore) -> D
     into files of no more than a batch each. The copy is made once and kept in the store: a
     backfill that is started again finds the same files and goes on where it stopped.
     """
+    if batches < 1:
+        raise ValueError("the number of batches must be at least 1")
     name = f"{table}_history"
     if not store.snapshot().has(name):
         with store.commit() as commit:

@@ -8,6 +8,7 @@ import pytest
 
 from protkin.operators import neighbors
 from protkin.operators.annotation import new_annotations
+from protkin.operators.compositions import sets_of
 from protkin.operators.minhash import Banding
 from protkin.operators.proteins import compositions_of
 from protkin.operators.similarity import Threshold
@@ -90,15 +91,24 @@ def test_approximate_donors_are_true_donors_and_mostly_the_best(results, data_di
     assert len(got.items() & best.items()) >= 0.85 * len(best)
 
 
-def test_equal_sets_meet_even_if_the_only_band_picks_a_widespread_domain(spark):
+def test_equal_sets_meet_with_one_band_even_if_all_their_domains_are_widespread(spark):
     twins = [
-        {"accession": f"{label}{n}", "ec_number": label, "interpro": f"HOT;A{n};B{n}"}
-        for n in range(60)
+        {"accession": f"{label}{n}", "ec_number": label, "interpro": interpro}
+        for n, interpro in enumerate(["HOT", *(f"HOT;A{n};B{n}" for n in range(599))])
         for label in ("1.1.1.1", None)
     ]
     compositions = compositions_of(frame_of(spark, "protein_entries", twins))
     similar = neighbors.find_neighbors(compositions, Threshold(0.5), Banding(bands=1))
-    assert new_annotations(similar).count() == 60
+    assert new_annotations(similar).count() == 600
+
+
+def test_sets_of_widespread_domains_are_not_compared_bucket_by_bucket(spark):
+    # Two sets agree in at most one of their three domains, each of which is in 300 sets.
+    interpro = "concat('A', id % 300, ';B', id DIV 300, ';C', (id + id DIV 300) % 300) AS interpro"
+    entries = spark.range(90_000).selectExpr("string(id) accession", "'' AS ec_number", interpro)
+    compositions = compositions_of(entries)
+    search = neighbors.find_neighbors(compositions, Threshold(0.5), Banding()).search
+    assert search.candidates(sets_of(compositions.members)).where("a != b").count() < 90_000
 
 
 def test_bands_of_two_rows_reach_the_recall_they_were_chosen_for(spark, data_dirs):
