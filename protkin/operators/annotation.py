@@ -86,7 +86,7 @@ def labelled_neighbor_lists(neighbors: Neighbors) -> DataFrame:
     entry = "struct(-similarity AS rank, protein_id, ec_number, similarity)"
     per_set = offers.groupBy("set_id").agg(F.expr(f"sort_array(collect_list({entry})) AS ranked"))
     return (
-        compositions.attach(compositions.members, per_set)
+        compositions.expand(per_set, compositions.members.drop("domains"))
         .where("size(ranked) > int(ec_number IS NOT NULL)")
         .selectExpr("protein_id", "filter(ranked, n -> n.protein_id != protein_id) AS ranked")
         .selectExpr(

@@ -5,7 +5,6 @@ therefore done once per distinct set and handed back to the proteins at the end.
 shared by a third of all proteins costs one row in that work, not the square of its size.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,9 @@ from protkin.operators import skew
 from protkin.operators.census import Census
 from protkin.scratch import save
 
+# A posting has a few fixed fields and, at most, the text of all the set's domains.
+_POSTING_BYTES = "128L + 16L * size(domains) + 2L * octet_length(concat_ws('', domains))"
+
 
 @dataclass(frozen=True)
 class Compositions:
@@ -27,14 +29,14 @@ class Compositions:
         census: the common domains and sets among them.
         proteins: the number of members.
         without_domains: the number of members whose set is empty.
-        longest: the size of the largest set.
+        posting_bytes: an upper bound for the size of the members' postings in a search.
     """
 
     members: DataFrame
     census: Census
     proteins: int
     without_domains: int
-    longest: int
+    posting_bytes: int
 
     @property
     def labelled(self) -> DataFrame:
@@ -50,7 +52,7 @@ class Compositions:
         """Inner or left join of ``members`` with the few rows that ``per_set`` holds for a set."""
         grids = {}
         if self.proteins > skew.ROWS_PER_CELL:
-            grids = skew.slice_left(members, self.census.common_sets, skew.ROWS_PER_CELL)
+            grids = skew.slice_left(members, self.census.common_sets)
         with_domains = members.where("set_id IS NOT NULL")
         joined = skew.join_in_cells(with_domains, per_set, ["set_id"], grids, how)
         if how == "inner":
@@ -59,8 +61,9 @@ class Compositions:
 
     def expand(self, rows: DataFrame, members: DataFrame, key: str = "set_id") -> DataFrame:
         """Repeat each of any number of ``rows`` for all ``members`` of the set named in ``key``."""
-        grids = skew.slice_left(members, self.census.common_sets, math.isqrt(skew.ROWS_PER_CELL))
-        return skew.join_in_cells(members, rows, [key], grids)
+        # A set's members are each other's neighbours, so about as many rows will name it.
+        pairs = {common: proteins**2 for common, proteins in self.census.common_sets.items()}
+        return skew.join_in_cells(members, rows, [key], skew.slice_left(members, pairs))
 
 
 def group_by_composition(proteins: DataFrame) -> Compositions:
@@ -70,14 +73,14 @@ def group_by_composition(proteins: DataFrame) -> Compositions:
             "set_id", F.when(F.expr("size(domains) > 0"), set_digest("domains"))
         ),
         without_domains=F.expr("count_if(set_id IS NULL)"),
-        longest=F.expr("coalesce(max(size(domains)), 0)"),
+        posting_bytes=F.expr(f"coalesce(sum(size(domains) * ({_POSTING_BYTES})), 0)"),
     )
     return Compositions(
         members.frame,
         Census(members.frame, members.rows),
         members.rows,
         members.totals["without_domains"],
-        members.totals["longest"],
+        members.totals["posting_bytes"],
     )
 
 

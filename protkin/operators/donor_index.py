@@ -8,8 +8,8 @@ from protkin.operators.neighbors import find_neighbors, keep_nearest, ranked_lis
 from protkin.operators.proteins import compositions_of
 from protkin.operators.similarity import Threshold
 
-# A batch is broadcast if its postings cannot hold more domains than this, some tens of megabytes.
-MAX_BROADCAST_DOMAINS = 4_000_000
+# Up to this many bytes, a batch's postings are broadcast; beyond, both sides are shuffled.
+MAX_BROADCAST_BYTES = 128 << 20
 
 # A protein never takes its own earlier version's label, so a second choice is kept for each set.
 _CHOICES = 2
@@ -32,7 +32,7 @@ class DonorIndex:
         columns of :func:`~protkin.operators.annotation.resolve_labels`.
         """
         batch = group_by_composition(proteins)
-        is_small = batch.proteins * batch.longest**2 <= MAX_BROADCAST_DOMAINS
+        is_small = batch.posting_bytes <= MAX_BROADCAST_BYTES
         matches = self._index.match(sets_of(batch.unlabelled), broadcast=is_small)
         choices = ranked_lists(keep_nearest(matches, _CHOICES))
         return resolve_labels(

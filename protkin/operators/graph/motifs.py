@@ -15,7 +15,7 @@ from protkin.operators.skew import spread
 from protkin.scratch import save
 
 # Up to this many bytes, the motifs' seeds are broadcast; beyond, all seeds are shuffled.
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 128 << 20
 _BYTES_PER_SEED = 64
 
 

@@ -25,8 +25,8 @@ EDITABLE_PROPERTIES = (
     "num_domains",
 )
 
-# New edges are numbered in this many independent series.
-_EDGE_ID_SERIES = 1 << 16
+# New edges are numbered in this many independent series, so few have to be sorted by their text.
+_EDGE_ID_SERIES = 1 << 32
 
 
 def _load_problem() -> Column:

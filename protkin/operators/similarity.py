@@ -10,8 +10,8 @@ number grows with the square of the data. So rare and frequent domains are treat
   from there to the end of either list: the domain's *reach*. Domains whose reach cannot meet the
   threshold stay out of the join, and the most widespread ones have the least reach.
   (Prefix and positional filtering: Xiao, Wang, Lin and Yu, WWW 2008.)
-* Each set also brings 64 bits, with one set for each of its domains. Every bit in which two sets
-  differ is a domain that they do not share, which rules out most chance matches within the join.
+* Each set also brings its domains hashed into a 64-bit map. Every bit in which two maps differ is
+  a domain that the sets do not share, which rules out most chance matches within the join.
   (Bitmap filtering: Sandes, Teodoro and Melo, 2020.)
 
 No similar pair is lost. A set enters the join as *postings*, each with these columns:

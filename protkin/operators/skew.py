@@ -96,13 +96,13 @@ def plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], share: fl
     return {key: _grid(in_left, in_right, most_cells) for key, in_left, in_right in crowded}
 
 
-def slice_left(left: DataFrame, key_sizes: Mapping[int, float], rows_per_slice: int) -> Grids:
-    """Grids that cut only the ``left`` side, whose large keys are already known."""
+def slice_left(left: DataFrame, joined_rows: Mapping[int, float]) -> Grids:
+    """Grids that cut only the ``left`` side, given how many rows its large keys will yield."""
     most_cells = _partitions(left) * _CELLS_PER_PARTITION
     return {
-        key: Grid(_power_of_two(min(size / rows_per_slice, most_cells)))
-        for key, size in key_sizes.items()
-        if size > rows_per_slice
+        key: Grid(_power_of_two(min(rows / ROWS_PER_CELL, most_cells)))
+        for key, rows in joined_rows.items()
+        if rows > ROWS_PER_CELL
     }
 
 

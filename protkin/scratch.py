@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from functools import cache
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -43,19 +42,25 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{Path(tempfile.gettempdir()).resolve()}"
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> str:
-    """Make this run's own folder inside ``parent``; it is removed when the application exits."""
-    folder = f"{parent}/protkin-{uuid4().hex}"
-    system, location = filesystem.resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+_run_folders: dict[tuple[str, str], str] = {}
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one; it is removed when it exits."""
+    parent = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, parent)
+    if run not in _run_folders:
+        folder = f"{parent}/protkin-{uuid4().hex}"
+        system, location = filesystem.resolve(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _run_folders[run] = folder
+    return _run_folders[run]
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage that lasts until the application exits."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:

@@ -89,6 +89,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert {file.is_relative_to(shared) for file in files_of(saved.frame)} == {True}
 
 
+def test_the_sessions_of_an_application_share_one_folder(spark):
+    paths = [scratch.new_folder(session, "table") for session in (spark, spark.newSession())]
+    assert paths[0] != paths[1] and Path(paths[0]).parent == Path(paths[1]).parent
+
+
 def test_only_the_tables_of_a_block_are_discarded_after_it(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.temporary_tables():

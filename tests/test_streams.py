@@ -62,6 +62,6 @@ def test_stops_just_before_and_after_a_commit_lose_and_repeat_nothing(
 
 
 def test_a_batch_too_large_to_broadcast_is_annotated_alike(spark, backwards, monkeypatch):
-    monkeypatch.setattr(donor_index, "MAX_BROADCAST_DOMAINS", 0)
+    monkeypatch.setattr(donor_index, "MAX_BROADCAST_BYTES", 0)
     rows = streams.stream_annotate_arrivals(spark, backwards, batches=1)
     assert_final_result(rows, streams.stream_annotate_arrivals, backwards)
