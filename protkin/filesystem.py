@@ -4,7 +4,9 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_FEW_FILES = 32
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -19,10 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The number of bytes in one of a DataFrame's input files."""
-    system, location = resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def reads_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether ``rows`` are known to come from a few files of no more than ``limit`` bytes."""
+    files = rows.inputFiles()
+    if not 0 < len(files) <= _FEW_FILES:
+        return False
+    located = (resolve(rows.sparkSession, unquote(file)) for file in files)
+    return sum(system.getFileStatus(location).getLen() for system, location in located) <= limit
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -12,9 +12,11 @@ from protkin.operators import skew
 SAMPLE_PROTEINS = 10_000
 LEAST_SHARE = 0.05
 # No more domains or compositions than this are listed, however large the input.
-MAX_LISTED = 50_000
+MAX_LISTED = 20_000
+# A domain in fewer sets, or a composition with fewer proteins, is not worth listing.
+LEAST_FREQUENCY = 50
 
-# A domain or composition that the sample shows less often than this counts as rare.
+# Fewer sightings in the sample than this may be chance.
 _LEAST_SIGHTINGS = 10
 # Frequencies that differ by less than this factor need not be told apart.
 _TIER_FACTOR = 4
@@ -69,22 +71,22 @@ class Census:
 
     @cached_property
     def _estimates(self) -> dict[str, dict[int, float]]:
-        sightings = {
-            "domain": self._sampled.selectExpr("set_id", "explode(domains) AS domain")
+        domains = (
+            self._sampled.selectExpr("set_id", "explode(domains) AS domain")
             .groupBy(F.expr("xxhash64(domain) AS key"))
-            .agg(F.expr("approx_count_distinct(set_id, 0.2) AS count")),
-            "set": self._members.sample(self.share, seed=0)
-            .groupBy(F.expr("xxhash64(set_id) AS key"))
-            .count(),
-        }
-        domains, sets = (
-            counted.where(f"count >= {_LEAST_SIGHTINGS}")
-            .orderBy(F.desc("count"), "key")
-            .limit(MAX_LISTED)
-            .selectExpr(f"'{kind}'", "key", "count")
-            for kind, counted in sightings.items()
+            .agg(F.expr("approx_count_distinct(set_id, 0.2) AS count"))
         )
-        estimates = {kind: {} for kind in sightings}
-        for kind, key, count in domains.union(sets).collect():
+        sets = self._members.sample(self.share, seed=0).groupBy(F.expr("xxhash64(set_id) AS key"))
+        listed = self._most_seen(domains, "domain").union(self._most_seen(sets.count(), "set"))
+        estimates = {"domain": {}, "set": {}}
+        for kind, key, count in listed.collect():
             estimates[kind][key] = count / self.share
         return estimates
+
+    def _most_seen(self, sightings: DataFrame, kind: str) -> DataFrame:
+        return (
+            sightings.where(F.col("count") >= max(_LEAST_SIGHTINGS, LEAST_FREQUENCY * self.share))
+            .orderBy(F.desc("count"), "key")
+            .limit(MAX_LISTED)
+            .selectExpr(f"'{kind}' AS kind", "key", "count")
+        )

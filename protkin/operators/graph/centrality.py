@@ -14,16 +14,16 @@ from protkin.operators.graph.model import Graph
 from protkin.operators.graph.paths import shortest_paths, simple_arcs
 from protkin.operators.ranking import first_overall
 from protkin.operators.skew import SkewedRows
-from protkin.scratch import Saved, materialize, save
+from protkin.scratch import materialize, save
 
 # Scores that agree to this many decimals are tied; they differ only by the order of addition.
 _RANKING_DECIMALS = 6
 _HASH_RANGE = 1 << 53
 
 
-def _dependencies(arcs: SkewedRows, sources: Saved) -> DataFrame:
+def _dependencies(arcs: SkewedRows, sources: DataFrame) -> DataFrame:
     """The ``dependency`` of each ``source`` on each other ``node``, where it is above zero."""
-    reached = shortest_paths(arcs, sources.frame, sources.rows)
+    reached = shortest_paths(arcs, sources)
     beyond = reached.selectExpr("source", "node AS next", "depth - 1 AS depth", "paths AS onward")
     steps = save(
         arcs.join(reached)
@@ -51,7 +51,7 @@ def betweenness(graph: Graph) -> DataFrame:
     """Every node's ``protein_id``, ``entry_name`` and exact ``score``."""
     arcs = simple_arcs(graph.edges_between_nodes)
     scores = (
-        _dependencies(arcs, save(arcs.rows.selectExpr("node AS source").distinct()))
+        _dependencies(arcs, arcs.rows.selectExpr("node AS source").distinct())
         .groupBy(F.col("node").alias("protein_id"))
         .agg(F.sum("dependency").alias("score"))
     )
@@ -85,10 +85,10 @@ def sampled_betweenness(graph: Graph, share: float, seed: int = 0) -> DataFrame:
     chance_per_walk = share * graph.nodes.count() / (walks.totals["walks"] or 1)
     lot = F.pmod(F.xxhash64(F.lit(seed), "source"), _HASH_RANGE) / _HASH_RANGE
     chance = F.least(F.col("walks") * chance_per_walk, F.lit(1.0))
-    drawn = save(walks.frame.select("source", chance.alias("chance")).where(lot < F.col("chance")))
+    drawn = walks.frame.select("source", chance.alias("chance")).where(lot < F.col("chance"))
     scores = (
         _dependencies(arcs, drawn)
-        .join(drawn.frame, "source")
+        .join(drawn, "source")
         .groupBy(F.col("node").alias("protein_id"))
         .agg(
             F.expr("sum(dependency / chance) AS score"),

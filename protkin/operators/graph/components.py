@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protkin.operators.graph.contraction import connected_components
-from protkin.operators.graph.iteration import message_arcs, settle
+from protkin.operators.graph.iteration import message_arcs, pass_length, settle
 from protkin.operators.graph.model import Graph
 from protkin.operators.neighbors import Neighbors
 from protkin.operators.skew import SkewedRows, lookup_join
@@ -104,7 +104,7 @@ def loop_members(edges: DataFrame) -> DataFrame:
         if not arcs.totals["descending"]:
             return reduce(DataFrame.union, settled or [roots]).toDF("protein_id", "group_id")
         step = partial(_pass_on_labels, SkewedRows(arcs.frame, "sender"))
-        labels = settle(roots.distinct(), step).frame
+        labels = settle(roots.distinct(), step, steps_per_pass=pass_length(arcs.frame)).frame
         settled.append(labels.where("label = last_label").select("node", "label"))
         unsettled = labels.where("label IS DISTINCT FROM last_label").select("node", "label")
         remaining = (

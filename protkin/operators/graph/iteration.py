@@ -1,7 +1,7 @@
 """The two loops that the iterative graph operators are built on.
 
-Both run several steps in one Spark plan and then save the result to shared storage. That bounds
-the plan's size and what a lost executor costs, without paying for a write at every step.
+Both run a *pass* of one or more steps in one Spark plan and then save the result to shared storage.
+That bounds the plan's size and what a lost executor costs.
 """
 
 from collections.abc import Callable
@@ -10,26 +10,41 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protkin import filesystem
 from protkin.scratch import Saved, read_together, save
 
 STEPS_PER_PASS = 5
-# From this many rows on, a step costs so much more than a write that it is not run on spec.
-LARGE_FRONTIER = 200_000
+# Up to these sizes a step costs less than a write, so several are run before looking at the result.
+SMALL_GRAPH_BYTES = 2 << 20
+SMALL_FRONTIER_ROWS = 200_000
 
 # Takes the rows of the previous step and the number of this step, from 1.
 Step = Callable[[DataFrame, int], DataFrame]
 
 
-def settle(state: DataFrame, step: Step, max_steps: int | None = None) -> Saved:
+def pass_length(edges: DataFrame) -> int:
+    """The steps per pass for a walk along ``edges`` that may touch only a few of them.
+
+    On a large graph every step is saved. Spark then knows when the frontier is small, and sends it
+    to the edges instead of shuffling and sorting them all.
+    """
+    return STEPS_PER_PASS if filesystem.reads_at_most(edges, SMALL_GRAPH_BYTES) else 1
+
+
+def settle(
+    state: DataFrame,
+    step: Step,
+    max_steps: int | None = None,
+    steps_per_pass: int = STEPS_PER_PASS,
+) -> Saved:
     """Apply ``step`` until it marks no row as ``changed``, and return the last state.
 
     Its total ``changed`` is above zero if ``max_steps`` ended the loop first.
     """
     done, previous = 0, None
     while True:
-        for done in _next_pass(done, max_steps):
-            state = step(state, done)
-        saved = save(state, changed=F.count_if("changed"))
+        steps = _next_pass(done, steps_per_pass, max_steps)
+        saved, done = save(reduce(step, steps, state), changed=F.count_if("changed")), steps[-1]
         if previous:
             previous.discard()
         if not saved.totals["changed"] or done == max_steps:
@@ -41,38 +56,35 @@ def unfold(
     frontier: DataFrame,
     step: Step,
     max_steps: int | None = None,
+    steps_per_pass: int = STEPS_PER_PASS,
     prune: Callable[[DataFrame, DataFrame | None], DataFrame] | None = None,
-    frontier_rows: int = 0,
 ) -> DataFrame:
     """Apply ``step`` to its own result until that is empty; give all results with their ``depth``.
 
     ``prune`` gets the rows of a pass and those kept before it, if any, and returns the new ones.
-    A large frontier is pruned after every step; ``frontier_rows`` is the first one's size.
     """
-    done, passes = 0, []
+    done, open_rows, passes = 0, 0, []
     while True:
         levels = []
-        single_step = prune and frontier_rows >= LARGE_FRONTIER
-        for done in _next_pass(done, done + 1 if single_step else max_steps):
-            frontier = step(frontier, done)
-            levels.append(frontier.selectExpr("*", f"{done} AS depth"))
-        found = reduce(DataFrame.union, levels)
+        length = steps_per_pass if open_rows <= SMALL_FRONTIER_ROWS else 1
+        for depth in _next_pass(done, length, max_steps):
+            frontier = step(frontier, depth)
+            levels.append(frontier.selectExpr("*", f"{depth} AS depth"))
+        found, done = reduce(DataFrame.union, levels), done + len(levels)
         if prune:
             found = prune(found, read_together(passes) if passes else None)
         if done == max_steps:
             return found.unionByName(read_together(passes)) if passes else found
         passes.append(save(found, open=F.expr(f"count_if(depth = {done})")))
-        frontier_rows = passes[-1].totals["open"]
-        if not frontier_rows:
+        if not (open_rows := passes[-1].totals["open"]):
             return read_together(passes)
         frontier = passes[-1].frame.where(f"depth = {done}").drop("depth")
 
 
-def _next_pass(done: int, max_steps: int | None) -> range:
+def _next_pass(done: int, length: int, max_steps: int | None) -> range:
     if max_steps is not None and max_steps < 1:
         raise ValueError("the number of steps must be at least 1")
-    last = done + STEPS_PER_PASS
-    return range(done + 1, (last if max_steps is None else min(last, max_steps)) + 1)
+    return range(done + 1, min(done + length, max_steps or done + length) + 1)
 
 
 def message_arcs(edges: DataFrame, both_ways: bool) -> DataFrame:

@@ -3,6 +3,7 @@
 Matching is exact unless stated otherwise: case and white space matter, and null matches nothing.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +36,8 @@ def text_search(nodes: DataFrame, text: str) -> DataFrame:
 
     ``matched_in`` names the first of those columns that does.
     """
-    wanted = F.lower(F.lit(text))
-    matches = (F.when(F.lower(column).contains(wanted), column) for column in SEARCHED_COLUMNS)
+    wanted = f"(?iu){re.escape(text)}"
+    matches = (F.when(F.col(column).rlike(wanted), column) for column in SEARCHED_COLUMNS)
     return nodes.withColumn("matched_in", F.coalesce(*matches)).where("matched_in IS NOT NULL")
 
 

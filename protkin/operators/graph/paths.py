@@ -10,38 +10,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protkin.operators.graph.components import loop_members
-from protkin.operators.graph.iteration import unfold
+from protkin.operators.graph.iteration import pass_length, unfold
 from protkin.operators.skew import SkewedRows
 from protkin.scratch import materialize
 
 
-def _hops(edges: DataFrame) -> SkewedRows:
-    return SkewedRows(edges.selectExpr("src AS tip", "edge_id", "dst"), "tip")
-
+def _extensions(
+    begun: DataFrame, edges: DataFrame, max_steps: int | None = None, condition: str = "true"
+) -> DataFrame:
+    """All longer trails that continue the ``begun`` ones along edges that meet ``condition``."""
+    hops = SkewedRows(edges.selectExpr("src AS tip", "edge_id", "dst"), "tip")
 
-def _extend(partial_trails: DataFrame, hops: SkewedRows, condition: str = "true") -> DataFrame:
-    return (
-        hops.join(partial_trails)
-        .where(f"NOT array_contains(edge_ids, edge_id) AND {condition}")
-        .selectExpr(
-            "dst AS tip",
-            "edge_ids || array(edge_id) AS edge_ids",
-            "proteins || array(dst) AS proteins",
+    def extend(shorter: DataFrame, _step: int) -> DataFrame:
+        return (
+            hops.join(shorter)
+            .where(f"NOT array_contains(edge_ids, edge_id) AND {condition}")
+            .selectExpr(
+                "dst AS tip",
+                "edge_ids || array(edge_id) AS edge_ids",
+                "proteins || array(dst) AS proteins",
+            )
         )
-    )
+
+    return unfold(begun, extend, max_steps, pass_length(edges))
 
 
 def trails(
     edges: DataFrame, starts: DataFrame, min_length: int = 1, max_length: int | None = None
 ) -> DataFrame:
     """All trails from each distinct ``protein_id`` in ``starts``: ``edge_ids`` and ``proteins``."""
-    hops = _hops(edges)
     unstarted = starts.selectExpr(
         "protein_id AS tip",
         "CAST(array() AS array<bigint>) AS edge_ids",
         "array(protein_id) AS proteins",
     )
-    found = unfold(unstarted, lambda shorter, _step: _extend(shorter, hops), max_length)
+    found = _extensions(unstarted, edges, max_length)
     return found.where(F.col("depth") >= min_length).selectExpr(
         "proteins[0] AS protein_id", "edge_ids", "proteins"
     )
@@ -61,12 +64,11 @@ def loops(edges: DataFrame) -> DataFrame:
         .where("src_group = dst_group OR src = dst")
         .select("edge_id", "src", "dst")
     )
-    hops = _hops(cyclic)
     first_edges = cyclic.selectExpr(
         "dst AS tip", "array(edge_id) AS edge_ids", "array(src, dst) AS proteins"
     )
     return (
-        unfold(first_edges, lambda shorter, _step: _extend(shorter, hops, "edge_id > edge_ids[0]"))
+        _extensions(first_edges, cyclic, condition="edge_id > edge_ids[0]")
         .where("tip = proteins[0]")
         .selectExpr("edge_ids", "proteins", "explode(sequence(1, size(edge_ids))) AS first")
         .selectExpr(
@@ -83,7 +85,7 @@ def simple_arcs(edges: DataFrame) -> SkewedRows:
     return SkewedRows(materialize(steps), "node")
 
 
-def shortest_paths(arcs: SkewedRows, sources: DataFrame, source_count: int = 0) -> DataFrame:
+def shortest_paths(arcs: SkewedRows, sources: DataFrame) -> DataFrame:
     """Breadth-first search along :func:`simple_arcs` from every distinct ``source`` at once.
 
     One row per source and other ``node`` that it reaches, with the fewest hops as ``depth`` and
@@ -105,7 +107,7 @@ def shortest_paths(arcs: SkewedRows, sources: DataFrame, source_count: int = 0)
         return first if visited is None else first.join(visited, ["source", "node"], "anti")
 
     start = sources.selectExpr("source", "source AS node", "1D AS paths")
-    return unfold(start, walk_on, prune=first_arrivals, frontier_rows=source_count)
+    return unfold(start, walk_on, steps_per_pass=pass_length(arcs.rows), prune=first_arrivals)
 
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ ESTIMATE_SHARE = 0.02
 SMALL_TABLE_BYTES = 8 << 20
 
 _CELLS_PER_PARTITION = 8
-_FEW_FILES = 32
 
 
 class Grid(NamedTuple):
@@ -58,7 +57,7 @@ class SkewedRows:
         self.rows = rows
         self._keys = keys
         self._grids: Grids = {}
-        if not _is_small(rows):
+        if not filesystem.reads_at_most(rows, SMALL_TABLE_BYTES):
             self._grids = plan_grids(_sample(rows), rows.limit(0), keys, ESTIMATE_SHARE)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -167,10 +166,3 @@ def _sample(rows: DataFrame) -> DataFrame:
 
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _is_small(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
-        return False
-    return sum(filesystem.size(rows.sparkSession, file) for file in files) <= SMALL_TABLE_BYTES

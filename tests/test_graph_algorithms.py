@@ -53,8 +53,9 @@ def test_components_are_joined_up_across_partitions_and_chunks(spark, monkeypatc
     assert len({component for _, component in found}) == len(set(wanted.values()))
 
 
-@pytest.mark.parametrize("seed", [1, 5])
-def test_loop_groups_are_the_mutually_reachable_proteins(spark, seed):
+@pytest.mark.parametrize(("seed", "steps_per_pass"), [(1, 5), (5, 5), (5, 1)])
+def test_loop_groups_are_the_mutually_reachable_proteins(spark, monkeypatch, seed, steps_per_pass):
+    monkeypatch.setattr(iteration, "STEPS_PER_PASS", steps_per_pass)
     # Loops that feed each other in both orders of their ids are settled one after another.
     pairs_in_a_row = [(f"{n}a", f"{n}b") for n in range(4)] + [(f"{n}b", f"{n}a") for n in range(4)]
     arcs = [*random_arcs(40, 62, seed), *pairs_in_a_row, ("0b", "1a"), ("3a", "2b"), ("2a", "0b")]
@@ -77,9 +78,10 @@ def test_a_long_loop_comes_once_per_rotation(spark):
     assert tuples(found, "protein_id", "proteins") == sorted(rotations)
 
 
-@pytest.mark.parametrize("large_frontier", [iteration.LARGE_FRONTIER, 30])
-def test_betweenness_matches_listing_all_shortest_paths(spark, monkeypatch, large_frontier):
-    monkeypatch.setattr(iteration, "LARGE_FRONTIER", large_frontier)
+@pytest.mark.parametrize("exceeded", [None, "SMALL_FRONTIER_ROWS", "SMALL_GRAPH_BYTES"])
+def test_betweenness_matches_listing_all_shortest_paths(spark, monkeypatch, exceeded):
+    if exceeded:
+        monkeypatch.setattr(iteration, exceeded, 30)
     found = centrality.betweenness(graph_of(spark, TANGLE, "ALONE"))
     scores, wanted = dict(tuples(found, "protein_id", "score")), brute_force.betweenness(TANGLE)
     assert scores.keys() == {"ALONE"}.union(*TANGLE)

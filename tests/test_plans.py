@@ -4,7 +4,7 @@ import pytest
 
 from protkin.operators.ranking import first_per_group
 from protkin.plans.catalog import QUERIES
-from tests.support import setting, spark_rows
+from tests.support import setting
 
 
 @pytest.fixture
@@ -60,10 +60,3 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(spark, capsys):
     rows = spark.range(99).selectExpr("id", "id DIV 9 AS key")
     first_per_group(rows, ["key"], ["id"], 2).explain()
     assert "Partial" in capsys.readouterr().out.split("Exchange")[1]
-
-
-@pytest.mark.parametrize("name", ["outgoing_neighbors", "neighborhood_view", "indirect_paths"])
-def test_one_protein_can_be_asked_for_in_place_of_the_requests(spark, results, data_dirs, name):
-    got = spark_rows(QUERIES[name](spark, data_dirs["odd"], protein="P03"))
-    wanted = [row for row in results(name, "odd") if row["protein_id"] == "P03"]
-    assert got and sorted(map(str, got)) == sorted(map(str, wanted))

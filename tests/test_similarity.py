@@ -30,8 +30,10 @@ ENTRIES = zipf_entries(250)
 ALL_PAIRS = brute_force.similar_pairs(ENTRIES)
 
 
-@pytest.fixture(params=["plain", "salted", "poor census"])
+@pytest.fixture(params=["plain", "many frequent domains", "salted", "poor census"])
 def compositions(request, spark, monkeypatch):
+    if request.param != "plain":
+        monkeypatch.setattr(census, "LEAST_FREQUENCY", 10)
     if request.param == "salted":
         monkeypatch.setattr(similarity, "CROWDED_DOMAIN_SETS", 10)
         monkeypatch.setattr(skew, "ROWS_PER_CELL", 25)
