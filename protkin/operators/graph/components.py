@@ -92,17 +92,18 @@ def loop_members(edges: DataFrame) -> DataFrame:
     remaining = edges.where("src != dst").selectExpr(
         "dst AS src", "src AS dst", "string(NULL) AS last_label"
     )
-    settled = []
+    settled = [edges.select("src", "dst").limit(0)]
+    # The arcs are turned around at every pass, and with them the test for a descending edge.
     for descends in cycle(("sender < receiver", "sender > receiver")):
         arcs = save(
             message_arcs(remaining, both_ways=False).distinct(),
             descending=F.expr(f"count_if({descends})"),
         )
+        if not arcs.totals["descending"]:
+            return reduce(DataFrame.union, settled).toDF("protein_id", "group_id")
         roots = arcs.frame.where(descends).selectExpr(
             "least(sender, receiver) AS node", "least(sender, receiver) AS label"
         )
-        if not arcs.totals["descending"]:
-            return reduce(DataFrame.union, settled or [roots]).toDF("protein_id", "group_id")
         step = partial(_pass_on_labels, SkewedRows(arcs.frame, "sender"))
         labels = settle(roots.distinct(), step, steps_per_pass=pass_length(arcs.frame)).frame
         settled.append(labels.where("label = last_label").select("node", "label"))

@@ -31,7 +31,7 @@ def _contents(code: str) -> Column:
 
 
 def enzyme_links(records: DataFrame) -> DataFrame:
-    """One row per link from an ``accession`` to an ``ec_number``, and record that gives it."""
+    """One row per record and ``accession`` that it links to its ``ec_number``."""
     descriptions = F.transform(_contents("DE"), strip)
     links = F.split(F.array_join(_contents("DR"), ";"), ";")
     accessions = F.transform(links, lambda link: strip(F.substring_index(link, ",", 1)))
