@@ -3,13 +3,43 @@
 Tokenizer files are looked up in ``tokenizer_dir``, or else where ``TOKENIZER_DIR`` points.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from protkin.llm.language_id import fit_language_identifier, with_language
+from protkin.llm.language_model import attention_scores
+from protkin.llm.licenses import fit_license_model, with_licenses
+from protkin.llm.main_text import with_main_text
 from protkin.llm.packing import pack_documents
+from protkin.llm.personal_data import fit_personal_data_model, with_personal_data
+from protkin.llm.personal_data_kinds import BASE_KINDS
 from protkin.llm.pieces import with_pieces
+from protkin.llm.quality import assess_quality
 from protkin.llm.simhash import near_duplicate_components
 from protkin.llm.tables import BYTE_BPE, PIECE_BPE, read_corpus_table, tokenizer_file
+from protkin.llm.texts import in_fold
+from protkin.llm.unigrams import unigram_scores
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and its best-supported notice with its place."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    ranked = "transform(notices, n -> struct(n.confirmed, n.probability, -n.start, n AS notice))"
+    return (
+        with_licenses(docs, fit_license_model(docs))
+        .withColumn("best", F.expr(f"array_max({ranked}).notice"))
+        .selectExpr(
+            "doc_id",
+            "if(best.confirmed, best.family, 'unknown') AS license",
+            "array_join(licenses, ',') AS licenses",
+            "bigint(size(notices)) AS n_notices",
+            "best.family AS predicted_family",
+            "best.probability",
+            "best.template_share",
+            "best.start",
+            "best.end",
+        )
+    )
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +48,68 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = with_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics and anomaly score, and whether it is kept."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    verdict = ("base_failed", "kept", "anomaly_score")
+    return assess_quality(docs, labels).select("doc_id", *counts, *verdict)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    docs, base = read_corpus_table(spark, data_dir, "documents"), [k.name for k in BASE_KINDS]
+    return with_personal_data(docs, fit_personal_data_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability under word counts and under the attention model.
+
+    Both learn from all documents but the seventh that is ``held_out``.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "text",
+        in_fold("doc_id", 7, 2).alias("held_out"),
+        F.struct("doc_id", F.xxhash64("text")).alias("identity"),
+    )
+    training = ~F.col("held_out")
+    scores = (
+        attention_scores(docs, training, tokenizer_file(BYTE_BPE, tokenizer_dir))
+        .groupBy("identity")
+        .agg(F.max("score").alias("score"), F.max("n_subwords").alias("n_subwords"))
+    )
+    return unigram_scores(docs, training).join(scores, "identity").drop("identity")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    predicted = with_language(docs, fit_language_identifier(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

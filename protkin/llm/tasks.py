@@ -75,6 +75,21 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.withColumn(holder, struct).withColumns(fields).drop(holder)
 
 
+def unpacked(rows: DataFrame, struct: str, **results: Column) -> DataFrame:
+    """Only the fields of a struct column, with ``results`` added or in place of their namesakes."""
+    fields = F.col(struct)
+    for name, result in results.items():
+        fields = fields.withField(name, result)
+    return rows.select(fields.alias(struct)).select(f"{struct}.*")
+
+
+def in_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """Reduce the hash in the column ``shard`` to one of so many shards, each a partition."""
+    shards = max(shards, 1)
+    numbered = rows.withColumn("shard", F.pmod("shard", F.lit(shards)).cast("int"))
+    return numbered.repartitionById(shards, "shard")
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of strings, binaries or lists with about ``size`` bytes or elements."""
     length_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
