@@ -53,11 +53,17 @@ def hashed_positions(domains: Column | str, size: int = VECTOR_SIZE) -> Column:
     return F.sort_array(F.array_distinct(positions))
 
 
-def domain_hash(domain: Column | str, mapping: int) -> Column:
+def domain_hash(domain: Column | str, mapping: Column | int) -> Column:
     """A domain's value under the numbered one of many independent, fixed hash mappings."""
     return F.xxhash64(F.lit(mapping), domain)
 
 
+def lowest_domain(domains: Column | str, mapping: Column | int) -> Column:
+    """The domain that gives a set its MinHash value under the numbered mapping."""
+    hashed = F.transform(domains, lambda d: F.struct(domain_hash(d, mapping), d.alias("domain")))
+    return F.array_min(hashed)["domain"]
+
+
 def minhash_signature(domains: Column | str, length: int = SIGNATURE_LENGTH) -> Column:
     """The set's smallest value under each of ``length`` hash mappings.
 

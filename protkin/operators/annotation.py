@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from protkin.functions import labels
 from protkin.operators.compositions import Compositions
+from protkin.operators.links import BOTH_GROUPS, Links, links_of
 from protkin.operators.neighbors import Neighbors, pairs_involving, ranked_lists, sets_around
 from protkin.operators.ranking import first_per_group
-from protkin.operators.skew import SkewedRows, lookup_join
+from protkin.operators.skew import SkewedRows, balanced_join, lookup_join
 from protkin.scratch import materialize, read_together, save
 
 _LABELLED_PAIR_COLUMNS = (
@@ -24,13 +25,13 @@ _LABELLED_PAIR_COLUMNS = (
 )
 
 
-def first_donor(condition: str = "true") -> str:
+def first_donor() -> str:
     """An aggregate over a set's members: the labelled one with the smallest id, or null."""
     donor = "struct(protein_id AS donor_id, ec_number AS annotation)"
-    return f"min({donor}) FILTER (WHERE ec_number IS NOT NULL AND {condition})"
+    return f"min({donor}) FILTER (WHERE ec_number IS NOT NULL)"
 
 
-def best_donor(donor: str, condition: str = "true") -> str:
+def best_donor(donor: str, condition: str) -> str:
     """An aggregate over the :func:`first_donor` of similar sets: the most similar, or null."""
     offer = f"struct(-similarity AS rank, {donor}.donor_id, {donor}.annotation, similarity)"
     return f"min({offer}) FILTER (WHERE {donor} IS NOT NULL AND {condition})"
@@ -164,14 +165,10 @@ def consensus_branches(neighbors: Neighbors, voters: int, min_agreement: float)
     ).selectExpr("protein_id", f"branch || {padding} AS annotation", "level", "votes", "voters")
 
 
-def _holders(members: DataFrame) -> DataFrame:
-    """How many ``holders`` each ``label`` has among the members of each ``other_set``."""
-    return (
-        members.where("set_id IS NOT NULL")
-        .groupBy("set_id", "domains", "ec_number")
-        .count()
-        .toDF("other_set", "domains", "label", "holders")
-    )
+def _own_labels(links: Links) -> DataFrame:
+    """How many ``holders`` each ``label`` has among the members of each set."""
+    counted = links.compositions.labelled.groupBy("set_id", "ec_number").count()
+    return links.with_kinds(counted.toDF("set_id", "label", "holders"))
 
 
 def weighted_scores(neighbors: Neighbors) -> DataFrame:
@@ -180,16 +177,20 @@ def weighted_scores(neighbors: Neighbors) -> DataFrame:
     ``votes`` counts the neighbours that have the number and ``weight`` adds their similarities.
     ``relevance`` is that weight's share of the weight of all neighbours with any number.
     """
-    compositions = neighbors.compositions
+    compositions, links = neighbors.compositions, links_of(neighbors)
     # Every vote also goes to a null candidate, whose weight is then the total.
     total = "max(if(candidate_ec IS NULL, weight, NULL)) OVER (PARTITION BY set_id)"
-    scores = (
-        neighbors.offers(compositions.unlabelled, _holders(compositions.labelled))
+    heard = links.tally(
+        _own_labels(links)
         .withColumn("numbers", labels.ec_numbers("label"))
         .where("size(numbers) > 0")
-        .selectExpr("*", "explode(array_append(numbers, string(NULL))) AS candidate_ec")
-        .groupBy("set_id", "candidate_ec")
-        .agg(F.expr("sum(holders) AS votes"), F.expr("sum(holders * similarity) AS weight"))
+        .withColumn("label", F.expr("explode(array_append(numbers, string(NULL)))"))
+    )
+    takers = links.sets.where("proteins > labelled").selectExpr("set_id", BOTH_GROUPS)
+    scores = (
+        balanced_join(takers, materialize(heard), "group_id")
+        .groupBy("set_id", F.expr("label AS candidate_ec"))
+        .agg(F.expr("sum(votes) AS votes"), F.expr("sum(weight) AS weight"))
         .selectExpr("*", f"weight / {total} AS relevance")
         .where("candidate_ec IS NOT NULL")
     )
@@ -230,15 +231,13 @@ def propagate_labels(neighbors: Neighbors) -> DataFrame:
     ``ec_number`` and the hop (``round_no``) at which it got it. Only the proteins labelled at the
     last hop can have unlabelled neighbours, so they alone vote.
     """
-    compositions = neighbors.compositions
-    offers = materialize(neighbors.offers(compositions.unlabelled, _holders(compositions.members)))
-    pending = offers.where("label IS NULL AND set_id != other_set").drop("label")
-    relays = SkewedRows(pending, "other_set")
-    hops = [save(_most_held(offers.where("label IS NOT NULL"), hop=1))]
+    compositions, links = neighbors.compositions, links_of(neighbors)
+    takers = links.sets.selectExpr("set_id", "kind_id", "proteins - labelled AS holders")
+    takers = SkewedRows(takers.where("holders > 0"), "kind_id")
+    hops = [save(_most_held(takers, links.tally(_own_labels(links)), hop=1))]
     while hops[-1].rows:
-        heard = relays.join(hops[-1].frame.selectExpr("set_id AS other_set", "label"))
-        unreached = heard.join(read_together(hops), "set_id", "anti")
-        hops.append(save(_most_held(unreached, hop=len(hops) + 1)))
+        offered = _most_held(takers, links.tally(hops[-1].frame), hop=len(hops) + 1)
+        hops.append(save(offered.join(read_together(hops), "set_id", "anti")))
     return compositions.attach(compositions.members, read_together(hops), "left").selectExpr(
         "protein_id",
         "coalesce(ec_number, label) AS ec_number",
@@ -246,10 +245,19 @@ def propagate_labels(neighbors: Neighbors) -> DataFrame:
     )
 
 
-def _most_held(offers: DataFrame, hop: int) -> DataFrame:
+def _most_held(takers: SkewedRows, heard: DataFrame, hop: int) -> DataFrame:
+    """Each taker's winning label: its kind's favourite, or one that it hears of by itself too."""
+    best = "min(struct(-votes AS a, -nearest AS b, label, votes, nearest))"
+    favourites = heard.groupBy(F.expr("group_id AS kind_id")).agg(F.expr(f"{best} AS best"))
+    of_kind = heard.selectExpr("group_id kind_id", "label", "votes AS v", "nearest AS n")
+    own = (
+        takers.rows.join(heard.withColumnRenamed("group_id", "set_id"), "set_id")
+        .join(of_kind, ["kind_id", "label"], "left")
+        .selectExpr(*takers.rows.columns, "label", "votes + nvl(v, 0)", "greatest(nearest, n)")
+    )
+    common = takers.join(favourites).select(*takers.rows.columns, "best.*").drop("a", "b")
     return (
-        offers.groupBy("set_id", "label")
-        .agg(F.expr("sum(holders) AS votes"), F.expr("max(similarity) AS nearest"))
-        .groupBy("set_id")
-        .agg(F.expr("min(struct(-votes, -nearest, label)).label AS label"), F.expr(f"{hop} AS hop"))
+        common.union(own)
+        .groupBy(*takers.rows.columns)
+        .agg(F.expr(f"{best}.label AS label"), F.expr(f"{hop} AS hop"))
     )

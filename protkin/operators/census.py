@@ -1,18 +1,17 @@
 """Which domains and compositions are common, estimated once to lay out the work on them."""
 
 import math
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protkin.operators import skew
+from protkin.concurrency import concurrently
+from protkin.operators.listing import Listing
 
 # The sample holds about this many proteins, but no less than this share of them.
 SAMPLE_PROTEINS = 10_000
 LEAST_SHARE = 0.05
-# No more domains or compositions than this are listed, however large the input.
-MAX_LISTED = 20_000
 # A domain in fewer sets, or a composition with fewer proteins, is not worth listing.
 LEAST_FREQUENCY = 50
 
@@ -26,7 +25,7 @@ class Census:
     """Estimates from a saved table of proteins with ``set_id`` and ``domains``.
 
     They decide in which order domains are joined on and which keys are salted, and have no
-    bearing on the result of an exact search. Each lists at most ``MAX_LISTED`` hashes.
+    bearing on the pairs that any search finds.
 
     Attributes:
         share: the share of the sets that is sampled. Set ids are digests, so the smallest ones
@@ -37,7 +36,11 @@ class Census:
         self._members = members.select("set_id", "domains").where("set_id IS NOT NULL")
         first_bytes = math.ceil(256 * min(1, max(LEAST_SHARE, SAMPLE_PROTEINS / (proteins or 1))))
         self.share = first_bytes / 256
-        self._sampled = self._members.where(f"left(set_id, 1) <= X'{first_bytes - 1:02X}'")
+        self._sampled = self._members.where(self.in_sample("set_id"))
+
+    def in_sample(self, digest: str) -> str:
+        """SQL for whether an id is among the sampled share."""
+        return f"left({digest}, 1) <= X'{round(256 * self.share) - 1:02X}'"
 
     @property
     def sampled_sets(self) -> DataFrame:
@@ -45,48 +48,46 @@ class Census:
         return self._sampled.distinct()
 
     @property
-    def frequent_domains(self) -> dict[int, float]:
-        """In how many different sets each frequent domain is, by the domain's hash."""
-        return self._estimates["domain"]
+    def frequent_domains(self) -> Listing:
+        """The frequent domains, graded by the number of different sets they are in, rounded up."""
+        return self._estimates[0]
 
     @property
-    def common_sets(self) -> dict[int, float]:
-        """How many proteins have each common composition, by the hash of its ``set_id``."""
-        return self._estimates["set"]
-
-    def frequent_among(self, domains: str, more_than: int = 0) -> str:
-        """SQL for the frequent ones in a list of domains, from the least to the most frequent.
-
-        With ``more_than``, only the domains that are in more than so many sets count.
-        """
-        tiers = {
-            key: math.ceil(math.log(sets, _TIER_FACTOR))
-            for key, sets in self.frequent_domains.items()
-            if sets > more_than
-        }
-        is_frequent = skew.listed_value("xxhash64(d)", dict.fromkeys(tiers, 1), 0)
-        tier = skew.listed_value("xxhash64(d)", tiers, min(tiers.values(), default=0))
-        frequent = f"filter({domains}, d -> {is_frequent} = 1)"
-        return f"sort_array(transform({frequent}, d -> struct({tier}, d))).d"
+    def common_sets(self) -> Listing:
+        """The ids of the common compositions, graded by their number of proteins, rounded up."""
+        return self._estimates[1]
+
+    def with_frequent(self, rows: DataFrame) -> DataFrame:
+        """Add the ``frequent`` ones of the ``domains`` of distinct rows, the most frequent last."""
+        listed = self.frequent_domains
+        grades = {grade: grade for grade in listed.grades}
+        if listed.table:
+            each = rows.selectExpr("struct(* EXCEPT (domains)) AS row", "explode(domains) AS d")
+            in_order = "sort_array(collect_list(struct(sets, d)) FILTER (WHERE sets > 0)).d"
+            return (
+                listed.look_up(each, "xxhash64(d)", grades, 0, "sets")
+                .groupBy("row")
+                .agg(F.expr("sort_array(collect_list(d)) domains"), F.expr(f"{in_order} frequent"))
+                .select("row.*", "domains", "frequent")
+            )
+        is_frequent = listed.sql("xxhash64(d)", dict.fromkeys(grades, 1), 0)
+        sets = listed.sql("xxhash64(d)", grades, min(grades, default=0))
+        graded = f"transform(filter(domains, d -> {is_frequent} = 1), d -> struct({sets}, d))"
+        return rows.selectExpr("*", f"sort_array({graded}).d AS frequent")
 
     @cached_property
-    def _estimates(self) -> dict[str, dict[int, float]]:
+    def _estimates(self) -> list[Listing]:
         domains = (
             self._sampled.selectExpr("set_id", "explode(domains) AS domain")
             .groupBy(F.expr("xxhash64(domain) AS key"))
             .agg(F.expr("approx_count_distinct(set_id, 0.2) AS count"))
         )
         sets = self._members.sample(self.share, seed=0).groupBy(F.expr("xxhash64(set_id) AS key"))
-        listed = self._most_seen(domains, "domain").union(self._most_seen(sets.count(), "set"))
-        estimates = {"domain": {}, "set": {}}
-        for kind, key, count in listed.collect():
-            estimates[kind][key] = count / self.share
-        return estimates
-
-    def _most_seen(self, sightings: DataFrame, kind: str) -> DataFrame:
-        return (
-            sightings.where(F.col("count") >= max(_LEAST_SIGHTINGS, LEAST_FREQUENCY * self.share))
-            .orderBy(F.desc("count"), "key")
-            .limit(MAX_LISTED)
-            .selectExpr(f"'{kind}' AS kind", "key", "count")
-        )
+        listings = (partial(self._often_seen, sightings) for sightings in (domains, sets.count()))
+        return concurrently(self._members.sparkSession, *listings)
+
+    def _often_seen(self, sightings: DataFrame) -> Listing:
+        enough = F.col("count") >= max(_LEAST_SIGHTINGS, LEAST_FREQUENCY * self.share)
+        tier = F.ceil(F.log(float(_TIER_FACTOR), F.col("count") / self.share))
+        grade = F.pow(F.lit(_TIER_FACTOR), tier).cast("long")
+        return Listing.of(sightings.where(enough).withColumn("grade", grade))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protkin.functions.domains import domain_list
-from protkin.operators.annotation import best_donor, first_donor
-from protkin.operators.compositions import Compositions, group_by_composition, sets_of
+from protkin.operators.compositions import Compositions, group_by_composition
 from protkin.operators.neighbors import Neighbors, pairs_involving, sets_around
 from protkin.operators.proteins import distinct_entries, latest_deliveries
 
@@ -29,7 +28,8 @@ def protein_versions(entries: DataFrame, deliveries: DataFrame) -> Compositions:
             "accession AS protein_id",
             "new IS NOT NULL AS in_feed",
             "new IS NOT NULL AND old.interpro IS DISTINCT FROM new.interpro AS moved",
-            "stack(2, old, true, new IS NULL, new, false, true) AS (version, in_old, in_new)",
+            "inline(array(struct(old v, true, new IS NULL), struct(new v, false, true)))"
+            " AS (version, in_old, in_new)",
         )
         .where("version IS NOT NULL")
         .select("*", "version.ec_number", domain_list("version.interpro").alias("domains"))
@@ -64,12 +64,15 @@ def pair_changes(versions: Neighbors) -> DataFrame:
 def annotation_changes(versions: Neighbors) -> DataFrame:
     """The proteins whose final label differs between the two states."""
     compositions = versions.compositions
-    donors = sets_of(compositions.labelled, *(f"{first_donor(f'in_{s}')} AS {s}" for s in _STATES))
-    annotations = (
-        versions.offers(compositions.unlabelled, donors.withColumnRenamed("set_id", "other_set"))
-        .groupBy("set_id")
-        .agg(*(F.expr(f"{best_donor(state)}.annotation AS {state}") for state in _STATES))
+    old, new = (
+        versions.nearest(
+            compositions.unlabelled.where(f"in_{state}"),
+            compositions.labelled.where(f"in_{state}"),
+            count=1,
+        ).selectExpr("set_id", f"neighbor_ec_number AS {state}")
+        for state in _STATES
     )
+    annotations = old.join(new, "set_id", "full")
     final_labels = (
         F.expr(f"max(coalesce(ec_number, {state})) FILTER (WHERE in_{state}) AS {state}_ec_number")
         for state in _STATES

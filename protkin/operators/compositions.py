@@ -50,9 +50,10 @@ class Compositions:
 
     def attach(self, members: DataFrame, per_set: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join of ``members`` with the few rows that ``per_set`` holds for a set."""
-        grids = {}
+        grids = skew.Grids()
         if self.proteins > skew.ROWS_PER_CELL:
-            grids = skew.slice_left(members, self.census.common_sets)
+            common = self.census.common_sets
+            grids = skew.slice_left(members, common, {size: size for size in common.grades})
         with_domains = members.where("set_id IS NOT NULL")
         joined = skew.join_in_cells(with_domains, per_set, ["set_id"], grids, how)
         if how == "inner":
@@ -62,8 +63,9 @@ class Compositions:
     def expand(self, rows: DataFrame, members: DataFrame, key: str = "set_id") -> DataFrame:
         """Repeat each of any number of ``rows`` for all ``members`` of the set named in ``key``."""
         # A set's members are each other's neighbours, so about as many rows will name it.
-        pairs = {common: proteins**2 for common, proteins in self.census.common_sets.items()}
-        return skew.join_in_cells(members, rows, [key], skew.slice_left(members, pairs))
+        common = self.census.common_sets
+        grids = skew.slice_left(members, common, {size: size**2 for size in common.grades})
+        return skew.join_in_cells(members, rows, [key], grids)
 
 
 def group_by_composition(proteins: DataFrame) -> Compositions:

@@ -16,19 +16,24 @@ from protkin.functions.labels import (
 )
 from protkin.operators.annotation import nearest_donors, new_annotations
 from protkin.operators.compositions import Compositions, group_by_composition, sets_of
+from protkin.operators.graph.components import linked_sets
+from protkin.operators.links import BOTH_GROUPS, links_of
 from protkin.operators.minhash import Banding
 from protkin.operators.neighbors import (
     PROTEIN_COUNT,
     PROTEIN_PAIRS,
     Neighbors,
     find_neighbors,
-    from_both_sides,
     nearest_others,
     ranked_lists,
 )
 from protkin.operators.profiling import totals_as_rows
 from protkin.operators.ranking import first_overall
 from protkin.operators.similarity import Threshold
+from protkin.operators.skew import lookup_join
+from protkin.scratch import materialize
+
+_CLUSTER_FUNCTION = ("component", "ec_numbers")
 
 
 def stage_counts(entries: DataFrame, threshold: Threshold) -> DataFrame:
@@ -57,11 +62,18 @@ def stage_counts(entries: DataFrame, threshold: Threshold) -> DataFrame:
         "nodes": "sum(if(near > 1, proteins, 0))",
         "isolated": "count_if(near = 1)",
     }
-    neighbors = find_neighbors(compositions, threshold)
+    links = links_of(find_neighbors(compositions, threshold))
+    memberships = links.sets.selectExpr("*", BOTH_GROUPS)
+    sizes = memberships.groupBy(F.expr("group_id AS other")).sum("proteins", "labelled")
+    per_group = (
+        lookup_join(links.pairs, sizes.toDF("other", "proteins", "labelled"), "other")
+        .groupBy("group_id")
+        .agg(F.expr("sum(votes * proteins) near"), F.expr("sum(votes * labelled) near_labelled"))
+    )
     per_set = (
-        from_both_sides(neighbors.set_pairs(PROTEIN_COUNT, "count(ec_number) AS labelled"))
-        .groupBy("own.set_id", "own.proteins", "own.labelled")
-        .agg(F.expr("sum(other.proteins) AS near"), F.expr("sum(other.labelled) AS near_labelled"))
+        lookup_join(memberships, per_group, "group_id")
+        .groupBy("set_id", "proteins", "labelled")
+        .agg(F.expr("sum(near) AS near"), F.expr("sum(near_labelled) AS near_labelled"))
     )
     early = totals_as_rows(compositions.members, of_rows, "stage", "row_count")
     return early.union(totals_as_rows(per_set, of_sets, "stage", "row_count"))
@@ -161,6 +173,48 @@ def compare_with_curated(neighbors: Neighbors, curated: DataFrame) -> DataFrame:
     )
 
 
+def score_clusters(
+    compositions: Compositions, curated: DataFrame, thresholds: Sequence[float]
+) -> DataFrame:
+    """For each threshold, how well its clusters agree with the ``ec_numbers`` of ``curated``.
+
+    Among curated proteins, pairs in one cluster are set against pairs with equal lists of numbers.
+    They are counted from the sizes of groups, and one search serves all thresholds.
+    """
+    links = links_of(find_neighbors(compositions, Threshold(min(thresholds))))
+    placed = materialize(linked_sets(links, thresholds))
+    known = compositions.members.select("protein_id", "set_id").join(curated, "protein_id")
+    cells = (
+        compositions.attach(known, placed)
+        .groupingSets(
+            [("threshold", *keys) for keys in (["component"], ["ec_numbers"], _CLUSTER_FUNCTION)],
+            "threshold",
+            *_CLUSTER_FUNCTION,
+        )
+        .agg(F.expr("count(1) AS members"), F.expr("count(1) * (count(1) - 1) DIV 2 AS pairs"))
+    )
+    clusters = placed.groupBy("threshold", "component").agg(F.expr("sum(proteins) AS size"))
+    by_both = "component IS NOT NULL AND ec_numbers IS NOT NULL"
+    every = links.sets.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit([float(threshold) for threshold in thresholds])).alias("threshold")
+    )
+    return (
+        cells.unionByName(clusters, allowMissingColumns=True)
+        .unionByName(every, allowMissingColumns=True)
+        .groupBy("threshold")
+        .agg(
+            F.expr("count(size) AS clusters"),
+            F.expr("nvl(max(size), 0) AS largest_cluster"),
+            F.expr("nvl(sum(members) FILTER (WHERE component IS NULL), 0) AS curated"),
+            F.expr(f"{_pairs_where('ec_numbers IS NULL')} AS cluster_pairs"),
+            F.expr(f"{_pairs_where('component IS NULL')} AS function_pairs"),
+            F.expr(f"{_pairs_where(by_both)} AS agreeing_pairs"),
+        )
+        .withColumn("pair_precision", F.try_divide("agreeing_pairs", "cluster_pairs"))
+        .withColumn("pair_recall", F.try_divide("agreeing_pairs", "function_pairs"))
+    )
+
+
 def search_vote_parameters(
     compositions: Compositions, voter_counts: Sequence[int], thresholds: Sequence[float]
 ) -> DataFrame:

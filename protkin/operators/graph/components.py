@@ -1,5 +1,6 @@
 """Groups of connected proteins: components, loop groups and dense cores."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import cycle
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from protkin.operators.graph.contraction import connected_components
 from protkin.operators.graph.iteration import message_arcs, pass_length, settle
 from protkin.operators.graph.model import Graph
+from protkin.operators.links import Links, links_of
 from protkin.operators.neighbors import Neighbors
 from protkin.operators.skew import SkewedRows, lookup_join
 from protkin.scratch import materialize, save
@@ -20,7 +22,11 @@ def named_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     Each stands for a number of ``proteins``, the ``smallest_id`` among them. Adds the smallest of
     those ids in the group as ``group_id``, and the group's proteins as ``group_size``.
     """
-    placed = materialize(_with_components(members, edges))
+    return _named(_with_components(members, edges))
+
+
+def _named(members: DataFrame) -> DataFrame:
+    placed = materialize(members)
     groups = placed.groupBy("component").agg(
         F.min("smallest_id").alias("group_id"), F.sum("proteins").alias("group_size")
     )
@@ -32,20 +38,39 @@ def _with_components(members: DataFrame, edges: DataFrame) -> DataFrame:
     return placed.withColumn("component", F.coalesce("component", "node"))
 
 
+def linked_sets(links: Links, thresholds: Sequence[float]) -> DataFrame:
+    """The sets once per ``threshold``, with the ``component`` that links above it put them in.
+
+    A kind that is linked to any kind, be it itself, ties all its sets together.
+    """
+    levels = F.posexplode(F.lit([float(t) for t in thresholds])).alias("level", "threshold")
+
+    def node(group: str) -> str:
+        return f"{group} || binary('@' || level)"
+
+    strongest = links.pairs.groupBy(F.expr("group_id AS kind_id")).agg(F.max("similarity"))
+    to_kinds = lookup_join(links.sets.select("kind_id", "set_id"), strongest, "kind_id")
+    edges = (
+        links.pairs.where("group_id < other")
+        .select("group_id", "other", "similarity")
+        .union(to_kinds)
+        .select("*", levels)
+        .where("similarity > threshold")
+        .selectExpr(f"{node('group_id')} AS src", f"{node('other')} AS dst")
+    )
+    sets = links.sets.select("set_id", "proteins", levels).selectExpr("*", f"{node('set_id')} node")
+    return _with_components(sets, edges).drop("level", "node")
+
+
 def similarity_clusters(neighbors: Neighbors) -> DataFrame:
     """Each protein that has domains, with the family that chains of neighbours tie it to.
 
-    The search runs on compositions, so the pairs within a common composition are never formed.
+    Neither the pairs within a common composition nor those within a kind of sets are formed.
     """
     compositions = neighbors.compositions
-    sets = (
-        compositions.members.where("set_id IS NOT NULL")
-        .groupBy(F.expr("set_id AS node"))
-        .agg(F.expr("min(protein_id) AS smallest_id"), F.expr("count(1) AS proteins"))
-    )
-    links = neighbors.set_pairs().selectExpr("a.set_id AS src", "b.set_id AS dst")
-    clusters = named_groups(sets, links.where("src != dst")).selectExpr(
-        "node AS set_id", "group_id AS cluster_id", "group_size AS cluster_size"
+    first_ids = compositions.members.groupBy("set_id").agg(F.expr("min(protein_id) smallest_id"))
+    clusters = _named(linked_sets(links_of(neighbors), [0]).join(first_ids, "set_id")).selectExpr(
+        "set_id", "group_id AS cluster_id", "group_size AS cluster_size"
     )
     members = compositions.members.select("set_id", "protein_id")
     return compositions.attach(members, clusters).drop("set_id")

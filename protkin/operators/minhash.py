@@ -1,35 +1,31 @@
 """Banded MinHash (locality-sensitive hashing): postings for an approximate similarity search.
 
-Each band picks the domains that hash lowest under a few fixed mappings, and the set is posted
-under that choice instead of under every domain. Similar sets are likely to make the same choice
-in some band. Candidates are scored exactly, so a search can miss pairs but never reports a wrong
-pair or score, and equal sets always meet.
-
-Plain banding puts a fixed share of all sets with a widespread domain into one bucket, whose
-pairs grow quadratically. So the bands choose among the other domains only. Widespread domains
-are posted as in the exact search: just where they alone could make two sets similar.
+Each band picks the domains of the whole set that hash lowest under a few fixed mappings, and that
+choice is one of the set's buckets. A similar pair is found if and only if its sets share a bucket,
+which depends on nothing but the two sets and the banding. Candidates are scored exactly, so a
+search never reports a wrong pair or score, and equal sets always meet.
+
+A fixed share of all sets with a widespread domain choose it, and joining such a bucket would pair
+them all. Frequency therefore decides how a bucket is joined, though never who is in it: the sets
+of a crowded bucket go through the filters of the exact search, which keeps those that share one.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protkin.functions.domains import SIGNATURE_LENGTH
-from protkin.operators.census import Census
+from protkin.functions.domains import SIGNATURE_LENGTH, lowest_domain
 
 # One band for each value of a signature.
 DEFAULT_BANDS = SIGNATURE_LENGTH
-# A domain in more sets than this is widespread rather than the mark of one family.
-WIDESPREAD_DOMAIN_SETS = 200
 
 
 @dataclass(frozen=True)
 class Banding:
-    """Two sets become candidates if all ``rows`` MinHash values of one of the ``bands`` agree."""
+    """Each of the ``bands`` puts a set into the bucket of its ``rows`` lowest-hashing domains."""
 
     bands: int = DEFAULT_BANDS
     rows: int = 1
@@ -47,31 +43,26 @@ class Banding:
         return cls(math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)), rows)
 
 
-def band_postings(items: DataFrame, census: Census, banding: Banding) -> DataFrame:
-    """Post each ``item`` under the bands' distinct choices, and then its widespread ``domains``."""
-    hashes = {
-        f"hashes_{n}": F.expr(f"transform(rare, code -> xxhash64({banding.seed}, {n}, code))")
-        for n in range(banding.bands * banding.rows)
-    }
-    lowest = [f"rare[array_position({name}, array_min({name})) - 1]" for name in hashes]
-    choices = ", ".join(
-        f"xxhash64(sort_array(array({', '.join(band)})))" for band in batched(lowest, banding.rows)
-    )
-    buckets = f"if(size(rare) > 0, array_distinct(array({choices})), array())"
-    widespread = census.frequent_among("domains", WIDESPREAD_DOMAIN_SETS)
+def with_buckets(sets: DataFrame, banding: Banding) -> DataFrame:
+    """Add the ``crowded`` buckets, whose domains are all ``frequent``, and the ``quiet`` ones.
+
+    With the seed 0, the mappings are those of :func:`~protkin.functions.domains.minhash_signature`.
+    """
+    length = banding.bands * banding.rows
+    mappings = F.sequence(F.lit(banding.seed * length), F.lit((banding.seed + 1) * length - 1))
+    band = f"sort_array(slice(lowest, first, {banding.rows:d}))"
+    buckets = f"array_distinct(transform(sequence(1, {length}, {banding.rows:d}), first -> {band}))"
+    is_crowded = "forall(bucket, d -> array_contains(frequent, d))"
+
+    def hashed(condition: str) -> str:
+        return f"transform(filter(buckets, bucket -> {condition}), bucket -> xxhash64(0, bucket))"
+
     return (
-        items.selectExpr("*", f"transform({widespread}, d -> xxhash64(d)) AS widespread")
-        .selectExpr("*", "array_except(transform(domains, d -> xxhash64(d)), widespread) AS rare")
-        .withColumns(hashes)
-        .selectExpr("item", "bits", "domains", "widespread", f"{buckets} AS buckets")
-        .selectExpr("*", "posexplode_outer(reverse(widespread) || buckets) AS (position, key)")
+        sets.withColumn("lowest", F.transform(mappings, lambda n: lowest_domain("domains", n)))
+        .selectExpr("* EXCEPT (lowest)", f"if(size(lowest) > 0, {buckets}, array()) AS buckets")
         .selectExpr(
-            "item",
-            "key",
-            "string(NULL) AS counted",
-            "domains AS listed",
-            "size(domains) AS size",
-            "bits",
-            "if(position < size(widespread), position + 1, size(domains)) AS reach",
+            "* EXCEPT (buckets)",
+            f"sort_array({hashed(is_crowded)}) AS crowded",
+            f"{hashed(f'NOT {is_crowded}')} AS quiet",
         )
     )

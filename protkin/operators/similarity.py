@@ -23,6 +23,7 @@ No similar pair is lost. A set enters the join as *postings*, each with these co
     size      the number of domains in the set
     bits      the set's bitmap
     reach     the most domains it can share with a set that it first meets under this key
+    crowded   MinHash buckets of which the two sets must share one, or null if they need not
 
 Overlaps are taken on the domains' text, so keys that collide change no score.
 """
@@ -35,13 +36,29 @@ from pyspark.sql import functions as F
 
 from protkin.operators import skew
 from protkin.operators.census import Census
-from protkin.operators.minhash import Banding, band_postings
+from protkin.operators.minhash import Banding, with_buckets
 from protkin.operators.ranking import first_per_group
 from protkin.scratch import materialize
 
 # While no domain is in more sets than this, no key can hold up a task and none is salted.
 CROWDED_DOMAIN_SETS = 4096
 
+# The columns of a posting under a domain, whose place among the set's frequent ones may be 0,
+# and of one under a MinHash bucket, which brings the whole set along.
+_PLACE = "int(array_position(frequent, domain)) AS place"
+_UNDER_DOMAIN = {
+    "key": "xxhash64(domain)",
+    "counted": "if(place = 0, domain, NULL)",
+    "listed": "frequent",
+    "reach": "if(place = 0, size, size(frequent) - place + 1)",
+}
+_UNDER_BUCKET = {
+    "key": "bucket",
+    "counted": "NULL",
+    "listed": "domains",
+    "reach": "size",
+    "crowded": "NULL",
+}
 _LISTED_OVERLAP = """CASE
     WHEN size(listed_a) = 0 OR size(listed_b) = 0 THEN 0
     WHEN listed_a = listed_b THEN size(listed_a)
@@ -64,27 +81,6 @@ class Threshold:
         return f"{similarity} {'>=' if self.inclusive else '>'} {float(self.value)!r}D"
 
 
-def domain_postings(items: DataFrame, census: Census) -> DataFrame:
-    """Post each ``item`` under each of its ``domains``.
-
-    Any census gives an exact search, as long as all compared sets use the same one.
-    """
-    return (
-        items.selectExpr("*", f"{census.frequent_among('domains')} AS listed")
-        .selectExpr("item", "bits", "listed", "size(domains) AS size", "explode(domains) AS domain")
-        .selectExpr("*", "int(array_position(listed, domain)) AS place")
-        .selectExpr(
-            "item",
-            "xxhash64(domain) AS key",
-            "if(place = 0, domain, NULL) AS counted",
-            "listed",
-            "size",
-            "bits",
-            "if(place = 0, size, size(listed) - place + 1) AS reach",
-        )
-    )
-
-
 @dataclass(frozen=True)
 class Search:
     """How similar sets are found: all of them, or most if there is a MinHash ``banding``.
@@ -103,9 +99,34 @@ class Search:
         Each row is also paired with itself.
         """
         equal = _items(sets).selectExpr("item AS a", "item AS b", "1D AS similarity")
-        different = _score(self._matches_within(sets), self.threshold)
+        different = _score(self._matches_within(sets), self.threshold).select(*equal.columns)
         return different.union(equal.where(self.threshold.admits("similarity")))
 
+    def grouped_pairs(self, sets: DataFrame) -> DataFrame:
+        """The exact :meth:`pairs` as ids ``a`` and ``b`` of two kinds or of two sets.
+
+        ``sets`` are saved with their ``frequent`` domains and a ``kind_id`` for those and their
+        size. Kinds are scored by these alone, and only sets that share a rare domain are paired.
+        ``by_kinds`` is what the kinds of two sets score, and 0 for two kinds.
+        """
+        kinds = sets.selectExpr("kind_id", "frequent", "size(domains) AS size").distinct()
+        alone = _jaccard("size(frequent)", "size", "size")
+        with_itself = kinds.selectExpr("kind_id", "kind_id", alone, "0D").union(
+            sets.withColumn("size", F.size("domains")).selectExpr("set_id", "set_id", "1D", alone)
+        )
+        of_sets = _domain_postings(_items(sets.selectExpr("set_id id", "domains", "frequent")))
+        as_sets = kinds.selectExpr("kind_id AS id", "frequent AS domains", "frequent", "size")
+        postings = of_sets.where("counted IS NOT NULL").union(_domain_postings(_items(as_sets)))
+        sampled = self.census.in_sample("item.id")
+        matches = self._self_join(self._reaching(postings), self._reaching(postings.where(sampled)))
+        different = _score(matches.where("counted_a <=> counted_b"), self.threshold).selectExpr(
+            "a.id AS a",
+            "b.id AS b",
+            "similarity",
+            f"if(shared > overlap, {_jaccard('overlap')}, 0) AS by_kinds",
+        )
+        return different.union(with_itself).where(self.threshold.admits("similarity"))
+
     def candidates(self, sets: DataFrame) -> DataFrame:
         """The ``a`` and ``b`` that :meth:`pairs` compares, whether or not they prove similar."""
         different = self._matches_within(sets).select("a", "b").distinct()
@@ -117,7 +138,7 @@ class Search:
         With ``best``, the caller will keep only that many matches of each set, by falling
         similarity and then by the first column of ``rows``; matches beyond may be left out.
         """
-        postings, grids = self.postings(rows), {}
+        postings, grids = self.postings(rows), skew.Grids()
         if self._may_crowd:
             sample = self.postings(self.census.sampled_sets)
             grids = self._plan_grids(sample, sample)
@@ -132,31 +153,36 @@ class Search:
         A posting ``suits`` if it also reaches far enough for a set no smaller than its own. Of two
         postings that do not, neither can be the smaller set's, so they need never meet.
         """
+        items = _items(self.census.with_frequent(rows))
         if self.banding:
-            postings = band_postings(_items(rows), self.census, self.banding)
-        else:
-            postings = domain_postings(_items(rows), self.census)
+            return self._reaching(_bucket_postings(with_buckets(items, self.banding)))
+        return self._reaching(_domain_postings(items))
+
+    def _reaching(self, postings: DataFrame) -> DataFrame:
         suits = self.threshold.admits(_jaccard("reach", "size", "size"))
         reaching = postings.where(self.threshold.admits("reach / size"))
         return reaching.selectExpr("*", f"{suits} AS suits")
 
     @property
     def _may_crowd(self) -> bool:
-        return max(self.census.frequent_domains.values(), default=0) > CROWDED_DOMAIN_SETS
+        return max(self.census.frequent_domains.grades, default=0) > CROWDED_DOMAIN_SETS
 
     def _plan_grids(self, seeking: DataFrame, indexed: DataFrame) -> skew.Grids:
         sides = _seeking_side(seeking), _indexed_side(indexed)
         return skew.plan_grids(*sides, ["key"], self.census.share)
 
     def _matches_within(self, sets: DataFrame) -> DataFrame:
+        sample = self.postings(self.census.sampled_sets) if self._may_crowd else None
+        return self._self_join(self.postings(sets), sample)
+
+    def _self_join(self, postings: DataFrame, sample: DataFrame | None) -> DataFrame:
         def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-            postings = self.postings(rows)
-            return _side(postings.where("suits"), "a"), _side(postings, "b")
+            return _side(rows.where("suits"), "a"), _side(rows, "b")
 
-        grids = {}
+        grids = skew.Grids()
         if self._may_crowd:
-            grids = skew.plan_grids(*sides(self.census.sampled_sets), ["key"], self.census.share)
-        matches = skew.join_in_cells(*sides(sets), ["key"], grids, strategy="merge")
+            grids = skew.plan_grids(*sides(sample), ["key"], self.census.share)
+        matches = skew.join_in_cells(*sides(postings), ["key"], grids, strategy="merge")
         return _in_reach(matches, self.threshold).where(
             "size_a < size_b OR size_a = size_b AND a < b"
         )
@@ -181,7 +207,7 @@ class Index:
         checked that ``sets`` are few and asks to ``broadcast`` theirs.
         """
         threshold, seeking = self.search.threshold, _seeking_side(self.search.postings(sets))
-        grids, strategy = ({}, "broadcast") if broadcast else (self.grids, "merge")
+        grids, strategy = (skew.Grids(), "broadcast") if broadcast else (self.grids, "merge")
         matches = skew.join_in_cells(seeking, self.postings, ["key"], grids, strategy=strategy)
         return _score(_in_reach(matches, threshold), threshold).select("a.*", "b.*", "similarity")
 
@@ -191,13 +217,38 @@ def _jaccard(shared: str, size_a: str = "size_a", size_b: str = "size_b") -> str
 
 
 def _items(rows: DataFrame) -> DataFrame:
-    others = ", ".join(name for name in rows.columns if name != "domains")
+    """The columns that describe a set, with its ``size`` and ``bits``; the others as ``item``."""
+    if "size" not in rows.columns:
+        rows = rows.withColumn("size", F.size("domains"))
+    own = [name for name in rows.columns if name in ("domains", "frequent", "size")]
+    others = ", ".join(name for name in rows.columns if name not in own)
     bits = "aggregate(domains, 0L, (bits, d) -> bits | shiftleft(1L, hash(d) & 63))"
-    return rows.selectExpr(f"struct({others}) AS item", "domains", f"{bits} AS bits")
+    return rows.selectExpr(f"struct({others}) AS item", *own, f"{bits} AS bits")
+
+
+def _domain_postings(items: DataFrame) -> DataFrame:
+    """Post each item under each of its domains. Any one choice of ``frequent`` ones is exact."""
+    placed = items.selectExpr("*", "explode(domains) AS domain").selectExpr("*", _PLACE)
+    own = (f"{value} AS {name}" for name, value in _UNDER_DOMAIN.items())
+    return placed.selectExpr("item", "size", "bits", *own, "cast(NULL AS array<long>) AS crowded")
+
+
+def _bucket_postings(items: DataFrame) -> DataFrame:
+    """Post each item under its ``quiet`` buckets, and under its domains if any is ``crowded``."""
+    entries = (
+        "transform(quiet, bucket -> struct(bucket, string(NULL) AS domain))"
+        " || transform(if(size(crowded) > 0, domains, array()),"
+        " domain -> struct(bigint(NULL) AS bucket, domain))"
+    )
+    placed = items.selectExpr("*", f"inline({entries}) AS (bucket, domain)").selectExpr("*", _PLACE)
+    under_domain = _UNDER_DOMAIN | {"crowded": "crowded"}
+    own = (f"nvl2(bucket, {_UNDER_BUCKET[n]}, {under_domain[n]}) AS {n}" for n in under_domain)
+    return placed.selectExpr("item", "size", "bits", *own)
 
 
 def _side(postings: DataFrame, side: str, key: str = "key") -> DataFrame:
-    own = (f"{name} AS {name}_{side}" for name in ("counted", "listed", "size", "bits", "reach"))
+    names = ("counted", "listed", "size", "bits", "reach", "crowded")
+    own = (f"{name} AS {name}_{side}" for name in names)
     return postings.selectExpr(f"{key} AS key", f"item AS {side}", *own)
 
 
@@ -219,13 +270,14 @@ def _contenders(postings: DataFrame, best: int) -> DataFrame:
     sets with one widespread domain leave a handful of postings.
     """
     uncounted = postings.where("counted IS NULL")
-    leading = first_per_group(uncounted, ["key", "size", "listed"], ["item"], best)
+    leading = first_per_group(uncounted, ["key", "size", "listed", "crowded"], ["item"], best)
     return postings.where("counted IS NOT NULL").union(leading.drop("place"))
 
 
 def _in_reach(matches: DataFrame, threshold: Threshold) -> DataFrame:
     at_most = "least(reach_a, reach_b, (size_a + size_b - bit_count(bits_a ^ bits_b)) DIV 2)"
-    return matches.where(threshold.admits(_jaccard(at_most)))
+    share_a_bucket = "nvl(arrays_overlap(crowded_a, crowded_b), true)"
+    return matches.where(f"{threshold.admits(_jaccard(at_most))} AND {share_a_bucket}")
 
 
 def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:
@@ -233,11 +285,15 @@ def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:
     return (
         matches.selectExpr("*", f"{_LISTED_OVERLAP} AS overlap")
         .where(f"counted_a IS NOT NULL OR {threshold.admits(_jaccard('overlap'))}")
-        .selectExpr("a", "b", "size_a", "size_b", "overlap", "counted_a = counted_b AS counted")
+        .selectExpr("*", "counted_a = counted_b AS counted", "size(listed_a) = size_a AS whole")
+        .select("a", "b", "size_a", "size_b", "overlap", "counted", "whole")
         # A pair's few matches lie in different tasks, so there is nothing to combine beforehand.
         .repartition("a", "b")
         .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.expr("count_if(counted) + max(overlap) AS shared"))
-        .selectExpr("a", "b", f"{_jaccard('shared')} AS similarity")
+        .agg(
+            F.expr("nvl(max(if(whole, overlap, NULL)), count_if(counted) + max(overlap)) shared"),
+            F.expr("max(overlap) AS overlap"),
+        )
+        .selectExpr("*", f"{_jaccard('shared')} AS similarity")
         .where(threshold.admits("similarity"))
     )

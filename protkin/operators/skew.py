@@ -9,19 +9,18 @@ when no key is crowded. Key sizes are estimated from a sample; they steer only t
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protkin import filesystem
+from protkin.operators.listing import Listing
 
 # A key that yields more joined rows than this is shared between tasks.
 ROWS_PER_CELL = 1_000_000
-# Only this many of the largest keys are salted. Any other holds a tiny share of the work.
-MAX_CROWDED_KEYS = 4096
 # The share of the rows from which key sizes are estimated.
 ESTIMATE_SHARE = 0.02
 # Looking up all rows of files no larger than this is quick even in a single task.
@@ -37,8 +36,12 @@ class Grid(NamedTuple):
     right: int = 1
 
 
-# The grids of the crowded keys, by the ``xxhash64`` of the key columns.
-Grids = Mapping[int, Grid]
+@dataclass(frozen=True)
+class Grids:
+    """The crowded keys, by the ``xxhash64`` of the key columns, and the grid for each grade."""
+
+    keys: Listing = field(default_factory=Listing)
+    by_grade: Mapping[int, Grid] = field(default_factory=dict)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
@@ -56,7 +59,7 @@ class SkewedRows:
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.rows = rows
         self._keys = keys
-        self._grids: Grids = {}
+        self._grids = Grids()
         if not filesystem.reads_at_most(rows, SMALL_TABLE_BYTES):
             self._grids = plan_grids(_sample(rows), rows.limit(0), keys, ESTIMATE_SHARE)
 
@@ -80,29 +83,24 @@ def plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], share: fl
     """The grids for a join, from samples that hold this ``share`` of each side's rows."""
     key_hash = f"{_hash_of(keys)} AS key"
     seen = left.selectExpr(key_hash, "true AS on_left").union(right.selectExpr(key_hash, "false"))
-    joined_rows = F.expr("left_rows * right_rows")
-    crowded = (
+    crowded = Listing.of(
         seen.groupBy("key")
         .agg(
             F.expr(f"greatest(count_if(on_left) / {share}D, 1) AS left_rows"),
             F.expr(f"greatest(count_if(NOT on_left) / {share}D, 1) AS right_rows"),
         )
-        .where(joined_rows > ROWS_PER_CELL)
-        .orderBy(joined_rows.desc())
-        .take(MAX_CROWDED_KEYS)
+        .where(f"left_rows * right_rows > {ROWS_PER_CELL}")
+        .selectExpr("key", "64 * ceil(log2(left_rows)) + ceil(log2(right_rows)) AS grade")
     )
-    most_cells = _partitions(left) * _CELLS_PER_PARTITION
-    return {key: _grid(in_left, in_right, most_cells) for key, in_left, in_right in crowded}
+    most_cells = shuffle_partitions(left) * _CELLS_PER_PARTITION
+    grids = {n: _grid(2 ** (n // 64), 2 ** (n % 64), most_cells) for n in crowded.grades}
+    return Grids(crowded, grids)
 
 
-def slice_left(left: DataFrame, joined_rows: Mapping[int, float]) -> Grids:
-    """Grids that cut only the ``left`` side, given how many rows its large keys will yield."""
-    most_cells = _partitions(left) * _CELLS_PER_PARTITION
-    return {
-        key: Grid(_power_of_two(min(rows / ROWS_PER_CELL, most_cells)))
-        for key, rows in joined_rows.items()
-        if rows > ROWS_PER_CELL
-    }
+def slice_left(left: DataFrame, keys: Listing, joined_rows: Mapping[int, float]) -> Grids:
+    """Grids that cut only the ``left`` side, given the rows that a key of each grade yields."""
+    most_cells = shuffle_partitions(left) * _CELLS_PER_PARTITION
+    return Grids(keys, {grade: _grid(rows, 1, most_cells) for grade, rows in joined_rows.items()})
 
 
 def join_in_cells(
@@ -119,32 +117,23 @@ def join_in_cells(
     """
     sides, salts = {"left": left, "right": right}, []
     for cut, copied in (("left", "right"), ("right", "left")):
-        counts = {key: getattr(grid, cut) for key, grid in grids.items()}
+        counts = {grade: getattr(grid, cut) for grade, grid in grids.by_grade.items()}
         if max(counts.values(), default=1) == 1:
             continue
         # A row of the cut side falls into one slice; the other side is copied to each of them.
-        slices, salt = listed_value(_hash_of(keys), counts, 1), f"_{cut}_slice"
-        own_slice = f"nvl(pmod(xxhash64(*), {slices}), 0)"
-        sides[cut] = sides[cut].selectExpr("*", f"{own_slice} AS {salt}")
-        sides[copied] = sides[copied].selectExpr("*", f"explode(sequence(0L, {slices} - 1)) {salt}")
+        salt = f"_{cut}_slice"
+        chosen = {cut: "nvl(pmod(xxhash64(*), _n), 0)", copied: "explode(sequence(0L, _n - 1))"}
+        for side, slices in chosen.items():
+            sized = grids.keys.look_up(sides[side], _hash_of(keys), counts, 1, "_n")
+            sides[side] = sized.selectExpr("* EXCEPT (_n)", f"{slices} AS {salt}")
         salts.append(salt)
     cell = [*keys, *salts]
     if salts:
         # A stated number of partitions keeps Spark from merging cells whose input is small.
-        left, right = (rows.repartition(_partitions(rows), *cell) for rows in sides.values())
+        left, right = (rows.repartition(shuffle_partitions(rows), *cell) for rows in sides.values())
     return (left.hint(strategy) if strategy else left).join(right, cell, how).drop(*salts)
 
 
-def listed_value(key_hash: str, values: Mapping[int, int], default: int) -> str:
-    """SQL that looks a hash up in a short table with few distinct values, as set memberships."""
-    hashes = defaultdict(list)
-    for key, value in sorted(values.items()):
-        if value != default:
-            hashes[value].append(f"{key}L")
-    cases = (f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {v}" for v, keys in hashes.items())
-    return f"CASE {' '.join(cases)} ELSE {default} END" if hashes else str(default)
-
-
 def _grid(left_rows: float, right_rows: float, most_cells: int) -> Grid:
     """Square cells copy the fewest rows. A side with a single row per key is never cut."""
     cells = min(left_rows * right_rows / ROWS_PER_CELL, most_cells)
@@ -164,5 +153,6 @@ def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(ESTIMATE_SHARE, seed=0)
 
 
-def _partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles these rows into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ from protkin.sources.flat_files import curated_numbers
 from protkin.sources.tables import DataDir, read_table
 
 VOTER_COUNTS = (1, 3, 5)
-VOTE_THRESHOLDS = (0.2, 0.5, 0.7)
+THRESHOLDS = (0.2, 0.5, 0.7)
 
 
 def stage_counts(
@@ -61,10 +61,17 @@ def accuracy_against_enzyme_file(
     return evaluation.compare_with_curated(neighbors, curated)
 
 
+def clusters_against_enzyme_file(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How well the families at each usual threshold agree with the hand-kept enzyme file."""
+    curated = curated_numbers(read_table(spark, data_dir, "enzyme_records"))
+    compositions = compositions_of(read_entries(spark, data_dir))
+    return evaluation.score_clusters(compositions, curated, THRESHOLDS)
+
+
 def vote_parameter_search(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of voters and the threshold that predict most labelled proteins correctly."""
     compositions = compositions_of(read_labelled_entries(spark, data_dir))
-    return evaluation.search_vote_parameters(compositions, VOTER_COUNTS, VOTE_THRESHOLDS)
+    return evaluation.search_vote_parameters(compositions, VOTER_COUNTS, THRESHOLDS)
 
 
 def lsh_recall_report(

@@ -1,6 +1,6 @@
 """The results of :mod:`protkin.plans.evaluation`, stated in SQL for DuckDB."""
 
-from protkin.plans.shared_sql import ENZYME_LINKS, NEIGHBORS, PROTEINS, branches
+from protkin.plans.shared_sql import ENZYME_LINKS, NEIGHBORS, PROTEINS, branches, components
 
 STAGE_COUNTS = f"""
 WITH {NEIGHBORS}
@@ -110,3 +110,23 @@ FROM holdings JOIN totals USING (domain_id),
 WHERE number <> ''
 GROUP BY domain_id, number, labelled, would_annotate
 HAVING support >= 3 AND confidence >= 0.8::DOUBLE"""
+
+CLUSTERS_AGAINST_ENZYME_FILE = " UNION ALL ".join(
+    f"""(
+WITH RECURSIVE {NEIGHBORS}, {ENZYME_LINKS},
+with_domains AS (SELECT id FROM proteins WHERE len(domains) > 0),
+kept_links AS (SELECT id, other FROM links WHERE similarity > {threshold}::DOUBLE),
+{components("with_domains", "kept_links")},
+sizes AS (SELECT count(*) AS size FROM components GROUP BY root),
+known AS (SELECT id, root, numbers FROM components JOIN curated USING (id))
+SELECT {threshold}::DOUBLE AS threshold, (SELECT count(*) FROM sizes) AS clusters,
+    (SELECT coalesce(max(size), 0) FROM sizes) AS largest_cluster,
+    (SELECT count(*) FROM known) AS curated,
+    count(*) FILTER (a.root = b.root) AS cluster_pairs,
+    count(*) FILTER (a.numbers = b.numbers) AS function_pairs,
+    count(*) FILTER (a.root = b.root AND a.numbers = b.numbers) AS agreeing_pairs,
+    agreeing_pairs / nullif(cluster_pairs, 0) AS pair_precision,
+    agreeing_pairs / nullif(function_pairs, 0) AS pair_recall
+FROM known a JOIN known b ON a.id < b.id)"""
+    for threshold in (0.2, 0.5, 0.7)
+)

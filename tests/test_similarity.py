@@ -1,16 +1,21 @@
 """The exact search finds what comparing all pairs finds, however the work is laid out."""
 
+from collections import defaultdict
 from random import Random
 
 import pytest
 
-from protkin.operators import census, neighbors, similarity, skew
-from protkin.operators.annotation import new_annotations
+from protkin.functions.domains import domain_list, lowest_domain
+from protkin.operators import census, listing, neighbors, similarity, skew
+from protkin.operators.annotation import new_annotations, propagate_labels, weighted_scores
+from protkin.operators.changes import annotation_changes, protein_versions
 from protkin.operators.evaluation import stage_counts
+from protkin.operators.graph.components import similarity_clusters
+from protkin.operators.minhash import Banding
 from protkin.operators.proteins import compositions_of
 from protkin.operators.similarity import Threshold
 from tests import brute_force
-from tests.support import frame_of, tuples
+from tests.support import at, frame_of, tuples
 
 
 def zipf_entries(count):
@@ -21,7 +26,11 @@ def zipf_entries(count):
     lists += [[0, 7]] * 40 + [[]] * 15
     random.shuffle(lists)
     return [
-        {"accession": f"P{number}", "interpro": "".join(f"D{domain};" for domain in domains)}
+        {
+            "accession": f"P{number}",
+            "interpro": "".join(f"D{domain};" for domain in domains),
+            "ec_number": None if number % 9 else f"{number % 4}.1.1.1",
+        }
         for number, domains in enumerate(lists)
     ]
 
@@ -30,7 +39,7 @@ ENTRIES = zipf_entries(250)
 ALL_PAIRS = brute_force.similar_pairs(ENTRIES)
 
 
-@pytest.fixture(params=["plain", "many frequent domains", "salted", "poor census"])
+@pytest.fixture(params=["plain", "many frequent domains", "salted", "poor census", "in a table"])
 def compositions(request, spark, monkeypatch):
     if request.param != "plain":
         monkeypatch.setattr(census, "LEAST_FREQUENCY", 10)
@@ -39,7 +48,8 @@ def compositions(request, spark, monkeypatch):
         monkeypatch.setattr(skew, "ROWS_PER_CELL", 25)
     elif request.param == "poor census":
         monkeypatch.setattr(census, "SAMPLE_PROTEINS", 100)
-        monkeypatch.setattr(census, "MAX_LISTED", 2)
+    elif request.param == "in a table":
+        monkeypatch.setattr(listing, "MAX_LITERALS", 0)
     return compositions_of(frame_of(spark, "protein_entries", ENTRIES))
 
 
@@ -66,6 +76,42 @@ def test_nearest_neighbors_are_ranked_by_similarity_then_id(compositions):
     assert tuples(found.drop("neighbor_ec_number")) == wanted
 
 
+def test_minhash_finds_exactly_the_similar_pairs_that_share_a_lowest_domain(spark, compositions):
+    lowest = (lowest_domain(domain_list("interpro"), n).alias(str(n)) for n in range(3))
+    entries = frame_of(spark, "protein_entries", ENTRIES)
+    chosen = {own: set(domains) for own, *domains in tuples(entries.select("accession", *lowest))}
+    found = {(a, b): s for (a, b), s in ALL_PAIRS.items() if s > 0.2 and chosen[a] & chosen[b]}
+    similar = neighbors.find_neighbors(compositions, Threshold(0.2), Banding(bands=3))
+    assert tuples(neighbors.all_pairs(similar)) == sorted((*pair, s) for pair, s in found.items())
+    nearest = sorted((own, *near[0]) for own, near in brute_force.ranked_neighbors(found).items())
+    columns = ("protein_id", "neighbor_id", "similarity")
+    assert tuples(neighbors.top_neighbors(similar, 1), *columns) == nearest
+
+
+def test_sums_over_kinds_of_sets_equal_sums_over_all_pairs(compositions):
+    pairs = {pair: score for pair, score in ALL_PAIRS.items() if score > 0.3}
+    near, labels = brute_force.ranked_neighbors(pairs), brute_force.labels_of(ENTRIES)
+    similar = neighbors.find_neighbors(compositions, Threshold(0.3))
+
+    def heard(own):
+        scores = defaultdict(list)
+        for other, score in near[own]:
+            if labels[other] and not labels[own]:
+                scores[labels[other]].append(score)
+        return scores.items()
+
+    assert tuples(weighted_scores(similar).drop("relevance")) == sorted(
+        (own, label, len(scores), pytest.approx(sum(scores)))
+        for own in near
+        for label, scores in heard(own)
+    )
+    clusters = tuples(similarity_clusters(similar).where("cluster_size > 1").drop("cluster_size"))
+    assert dict(clusters) == brute_force.components(pairs)
+    while offers := {own: heard(own) for own in near if heard(own)}:
+        labels |= {own: min((-len(s), -max(s), k) for k, s in o)[2] for own, o in offers.items()}
+    assert dict(tuples(propagate_labels(similar).drop("round_no"))) == labels
+
+
 def test_nothing_exceeds_a_threshold_of_one(spark):
     compositions = compositions_of(frame_of(spark, "protein_entries", ENTRIES))
     none = neighbors.find_neighbors(compositions, Threshold(1))
@@ -99,6 +145,62 @@ def test_annotation_stays_linear_when_one_domain_makes_all_sets_similar(spark):
     assert tuples(donors) == [("P000000", 1 / 3, 100_000)]
 
 
+@pytest.fixture(scope="module")
+def all_alike(spark):
+    """Proteins of which any two have a similarity of 0.6: twenty billion pairs."""
+    return generated_entries(spark, 200_000, "'H1;H2;H3;' || id")
+
+
+@pytest.fixture(scope="module")
+def all_neighbors(all_alike):
+    return neighbors.find_neighbors(compositions_of(all_alike), Threshold(0.2))
+
+
+def counted(rows, *columns):
+    return tuples(rows.selectExpr(*columns).groupBy(*rows.selectExpr(*columns).columns).count())
+
+
+def test_pairs_of_sets_that_are_all_alike_are_counted_without_being_formed(all_alike):
+    counts = dict(tuples(stage_counts(all_alike, Threshold(0.2))))
+    assert (counts["pairs"], counts["labelled_links"]) == (100_000 * 199_999,) * 2
+
+
+def test_sets_that_are_all_alike_are_clustered_without_their_pairs(all_neighbors):
+    found = counted(similarity_clusters(all_neighbors), "cluster_id", "cluster_size")
+    assert found == [("P000000", 200_000, 200_000)]
+
+
+def test_sets_that_are_all_alike_vote_without_their_pairs(all_neighbors):
+    scores = counted(weighted_scores(all_neighbors), "votes", "round(weight, 6) AS weight")
+    assert scores == [(100_000, 60_000, 100_000)]
+    assert counted(propagate_labels(all_neighbors), "round_no") == [(0, 100_000), (1, 100_000)]
+
+
+def test_minhash_annotates_sets_that_are_all_alike_without_their_pairs(all_neighbors):
+    banding = Banding.for_threshold(0.2)
+    similar = neighbors.find_neighbors(all_neighbors.compositions, Threshold(0.2), banding)
+    assert counted(new_annotations(similar), "similarity") == [(0.6, 100_000)]
+
+
+def test_a_new_first_donor_of_sets_that_are_all_alike_changes_every_label(spark, all_alike):
+    newcomer = {"accession": "A", "ec_number": "2.2.2.2", "interpro": "H1;H2;H3;X"}
+    feed = frame_of(spark, "entry_feed", [{"delivery_id": 1, "published_at": at(0), **newcomer}])
+    versions = neighbors.find_neighbors(protein_versions(all_alike, feed), Threshold(0.2))
+    assert counted(annotation_changes(versions), "new_ec_number") == [("2.2.2.2", 100_001)]
+
+
+def test_tens_of_thousands_of_frequent_domains_are_all_filtered(spark, monkeypatch):
+    # Each of 24,000 domains is in 20 sets, and only twins share two.
+    monkeypatch.setattr(census, "SAMPLE_PROTEINS", 10**6)
+    monkeypatch.setattr(census, "LEAST_FREQUENCY", 10)
+    pair = "id DIV 2"
+    interpro = f"concat('A', {pair} % 12000, ';B', ({pair} + {pair} DIV 12000) % 12000, ';', id)"
+    compositions = compositions_of(generated_entries(spark, 240_000, interpro))
+    assert len(compositions.census.frequent_domains) > 23_000
+    similar = neighbors.find_neighbors(compositions, Threshold(0.4))
+    assert counted(neighbors.all_pairs(similar), "similarity") == [(0.5, 120_000)]
+
+
 def test_a_widespread_domain_that_makes_no_sets_similar_proposes_no_pairs(spark):
     entries = generated_entries(spark, 200_000, "'HOT;A' || id || ';B' || id")
     similar = neighbors.find_neighbors(compositions_of(entries), Threshold(0.2))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from protkin.operators import skew
+from protkin.operators import listing, skew
 from tests.support import tuples
 
 
@@ -48,12 +48,14 @@ def test_a_salted_lookup_shuffles_each_side_once(spark, capsys):
 
 def test_nothing_is_salted_without_a_crowded_key(spark):
     rows = spark.range(5000).toDF("key")
-    assert skew.plan_grids(rows, rows, ["key"], share=1) == {}
+    assert skew.plan_grids(rows, rows, ["key"], share=1) == skew.Grids()
 
 
-def test_no_more_keys_are_salted_than_the_bound_allows(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_CROWDED_KEYS", 3)
-    rows = spark.range(200).selectExpr("id % 10 AS key", "id")
+@pytest.mark.parametrize("broadcast_keys", [listing.MAX_BROADCAST_KEYS, 0])
+def test_any_number_of_crowded_keys_is_salted(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(listing, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = spark.range(55_010).selectExpr("if(id < 55000, id % 5000, id) AS key", "id")
     grids = skew.plan_grids(rows, rows, ["key"], share=1)
-    assert len(grids) == 3
-    assert skew.join_in_cells(rows, rows.toDF("key", "other"), ["key"], grids).count() == 4000
+    assert len(grids.keys) == 5000 and not grids.keys.literals
+    joined = skew.join_in_cells(rows, rows.toDF("key", "other"), ["key"], grids)
+    assert joined.columns == ["key", "id", "other"] and joined.count() == 5000 * 121 + 10
