@@ -1,12 +1,13 @@
 """Betweenness: how many shortest paths between other proteins pass through a protein.
 
 Edges are directed and unweighted, parallel edges count as one, and scores are not normalised.
-The method is that of Brandes (2001), run for all sources together: a breadth-first search, then
-one sweep back from the deepest level that adds up how much each source *depends* on each node.
-The work is proportional to the pairs of connected proteins, not to all pairs.
+The method is that of Brandes (2001), run for a block of sources at a time: a breadth-first search,
+then one sweep back from the deepest level that adds up how much each source *depends* on each
+node. A block's tables are discarded once its scores are added, so storage follows the size of a
+block and not the number of connected pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from protkin.operators.graph.iteration import unfold
@@ -14,15 +15,69 @@ from protkin.operators.graph.model import Graph
 from protkin.operators.graph.paths import shortest_paths, simple_arcs
 from protkin.operators.ranking import first_overall
 from protkin.operators.skew import SkewedRows
-from protkin.scratch import materialize, save
+from protkin.scratch import Saved, materialize, save, temporary_tables
 
+# Blocks are sized to hold about this many pairs of a source and a node that it reaches.
+PAIRS_PER_BLOCK = 200_000_000
+
+_MAX_BLOCK_GROWTH = 8
 # Scores that agree to this many decimals are tied; they differ only by the order of addition.
 _RANKING_DECIMALS = 6
 _HASH_RANGE = 1 << 53
 
 
-def _dependencies(arcs: SkewedRows, sources: DataFrame) -> DataFrame:
-    """The ``dependency`` of each ``source`` on each other ``node``, where it is above zero."""
+def _sources(arcs: SkewedRows) -> Saved:
+    """Each ``source`` that can have a node on its paths, and the two-hop ``walks`` that leave it.
+
+    Sources that no edge enters and that have the same successors depend alike on every node, so
+    one of them is searched from for all its ``twins``.
+    """
+    onward = materialize(arcs.rows.groupBy(F.col("node").alias("next")).count())
+    entered = arcs.rows.selectExpr("next AS node", "next AS entered").distinct()
+    successors = "struct(bit_xor(xxhash64(1, next)), bit_xor(xxhash64(2, next)))"
+    return save(
+        arcs.rows.join(onward, "next", "left")
+        .groupBy("node")
+        .agg(F.expr("sum(count) AS walks"), F.expr(f"{successors} AS successors"))
+        .where("walks > 0")
+        .join(entered, "node", "left")
+        .groupBy("entered", "successors")
+        .agg(F.expr("min(node) AS source"), F.expr("count(1) twins"), F.expr("sum(walks) walks"))
+        .drop("entered", "successors"),
+        walks=F.sum("walks"),
+    )
+
+
+def _add_up(arcs: SkewedRows, sources: Saved, **terms: Column) -> DataFrame:
+    """For each ``protein_id``, sums over the sources of ``terms`` of its ``dependency``.
+
+    The first block is small enough even if every source reaches everything. Later ones are sized
+    by what the last one reached; sources are dealt by hash, so blocks resemble each other.
+    """
+    sums = [F.sum(name).alias(name) for name in terms]
+    lot, totals, done = _lot(-1), None, 0.0
+    share = max(PAIRS_PER_BLOCK / max(arcs.rows.count(), 1), 1) / max(sources.rows, 1)
+    while done < 1:
+        block = sources.frame.where((lot >= done) & (lot < done + share))
+        with temporary_tables() as discarded:
+            dependencies, pairs = _dependencies(arcs, block)
+            added = dependencies.join(block, "source").withColumns(terms).select("node", *terms)
+            if totals:
+                added = added.union(totals.frame)
+                discarded.append(totals)
+            totals = save(added.groupBy("node").agg(*sums))
+            discarded.remove(totals)
+        growth = min(PAIRS_PER_BLOCK / max(pairs, 1), _MAX_BLOCK_GROWTH)
+        done, share = done + share, max(share * growth, 1 / max(sources.rows, 1))
+    return totals.frame.withColumnRenamed("node", "protein_id")
+
+
+def _lot(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "source"), _HASH_RANGE) / _HASH_RANGE
+
+
+def _dependencies(arcs: SkewedRows, sources: DataFrame) -> tuple[DataFrame, int]:
+    """The ``dependency`` of each ``source`` on each other ``node``, and the pairs that it took."""
     reached = shortest_paths(arcs, sources)
     beyond = reached.selectExpr("source", "node AS next", "depth - 1 AS depth", "paths AS onward")
     steps = save(
@@ -44,18 +99,13 @@ def _dependencies(arcs: SkewedRows, sources: DataFrame) -> DataFrame:
         )
 
     nothing_deeper = steps.frame.selectExpr("source", "node", "0D AS dependency").limit(0)
-    return unfold(nothing_deeper, sweep_back, deepest)
+    return unfold(nothing_deeper, sweep_back, deepest), steps.rows
 
 
 def betweenness(graph: Graph) -> DataFrame:
     """Every node's ``protein_id``, ``entry_name`` and exact ``score``."""
     arcs = simple_arcs(graph.edges_between_nodes)
-    scores = (
-        _dependencies(arcs, arcs.rows.selectExpr("node AS source").distinct())
-        .groupBy(F.col("node").alias("protein_id"))
-        .agg(F.sum("dependency").alias("score"))
-    )
-    return _for_all_nodes(graph, scores)
+    return _for_all_nodes(graph, _add_up(arcs, _sources(arcs), score=F.expr("twins * dependency")))
 
 
 def most_central(graph: Graph, count: int) -> DataFrame:
@@ -64,38 +114,25 @@ def most_central(graph: Graph, count: int) -> DataFrame:
     return first_overall(betweenness(graph), order, count)
 
 
-def sampled_betweenness(graph: Graph, share: float, seed: int = 0) -> DataFrame:
+def sampled_betweenness(graph: Graph, sources: int, seed: int = 0) -> DataFrame:
     """Every node's estimated ``score`` and its ``standard_error``, from some of the sources.
 
     A source's chance to be drawn is proportional to the two-hop walks that leave it, a cheap
-    sign of how much it contributes, and at most about ``share`` of all nodes are drawn. Weighting
-    each by the inverse of its chance makes the estimate unbiased (Horvitz and Thompson, 1952).
-    The draw depends only on ``seed`` and the graph.
+    sign of how much it contributes, and no more than about ``sources`` are drawn however large the
+    graph is. Weighting each by the inverse of its chance makes the estimate unbiased (Horvitz and
+    Thompson, 1952). A node that no drawn source depends on gets 0 for both values, so the error
+    is meaningful for the central nodes only. The draw depends only on ``seed`` and the graph.
     """
-    if not 0 < share <= 1:
-        raise ValueError("the share of sources must be above 0 and at most 1")
+    if sources < 1:
+        raise ValueError("the number of sources must be at least 1")
     arcs = simple_arcs(graph.edges_between_nodes)
-    onward = materialize(arcs.rows.groupBy(F.col("node").alias("next")).count())
-    walks = save(
-        arcs.rows.join(onward, "next")
-        .groupBy(F.col("node").alias("source"))
-        .agg(F.sum("count").alias("walks")),
-        walks=F.sum("walks"),
-    )
-    chance_per_walk = share * graph.nodes.count() / (walks.totals["walks"] or 1)
-    lot = F.pmod(F.xxhash64(F.lit(seed), "source"), _HASH_RANGE) / _HASH_RANGE
-    chance = F.least(F.col("walks") * chance_per_walk, F.lit(1.0))
-    drawn = walks.frame.select("source", chance.alias("chance")).where(lot < F.col("chance"))
-    scores = (
-        _dependencies(arcs, drawn)
-        .join(drawn, "source")
-        .groupBy(F.col("node").alias("protein_id"))
-        .agg(
-            F.expr("sum(dependency / chance) AS score"),
-            F.expr("sqrt(sum((1 - chance) * pow(dependency / chance, 2))) AS standard_error"),
-        )
-    )
-    return _for_all_nodes(graph, scores)
+    possible = _sources(arcs)
+    chance = F.least(F.col("walks") * (sources / (possible.totals["walks"] or 1)), F.lit(1.0))
+    drawn = save(possible.frame.withColumn("chance", chance).where(_lot(seed) < F.col("chance")))
+    estimate = F.expr("twins * dependency / chance")
+    scores = _add_up(arcs, drawn, score=estimate, variance=(1 - F.col("chance")) * estimate**2)
+    errors = scores.selectExpr("protein_id", "score", "sqrt(variance) AS standard_error")
+    return _for_all_nodes(graph, errors)
 
 
 def _for_all_nodes(graph: Graph, scores: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from protkin.operators.graph.model import Graph
 from protkin.operators.skew import SkewedRows
 from protkin.scratch import materialize
 
-# Votes are whole millionths, so that ties do not depend on the order of addition.
-_VOTE_UNITS = 1_000_000
+# Both factors of a vote are whole numbers of these units, so sums are exact in any order.
+_VOTE_UNITS = 100_000
+# In so many steps at the start, neighbours may move together. That does most of the work cheaply.
+FREE_STEPS = 6
 
 
 def _weighted_arcs(graph: Graph) -> DataFrame:
@@ -24,46 +26,19 @@ def _weighted_arcs(graph: Graph) -> DataFrame:
     )
 
 
-def communities(graph: Graph, max_steps: int = 10) -> DataFrame:
+def communities(graph: Graph) -> DataFrame:
     """Every node with its densely linked family: ``community_id`` and ``community_size``.
 
     Each node repeatedly joins the family with the greatest vote among its neighbours (label
     propagation: Raghavan, Albert and Kumara, 2007). A vote is the link's similarity over the
     square root of the voter's degree, so neither a weak edge nor a hub pulls families together.
-    Moves to greater and to smaller labels take turns, or neighbours would swap labels forever.
-    Families are finally split into their connected parts and named by their smallest id.
+    Moving goes on until no node would gain by it. Families are finally split into their connected
+    parts and named by their smallest id.
     """
     named = materialize(_weighted_arcs(graph))
     # Voting runs on hashes, which sort faster than ids; the final split uses the ids again.
     hashed = named.selectExpr("xxhash64(sender) sender", "xxhash64(receiver) receiver", "weight")
-    arcs = SkewedRows(hashed, "sender")
-
-    def vote(state: DataFrame, step: int) -> DataFrame:
-        move = "greatest" if step % 2 else "least"
-        return (
-            arcs.join(state.selectExpr("node AS sender", "label", "degree"))
-            .groupBy("receiver", "label")
-            .agg(
-                F.expr(f"sum(ceil({_VOTE_UNITS} * least(weight, 1) / sqrt(degree))) AS votes"),
-                F.expr("max(if(sender = receiver, degree, NULL)) AS own_degree"),
-            )
-            .groupBy("receiver")
-            .agg(
-                F.expr("max(struct(votes, own_degree, label)).label AS best"),
-                F.expr("max_by(label, own_degree) AS own"),
-                F.expr("max(own_degree) AS degree"),
-            )
-            .selectExpr(
-                "receiver AS node",
-                f"{move}(best, own) AS label",
-                "degree",
-                "best != own AS changed",
-            )
-        )
-
-    alone = arcs.rows.groupBy("sender").count()
-    start = alone.selectExpr("sender AS node", "sender AS label", "count - 1 AS degree")
-    labels = settle(start, vote, max_steps).frame.select("node", "label")
+    labels = _settled_labels(SkewedRows(hashed, "sender")).select("node", "label")
     inner = (
         named.selectExpr("sender AS src", "receiver AS dst")
         .where("src < dst")
@@ -79,6 +54,61 @@ def communities(graph: Graph, max_steps: int = 10) -> DataFrame:
     )
 
 
+def _settled_labels(arcs: SkewedRows) -> DataFrame:
+    """Labels under which every node is with a greatest vote.
+
+    After the free steps, a node moves only for a strict gain, and only if no neighbour has a
+    greater one. Weigh each link by its similarity and both its ends' voices: every such step then
+    raises the total weight inside families, a bounded whole number, so the loop must end.
+    """
+
+    def free_step(state: DataFrame, step: int) -> DataFrame:
+        # Moves to greater and to smaller labels take turns, or neighbours would only swap labels.
+        move = "greatest" if step % 2 else "least"
+        return _wishes(arcs, state.withColumn("label", F.expr(f"{move}(label, wanted)")))
+
+    def careful_step(state: DataFrame, _step: int) -> DataFrame:
+        claims = state.selectExpr("node AS sender", "gain", "label", "wanted", "voice")
+        own = "FILTER (WHERE sender = receiver)"
+        moves = "max(struct(gain, sender)).sender = node"
+        moved = (
+            arcs.join(claims)
+            .selectExpr("*", "receiver AS node")
+            .groupBy("node")
+            .agg(
+                F.expr(f"if({moves}, max(wanted) {own}, max(label) {own}) AS label"),
+                F.expr(f"max(voice) {own} AS voice"),
+            )
+        )
+        return _wishes(arcs, moved)
+
+    voice = f"ceil({_VOTE_UNITS} / sqrt(count - 1)) AS voice"
+    alone = arcs.rows.groupBy("sender").count()
+    start = alone.selectExpr("sender AS node", "sender AS label", "sender AS wanted", voice)
+    state = settle(start, free_step, FREE_STEPS, steps_per_pass=FREE_STEPS)
+    if state.totals["changed"]:
+        state = settle(state.frame, careful_step, steps_per_pass=2)
+    return state.frame
+
+
+def _wishes(arcs: SkewedRows, state: DataFrame) -> DataFrame:
+    """Each node's ``label`` and ``voice``, the label it ``wanted`` and what it would ``gain``."""
+    vote = f"ceil({_VOTE_UNITS} * least(weight, 1)) * voice"
+    return (
+        arcs.join(state.selectExpr("node AS sender", "label", "voice"))
+        .groupBy("receiver", "label")
+        .agg(F.expr(f"sum({vote}) AS votes"), F.expr("max(if(sender = receiver, voice, NULL)) own"))
+        .groupBy(F.expr("receiver AS node"))
+        .agg(
+            F.expr("max_by(label, own) AS label"),
+            F.expr("max(own) AS voice"),
+            F.expr("max(struct(votes, own, label)).label AS wanted"),
+            F.expr("max(votes) - max_by(votes, own) AS gain"),
+        )
+        .selectExpr("*", "gain > 0 AS changed")
+    )
+
+
 def spread_classes(graph: Graph, steps: int) -> DataFrame:
     """A ``score`` above 0 per ``ec_class`` for nodes without a class, after ``steps`` averagings.
 

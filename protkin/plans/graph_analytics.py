@@ -96,10 +96,10 @@ def betweenness_top10(spark: SparkSession, data_dir: DataDir, *, count: int = 10
 
 
 def sampled_betweenness(
-    spark: SparkSession, data_dir: DataDir, *, share: float = 0.25, seed: int = 0
+    spark: SparkSession, data_dir: DataDir, *, sources: int = 256, seed: int = 0
 ) -> DataFrame:
-    """Every stored protein's betweenness, estimated from a share of the sources, with its error."""
-    return centrality.sampled_betweenness(read_graph(spark, data_dir), share, seed)
+    """Every stored protein's betweenness and its error, from a fixed number of sampled sources."""
+    return centrality.sampled_betweenness(read_graph(spark, data_dir), sources, seed)
 
 
 def dense_cores(

@@ -10,7 +10,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -74,8 +74,8 @@ def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]
 class Saved:
     """An intermediate table made by :func:`save`, with the totals taken while writing it."""
 
-    frame: DataFrame
-    totals: dict[str, Any]
+    frame: DataFrame = field(compare=False)
+    totals: dict[str, Any] = field(compare=False)
     _folder: str
 
     @property
@@ -93,15 +93,16 @@ _temporary: ContextVar[list[Saved] | None] = ContextVar("temporary_tables", defa
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
+def temporary_tables() -> Iterator[list[Saved]]:
     """Discard the tables that are saved inside the block when it ends.
 
     Long-lived applications use this so that intermediate tables do not pile up until they exit.
+    The block is given the list of those tables, and may take out one that is to last.
     """
     tables: list[Saved] = []
     token = _temporary.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _temporary.reset(token)
         for table in tables:

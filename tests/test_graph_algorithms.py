@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 from random import Random
+from statistics import pstdev
 
 import pytest
 
@@ -17,6 +18,7 @@ from protkin.operators.graph import (
     pairs,
     paths,
 )
+from protkin.operators.graph.model import Graph
 from tests import brute_force
 from tests.support import frame_of, graph_of, setting, table_rows, tuples
 
@@ -88,6 +90,33 @@ def test_betweenness_matches_listing_all_shortest_paths(spark, monkeypatch, exce
     assert scores == pytest.approx({node: wanted[node] for node in scores})
 
 
+def test_betweenness_adds_up_over_blocks_of_sources_and_over_twins(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "PAIRS_PER_BLOCK", 900)
+    blocks, search = [], centrality.shortest_paths
+    monkeypatch.setattr(centrality, "shortest_paths", lambda *a: blocks.append(1) or search(*a))
+    arcs = TANGLE + [(f"T{n}", end) for n in range(4) for end in TANGLE[0]]
+    scores = dict(tuples(centrality.betweenness(graph_of(spark, arcs)), "protein_id", "score"))
+    wanted = brute_force.betweenness(arcs)
+    assert len(blocks) > 1 and scores == pytest.approx({node: wanted[node] for node in scores})
+
+
+def test_the_ten_billion_pairs_around_a_hub_are_not_stored(spark):
+    spokes = spark.range(200_000).selectExpr("string(id) AS protein_id", "id % 2 = 0 AS inward")
+    edges = spokes.selectExpr("if(inward, protein_id, 'H') src", "if(inward, 'H', protein_id) dst")
+    nodes = edges.selectExpr("explode(array(src, dst)) protein_id", "'' entry_name").distinct()
+    assert tuples(centrality.most_central(Graph(nodes, edges), 1)) == [(1, "H", "", 1e10)]
+
+
+def test_the_standard_error_describes_how_far_estimates_are_from_exact_scores(spark):
+    random = Random(8)
+    arcs = [(f"S{n}", f"M{m}") for n in range(900) for m in random.sample(range(40), 3)]
+    arcs += [(f"M{m}", f"T{t}") for m in range(40) for t in random.sample(range(60), 5)]
+    exact, found = brute_force.betweenness(arcs), centrality.sampled_betweenness
+    rows = tuples(found(graph_of(spark, arcs), sources=200).where("protein_id LIKE 'M%'"))
+    misses = [(score - exact[node]) / error for node, _, score, error in rows]
+    assert 0.6 < pstdev(misses, mu=0) < 1.5
+
+
 @pytest.mark.usefixtures("salted")
 def test_salting_the_hubs_does_not_change_what_is_reached(spark):
     graph = graph_of(spark, TANGLE)
@@ -142,6 +171,14 @@ def test_families_tied_by_a_hub_and_weak_edges_are_told_apart(spark):
     )
 
 
+def test_moving_goes_on_until_no_protein_would_gain_by_it(spark):
+    # Along this chain each link is weaker than the last, so a label advances one node per step.
+    chain = [f"N{n:02d}" for n in range(16)]
+    links = [(a, b, 0.6**n) for n, (a, b) in enumerate(pairwise(chain))]
+    found = communities.communities(graph_of(spark, links))
+    assert tuples(found) == [(node, "N00", 16) for node in chain]
+
+
 @pytest.mark.parametrize("data", ["given", "odd"])
 def test_communities_divide_the_nodes_and_keep_most_links_inside(results, data_dirs, data):
     rows = results("similarity_communities", data)
