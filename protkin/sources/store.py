@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -40,6 +40,7 @@ class _Table:
     folders: dict[str, int]
     key: str | None = None
     change_folders: dict[str, int] = field(default_factory=dict)
+    partitioned_by: str | None = None
 
 
 @dataclass
@@ -90,8 +91,10 @@ class Snapshot:
         layout = StructType.fromJson(json.loads(table.layout))
         for name, kind in more_columns.items():
             layout.add(name, kind)
-        paths = (f"{self._root}/{folder}" for folder in folders)
-        return self.spark.read.schema(layout).parquet(*paths)
+        paths, read = [f"{self._root}/{f}" for f in folders], self.spark.read.schema(layout).parquet
+        if table.partitioned_by:
+            return reduce(DataFrame.union, (read(path).select(*layout.names) for path in paths))
+        return read(*paths)
 
     def _changes(self, table: _Table) -> DataFrame:
         return self._scan(table, table.change_folders, _deleted="boolean", _order="long")
@@ -115,10 +118,12 @@ class Commit(Snapshot):
         written = concurrently(self.spark, *writes)
         return {name: measures["rows"] for name, measures in zip(tables, written, strict=True)}
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table, creating it if need be."""
+    def append(self, name: str, rows: DataFrame, partitioned_by: str | None = None) -> None:
+        """Add rows to the table. If it is new, a column can be named to divide its folders by."""
         if not self.has(name):
-            self.replace(name, rows)
+            folder, measures = self._write(name, rows, partitioned_by)
+            table = _Table(rows.schema.json(), {folder: measures["rows"]})
+            table.partitioned_by, self._version.tables[name] = partitioned_by, table
         elif (table := self._version.tables[name]).change_folders:
             self.upsert(name, rows, table.key)
         else:
@@ -165,17 +170,21 @@ class Commit(Snapshot):
         self._add(name, changes.withColumn("_order", F.lit(len(folders)).cast("long")), folders)
 
     def _add(self, name: str, rows: DataFrame, folders: dict[str, int]) -> None:
-        folder, measures = self._write(name, rows)
+        folder, measures = self._write(name, rows, self._version.tables[name].partitioned_by)
         if measures["rows"]:
             folders[folder] = measures["rows"]
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self._version.number:08d}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, **totals: Column) -> tuple[str, dict[str, Any]]:
+    def _write(
+        self, name: str, rows: DataFrame, partitioned_by: str | None = None, **totals: Column
+    ) -> tuple[str, dict[str, Any]]:
         folder = self._new_folder(name)
+        if partitioned_by:
+            rows = rows.hint("rebalance", partitioned_by)
         observed, observation = measured(rows, **totals)
-        observed.write.parquet(f"{self._root}/{folder}")
+        observed.write.parquet(f"{self._root}/{folder}", partitionBy=partitioned_by)
         return folder, observation.get
 
 

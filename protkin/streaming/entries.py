@@ -12,6 +12,7 @@ from protkin.concurrency import concurrently
 from protkin.functions.domains import domain_list
 from protkin.operators.donor_index import DonorIndex
 from protkin.operators.proteins import latest_deliveries
+from protkin.scratch import materialize, save
 from protkin.sources.store import Commit, TableStore
 from protkin.streaming.runner import StreamJob
 
@@ -19,6 +20,7 @@ LATEST_ENTRIES = "latest_entries"
 QUARANTINED_DELIVERIES = "quarantined_deliveries"
 ANNOTATED_DELIVERIES = "annotated_deliveries"
 DAILY_INTAKE = "daily_intake"
+DAILY_ACCESSIONS = "daily_accessions"
 
 # A delivery is late if it arrives more than this long after it was published.
 LATE_AFTER = timedelta(hours=1)
@@ -63,34 +65,41 @@ def annotate_arrivals(feed: DataFrame, donors: DonorIndex, store: TableStore) ->
 def daily_intake(feed: DataFrame, store: TableStore) -> StreamJob:
     """Keep counts per UTC day of publication: deliveries, distinct proteins and their defects.
 
-    Exact counts that accept any lateness allow no watermark, so Spark's state holds one small key
-    per day and accession. For a large feed, choose the RocksDB state store.
+    The stream itself has no state. The accessions seen so far are a stored table with a folder
+    per day, of which a batch reads only the days that it brings, however late they come.
     """
     # Counting days since 1970 is independent of the session's time zone.
     day = F.floor(F.unix_seconds("published_at") / _SECONDS_PER_DAY).cast("int")
     delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-    dated = feed.withColumn("publish_day", F.date_from_unix_date(day))
-    deliveries = dated.select(
-        "publish_day",
-        F.lit(True).alias("deliveries"),
-        F.lit(False).alias("proteins"),
-        F.isnull("ec_number").alias("unannotated"),
-        (F.size(domain_list("interpro")) == 0).alias("without_domains"),
-        (delay > LATE_AFTER // timedelta(microseconds=1)).alias("late"),
-    )
-    first_sightings = (
-        dated.select("publish_day", "accession")
-        .where("accession IS NOT NULL")
-        .dropDuplicates()
-        .selectExpr("publish_day", "true AS proteins")
-    )
-    counts = (
-        deliveries.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("publish_day")
-        .agg(*(F.count_if(name).alias(name) for name in deliveries.drop("publish_day").columns))
-    )
-
-    def upsert_days(changed_days: DataFrame, commit: Commit) -> None:
-        commit.upsert(DAILY_INTAKE, changed_days, "publish_day")
+    defects = {
+        "unannotated": F.isnull("ec_number"),
+        "without_domains": F.size(domain_list("interpro")) == 0,
+        "late": delay > LATE_AFTER // timedelta(microseconds=1),
+    }
+    key = ["publish_day", "accession"]
+    dated = feed.withColumns({"publish_day": F.date_from_unix_date(day), **defects})
+
+    def count(batch: DataFrame, commit: Commit) -> None:
+        arrived = save(batch, days=F.collect_set("publish_day"))
+        of_these_days = F.col("publish_day").isin(arrived.totals["days"])
+        unseen = arrived.frame.select(*key).where("accession IS NOT NULL").distinct()
+        if commit.has(DAILY_ACCESSIONS):
+            seen = commit.read(DAILY_ACCESSIONS).where(of_these_days)
+            unseen = materialize(unseen.join(seen, key, "anti"))
+        flags = (f"bigint({name}) AS {name}" for name in defects)
+        counts = arrived.frame.selectExpr("publish_day", "1L deliveries", "0L proteins", *flags)
+        if commit.has(DAILY_INTAKE):
+            counts = counts.union(commit.read(DAILY_INTAKE).where(of_these_days))
+        firsts = unseen.selectExpr("publish_day", "1L AS proteins")
+        totals = (
+            counts.unionByName(firsts, allowMissingColumns=True)
+            .groupBy("publish_day")
+            .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in counts.columns[1:]))
+        )
+        concurrently(
+            store.spark,
+            lambda: commit.append(DAILY_ACCESSIONS, unseen, partitioned_by="publish_day"),
+            lambda: commit.upsert(DAILY_INTAKE, totals, "publish_day"),
+        )
 
-    return StreamJob("daily_intake", counts, store, upsert_days)
+    return StreamJob("daily_intake", dated.select(*key, *defects), store, count)

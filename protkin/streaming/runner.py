@@ -61,7 +61,6 @@ class StreamJob:
         """Start or resume the stream with a trigger such as ``processingTime='1 minute'``."""
         return (
             self.rows.writeStream.foreachBatch(self._commit_once)
-            .outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
@@ -74,8 +73,6 @@ class StreamJob:
     def _commit_once(self, batch: DataFrame, number: int) -> None:
         progress = f"{self.name}.last_batch"
         if number <= self.store.snapshot().notes.get(progress, -1):
-            # Stateful operators commit their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         with temporary_tables(), self.store.commit() as commit:
             self.apply_batch(batch, commit)

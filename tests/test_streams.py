@@ -1,5 +1,7 @@
 """A stream's result depends neither on arrival order nor on batch boundaries nor on restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,12 +9,16 @@ from protkin import filesystem
 from protkin.operators import donor_index
 from protkin.plans import streams, streams_sql
 from protkin.schemas import TABLES
+from protkin.streaming import entries
 from tests.support import (
     assert_same_rows,
+    at,
+    frame_of,
     spark_rows,
     sql_connection,
     sql_rows,
     table_rows,
+    tuples,
     write_tables,
 )
 
@@ -61,6 +67,21 @@ def test_stops_just_before_and_after_a_commit_lose_and_repeat_nothing(
     assert [number for name, number in notes.items() if name.endswith("last_batch")] == [3]
 
 
+def test_daily_counts_keep_no_stream_state_and_read_only_a_batchs_days(spark, store):
+    def deliver(*versions):
+        rows = [{"published_at": at(24 * day), "accession": own} for day, own in versions]
+        job = entries.daily_intake(frame_of(spark, "entry_feed", rows), store)
+        with store.commit() as commit:
+            job.apply_batch(job.rows, commit)
+
+    deliver((0, "A"), (1, "A"))
+    # The second day's file is spoiled on purpose: a batch about the first must not open it.
+    for file in Path(store.root).rglob("publish_day=2025-03-02/*.parquet"):
+        file.write_bytes(b"spoiled")
+    deliver((0, "A"), (0, "B"))
+    assert tuples(store.read(entries.DAILY_INTAKE), "deliveries", "proteins") == [(1, 1), (3, 2)]
+
+
 def test_a_batch_too_large_to_broadcast_is_annotated_alike(spark, backwards, monkeypatch):
     monkeypatch.setattr(donor_index, "MAX_BROADCAST_BYTES", 0)
     rows = streams.stream_annotate_arrivals(spark, backwards, batches=1)
