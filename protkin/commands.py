@@ -11,10 +11,16 @@ from protkin.jobs import class_model, graph_build, graph_upkeep, ingest
 from protkin.jobs.graph_build import GraphOptions
 from protkin.jobs.reports import Report
 from protkin.operators.donor_index import DonorIndex
+from protkin.operators.graph.mutations import EDITABLE_PROPERTIES
 from protkin.operators.minhash import Banding
 from protkin.operators.neighbors import CLOSE_THRESHOLD, NEIGHBOR_THRESHOLD
 from protkin.operators.similarity import Threshold
-from protkin.plans.binding import output_store, read_entries, read_graph
+from protkin.plans.binding import (
+    output_store,
+    read_entries,
+    read_graph_to_change,
+    read_nodes_to_change,
+)
 from protkin.sources import delimited, flat_files, search_pages
 from protkin.sources.store import TableStore
 from protkin.sources.tables import read_parquet
@@ -119,7 +125,34 @@ def merge_loads(spark: SparkSession, *, input_path: str, data: list[str], output
     """Merge a table of protein pairs into the graph in the data folders, wholly or not at all."""
     loads = read_parquet(spark, input_path, "pair_loads")
     with TableStore(spark, output).commit() as commit:
-        return graph_upkeep.merge_loads(read_graph(spark, data), loads, commit)
+        return graph_upkeep.merge_loads(read_graph_to_change(spark, data), loads, commit)
+
+
+def update_protein(
+    spark: SparkSession,
+    *,
+    protein: str,
+    data: list[str],
+    output: str,
+    protein_names: str | None = None,
+    gene_names: str | None = None,
+    seq_length: str | None = None,
+    aa_sequence: str | None = None,
+    ec_number: str | None = None,
+    domains: list[str] | None = None,
+    num_domains: int | None = None,
+) -> Report:
+    """Overwrite the seven editable properties of one protein; those left out become null."""
+    new = (protein_names, gene_names, seq_length, aa_sequence, ec_number, domains, num_domains)
+    nodes, values = read_nodes_to_change(spark, data), dict(zip(EDITABLE_PROPERTIES, new))
+    with TableStore(spark, output).commit() as commit:
+        return graph_upkeep.update_protein(nodes, protein, values, commit)
+
+
+def delete_protein(spark: SparkSession, *, protein: str, data: list[str], output: str) -> Report:
+    """Delete one protein of the graph in the data folders together with its edges."""
+    with TableStore(spark, output).commit() as commit:
+        return graph_upkeep.delete_protein(read_graph_to_change(spark, data), protein, commit)
 
 
 def predict_classes(
@@ -171,7 +204,7 @@ def _stream_job(job: StreamName, rows: DataFrame, store: TableStore, data: list[
     if job == "annotate-arrivals":
         donors = DonorIndex(read_entries(store.spark, data), Threshold(NEIGHBOR_THRESHOLD))
         return entry_streams.annotate_arrivals(rows, donors, store)
-    graph_streams.open_graph(read_graph(store.spark, [store.root, *data]), store)
+    graph_streams.open_graph(read_graph_to_change(store.spark, [store.root, *data]), store)
     change = graph_streams.merge_loads if job == "merge-loads" else graph_streams.apply_edits
     return change(rows, store)
 
@@ -189,6 +222,8 @@ COMMANDS = (
     load_export,
     collect_pages,
     merge_loads,
+    update_protein,
+    delete_protein,
     predict_classes,
     stream,
     show,

@@ -2,16 +2,22 @@
 
 Each writes into an open commit, so several can be combined and still apply wholly or not at all.
 What a merge did to each row goes into a table of outcomes, not into the graph: running a job
-again leaves the nodes and edges exactly as they are.
+again leaves the nodes and edges exactly as they are. A table that comes from the store it goes to
+is not rewritten; only the changed rows are. Nodes keep their version marks throughout, so jobs
+and streams can take turns.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protkin.concurrency import concurrently
 from protkin.jobs.graph_build import GraphOptions
 from protkin.jobs.reports import Report, report
-from protkin.operators.graph import mutations
+from protkin.operators.graph import annotating, history, mutations
 from protkin.operators.graph.model import Graph
 from protkin.operators.proteins import compositions_of
 from protkin.schemas import EDGES, NODE_COLUMNS, NODES
@@ -23,24 +29,42 @@ NODE_OUTCOMES = "node_outcomes"
 EDGE_OUTCOMES = "edge_outcomes"
 INVALID_LOADS = "invalid_loads"
 BULK_FILES = "bulk_files"
+ANNOTATED_NODES = "annotated_nodes"
 
 _CREATED = "count_if(outcome = 'created')"
 
 
+def _holds(commit: Commit, name: str, stored: DataFrame, columns: list[str]) -> bool:
+    """Whether ``stored`` is just the store's own table, and that has these columns."""
+    return (
+        commit.has(name)
+        and stored.columns == columns == commit.read(name).columns
+        and stored.sameSemantics(commit.read(name).select(*columns))
+    )
+
+
+def _put_nodes(stored: DataFrame, changed: DataFrame, commit: Commit) -> int:
+    """Store the nodes with the ``changed`` ones in their place; gives their number."""
+    changed = mutations.with_marks(changed)
+    if not _holds(commit, NODES, stored, changed.columns):
+        return commit.replace(NODES, mutations.upsert_nodes(stored, changed))["rows"]
+    commit.upsert(NODES, changed, "protein_id")
+    return commit.read(NODES).count()
+
+
 def merge_nodes(stored: DataFrame, incoming: DataFrame, commit: Commit) -> Report:
-    """Create the ``incoming`` nodes or overwrite the stored ones of their ids."""
-    incoming = materialize(incoming)
-    bookkeeping = incoming.drop(*NODE_COLUMNS[1:])
-    judged = mutations.with_outcomes(bookkeeping, stored, ["protein_id"], "overwritten")
+    """Create the ``incoming`` nodes, or overwrite the stored ones unless they took a later load."""
+    merged = materialize(mutations.merged_nodes(stored, materialize(incoming)))
+    judged = merged.select("protein_id", "last_load_id", "outcome")
     outcomes, nodes = concurrently(
         commit.spark,
         lambda: commit.replace(NODE_OUTCOMES, judged, created=F.expr(_CREATED)),
-        lambda: commit.replace(NODES, mutations.upsert_nodes(stored, incoming)),
+        lambda: _put_nodes(stored, merged, commit),
     )
     return report(
         commit,
         "merge_nodes",
-        nodes=nodes["rows"],
+        nodes=nodes,
         created=outcomes["created"],
         overwritten=outcomes["rows"] - outcomes["created"],
     )
@@ -54,11 +78,16 @@ def merge_edges(stored: DataFrame, incoming: DataFrame, commit: Commit) -> Repor
         created=F.expr(_CREATED),
     )
     created = commit.read(EDGE_OUTCOMES).where("outcome = 'created'")
-    edges = commit.replace(EDGES, stored.unionByName(mutations.number_edges(created, stored)))
+    added = mutations.number_edges(created, stored)
+    if _holds(commit, EDGES, stored, added.columns):
+        commit.append(EDGES, added)
+        edges = commit.read(EDGES).count()
+    else:
+        edges = commit.replace(EDGES, stored.unionByName(added))["rows"]
     return report(
         commit,
         "merge_edges",
-        edges=edges["rows"],
+        edges=edges,
         created=outcomes["created"],
         matched=outcomes["rows"] - outcomes["created"],
     )
@@ -92,19 +121,84 @@ def load_release(graph: Graph, entries: DataFrame, commit: Commit, options: Grap
 
 
 def update_nodes(nodes: DataFrame, edits: DataFrame, commit: Commit) -> Report:
-    """Apply each node's last update."""
-    written = commit.replace(
-        NODES, mutations.update_nodes(nodes, edits), updated=F.count("last_edit_id")
-    )
-    return report(commit, "update_nodes", nodes=written["rows"], updated=written["updated"])
+    """Apply each node's last update, unless the node has taken a later one."""
+    updated = save(mutations.updated_nodes(nodes, edits))
+    count = _put_nodes(nodes, updated.frame, commit)
+    return report(commit, "update_nodes", nodes=count, updated=updated.rows)
+
+
+def update_protein(
+    nodes: DataFrame, protein_id: str, values: Mapping[str, Any], commit: Commit
+) -> Report:
+    """Give one protein new values for its editable properties. An unknown id changes nothing."""
+    updated = save(mutations.edited_node(nodes, protein_id, values))
+    count = _put_nodes(nodes, updated.frame, commit)
+    return report(commit, "update_protein", nodes=count, updated=updated.rows)
 
 
 def delete_nodes(graph: Graph, edits: DataFrame, commit: Commit) -> Report:
     """Remove the nodes that an edit deletes, and every edge that touches them."""
-    deleted = save(mutations.deleted_ids(graph.nodes, edits))
-    remaining = mutations.delete_nodes(graph, deleted.frame)
-    kept = commit.replace_all({NODES: remaining.nodes, EDGES: remaining.edges})
-    return report(commit, "delete_nodes", deleted=deleted.rows, **kept)
+    ids = mutations.deleted_ids(graph.nodes, edits)
+    return report(commit, "delete_nodes", **_delete(graph, ids, commit))
+
+
+def delete_protein(graph: Graph, protein_id: str, commit: Commit) -> Report:
+    """Remove one protein and every edge that touches it. An unknown id changes nothing."""
+    ids = graph.nodes.select("protein_id").where(F.col("protein_id") == protein_id)
+    return report(commit, "delete_protein", **_delete(graph, ids, commit))
+
+
+def _delete(graph: Graph, ids: DataFrame, commit: Commit) -> Report:
+    deleted, tables = save(ids), dict(zip((NODES, EDGES), graph, strict=True))
+    if all(_holds(commit, name, rows, rows.columns) for name, rows in tables.items()):
+        commit.delete(EDGES, mutations.touching_edges(graph.edges, deleted.frame))
+        commit.delete(NODES, deleted.frame)
+        kept = {name: commit.read(name).count() for name in tables}
+    else:
+        remaining = mutations.delete_nodes(graph, deleted.frame)
+        kept = commit.replace_all({NODES: remaining.nodes, EDGES: remaining.edges})
+    return {"deleted": deleted.rows, **kept}
+
+
+def replay_history(graph: Graph, loads: DataFrame, edits: DataFrame, commit: Commit) -> Report:
+    """Store the graph as loads, updates and deletions leave it when applied in time order."""
+    final = history.replay_history(graph, loads, edits)
+    invalid, written = concurrently(
+        commit.spark,
+        lambda: set_invalid_loads_aside(loads, commit),
+        lambda: commit.replace_all({NODES: final.nodes, EDGES: final.edges}),
+    )
+    return report(commit, "replay_history", **invalid, **written)
+
+
+def annotate_nodes(
+    graph: Graph, floors: Sequence[float], n_neighbors: int, commit: Commit
+) -> Report:
+    """Publish every node's annotation from its stored edges, once for each donor floor.
+
+    The nodes and edges themselves stay as they are, whatever the floor.
+    """
+    floors = sorted(set(map(float, floors)))
+    counted = {"pairs": "protein_id < donor_id", "labelled_links": "ec_number IS NOT NULL"}
+    links = save(
+        annotating.neighbor_links(graph.edges, graph.nodes),
+        **{
+            name: F.array(*(F.count_if(F.expr(test) & (F.col("similarity") >= f)) for f in floors))
+            for name, test in counted.items()
+        },
+    )
+    per_floor = (
+        annotating.annotate_from_links(links.frame, graph.nodes, n_neighbors, floor).select(
+            F.lit(floor).alias("min_similarity"), "*"
+        )
+        for floor in floors
+    )
+    annotated = (F.count_if(F.expr("donors > 0") & (F.col("min_similarity") == f)) for f in floors)
+    written = commit.replace(
+        ANNOTATED_NODES, reduce(DataFrame.union, per_floor), annotated=F.array(*annotated)
+    )
+    figures = {name: links.totals[name] for name in counted} | {"annotated": written["annotated"]}
+    return report(commit, "annotate_nodes", floors=floors, **figures)
 
 
 def compact_edges(edges: DataFrame, commit: Commit) -> Report:

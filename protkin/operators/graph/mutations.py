@@ -4,12 +4,16 @@ Each function returns new rows and leaves its inputs alone. Applying the same ch
 the same graph as applying it once.
 """
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from protkin.operators.graph.model import Graph
 from protkin.operators.ranking import latest_per_key
-from protkin.schemas import EDGE_COLUMNS, NODE_COLUMNS
+from protkin.operators.skew import shuffle_partitions
+from protkin.schemas import EDGE_COLUMNS, NODE_COLUMNS, NODES, TABLES, VERSION_MARKS
 
 # The same two proteins with another score make another, parallel edge.
 EDGE_IDENTITY = ["src", "dst", "similarity"]
@@ -25,8 +29,18 @@ EDITABLE_PROPERTIES = (
     "num_domains",
 )
 
-# New edges are numbered in this many independent series, so few have to be sorted by their text.
-_EDGE_ID_SERIES = 1 << 32
+# New edges are numbered in this many independent series for each shuffle partition.
+_SERIES_PER_PARTITION = 4
+
+# Whether a node's struct `update` was made no earlier than the edit that the node last took.
+IS_CURRENT_UPDATE = """update IS NOT NULL AND struct(update.edited_at, update.edit_id)
+    >= struct(last_edited_at AS edited_at, last_edit_id AS edit_id)"""
+
+
+def with_marks(nodes: DataFrame) -> DataFrame:
+    """The nodes' properties and version marks; marks that they lack are null."""
+    lacking = (f"{kind}(NULL) {m}" for m, kind in VERSION_MARKS.items() if m not in nodes.columns)
+    return nodes.selectExpr("*", *lacking).select(*NODE_COLUMNS, *VERSION_MARKS)
 
 
 def _load_problem() -> Column:
@@ -37,6 +51,11 @@ def _load_problem() -> Column:
     )
 
 
+def valid_loads(loads: DataFrame) -> DataFrame:
+    """The loads that name two proteins and a similarity."""
+    return loads.where(_load_problem().isNull())
+
+
 def invalid_loads(loads: DataFrame) -> DataFrame:
     """Each load that cannot be applied, once, with the ``reason``."""
     judged = loads.withColumn("reason", _load_problem())
@@ -49,7 +68,7 @@ def loaded_nodes(loads: DataFrame) -> DataFrame:
     Loads apply in the order of their ids, and within a load the source before the target.
     """
     sides = (
-        loads.where(_load_problem().isNull())
+        valid_loads(loads)
         .selectExpr("load_id", "posexplode(array(protein1, protein2)) AS (side, node)")
         .selectExpr("node.*", "load_id AS last_load_id", "side")
     )
@@ -59,7 +78,7 @@ def loaded_nodes(loads: DataFrame) -> DataFrame:
 def loaded_edges(loads: DataFrame) -> DataFrame:
     """The distinct edges that valid loads ask for."""
     return (
-        loads.where(_load_problem().isNull())
+        valid_loads(loads)
         .selectExpr("protein1.protein_id AS src", "protein2.protein_id AS dst", "similarity")
         .distinct()
     )
@@ -68,7 +87,22 @@ def loaded_edges(loads: DataFrame) -> DataFrame:
 def upsert_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored nodes with ``incoming`` ones, one per id, added or wholly put in their place."""
     kept = stored.join(incoming, "protein_id", "anti")
-    return kept.select(*NODE_COLUMNS).union(incoming.select(*NODE_COLUMNS))
+    return with_marks(kept).union(with_marks(incoming))
+
+
+def merged_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` nodes, one per id, as they are to be stored, with their ``outcome``.
+
+    A node keeps its marks, and one that has taken a later load than the incoming one is left out.
+    """
+    known = with_marks(stored).select("protein_id", F.struct(*VERSION_MARKS).alias("known"))
+    marks = (f"coalesce({mark}, known.{mark}) AS {mark}" for mark in VERSION_MARKS)
+    return (
+        with_marks(incoming)
+        .join(known.join(incoming, "protein_id", "semi"), "protein_id", "left")
+        .where("nvl(last_load_id >= known.last_load_id, true)")
+        .selectExpr(*NODE_COLUMNS, *marks, "nvl2(known, 'overwritten', 'created') AS outcome")
+    )
 
 
 def with_outcomes(incoming: DataFrame, stored: DataFrame, key: list[str], known: str) -> DataFrame:
@@ -88,14 +122,16 @@ def unstored_edges(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def number_edges(edges: DataFrame, after: DataFrame | None = None) -> DataFrame:
     """Give distinct new edges an ``edge_id`` greater than all in the edge table ``after``.
 
-    Ids are unique and the same in every run, but not consecutive: edges are counted within
-    hashed series, so that no task has to see them all.
+    Ids are unique, and the same in every run with as many shuffle partitions, but not consecutive:
+    edges are counted within hashed series, so that no task has to see them all or all of a hub's.
+    The same sort leaves each file in a few runs ordered by ``src``, so a lookup skips most of it.
     """
     last_id = F.lit(0) if after is None else after.selectExpr("coalesce(max(edge_id), 0)").scalar()
+    series = shuffle_partitions(edges) * _SERIES_PER_PARTITION
     place = F.row_number().over(Window.partitionBy("series").orderBy(*EDGE_IDENTITY))
     return (
-        edges.withColumn("series", F.pmod(F.xxhash64(*EDGE_IDENTITY), _EDGE_ID_SERIES))
-        .withColumn("number", (place - 1).cast("long") * _EDGE_ID_SERIES + F.col("series") + 1)
+        edges.withColumn("series", F.pmod(F.xxhash64(*EDGE_IDENTITY), series))
+        .withColumn("number", (place - 1).cast("long") * series + F.col("series") + 1)
         .withColumn("edge_id", F.col("number") + last_id)
         .select(*EDGE_COLUMNS)
     )
@@ -124,15 +160,38 @@ def net_edits(edits: DataFrame) -> DataFrame:
 
 
 def apply_updates(nodes: DataFrame) -> DataFrame:
-    """Apply each node's struct ``update``, if not null, and record it as the node's last edit."""
-    values = {name: f"if(update IS NULL, {name}, update.{name})" for name in EDITABLE_PROPERTIES}
-    values |= {"last_edit_id": "update.edit_id", "last_edited_at": "update.edited_at"}
-    return nodes.withColumns({name: F.expr(value) for name, value in values.items()}).drop("update")
+    """Apply and record each marked node's struct ``update``, unless it is null or out of date."""
+    sources = {name: name for name in EDITABLE_PROPERTIES}
+    sources |= {"last_edit_id": "edit_id", "last_edited_at": "edited_at"}
+    values = {name: F.expr(f"if(current, update.{new}, {name})") for name, new in sources.items()}
+    judged = nodes.withColumn("current", F.expr(IS_CURRENT_UPDATE))
+    return judged.withColumns(values).drop("update", "current")
 
 
 def update_nodes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
     """All nodes after their winning update. Updates of unknown proteins create nothing."""
-    return apply_updates(nodes.join(net_edits(edits).drop("deleted"), "protein_id", "left"))
+    updates = net_edits(edits).drop("deleted")
+    return apply_updates(with_marks(nodes).join(updates, "protein_id", "left"))
+
+
+def updated_nodes(nodes: DataFrame, edits: DataFrame) -> DataFrame:
+    """Those of :func:`update_nodes` that took an update."""
+    asked = with_marks(nodes).join(net_edits(edits).drop("deleted"), "protein_id")
+    return apply_updates(asked.where(IS_CURRENT_UPDATE))
+
+
+def edited_node(nodes: DataFrame, protein_id: str, values: Mapping[str, Any]) -> DataFrame:
+    """The node of this id, if there is one, with new ``values`` for all editable properties."""
+    if values.keys() != set(EDITABLE_PROPERTIES):
+        raise ValueError(f"an update sets exactly these properties: {EDITABLE_PROPERTIES}")
+    typed = {name: F.lit(new).cast(TABLES[NODES][name].dataType) for name, new in values.items()}
+    return with_marks(nodes).where(F.col("protein_id") == protein_id).withColumns(typed)
+
+
+def touching_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The distinct ``edge_id`` of the edges with an end among the ``protein_id`` of ``ids``."""
+    ends = edges.selectExpr("edge_id", "explode(array(src, dst)) AS protein_id")
+    return ends.join(ids, "protein_id", "semi").select("edge_id").distinct()
 
 
 def deleted_ids(nodes: DataFrame, edits: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from protkin.operators.similarity import Index, Search, Threshold
 NEIGHBOR_THRESHOLD = 0.2
 STRONG_THRESHOLD = 0.5
 CLOSE_THRESHOLD = 0.7
+# The similarity that a neighbour must at least have to pass its label on.
+DONOR_FLOOR = 0.1
 
 # An aggregate for :meth:`Neighbors.set_pairs`, and the protein pairs that such a row stands for.
 PROTEIN_COUNT = "count(1) AS proteins"

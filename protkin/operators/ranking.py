@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+# A window over a block of distinct keys holds at most two to this power of rows.
+_BLOCK_BITS = 22
+
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
@@ -24,6 +27,26 @@ def first_overall(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(place.alias("place"), *rows.columns)
 
 
+def greatest_so_far(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each distinct long ``key`` with the greatest ``value`` of all rows up to that key."""
+    own = rows.groupBy(F.col(key).alias("key")).agg(F.max(value).alias("value"))
+    return _with_earlier(own, 64).selectExpr("key", "greatest(value, earlier)").toDF(key, value)
+
+
+def _with_earlier(rows: DataFrame, key_bits: int) -> DataFrame:
+    """Add the greatest value of all smaller keys: within a block of keys, and then over blocks."""
+    last_level = key_bits <= _BLOCK_BITS
+    blocked = rows.withColumn("block", F.lit(0) if last_level else F.shiftright("key", _BLOCK_BITS))
+    before = Window.partitionBy("block").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    within = blocked.withColumn("earlier", F.max("value").over(before))
+    if last_level:
+        return within.drop("block")
+    blocks = blocked.groupBy("block").agg(F.max("value")).toDF("key", "value")
+    carried = _with_earlier(blocks, key_bits - _BLOCK_BITS).selectExpr("key block", "earlier carry")
+    joined = within.join(carried, "block")
+    return joined.selectExpr("key", "value", "greatest(earlier, carry) AS earlier")
+
+
 def latest_per_key(rows: DataFrame, key: str, version: Order, **totals: Column) -> DataFrame:
     """For each key, the whole row that is greatest in the ``version`` columns.
 

@@ -2,11 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from protkin.jobs import graph_build
+from protkin.jobs import graph_build, graph_upkeep
 from protkin.operators import annotation, changes
 from protkin.operators.compositions import group_by_composition
-from protkin.operators.minhash import DEFAULT_BANDS
-from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, find_neighbors
+from protkin.operators.minhash import Banding
+from protkin.operators.neighbors import (
+    DONOR_FLOOR,
+    NEIGHBOR_THRESHOLD,
+    STRONG_THRESHOLD,
+    find_neighbors,
+)
 from protkin.operators.proteins import as_proteins
 from protkin.operators.similarity import Threshold
 from protkin.plans.binding import (
@@ -15,6 +20,7 @@ from protkin.plans.binding import (
     neighbors_across_feed,
     output_store,
     read_entries,
+    read_graph,
     requested_proteins,
 )
 from protkin.sources.tables import DataDir
@@ -48,6 +54,21 @@ def annotated_protein_table(
     return store.read(graph_build.ANNOTATED_PROTEINS)
 
 
+def annotate_stored_graph(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    min_similarity: float | None = None,
+    n_neighbors: int = 1,
+    output: str | None = None,
+) -> DataFrame:
+    """Annotate the stored proteins from the stored edges, for one donor floor or the usual two."""
+    floors = [DONOR_FLOOR, STRONG_THRESHOLD] if min_similarity is None else [min_similarity]
+    with output_store(spark, output).commit() as commit:
+        graph_upkeep.annotate_nodes(read_graph(spark, data_dir), floors, n_neighbors, commit)
+    return commit.read(graph_upkeep.ANNOTATED_NODES)
+
+
 def annotation_spot_check(
     spark: SparkSession,
     data_dir: DataDir,
@@ -110,9 +131,13 @@ def approx_nearest_annotation(
     data_dir: DataDir,
     *,
     threshold: float = NEIGHBOR_THRESHOLD,
-    bands: int = DEFAULT_BANDS,
+    bands: int | None = None,
 ) -> DataFrame:
-    """Unlabelled proteins with the label of a nearest or nearly nearest donor, found by MinHash."""
+    """Unlabelled proteins with the label of a nearest or nearly nearest donor, found by MinHash.
+
+    By default there are enough bands to find 95% of the donors that only just pass the threshold.
+    """
+    bands = bands or Banding.for_threshold(threshold).bands
     neighbors = approximate_neighbors(read_entries(spark, data_dir), threshold, bands)
     return annotation.new_annotations(neighbors)
 

@@ -1,6 +1,6 @@
 """The results of :mod:`protkin.plans.annotation`, stated in SQL for DuckDB."""
 
-from protkin.plans.shared_sql import AFTER_FEED, NEIGHBORS, REQUESTED, branches
+from protkin.plans.shared_sql import AFTER_FEED, INNER_EDGES, NEIGHBORS, REQUESTED, branches
 
 _LABELLED_PAIRS = """
 labelled_pairs AS (
@@ -79,3 +79,25 @@ SELECT id AS protein_id, final_label AS old_ec_number,
     coalesce(new_proteins.ec_number, new_annotation) AS new_ec_number, in_feed
 FROM new_proteins LEFT JOIN new_annotations USING (id) LEFT JOIN annotated USING (id)
 WHERE old_ec_number IS DISTINCT FROM new_ec_number"""
+
+ANNOTATE_STORED_GRAPH = f"""
+WITH {INNER_EDGES},
+floors AS (SELECT unnest([0.1, 0.5])::DOUBLE AS min_similarity),
+links AS (
+    SELECT id, other, max(similarity) AS similarity
+    FROM (
+        SELECT src AS id, dst AS other, similarity FROM inner_edges
+        UNION ALL SELECT dst, src, similarity FROM inner_edges)
+    WHERE id <> other GROUP BY id, other),
+best AS (
+    SELECT min_similarity, id AS protein_id, count(*) OVER own AS donors, other, similarity,
+        ec_number AS annotation
+    FROM links JOIN graph_nodes n ON other = n.protein_id
+        JOIN floors ON similarity >= min_similarity
+    WHERE ec_number IS NOT NULL
+    WINDOW own AS (PARTITION BY min_similarity, id)
+    QUALIFY row_number() OVER (own ORDER BY similarity DESC, other) = 1)
+SELECT min_similarity, protein_id, ec_number AS own_ec_number, coalesce(donors, 0) AS donors,
+    other AS donor_id, similarity AS donor_similarity, annotation,
+    coalesce(ec_number, annotation) AS final_ec_number
+FROM (FROM graph_nodes, floors) LEFT JOIN best USING (min_similarity, protein_id)"""

@@ -9,7 +9,7 @@ from protkin.operators.minhash import Banding
 from protkin.operators.neighbors import Neighbors, find_neighbors
 from protkin.operators.proteins import compositions_of
 from protkin.operators.similarity import Threshold
-from protkin.schemas import EDGES, NODES
+from protkin.schemas import EDGES, NODES, VERSION_MARKS
 from protkin.scratch import new_folder
 from protkin.sources.store import TableStore
 from protkin.sources.tables import DataDir, read_table
@@ -32,6 +32,16 @@ def read_graph(spark: SparkSession, data_dir: DataDir) -> Graph:
     return Graph(read_table(spark, data_dir, NODES), read_table(spark, data_dir, EDGES))
 
 
+def read_nodes_to_change(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The stored nodes with their version marks, which every change must carry along."""
+    return read_table(spark, data_dir, NODES, *VERSION_MARKS)
+
+
+def read_graph_to_change(spark: SparkSession, data_dir: DataDir) -> Graph:
+    """The stored graph with the version marks of its nodes."""
+    return Graph(read_nodes_to_change(spark, data_dir), read_table(spark, data_dir, EDGES))
+
+
 def requested_proteins(spark: SparkSession, data_dir: DataDir, protein: str | None) -> DataFrame:
     """The given ``protein_id``, or else all distinct ones that the lookup requests ask about."""
     if protein is not None:

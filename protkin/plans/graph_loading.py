@@ -1,5 +1,8 @@
 """Building the graph and keeping the stored one up to date."""
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from protkin.concurrency import concurrently
@@ -7,27 +10,44 @@ from protkin.jobs import graph_build, graph_upkeep
 from protkin.jobs.graph_build import GraphOptions
 from protkin.operators.graph import mutations
 from protkin.operators.graph.building import pairs_side_by_side
-from protkin.operators.graph.model import with_degrees
+from protkin.operators.graph.model import Graph, with_degrees
 from protkin.operators.minhash import DEFAULT_BANDS, Banding
-from protkin.operators.neighbors import NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
+from protkin.operators.neighbors import DONOR_FLOOR, NEIGHBOR_THRESHOLD, STRONG_THRESHOLD
 from protkin.operators.similarity import Threshold
-from protkin.plans.binding import output_store, read_entries, read_graph
-from protkin.schemas import EDGES, NODES
+from protkin.plans.binding import (
+    output_store,
+    read_entries,
+    read_graph,
+    read_graph_to_change,
+    read_nodes_to_change,
+)
+from protkin.schemas import EDGES, NODE_COLUMNS, NODES
 from protkin.sources import bulk_files, delimited
 from protkin.sources.store import Snapshot
 from protkin.sources.tables import DataDir, read_table
 
+EXAMPLE_UPDATE = {
+    "protein_names": "Tavorin kinase 2",
+    "gene_names": None,
+    "seq_length": "8",
+    "aa_sequence": "MWCHKMYA",
+    "ec_number": "2.7.91.12",
+    "domains": ["IPR100102", "IPR100101"],
+    "num_domains": 2,
+}
+
 
 def annotated_graph_build(
     spark: SparkSession,
     data_dir: DataDir,
     *,
     threshold: float = NEIGHBOR_THRESHOLD,
+    min_donor_similarity: float = DONOR_FLOOR,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the annotated similarity graph of the export; gives each edge with both its ends."""
     store = output_store(spark, output)
-    options = GraphOptions(Threshold(threshold))
+    options = GraphOptions(Threshold(threshold), min_donor_similarity=min_donor_similarity)
     graph_build.build_graph(read_entries(spark, data_dir), store, options)
     published = store.snapshot()
     return pairs_side_by_side(published.read(NODES), published.read(EDGES))
@@ -39,11 +59,12 @@ def lsh_graph_build(
     *,
     threshold: float = NEIGHBOR_THRESHOLD,
     bands: int = DEFAULT_BANDS,
+    min_donor_similarity: float = DONOR_FLOOR,
     output: str | None = None,
 ) -> DataFrame:
     """Publish the annotated graph of the pairs that MinHash finds; gives its nodes and labels."""
     store = output_store(spark, output)
-    options = GraphOptions(Threshold(threshold), Banding(bands))
+    options = GraphOptions(Threshold(threshold), Banding(bands), min_donor_similarity)
     graph_build.build_graph(read_entries(spark, data_dir), store, options)
     return store.read(NODES).select("protein_id", "own_ec_number", "ec_number", "origin", "degree")
 
@@ -83,7 +104,13 @@ def flat_files_to_graph(
 
 def _nodes_with_outcomes(published: Snapshot) -> DataFrame:
     outcomes = published.read(graph_upkeep.NODE_OUTCOMES)
-    return published.read(NODES).join(outcomes, "protein_id", "left").fillna("kept", ["outcome"])
+    nodes = published.read(NODES).select(*NODE_COLUMNS)
+    return nodes.join(outcomes, "protein_id", "left").fillna("kept", ["outcome"])
+
+
+def _nodes_with_edge_counts(published: Snapshot) -> DataFrame:
+    counted = with_degrees(published.read(NODES), published.read(EDGES))
+    return counted.select(*NODE_COLUMNS, "out_edges", "in_edges")
 
 
 def graph_reload(
@@ -94,7 +121,7 @@ def graph_reload(
     output: str | None = None,
 ) -> DataFrame:
     """Merge the graph of a new release into the stored one; gives what became of each node."""
-    graph, entries = read_graph(spark, data_dir), read_entries(spark, data_dir)
+    graph, entries = read_graph_to_change(spark, data_dir), read_entries(spark, data_dir)
     with output_store(spark, output).commit() as commit:
         graph_upkeep.load_release(graph, entries, commit, GraphOptions(Threshold(threshold)))
     return with_degrees(_nodes_with_outcomes(commit), commit.read(EDGES)).select(
@@ -106,7 +133,7 @@ def graph_merge_nodes(
     spark: SparkSession, data_dir: DataDir, *, output: str | None = None
 ) -> DataFrame:
     """Merge a batch of protein pairs into the stored nodes, creating and overwriting proteins."""
-    nodes, loads = read_table(spark, data_dir, NODES), read_table(spark, data_dir, "pair_loads")
+    nodes, loads = read_nodes_to_change(spark, data_dir), read_table(spark, data_dir, "pair_loads")
     with output_store(spark, output).commit() as commit:
         concurrently(
             spark,
@@ -136,17 +163,17 @@ def graph_update_nodes(
     spark: SparkSession, data_dir: DataDir, *, output: str | None = None
 ) -> DataFrame:
     """Apply the requested property updates to the stored proteins."""
-    nodes, edits = read_table(spark, data_dir, NODES), read_table(spark, data_dir, "node_edits")
+    nodes, edits = read_nodes_to_change(spark, data_dir), read_table(spark, data_dir, "node_edits")
     with output_store(spark, output).commit() as commit:
         graph_upkeep.update_nodes(nodes, edits, commit)
-    return commit.read(NODES).drop("last_edited_at")
+    return commit.read(NODES).select(*NODE_COLUMNS, "last_edit_id")
 
 
 def graph_delete_nodes(
     spark: SparkSession, data_dir: DataDir, *, output: str | None = None
 ) -> DataFrame:
     """Delete the requested proteins with their edges; gives the edges the others keep and lose."""
-    graph = read_graph(spark, data_dir)
+    graph = read_graph_to_change(spark, data_dir)
     with output_store(spark, output).commit() as commit:
         graph_upkeep.delete_nodes(graph, read_table(spark, data_dir, "node_edits"), commit)
     before = with_degrees(commit.read(NODES), graph.edges).selectExpr("protein_id", "edges AS had")
@@ -155,6 +182,35 @@ def graph_delete_nodes(
     )
 
 
+def graph_edit_by_id(
+    spark: SparkSession,
+    data_dir: DataDir,
+    values: Mapping[str, Any] = EXAMPLE_UPDATE,
+    *,
+    update: str = "Z0TAV0A0A2",
+    delete: str = "Z0TAV0A0A1",
+    output: str | None = None,
+) -> DataFrame:
+    """Give one stored protein new values, then delete another; gives the nodes that remain."""
+    store, graph = output_store(spark, output), read_graph_to_change(spark, data_dir)
+    with store.commit() as commit:
+        graph_upkeep.update_protein(graph.nodes, update, values, commit)
+    updated = Graph(read_nodes_to_change(spark, store.root), graph.edges)
+    with store.commit() as commit:
+        graph_upkeep.delete_protein(updated, delete, commit)
+    return _nodes_with_edge_counts(commit)
+
+
+def graph_history_replay(
+    spark: SparkSession, data_dir: DataDir, *, output: str | None = None
+) -> DataFrame:
+    """Apply loads, updates and deletions together in time order; gives the resulting nodes."""
+    loads, edits = (read_table(spark, data_dir, name) for name in ("pair_loads", "node_edits"))
+    with output_store(spark, output).commit() as commit:
+        graph_upkeep.replay_history(read_graph_to_change(spark, data_dir), loads, edits, commit)
+    return _nodes_with_edge_counts(commit)
+
+
 def parallel_edge_compaction(
     spark: SparkSession, data_dir: DataDir, *, output: str | None = None
 ) -> DataFrame:

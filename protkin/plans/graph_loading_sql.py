@@ -78,6 +78,19 @@ SELECT protein_id,
     (SELECT count(*) FROM edges WHERE protein_id IN (src, dst) AND removed) AS lost_edges
 FROM graph_nodes ANTI JOIN deleted USING (protein_id)"""
 
+GRAPH_EDIT_BY_ID = """
+WITH deleted AS (SELECT protein_id FROM graph_nodes WHERE protein_id = 'Z0TAV0A0A1'),
+edges AS (FROM graph_edges WHERE src NOT IN (FROM deleted) AND dst NOT IN (FROM deleted)),
+nodes AS (
+    FROM graph_nodes WHERE protein_id NOT IN ('Z0TAV0A0A1', 'Z0TAV0A0A2')
+    UNION ALL
+    SELECT protein_id, reviewed, entry_name, 'Tavorin kinase 2', NULL, organism, '8', 'MWCHKMYA',
+        '2.7.91.12', ['IPR100102', 'IPR100101'], 2
+    FROM graph_nodes WHERE protein_id = 'Z0TAV0A0A2')
+SELECT *, (SELECT count(*) FROM edges WHERE src = protein_id) AS out_edges,
+    (SELECT count(*) FROM edges WHERE dst = protein_id) AS in_edges
+FROM nodes"""
+
 PARALLEL_EDGE_COMPACTION = """
 SELECT src, dst, edge_id, similarity, count(*) OVER pair - 1 AS dropped_edges
 FROM graph_edges WINDOW pair AS (PARTITION BY src, dst)

@@ -30,6 +30,9 @@ SEARCH_COLUMNS = tuple(name for name in ENTRY_COLUMNS if name != "reviewed")
 
 NODE_COLUMNS = ("protein_id", *TEXT_PROPERTIES, "domains", "num_domains")
 EDGE_COLUMNS = ("edge_id", "src", "dst", "similarity")
+# A published node remembers the load and the edit that it last took, so that one which arrives
+# late cannot undo a newer one.
+VERSION_MARKS = {"last_load_id": "bigint", "last_edit_id": "bigint", "last_edited_at": "timestamp"}
 
 NODES = "graph_nodes"
 EDGES = "graph_edges"

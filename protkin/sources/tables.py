@@ -16,16 +16,18 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str, *extras: str) -> DataFrame:
     """Read a table from the first of the folders that has it.
 
     A folder has a table as ``<name>.parquet``, or as a table that a job has published there. So
-    the output of one job can be the input of the next.
+    the output of one job can be the input of the next. Those of the columns ``extras`` that a
+    published table has are read too.
     """
     folders = [data_dir] if isinstance(data_dir, str) else data_dir
     for folder in folders:
         if filesystem.exists(spark, path := f"{folder}/{name}.parquet"):
             return read_parquet(spark, path, name)
         if (published := TableStore(spark, folder).snapshot()).has(name):
-            return published.read(name).select(*TABLES[name].names)
+            rows = published.read(name)
+            return rows.select(*TABLES[name].names, *(c for c in extras if c in rows.columns))
     raise FileNotFoundError(f"no table {name} in the data folders {list(folders)}")

@@ -10,24 +10,18 @@ from protkin.concurrency import concurrently
 from protkin.jobs.graph_upkeep import INVALID_LOADS
 from protkin.operators.graph import mutations
 from protkin.operators.graph.model import Graph
-from protkin.schemas import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES
+from protkin.schemas import EDGE_COLUMNS, EDGES, NODES
 from protkin.scratch import materialize
 from protkin.sources.store import Commit, TableStore
 from protkin.streaming.runner import StreamJob
 
-_BOOKKEEPING = {"last_load_id": "bigint", "last_edit_id": "bigint", "last_edited_at": "timestamp"}
-
 
 def open_graph(graph: Graph, store: TableStore) -> None:
     """Prepare the store's graph for streams; ``graph`` supplies the tables that it lacks."""
     published, tables = store.snapshot(), {}
-    nodes = published.read(NODES) if published.has(NODES) else graph.nodes.select(*NODE_COLUMNS)
-    if not _BOOKKEEPING.keys() <= set(nodes.columns):
-        bookkeeping = (
-            name if name in nodes.columns else f"{kind}(NULL) AS {name}"
-            for name, kind in _BOOKKEEPING.items()
-        )
-        tables[NODES] = nodes.selectExpr(*NODE_COLUMNS, *bookkeeping)
+    nodes = published.read(NODES) if published.has(NODES) else graph.nodes
+    if not published.has(NODES) or nodes.columns != mutations.with_marks(nodes).columns:
+        tables[NODES] = mutations.with_marks(nodes)
     if not published.has(EDGES) or published.read(EDGES).columns != list(EDGE_COLUMNS):
         edges = published.read(EDGES) if published.has(EDGES) else graph.edges
         tables[EDGES] = edges.select(*EDGE_COLUMNS)
@@ -51,15 +45,8 @@ def merge_loads(loads: DataFrame, store: TableStore) -> StreamJob:
 
 
 def _merge_nodes(incoming: DataFrame, commit: Commit) -> None:
-    known = (
-        commit.read(NODES)
-        .selectExpr("protein_id", "last_load_id AS applied", "last_edit_id", "last_edited_at")
-        .join(incoming, "protein_id", "semi")
-    )
-    newer = incoming.join(known, "protein_id", "left").where(
-        "applied IS NULL OR last_load_id > applied"
-    )
-    commit.upsert(NODES, newer.drop("applied"), "protein_id")
+    merged = mutations.merged_nodes(commit.read(NODES), incoming)
+    commit.upsert(NODES, merged.drop("outcome"), "protein_id")
 
 
 def _merge_edges(incoming: DataFrame, commit: Commit) -> None:
@@ -75,14 +62,9 @@ def apply_edits(edits: DataFrame, store: TableStore) -> StreamJob:
 
     def apply(batch: DataFrame, commit: Commit) -> None:
         nodes, edges = commit.read(NODES), commit.read(EDGES)
-        edited = materialize(
-            nodes.join(mutations.net_edits(batch), "protein_id").where(
-                "deleted OR struct(update.edited_at, update.edit_id)"
-                " > struct(last_edited_at AS edited_at, last_edit_id AS edit_id)"
-            )
-        )
-        ends = edges.selectExpr("edge_id", "explode(array(src, dst)) AS protein_id")
-        cut = ends.join(edited.where("deleted"), "protein_id", "semi").select("edge_id").distinct()
+        asked = nodes.join(mutations.net_edits(batch), "protein_id")
+        edited = materialize(asked.where(f"deleted OR {mutations.IS_CURRENT_UPDATE}"))
+        cut = mutations.touching_edges(edges, edited.where("deleted"))
         concurrently(
             store.spark,
             lambda: commit.upsert(NODES, mutations.apply_updates(edited), "protein_id", "deleted"),

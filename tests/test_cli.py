@@ -116,6 +116,19 @@ def test_streams_and_batch_jobs_take_turns_on_one_graph(run, data_dirs, store, t
     assert tuples(store.read("graph_nodes"), "protein_id") == [("B",), ("C",), ("D",)]
 
 
+def test_one_protein_is_updated_and_another_deleted_by_id(run, store, tmp_path):
+    nodes = [{"protein_id": own, "organism": "one", "gene_names": "old"} for own in "AB"]
+    edges = [{"edge_id": n, "src": "A", "dst": end, "similarity": 1} for n, end in enumerate("BX")]
+    folder = write_tables(tmp_path / "graph", graph_nodes=nodes, graph_edges=edges)
+    where = ("--data", store.root, folder, "--output", store.root)
+    assert run("delete-protein", "--protein", "X", *where)["deleted"] == 0
+    assert run("update-protein", "--protein", "A", "--domains", "1", "2", *where)["updated"] == 1
+    assert run("delete-protein", "--protein", "B", *where)["deleted"] == 1
+    shown = ("protein_id", "organism", "gene_names", "domains")
+    assert tuples(store.read("graph_nodes"), *shown) == [("A", "one", None, ["1", "2"])]
+    assert tuples(store.read("graph_edges"), "dst") == [("X",)]
+
+
 def test_every_query_can_be_named():
     parser = build_parser()
     for name, query in QUERIES.items():

@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations
+from random import Random
 from statistics import mean
 
 import pytest
@@ -12,6 +13,8 @@ from protkin.operators.compositions import sets_of
 from protkin.operators.minhash import Banding
 from protkin.operators.proteins import compositions_of
 from protkin.operators.similarity import Threshold
+from protkin.plans.annotation import approx_nearest_annotation
+from protkin.plans.evaluation import lsh_comparisons_saved, lsh_recall_report
 from protkin.plans.similarity import lsh_similar_pairs
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, setting, spark_rows, table_rows, write_tables
@@ -91,6 +94,34 @@ def test_approximate_donors_are_true_donors_and_mostly_the_best(results, data_di
     assert len(got.items() & best.items()) >= 0.85 * len(best)
 
 
+def couples(count, private):
+    """Made-up pairs of proteins sharing four of sixty widespread domains and one of their own."""
+    random = Random(7)
+    shared = [";".join(f"W{d}" for d in random.sample(range(60), 4)) for _ in range(count)]
+    return [
+        {
+            "accession": f"{side}{n}",
+            "ec_number": label,
+            "interpro": ";".join([shared[n], f"S{n}", *(f"{side}{n}-{k}" for k in range(private))]),
+        }
+        for n in range(count)
+        for side, label in (("A", "1.1.1.1"), ("B", None))
+    ]
+
+
+def test_further_proteins_change_no_pair_and_lower_no_recall(spark, tmp_path):
+    found = []
+    for count in (500, 5000):
+        close = write_tables(tmp_path / f"close{count}", protein_entries=couples(count, 2))
+        far = write_tables(tmp_path / f"far{count}", protein_entries=couples(count, 8))
+        found.append(spark_rows(lsh_similar_pairs(spark, close)))
+        assert lsh_comparisons_saved(spark, close).first().found_pairs == len(found[-1])
+        assert len(found[-1]) >= 0.9 * count
+        assert lsh_recall_report(spark, far).where("band = 'low'").first().recall >= 0.6
+        assert approx_nearest_annotation(spark, far).count() >= 0.85 * count
+    assert_same_rows(found[0], [row for row in found[1] if int(row["protein1"][1:]) < 500])
+
+
 def test_equal_sets_meet_with_one_band_even_if_all_their_domains_are_widespread(spark):
     twins = [
         {"accession": f"{label}{n}", "ec_number": label, "interpro": interpro}
