@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -93,7 +94,14 @@ class Normalizer:
             mapped = Aligned(flagged, mapped.origins).without(surplus)
         text, origins = mapped
         if self.add_dummy_prefix and source:
-            text, origins = b" " + text, np.concatenate([origins[:1], origins])
+            start = self._leading_spaces(source[: origins[0]]) if self.remove_extra_spaces else 0
+            text, origins = b" " + text, np.append(start, origins)
         if self.remove_extra_spaces:
             text = text.rstrip(b" ")
         return Aligned(text, origins[: len(text) + 1])
+
+    def _leading_spaces(self, dropped: bytes) -> int:
+        """The bytes that belong to no piece; any other dropped ones belong to the first."""
+        characters = map(str.encode, dropped.decode())
+        spaces = takewhile(lambda each: self.character_map.apply(each).text == b" ", characters)
+        return sum(map(len, spaces))
