@@ -41,7 +41,8 @@ def estimate_reliabilities(
     """Expectation-maximisation, with labelers taken as independent given the truth.
 
     No labeler may end up speaking for the opposite of what the ``prior`` says; at worst it is
-    ignored. That keeps the two classes from changing places.
+    ignored. Nor may it fire on true candidates over ten times as often as expected. That keeps
+    a mass of lookalikes from being taken for the true class.
     """
     supports, current = prior.on_true >= prior.on_false, prior
 
@@ -50,7 +51,7 @@ def estimate_reliabilities(
 
     for _ in range(_MAX_ITERATIONS):
         truth = current.posteriors(votes)
-        on_true = rate(counts * truth, votes, prior.on_true)
+        on_true = np.minimum(rate(counts * truth, votes, prior.on_true), 10 * prior.on_true)
         on_false = rate(counts * (1 - truth), votes, prior.on_false)
         on_false = np.where(supports == (on_true >= on_false), on_false, on_true)
         current = Reliabilities(float(rate(counts, truth, prior.share)), on_true, on_false)

@@ -81,12 +81,12 @@ def fit_personal_data_model(docs: DataFrame) -> PersonalDataModel:
     kind without candidates keeps the labelers' expected reliabilities.
     """
 
-    def described(text: Column, kind: Kind) -> Column:
+    def described(found: Column, kind: Kind) -> Column:
         def describe(candidate: Column) -> Column:
             features = F.array(*_features(kind, candidate)).alias("features")
             return F.struct(F.lit(kind.name).alias("kind"), features)
 
-        return F.transform(matches(text, kind.pattern), describe)
+        return F.transform(found, describe)
 
     candidates = let(text_of("text"), lambda text: _for_kinds(text, LEARNED_KINDS, described))
     counted = docs.select(F.inline(candidates)).groupBy("kind", "features").count()
@@ -119,8 +119,7 @@ def redact_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame
 
 
 def _spans(text: Column, model: PersonalDataModel) -> Column:
-    def accepted(text: Column, kind: Kind) -> Column:
-        found = matches(text, kind.pattern)
+    def accepted(found: Column, kind: Kind) -> Column:
         if kind in LEARNED_KINDS:
             found = F.filter(found, lambda span: _log_odds(kind, model[kind.name], span) > 0)
         elif kind.check:
@@ -140,15 +139,16 @@ def _span(kind: Column, place: Column) -> Column:
 
 
 def _for_kinds(
-    text: Column, kinds: Sequence[Kind], find: Callable[[Column, Kind], Column]
+    text: Column, kinds: Sequence[Kind], take: Callable[[Column, Kind], Column]
 ) -> Column:
-    """What ``find`` gives for all kinds, trying each only if the text has what it needs."""
-    found = []
-    for needs in dict.fromkeys(kind.needs for kind in kinds):
-        arrays = F.concat(*(find(text, kind) for kind in kinds if kind.needs == needs))
-        possible = text.contains(needs) if len(needs) <= 1 else text.rlike(needs)
-        found.append(F.when(possible, arrays))
-    return F.flatten(F.array_compact(F.array(*found)))
+    """What ``take`` makes of each kind's matches, which are sought only where they can be."""
+    needs = sorted({kind.needs for kind in kinds})
+    tests = (text.rlike(need) if need.startswith("[") else text.contains(need) for need in needs)
+    found = let(
+        F.array(*tests),
+        lambda has: matches(text, [(kind.pattern, has[needs.index(kind.needs)]) for kind in kinds]),
+    )
+    return let(found, lambda each: F.concat(*(take(each[n], kind) for n, kind in enumerate(kinds))))
 
 
 def _features(kind: Kind, candidate: Column) -> list[Column]:

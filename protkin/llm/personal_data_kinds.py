@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 class Kind:
     """A ``pattern`` that proposes spans, and what the labelers look for in each.
 
-    The pattern is tried only on texts that hold what it ``needs``, a character or a class of them.
+    The pattern is tried only on texts that hold what it ``needs``, a string or a character class.
     ``check`` tests the value's digits and ``form`` is its strict layout. ``head`` and ``tail`` are
     gazetteers for its beginning and end. ``cues`` are words that announce it, ``counter_cues``
     words that announce something else.
@@ -126,13 +126,22 @@ _HEX = "[0-9A-Fa-f]"
 LEARNED_KINDS = (
     Kind(
         "name",
-        rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}0-9])(?!(?:{_TITLES}|{_OPENERS})\b)"
-        rf"(?:{_WORD}(?: \p{{Lu}}\.)?(?:[ -]{_WORD}){{1,2}}|(?<=\b{_TITLES}\.? ){_WORD})",
+        rf"\p{{Lu}}(?=\p{{Ll}})(?<![\p{{L}}0-9].)(?:\p{{Ll}}++(?=[ -]\p{{Lu}})"
+        rf"(?<!\b{_TITLES}|\b{_OPENERS})(?: \p{{Lu}}\.)?(?:[ -]{_WORD}){{1,2}}"
+        rf"|(?<=\b{_TITLES}\.? .)\p{{Ll}}++)",
         needs="",
         head=rf"{_GIVEN_NAMES}[ -]",
         tail=rf"(?<!\p{{L}}){_FAMILY_NAMES}",
         cues=rf"(?-i:{_TITLES})|{any_of('author contact dear name named patient regards signed')}",
     ),
+    Kind(
+        "spelled_email",
+        r"(?<![\w.%+-])[\w.%+-]++(?: at | ?[\[(]at[\])] ?)[\w-]++"
+        r"(?:(?: dot | ?[\[(]dot[\])] ?)[\w-]++)++",
+        needs="dot",
+        form=r".*[\[(]at[\])].*|.*\W(?:com|de|edu|es|fr|gov|net|org|uk)",
+        cues=any_of("contact email mail reach write"),
+    ),
     Kind(
         "address",
         rf"(?=[0-9]){_NUMBER_START}[0-9]{{1,5}}(?: {_WORD}){{2,3}}",

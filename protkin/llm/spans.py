@@ -1,6 +1,6 @@
 """Column expressions for spans of a text, which stay within their row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from operator import add
 
 from pyspark.sql import Column
@@ -43,29 +43,35 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
     return let(let(numbers, in_blocks), through)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
+def matches(text: Column, searches: Sequence[tuple[str, Column]]) -> Column:
+    """For each pattern whose condition holds, an array of its leftmost non-overlapping matches.
 
-    Each has ``start`` and ``end`` in code points, its ``value``, and the characters ``before`` it
-    back to at most the previous match.
+    A match has ``start`` and ``end`` in code points, its ``value``, and the characters ``before``
+    it back to at most the previous match. No pattern may match the empty string.
     """
 
-    def located(values: Column, gaps: Column, ends: Column) -> Column:
-        def match(value: Column, number: Column) -> Column:
-            before = F.substring(gaps[number], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
-            return F.struct(ends[number + 1] - F.length(value), ends[number + 1], value, before)
+    def searched(pattern: str, condition: Column) -> Column:
+        def with_gaps(values: Column) -> Column:
+            cut = F.struct(values.alias("values"), F.split(text, pattern).alias("gaps"))
+            return F.when(F.size(values) > 0, cut)
 
-        return F.transform(values, match)
+        return F.when(condition, let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps))
 
-    def measured(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-        return let(running(steps, add), lambda ends: located(values, gaps, ends))
+    def located(cut: Column) -> Column:
+        values, gaps = cut["values"], cut["gaps"]
+
+        def ending_at(ends: Column) -> Column:
+            def match(value: Column, number: Column) -> Column:
+                before = F.substring(gaps[number], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+                return F.struct(ends[number + 1] - F.length(value), ends[number + 1], value, before)
 
-    def of(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: measured(values, gaps)).cast(_MATCHES)
-        return F.when(F.size(values) > 0, found).otherwise(F.array().cast(_MATCHES))
+            return F.transform(values, match).cast(_MATCHES)
+
+        steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
+        found = F.when(cut.isNotNull(), let(running(steps, add), ending_at))
+        return found.otherwise(F.array().cast(_MATCHES))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), of)
+    return F.transform(F.array(*(searched(*search) for search in searches)), located)
 
 
 def with_reach(spans: Column) -> Column:

@@ -37,6 +37,7 @@ RULES = {
 PERSONAL = {
     "I met {} there.": ("name", "Maria Garcia"),
     "Ask Dr. {} today.": ("name", "Quillfeather"),
+    "Write to {} soon.": ("spelled_email", "jo.doe [at] example [dot] org"),
     "She lives at {} now.": ("address", "12 Larkspur Street"),
     "Born on {} in town.": ("birth_date", "03/04/1985"),
     "Call {} after six.": ("local_phone", "(212) 555-0147"),
