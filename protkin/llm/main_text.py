@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     popup promo related replies reply responses share sharing side sidebar signup social sponsor
     sponsored subscribe teaser toolbar topbar widget""".split()
 )
+# Names such as "has-sidebar" say what an element goes with, not what it is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
 _LAYOUT_TAGS = frozenset("article body center div form main section td".split())
@@ -68,9 +70,11 @@ class _Path:
     """A tag path with the totals of its blocks. ``region`` is the path of the box they stand in."""
 
     tag: str
+    parent: "_Path | None"
     region: "_Path | None"
     in_article: bool
     under_headline: bool
+    elements: int = 0
     nodes: int = 0
     length: int = 0
     linked: int = 0
@@ -81,9 +85,13 @@ class _Path:
         return self.linked > self.length and self.tag != "h1"
 
     def fused(self) -> float:
-        """The geometric mean of length and punctuation, each in total and per node."""
+        """The geometric mean of length and punctuation, each in total and per node.
+
+        Text spread over many like boxes, as comments and teasers are, counts for less.
+        """
         marks = 1 + self.punctuation
         mean = (self.length * self.length / self.nodes * marks * marks / self.nodes) ** 0.25
+        mean /= self.region.elements**0.25
         prior = _ARTICLE_PRIOR**self.in_article * _HEADLINE_PRIOR**self.under_headline
         return 0.0 if self.mostly_links else mean * prior
 
@@ -94,19 +102,22 @@ def _smoothed(runs: list[_Path]) -> Counter[_Path]:
     if not any(fused.values()):
         return Counter()
     # In the tree: headings, lists and quotations count as much as the paragraphs of their box,
-    # and other boxes of an article need only half the weight of the best.
+    # or of the run of like boxes that they stand between.
     best, regions = max(fused.values()), Counter()
     for path, value in fused.items():
-        share = min(1.0, value / best * (2 if path.in_article else 1))
-        regions[path.region] = max(regions[path.region], share)
+        # A rival of the best box needs less inside an article, and more far from the headline.
+        share = (value / best) ** (0.5 if path.in_article else 1 if path.under_headline else 2)
+        box = path.region
+        for region in (box, box.parent.region) if box.elements > 1 else (box,):
+            regions[region] = max(regions[region], share)
     shares = [0.0, *(0.0 if path.mostly_links else regions[path.region] for path in runs), 0.0]
-    # On the page: a path leans towards its neighbours, and a headline follows what it introduces.
+    # On the page: a path leans towards its neighbours, and a heading follows what it introduces.
     values = Counter()
     for at, path in enumerate(runs, 1):
         around = shares[at - 1] + shares[at + 1] - 2 * shares[at]
         value = shares[at] + _NEIGHBOUR_WEIGHT * around
-        introduced = shares[at + 1 : at + 4] if path.tag == "h1" else ()
-        values[path] = max(values[path], value, *introduced)
+        ahead = 3 if path.tag == "h1" else int(path.tag in HEADINGS)
+        values[path] = max(values[path], value, *shares[at + 1 : at + 1 + ahead])
     return values
 
 
@@ -120,7 +131,8 @@ def _tag_paths(page: Page) -> dict[Element, _Path]:
     root = page.elements[0]
     with_both = [element for element in page.elements if headlines[element] and prose[element]]
     headline_boxes = set(with_both) - {element.parent for element in with_both}
-    paths, known = {root: _Path("body", None, False, False)}, {}
+    paths, known = {root: _Path("body", None, None, False, False, elements=1)}, {}
+    paths[root].region = paths[root]
     for element in page.elements[1:]:
         tag, parent = element.tag, paths.get(element.parent)
         if parent is None and tag == "h1":
@@ -139,10 +151,12 @@ def _tag_paths(page: Page) -> dict[Element, _Path]:
         if step not in known:
             in_article = tag == "article" or element.attributes.get("itemprop") == "articleBody"
             under_headline = parent.under_headline or element in headline_boxes
-            known[step] = _Path(tag, parent.region, parent.in_article or in_article, under_headline)
+            in_article = in_article or parent.in_article
+            known[step] = _Path(tag, parent, parent.region, in_article, under_headline)
             if is_box:
                 known[step].region = known[step]
         paths[element] = known[step]
+        known[step].elements += 1
     return paths
 
 
@@ -165,7 +179,8 @@ def _is_furniture(element: Element) -> bool:
     if element.tag in _FURNITURE_TAGS or element.tag in HEADINGS or not element.attributes:
         return element.tag in _FURNITURE_TAGS
     names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    words = _NAME_WORD.findall(_MODIFIER.sub("", names))
+    return any(word.lower() in _FURNITURE_WORDS for word in words)
 
 
 def _main_texts(pages: pa.Array) -> list[tuple[str]]:

@@ -56,6 +56,21 @@ def test_the_article_and_nothing_else_is_taken(layout, seed):
     assert main_text(page).split("\n") == [title, *blocks, "Ko."]
 
 
+def test_paragraphs_in_boxes_of_their_own_keep_what_stands_between_them():
+    first, second, third = (" ".join(prose(Random(seed), 50).split()) for seed in range(3))
+    page = f"""<div class=a>Kari to mu.</div><div class=b><div>{first}</div><h3>Sane</h3>
+        <div>{second}</div><ol><li>Ko<li>Hi</ol><div class=c>Buy now!</div><div>{third}</div>
+        <table><tr><td>Ya<td>Tsu</table></div>"""
+    assert main_text(page).split("\n") == [first, "Sane", second, "Ko", "Hi", third, "Ya", "Tsu"]
+
+
+def test_a_long_thread_of_unmarked_comments_does_not_outweigh_the_article():
+    article = [" ".join(prose(Random(seed), 50).split()) for seed in range(4)]
+    thread = "".join(f"<div class=c><p>{prose(Random(n), 40)}</p></div>" for n in range(40))
+    page = f"<div class=a><h1>Kari</h1><p>{'<p>'.join(article)}</div><div class=b>{thread}</div>"
+    assert main_text(page).split("\n") == ["Kari", *article]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
