@@ -47,7 +47,7 @@ def near_duplicate_components(
     rows = materialize(with_simhash(docs, shingle_words).select("doc_id", "fingerprint"))
     groups = _grouped(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_distance)
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = materialize(lookup_join(groups, names, "component").drop("component", "first"))
+    named = lookup_join(groups, names, "component").drop("component", "first")
     return lookup_join(rows, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -79,7 +79,7 @@ def drop_near_duplicates(
 def _grouped(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Rows of distinct fingerprints with their ``component``. Copies take no part in the search."""
     distinct = materialize(distinct)
-    links = materialize(close_links(distinct.select("fingerprint"), max_distance).distinct())
+    links = close_links(distinct.select("fingerprint"), max_distance)
     components = connected_components(links).toDF("fingerprint", "component")
     placed = distinct.join(components, "fingerprint", "left")
     return materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
