@@ -21,12 +21,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def count_input_files(rows: DataFrame) -> int:
+    """How many files ``rows`` come from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def reads_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether ``rows`` are known to come from a few files of no more than ``limit`` bytes."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _FEW_FILES:
+    if not 0 < count_input_files(rows) <= _FEW_FILES:
         return False
-    located = (resolve(rows.sparkSession, unquote(file)) for file in files)
+    located = (resolve(rows.sparkSession, unquote(file)) for file in rows.inputFiles())
     return sum(system.getFileStatus(location).getLen() for system, location in located) <= limit
 
 

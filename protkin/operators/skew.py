@@ -76,7 +76,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan of just a few files among all cores, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if filesystem.count_input_files(rows) < cores else rows
 
 
 def plan_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], share: float) -> Grids:

@@ -2,13 +2,18 @@
 
 import pytest
 
+from protkin import scratch
 from protkin.operators.ranking import first_per_group
 from protkin.plans.catalog import QUERIES
 from tests.support import setting
 
 
 @pytest.fixture
-def plan_of(spark, data_dirs, capsys):
+def plan_of(spark, data_dirs, capsys, monkeypatch):
+    """The plans of a query's intermediate tables and of its result."""
+    write = scratch._write
+    monkeypatch.setattr(scratch, "_write", lambda rows: rows.explain("formatted") or write(rows))
+
     def explained(name):
         QUERIES[name](spark, data_dirs["given"]).explain("formatted")
         return capsys.readouterr().out
@@ -40,6 +45,7 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
         "domain_ec_rules",
         "pairs_with_label",
         "top_neighbors",
+        "annotate_weighted_scores",
         "lsh_similar_pairs",
         "similar_length_pairs",
         "top_shared_domain_pairs",
