@@ -107,7 +107,7 @@ _KEY_PREFIXES = any_of(
     "AIza AKIA ASIA eyJ gh[oprsu]_ github_pat_ glpat- hf_ sk- sk_live_ xox[abp]-"
 )
 # Words that announce the number of a thing rather than of a person.
-_REFERENCES = any_of(
+_ITEM_WORDS = any_of(
     "article barcode build invoice isbn order part ref serial sku tracking version"
 )
 # Words found in the names of places, organisations and documents, and in made-up values.
@@ -162,14 +162,14 @@ LEARNED_KINDS = (
         form=r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-][\d ]{6,9}",
         cues=any_of("call cell fax mobile phone tel telefon teléfono telephone téléphone"),
-        counter_cues=_REFERENCES,
+        counter_cues=_ITEM_WORDS,
     ),
     Kind(
         "national_id",
         rf"(?=[0-9]){_NUMBER_START}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_NUMBER_END}",
         form=r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
         cues=any_of("insurance passport security ssn taxpayer"),
-        counter_cues=_REFERENCES,
+        counter_cues=_ITEM_WORDS,
     ),
     Kind(
         "account",
@@ -178,7 +178,7 @@ LEARNED_KINDS = (
         r"(?![\p{L}0-9])",
         form=r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
         cues=any_of("account amex card carte compte cuenta konto mastercard tarjeta visa"),
-        counter_cues=_REFERENCES,
+        counter_cues=_ITEM_WORDS,
     ),
     Kind(
         "iban",
@@ -186,7 +186,7 @@ LEARNED_KINDS = (
         check=_is_iban,
         form=r"(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE).{13,}",
         cues=any_of("account bank compte cuenta iban konto"),
-        counter_cues=_REFERENCES,
+        counter_cues=_ITEM_WORDS,
     ),
     Kind(
         "ipv6",

@@ -25,7 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def for_all_cores(rows: DataFrame) -> DataFrame:
     """Share a few small files among all cores; any larger input is left as Spark splits it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and filesystem.reads_at_most(rows, _SMALL_INPUT_BYTES):
+    few = filesystem.count_input_files(rows) < cores
+    if few and filesystem.reads_at_most(rows, _SMALL_INPUT_BYTES):
         return rows.repartition(cores)
     return rows
 
