@@ -1,10 +1,15 @@
 """Fitting linear classifiers to sparse examples."""
 
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 
+_SVM_EPOCHS = 6
+# What is added to each side's total of a feature before the two are compared.
+_SMOOTHING = 0.3
+
 
 class Sparse(NamedTuple):
     """A feature vector as its distinct non-zero positions and their values."""
@@ -38,25 +43,42 @@ def fit_logistic(
     return weights
 
 
-def fit_svm(
-    examples: Sequence[Sparse], signs: np.ndarray, features: int, epochs: int = 8
-) -> np.ndarray:
-    """A linear support vector machine for unit vectors, scaled so that its margin is log odds.
+def fit_svm(examples: Sequence[Sparse], signs: np.ndarray, features: int) -> np.ndarray:
+    """A linear support vector machine, scaled so that its margin is log odds.
+
+    The scale is Platt's, fitted to the margins of every fourth example under a machine that was
+    trained without them.
+    """
+    held_back = np.arange(len(examples)) % 4 == 3
+    trial = _train_svm(list(compress(examples, ~held_back)), signs[~held_back], features)
+    unseen = compress(examples, held_back)
+    margins = signs[held_back] * [trial[positions] @ values for positions, values in unseen]
+    scales, doubt = np.geomspace(1, 32, 41)[:, None], 1 / (len(examples) / 2 + 2)
+    losses = np.logaddexp(0, -scales * margins) + doubt * scales * margins
+    return _train_svm(examples, signs, features) * scales[losses.sum(axis=1).argmin()]
+
 
-    The squared hinge loss is minimised by dual coordinate descent (Hsieh et al., 2008). The scale
-    is Platt's, fitted to the margin that each example has without its own contribution.
+def _train_svm(examples: Sequence[Sparse], signs: np.ndarray, features: int) -> np.ndarray:
+    """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008).
+
+    Both sides weigh the same, however many examples they have. Features are stretched by the log
+    ratio of their means on the two sides (Wang and Manning, 2012), so that a few telling ones are
+    not lost among the many that both sides share.
     """
-    weights, duals = np.zeros(features), np.zeros(len(examples))
-    random = np.random.default_rng(0)
-    for _ in range(epochs):
+    sides, sizes = (signs > 0).astype(int), np.bincount(signs > 0, minlength=2)
+    means = np.full((2, features), _SMOOTHING / max(sizes.min(), 1))
+    for (positions, values), side in zip(examples, sides):
+        means[side, positions] += values / sizes[side]
+    stretch = np.abs(np.log(means[1] / means[0]))
+    stretched = [(positions, values * stretch[positions]) for positions, values in examples]
+    norms = np.array([values @ values for _, values in stretched])
+    slack = (norms.mean() + 1e-9) * sizes[sides] / len(examples)
+    weights, duals, random = np.zeros(features), np.zeros(len(examples)), np.random.default_rng(0)
+    for _ in range(_SVM_EPOCHS):
         for number in random.permutation(len(examples)):
-            (positions, values), sign = examples[number], signs[number]
-            slope = sign * (weights[positions] @ values) - 1 + duals[number] / 2
-            step = max(-slope / 1.5, -duals[number])
-            if step:
+            (positions, values), sign = stretched[number], signs[number]
+            slope = sign * (weights[positions] @ values) - 1 + duals[number] * slack[number]
+            if step := max(-slope / (norms[number] + slack[number]), -duals[number]):
                 duals[number] += step
                 weights[positions] += step * sign * values
-    margins = signs * [weights[positions] @ values for positions, values in examples] - duals
-    scales, doubt = np.geomspace(0.25, 16, 49)[:, None], 1 / (len(examples) / 2 + 2)
-    losses = np.logaddexp(0, -scales * margins) + doubt * scales * margins
-    return weights * scales[losses.sum(axis=1).argmin()]
+    return weights * stretch

@@ -5,9 +5,11 @@ from collections import Counter
 from random import Random
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from protkin.llm import language_id
+from protkin.llm.linear import fit_svm, sigmoid
 from protkin.llm.queries import predicted_languages
 from protkin.llm.texts import bounded_sample
 from tests.llm.corpora import SYLLABLES, by_id, docs_of, prose, write_corpus
@@ -45,6 +47,22 @@ def test_relatives_form_a_family_and_are_told_apart_in_short_texts(model):
     assert mean(right) >= 0.97
 
 
+def test_dialects_that_share_nearly_all_words_are_told_apart_despite_unequal_samples():
+    random = Random(3)
+    usual = prose(random, 2000).split()
+    dialects = {1: usual, -1: [prose(random, 1) if n % 20 == 9 else w for n, w in enumerate(usual)]}
+    frequencies = [1 / rank for rank in range(3, 2003)]
+
+    def examples(signs):
+        texts = (" ".join(random.choices(dialects[s], frequencies, k=300)) for s in signs)
+        return [language_id.ngram_features(text) for text in texts]
+
+    trained, tested = np.array([1] * 240 + [-1] * 60), [1, -1] * 100
+    weights = fit_svm(examples(trained), trained, 1 << 14)
+    margins = [weights[positions] @ values for positions, values in examples(tested)]
+    assert mean(map(int, sigmoid(np.multiply(margins, tested)) > 0.6)) >= 0.9
+
+
 def test_labels_of_held_out_documents_change_nothing(spark, tmp_path):
     rows = [
         {"doc_id": n, "text": prose(Random(n), 30), "lang": "leak" if is_held_out(n) else "ka"}
