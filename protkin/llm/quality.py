@@ -85,24 +85,24 @@ def fit_quality_model(
     """
     known = labels.groupBy("doc_id").agg(F.expr("min(quality) > 0 AS good"))
     places = range(len(STATISTICS))
-    passed = save(
-        materialize(statistics.select("doc_id", "base_failed", "rule_statistics"))
-        .where("NOT base_failed")
+    measured = save(
+        statistics.selectExpr("doc_id", "if(base_failed, NULL, rule_statistics) AS rule_statistics")
         .join(known, "doc_id", "left")
         .selectExpr("rule_statistics", "decode(good, true, 'good', false, 'bad', 'none') AS label"),
         low=F.array(*(F.min(F.col("rule_statistics")[place]) for place in places)),
         high=F.array(*(F.max(F.col("rule_statistics")[place]) for place in places)),
     )
-    sample = sorted(bounded_sample(passed.frame, sample_size, "label", max_strata=3).collect())
+    passed = measured.frame.dropna()
+    sample = sorted(bounded_sample(passed, sample_size, "label", max_strata=3).collect())
     if len(sample) < _MIN_POINTS:
         return QualityModel(None)
     points, kinds = _spread([row[0] for row in sample]), np.array([row[1] for row in sample])
     good, bad = points[kinds == "good"], points[kinds == "bad"]
-    box = _spread([passed.totals["low"], passed.totals["high"]])
+    box = _spread([measured.totals["low"], measured.totals["high"]])
     if len(good) < _MIN_POINTS:
         return QualityModel(IsolationForest(points, *box, _split_chances(good, bad)))
     forest = IsolationForest(good, *box, _split_chances(good, bad))
-    return QualityModel(forest, _calibrate(forest, passed.frame.where("label != 'none'")))
+    return QualityModel(forest, _calibrate(forest, passed.where("label != 'none'")))
 
 
 def with_verdict(statistics: DataFrame, model: QualityModel) -> DataFrame:
