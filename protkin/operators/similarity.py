@@ -142,7 +142,7 @@ class Search:
         if self._may_crowd:
             sample = self.postings(self.census.sampled_sets)
             grids = self._plan_grids(sample, sample)
-            if grids and best:
+            if grids.keys and best:
                 postings = _contenders(postings, best)
                 grids = self._plan_grids(sample, _contenders(sample, best))
         return Index(self, _indexed_side(postings), grids)

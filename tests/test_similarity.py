@@ -88,6 +88,7 @@ def test_minhash_finds_exactly_the_similar_pairs_that_share_a_lowest_domain(spar
     assert tuples(neighbors.top_neighbors(similar, 1), *columns) == nearest
 
 
+@pytest.mark.parametrize("compositions", ["salted", "in a table"], indirect=True)
 def test_sums_over_kinds_of_sets_equal_sums_over_all_pairs(compositions):
     pairs = {pair: score for pair, score in ALL_PAIRS.items() if score > 0.3}
     near, labels = brute_force.ranked_neighbors(pairs), brute_force.labels_of(ENTRIES)
