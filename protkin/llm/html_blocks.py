@@ -30,6 +30,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
+# Eight digits already exceed every code point, and Python refuses to read thousands.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,7 +82,7 @@ class Page:
 
     def _text(self, raw: str) -> None:
         if raw and not self._stack[-1].hidden:
-            self._texts.append(unescape(raw))
+            self._texts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)))
             self._linked += self._stack[-1].in_link and len(self._texts[-1].strip())
 
     def _end_block(self) -> None:

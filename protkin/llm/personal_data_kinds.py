@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 class Kind:
     """A ``pattern`` that proposes spans, and what the labelers look for in each.
 
-    The pattern is tried only on texts that hold what it ``needs``, a string or a character class.
-    ``check`` tests the value's digits and ``form`` is its strict layout. ``head`` and ``tail`` are
-    gazetteers for its beginning and end. ``cues`` are words that announce it, ``counter_cues``
-    words that announce something else.
+    The pattern is tried only on texts that hold what it ``needs``: a string, or a short pattern
+    that starts with a character class. ``check`` tests the value's digits and ``form`` is its
+    strict layout. ``head`` and ``tail`` are gazetteers for its beginning and end. ``cues`` are
+    words that announce it, ``counter_cues`` words that announce something else.
     """
 
     name: str
@@ -195,6 +195,13 @@ LEARNED_KINDS = (
         form=rf"(?:{_HEX}+:){{7}}{_HEX}+|[23fF]{_HEX}{{3}}(?=:).*::.*",
         cues=any_of("address client host ip ipv6"),
     ),
+    Kind(
+        "password",
+        r"(?<=[:=] ?[\"']?)(?<=(?i:password|passwd) ?[:=] ?[\"']?)[^\s\"',;]{6,}+",
+        needs="[Pp](?i:assw)",
+        form=r"(?=.*[0-9]).*\p{L}.*",
+        cues=any_of("passwd password"),
+    ),
     Kind(
         "secret",
         r"(?=[\w+/-]{16})(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]++={0,2}",

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 CONTEXT_CHARACTERS = 40
 
+# A substring of UTF-8 is found by counting from the start, so a text is first cut into chunks.
+_CHUNK = 256
 _MATCHES = "array<struct<start: int, end: int, value: string, before: string>>"
 
 
@@ -91,16 +93,18 @@ def with_reach(spans: Column) -> Column:
 def replaced(text: Column, spans: Column, placeholder: Callable[[Column], Column]) -> Column:
     """The text with a ``placeholder`` of its kind for each span; overlapping spans share one."""
 
-    def spliced(characters: Column) -> Column:
+    def spliced(chunks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = ((place / _CHUNK).cast("int") for place in (start, end))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(around, start % _CHUNK + 1, end - start)
 
         def up_to(span: Column) -> Column:
             return F.concat(between(span["reach"], span["start"]), placeholder(span["kind"]))
 
         separate = F.filter(with_reach(spans), lambda span: span["start"] >= span["reach"])
-        rest = between(F.array_max(spans["end"]), F.size(characters))
+        rest = between(F.array_max(spans["end"]), F.length(text))
         return F.concat(F.array_join(F.transform(separate, up_to), ""), rest)
 
-    # Substrings of UTF-8 are found by counting from the start; slices of an array are not.
-    return F.when(F.size(spans) > 0, let(F.split(text, ""), spliced)).otherwise(text)
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+    return F.when(F.size(spans) > 0, let(chunked, spliced)).otherwise(text)

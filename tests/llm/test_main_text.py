@@ -89,6 +89,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 def test_huge_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 30_000 + "<b>x</i>" * 30_000) == "x" * 30_000
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A�"
     assert main_text("<p>Kari, to." * 50_000).count("\n") == 49_999
 
 

@@ -45,6 +45,7 @@ PERSONAL = {
     "Paid by card with {} again.": ("account", "4111 1111 1111 1112"),
     "Send it to {} please.": ("iban", "DE89 3704 0044 0532 0130 00"),
     "From host {} at noon.": ("ipv6", "2001:db8::8a2e:370:7334"),
+    "Password: {} for now.": ("password", "hunter22"),
     'token = "{}"': ("secret", "9f8e7d6c5b4a39281706f5e4d3c2b1a0"),
 }
 HARMLESS = [
@@ -122,7 +123,8 @@ def test_redaction_handles_overlaps_nulls_long_runs_and_many_spans(spark, model)
         "": "",
         "é🫠 root@10.0.0.1, +1 (212) 555-0147!": "é🫠 [EMAIL], [PHONE]!",
         "1.2.3.4111111111111111 x@y.z": "1.2.3.[CARD] [EMAIL]",
-        "é a@b.c " * 20_000: "é [EMAIL] " * 20_000,
+        "é🫠 a@b.c " * 20_000: "é🫠 [EMAIL] " * 20_000,
+        "x " * 125 + " a@b.c": "x " * 125 + " [EMAIL]",
     }
     cases |= {run * 100_000: run * 100_000 for run in ("7", "a", "1 ", "a.", "Ab ", "a:")}
     redacted = personal_data.redact_personal_data(docs_of(spark, cases), model)
