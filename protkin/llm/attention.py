@@ -9,17 +9,21 @@ softmax.
 
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from protkin.llm.ragged import Ragged, offsets_of, ranges
 
-# Logits are in bits, and clipped to this size so that their powers need no running maximum.
-_LOGIT_LIMIT = np.float32(36)
+# Logits are in bits. Attention scores are clipped, so their powers need no running maximum.
+_SCORE_LIMIT = np.float32(36)
 _LN2 = math.log(2)
-_SCORING_WINDOWS_PER_BATCH = 64
+_LEAST_ODDS = np.finfo(np.float32).tiny
+_SCORING_WINDOWS_PER_BATCH = 128
 _ENOUGH_STEPS = 300
+# Products with weights are fastest for about this many windows at a time.
+_TILE = 16
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,7 @@ class _Activations(NamedTuple):
     keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    shares: np.ndarray
     mixed: np.ndarray
     states: np.ndarray
 
@@ -99,25 +104,28 @@ class Network:
     def token_log_probabilities(self, vector: np.ndarray, texts: Ragged) -> np.ndarray:
         """The log10 probability of every id of ``texts``, each of which ends with the end id.
 
-        A window never spans two texts, and every token is scored by exactly one window.
+        A window scores its last ``stride`` tokens, so every token is scored exactly once. What lies
+        before the start of a text is masked.
         """
-        weights, window, stride = self._parts(vector), self.shape.window, self.shape.stride
-        windows = 1 + np.maximum(-((window - texts.lengths) // stride), 0)
-        number = ranges(np.zeros_like(windows), windows)[:, None]
-        starts = np.repeat(texts.offsets[:-1], windows)[:, None] + number * stride
-        ends = np.repeat(texts.offsets[1:], windows)[:, None]
-        fresh_from = starts + (number > 0) * (window - stride)
-        inputs, classes = self._row_of[np.roll(texts.values, 1)], self._class_of[texts.values]
-        lifts = np.empty(len(inputs), np.float32)
-        for first in range(0, len(starts), _SCORING_WINDOWS_PER_BATCH):
+        weights, stride = self._parts(vector), self.shape.stride
+        context, windows = self.shape.window - stride, -(-texts.lengths // stride)
+        first_windows = offsets_of(windows)
+        # Texts are laid out padded to whole strides, so that windows are plain overlapping views.
+        places = ranges(first_windows[:-1] * stride, texts.lengths)
+        rows, classes = np.zeros((2, first_windows[-1] * stride + context), np.int32)
+        rows[context:][places] = self._row_of.take(np.roll(texts.values, 1))
+        classes[context:][places] = self._class_of.take(texts.values)
+        rows = sliding_window_view(rows, self.shape.window)[::stride]
+        classes = classes[context:].reshape(-1, stride)
+        opens_text = np.isin(np.arange(len(rows)), first_windows)
+        lifts = np.empty(classes.shape, np.float32)
+        for first in range(0, len(rows), _SCORING_WINDOWS_PER_BATCH):
             batch = slice(first, first + _SCORING_WINDOWS_PER_BATCH)
-            places = starts[batch] + np.arange(window)
-            fresh = np.flatnonzero((places >= fresh_from[batch]) & (places < ends[batch]))
-            states = self._attend(weights, inputs.take(places, mode="clip")).states
-            odds = _odds(states.reshape(places.size, -1).take(fresh, axis=0) @ weights.output)
-            scored = places.take(fresh)
-            lifts[scored] = odds.take(_cells(odds, classes[scored])) / (odds @ self._priors)
-        return self._log_frequency[texts.values] + np.log10(lifts)
+            states = self._attend(weights, rows[batch], context, opens_text[batch]).states
+            odds, totals = _softmax_parts(states, weights.output, self._priors)
+            lifts[batch] = odds.take(_cells(odds, classes[batch])) / totals
+        log_lifts = np.log10(np.maximum(lifts.take(places), _LEAST_ODDS))
+        return self._log_frequency.take(texts.values) + log_lifts
 
     def train(
         self, vector: np.ndarray, ids: np.ndarray, windows_per_step: int, rate: float, seed: int
@@ -129,9 +137,10 @@ class Network:
         size = (-(-len(ids) // self.shape.window), self.shape.window)
         inputs, targets = np.resize(np.roll(ids, 1), size), np.resize(ids, size)
         order = np.random.default_rng(seed).permutation(len(inputs))
-        steps = max(math.ceil(len(order) / windows_per_step), min(len(order) // 16, _ENOUGH_STEPS))
+        per_step = min(windows_per_step, _TILE * max(len(order) // _ENOUGH_STEPS // _TILE, 1))
+        steps = math.ceil(len(order) / per_step)
         vector, mean, variance = vector.copy(), np.zeros_like(vector), np.zeros_like(vector)
-        for step, batch in enumerate(np.array_split(order, steps), 1):
+        for step, batch in enumerate(np.split(order, range(per_step, len(order), per_step)), 1):
             # The offset keeps the moments of unused embeddings from decaying into denormals.
             gradient = self.gradient(vector, inputs[batch], targets[batch]) + 1e-15
             mean += 0.1 * (gradient - mean)
@@ -143,51 +152,81 @@ class Network:
 
     def gradient(self, vector: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-likelihood of windows of ids."""
-        weights, rows = self._parts(vector), self._row_of[inputs]
-        embedded, keys, queries, attention, mixed, states = self._attend(weights, rows)
+        weights, rows = self._parts(vector), self._row_of.take(inputs)
+        embedded, keys, queries, attention, shares, mixed, states = self._attend(weights, rows)
         gradient = np.zeros_like(vector)
         into = self._parts(gradient)
 
-        # The softmax's factors per token and per class are applied to the narrow matrices only.
-        odds, classes = _odds(states @ weights.output), self._class_of[targets]
-        totals = odds @ self._priors
-        odds.reshape(-1)[_cells(odds, classes)] -= totals / self._priors[classes]
-        scale = _LN2 / inputs.size / totals[..., None]
-        into.output[:] = ((states * scale).mT @ odds).sum(axis=0) * self._priors
-        d_states = odds @ _transposed(weights.output * self._priors) * scale
-
-        into.value[:] = (mixed.mT @ d_states).sum(axis=0)
-        d_mixed = d_states @ _transposed(weights.value)
-        d_scores = d_mixed * _LN2 @ keys
-        d_scores -= _LN2 * np.einsum("wtd,wtd->wt", d_mixed, mixed)[..., None]
+        # Neither softmax is ever divided out; its factors are applied to the narrow matrices.
+        odds, totals = _softmax_parts(states, weights.output, self._priors)
+        classes = self._class_of.take(targets)
+        odds.reshape(-1)[_cells(odds, classes)] -= totals / self._priors.take(classes)
+        scale = _widened(_LN2 / inputs.size / totals, states)
+        states *= scale
+        into.output[:] = _outer_sum(states, odds) * self._priors
+        d_states = _project(odds, (weights.output * self._priors).T)
+        d_states *= scale
+
+        into.value[:] = _outer_sum(mixed, d_states)
+        d_mixed = _project(d_states, weights.value.T)
+        d_mixed *= shares
+        mixed *= d_mixed
+        d_scores = d_mixed @ keys
+        d_scores -= _project(mixed, np.ones(keys.shape[1:], keys.dtype))
         d_scores *= attention
-        into.distance_bias[:] = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
+        by_distance = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
+        into.distance_bias[:] = _LN2 * by_distance
 
         d_queries = d_scores @ embedded
-        into.query_key[:] = (keys @ d_queries).sum(axis=0)
-        d_embedded = attention.mT @ d_mixed + d_scores.mT @ queries + d_states
-        d_embedded += d_queries @ _transposed(weights.query_key)
+        into.query_key[:] = _LN2 * _outer_sum(embedded, d_queries)
+        queries *= _LN2
+        d_states += attention.mT @ d_mixed
+        d_states += d_scores.mT @ queries
+        d_states += _project(d_queries, _LN2 * weights.query_key.T)
         cells = self._embedding_cells.take(rows, axis=0)
-        np.add.at(into.embedding.reshape(-1), cells.ravel(), d_embedded.ravel())
+        np.add.at(into.embedding.reshape(-1), cells.ravel(), d_states.ravel())
         return gradient
 
-    def _attend(self, weights: _Weights, rows: np.ndarray) -> _Activations:
+    def _attend(
+        self, weights: _Weights, rows: np.ndarray, context: int = 0, no_context: Any = False
+    ) -> _Activations:
+        """The states of all but the first ``context`` tokens, which some windows may lack."""
         embedded = weights.embedding.take(rows, axis=0)
-        queries, keys = embedded @ weights.query_key, _transposed(embedded)
-        attention = _odds(queries @ keys)
-        attention *= np.exp2(weights.distance_bias)[self._distances] * self._causal
-        attention *= 1 / (attention @ np.ones(self.shape.window, attention.dtype))[..., None]
+        queries, keys = _project(embedded, weights.query_key)[:, context:], embedded.mT.copy()
+        attention = queries @ keys
+        np.exp2(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        attention *= (np.exp2(weights.distance_bias).take(self._distances) * self._causal)[context:]
+        attention[no_context, :, :context] = 0
         mixed = attention @ embedded
-        states = mixed @ weights.value + embedded
-        return _Activations(embedded, keys, queries, attention, mixed, states)
+        shares = _widened(1 / _project(attention, np.ones(rows.shape[1], keys.dtype)), mixed)
+        mixed *= shares
+        states = _project(mixed, weights.value)
+        states += embedded[:, context:]
+        return _Activations(embedded, keys, queries, attention, shares, mixed, states)
 
     def _parts(self, vector: np.ndarray) -> _Weights:
         parts = zip(self._bounds, self._bounds[1:], self._sizes)
         return _Weights(*(vector[start:end].reshape(size) for start, end, size in parts))
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _softmax_parts(
+    states: np.ndarray, output: np.ndarray, priors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each class's odds, and their total under the priors.
+
+    Subtracting the greatest logit is a costly pass, made only if a total leaves the safe range.
+    """
+    odds = _project(states, output)
+    with np.errstate(over="ignore", invalid="ignore"):
+        totals = _project(np.exp2(odds, out=odds), priors)
+    if not 1e-12 < totals.min() <= totals.max() < 1e12:
+        odds = np.exp2((logits := states @ output) - logits.max(axis=-1, keepdims=True))
+        totals = odds @ priors
+    return odds, totals
+
+
+def _widened(per_token: np.ndarray, like: np.ndarray) -> np.ndarray:
+    return per_token.repeat(like.shape[-1]).reshape(like.shape)
 
 
 def _cells(odds: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -195,6 +234,16 @@ def _cells(odds: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.arange(0, odds.size, odds.shape[-1]).reshape(classes.shape) + classes
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    """A contiguous copy; small products are much faster without a transposed right side."""
-    return np.ascontiguousarray(matrices.mT)
+def _tiles(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(len(windows) // math.gcd(len(windows), _TILE), -1, windows.shape[-1])
+
+
+def _project(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each token's vector times the weights."""
+    projected = _tiles(windows) @ np.ascontiguousarray(weights)
+    return projected.reshape(*windows.shape[:2], *weights.shape[1:])
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum over all tokens of the outer product of their two vectors."""
+    return (_tiles(left).mT @ _tiles(right)).sum(axis=0)

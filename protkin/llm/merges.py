@@ -5,14 +5,16 @@ from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 
 from protkin.llm.ragged import Ragged, offsets_of
 
 _GAP = -1
 _NEVER = 1 << 30
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 # Words are padded to the next of these lengths and merged side by side; longer ones one by one.
 _WIDTHS = (8, 12, 16, 32, 64)
+# A grid of this size stays in the processor's cache.
+_CELLS_PER_GRID = 32_000
 
 
 class Merges:
@@ -21,10 +23,17 @@ class Merges:
     def __init__(self, rules: Mapping[tuple[int, int], tuple[int, int]]) -> None:
         """``rules`` maps a pair of symbols to its rank and the symbol that replaces it."""
         self._rules = dict(rules)
-        self._pairs = pd.Index([left << 32 | right for left, right in rules], dtype=np.int64)
-        # The extra last entry answers for the pairs that have no rule.
-        self._ranks = np.array([rank * _WIDTHS[-1] for rank, _ in rules.values()] + [_NEVER])
-        self._joined = np.array([joined for _, joined in rules.values()] + [_GAP])
+        # Rule 0 answers for the pairs that have none. The others are found by linear probing in a
+        # sparse table, where frequent rules, which come first, keep their own slot.
+        self._pairs = np.array([_GAP, *(left << 32 | right for left, right in rules)])
+        self._ranks = np.array([_NEVER, *(rank * _WIDTHS[-1] for rank, _ in rules.values())], "i4")
+        self._joined = np.array([_GAP, *(joined for _, joined in rules.values())])
+        self._slot_bits = (8 * len(self._pairs)).bit_length()
+        self._slots = np.zeros((1 << self._slot_bits) + len(self._pairs), np.int32)
+        for rule, slot in enumerate(self._first_slots(self._pairs[1:]).tolist(), 1):
+            while self._slots[slot]:
+                slot += 1
+            self._slots[slot] = rule
 
     def encode(
         self, texts: Ragged, word_starts: np.ndarray, spell: Callable[[Ragged], Ragged]
@@ -41,14 +50,28 @@ class Merges:
         ids = merged.take(distinct.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
+    def _first_slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * _SCRAMBLER >> 64 - self._slot_bits).view(np.int64)
+
+    def _rules_for(self, pairs: np.ndarray) -> np.ndarray:
+        slots = self._first_slots(pairs)
+        rules = self._slots.take(slots).astype(np.intp)
+        taken = np.flatnonzero((self._pairs.take(rules) != pairs) & (rules > 0))
+        while len(taken):
+            slots[taken] += 1
+            rules[taken] = found = self._slots[slots[taken]]
+            taken = taken[(self._pairs[found] != pairs[taken]) & (found > 0)]
+        return rules
+
     def _merge(self, words: Ragged) -> Ragged:
         symbols = np.append(words.values.astype(np.int64), _GAP)
         starts, lengths = words.offsets[:-1], words.lengths
         for shorter, width in pairwise((1, *_WIDTHS)):
-            chosen = (lengths > shorter) & (lengths <= width)
+            fitting = np.flatnonzero((lengths > shorter) & (lengths <= width))
             places = np.arange(width + 1)[:, None]
-            cells = np.where(places < lengths[chosen], starts[chosen] + places, -1)
-            symbols[cells] = self._merge_columns(symbols[cells])
+            for chosen in np.array_split(fitting, len(fitting) * width // _CELLS_PER_GRID + 1):
+                cells = np.where(places < lengths[chosen], starts[chosen] + places, -1)
+                symbols[cells] = self._merge_columns(symbols[cells])
         for word in np.flatnonzero(lengths > _WIDTHS[-1]):
             span = slice(starts[word], starts[word] + lengths[word])
             symbols[span] = self._merge_long(symbols[span].tolist())
@@ -60,21 +83,23 @@ class Merges:
         symbols, words = grid.ravel(), grid.shape[1]
         before = np.arange(-words, grid.size - words)
         after = before + 2 * words
-        joined = np.empty_like(symbols)
+        rules = np.empty_like(symbols)
         turn = np.full(grid.size, _NEVER, np.int32)
+        place = np.arange(len(grid), dtype=np.int32).repeat(words)
         changed = np.flatnonzero(symbols[words:] != _GAP)
         while len(changed):
-            rule = self._pairs.get_indexer(symbols[changed] << 32 | symbols[after[changed]])
-            joined[changed] = self._joined[rule]
-            turn[changed] = self._ranks[rule] + changed // words
+            pairs = symbols.take(changed) << 32 | symbols.take(after.take(changed))
+            rules[changed] = found = self._rules_for(pairs)
+            turn[changed] = self._ranks.take(found) + place.take(changed)
             first = turn.reshape(grid.shape).min(axis=0)
             unfinished = np.flatnonzero(first < _NEVER)
-            left = first[unfinished] % _WIDTHS[-1] * words + unfinished
-            right = after[left]
-            symbols[left], symbols[right], turn[right] = joined[left], _GAP, _NEVER
-            after[left] = following = after[right]
+            left = (first.take(unfinished) & _WIDTHS[-1] - 1) * words + unfinished
+            right = after.take(left)
+            symbols[left] = self._joined.take(rules.take(left))
+            symbols[right], turn[right] = _GAP, _NEVER
+            after[left] = following = after.take(right)
             before[following] = left
-            changed = np.concatenate([left, before[left[left >= words]]])
+            changed = np.concatenate([left, before.take(left.compress(left >= words))])
         return symbols.reshape(grid.shape)
 
     def _merge_long(self, word: list[int]) -> list[int]:

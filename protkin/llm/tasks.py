@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 import protkin
 from protkin import filesystem
+from protkin.operators.skew import shuffle_partitions
 from protkin.scratch import new_folder
 
 # A helper sees about this many bytes at a time, or one value if that is longer.
@@ -84,10 +85,10 @@ def unpacked(rows: DataFrame, struct: str, **results: Column) -> DataFrame:
 
 
 def in_shards(rows: DataFrame, shards: int) -> DataFrame:
-    """Reduce the hash in the column ``shard`` to one of so many shards, each a partition."""
+    """Reduce the hash in the column ``shard`` to one of so many shards, spread evenly."""
     shards = max(shards, 1)
     numbered = rows.withColumn("shard", F.pmod("shard", F.lit(shards)).cast("int"))
-    return numbered.repartitionById(shards, "shard")
+    return numbered.repartitionById(min(shards, shuffle_partitions(rows)), "shard")
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
