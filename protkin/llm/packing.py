@@ -58,7 +58,7 @@ def pack_documents(
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
         .mapInArrow(cut, _PIECES)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards)))
         .repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
         .mapInArrow(partial(_place, capacity), f"{_PIECES}, sequence_id long, offset long")
