@@ -1,12 +1,14 @@
 """The approximate search may miss some pairs, but what it reports is exact."""
 
 import math
+from functools import partial
 from itertools import combinations
 from random import Random
 from statistics import mean
 
 import pytest
 
+from protkin.concurrency import concurrently
 from protkin.operators import neighbors
 from protkin.operators.annotation import new_annotations
 from protkin.operators.compositions import sets_of
@@ -110,16 +112,20 @@ def couples(count, private):
 
 
 def test_further_proteins_change_no_pair_and_lower_no_recall(spark, tmp_path):
-    found = []
-    for count in (500, 5000):
-        close = write_tables(tmp_path / f"close{count}", protein_entries=couples(count, 2))
-        far = write_tables(tmp_path / f"far{count}", protein_entries=couples(count, 8))
-        found.append(spark_rows(lsh_similar_pairs(spark, close)))
-        assert lsh_comparisons_saved(spark, close).first().found_pairs == len(found[-1])
-        assert len(found[-1]) >= 0.9 * count
-        assert lsh_recall_report(spark, far).where("band = 'low'").first().recall >= 0.6
-        assert approx_nearest_annotation(spark, far).count() >= 0.85 * count
-    assert_same_rows(found[0], [row for row in found[1] if int(row["protein1"][1:]) < 500])
+    def strong_pairs(count):
+        folder = write_tables(tmp_path / f"close{count}", protein_entries=couples(count, 2))
+        found = spark_rows(lsh_similar_pairs(spark, folder))
+        assert lsh_comparisons_saved(spark, folder).first().found_pairs == len(found) >= 0.9 * count
+        return found
+
+    def weak_pairs(count):
+        folder = write_tables(tmp_path / f"far{count}", protein_entries=couples(count, 8))
+        assert lsh_recall_report(spark, folder).where("band = 'low'").first().recall >= 0.6
+        assert approx_nearest_annotation(spark, folder).count() >= 0.85 * count
+
+    trials = (partial(trial, n) for trial in (strong_pairs, weak_pairs) for n in (500, 5000))
+    few, many, *_ = concurrently(spark, *trials)
+    assert_same_rows(few, [row for row in many if int(row["protein1"][1:]) < 500])
 
 
 def test_equal_sets_meet_with_one_band_even_if_all_their_domains_are_widespread(spark):
