@@ -42,8 +42,8 @@ class Architecture:
     embedded_tokens: int = 2048
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("the stride must lie between 1 and the window")
+        if self.width % 2 or not 0 < self.stride <= self.window:
+            raise ValueError("the width must be even, and the stride between 1 and the window")
 
 
 class _Weights(NamedTuple):
@@ -90,7 +90,7 @@ class Network:
         square = (width, width)
         self._sizes = [(len(embedded) + classes, width), square, square, (width, classes)]
         self._sizes.append((shape.window,))
-        self._embedding_cells = np.arange(math.prod(self._sizes[0])).reshape(self._sizes[0])
+        self._embedding_pairs = np.arange(math.prod(self._sizes[0]) // 2).reshape(-1, width // 2)
         self._bounds = offsets_of([np.prod(size) for size in self._sizes]).tolist()
 
     def initial_weights(self) -> np.ndarray:
@@ -141,13 +141,20 @@ class Network:
         steps = math.ceil(len(order) / per_step)
         vector, mean, variance = vector.copy(), np.zeros_like(vector), np.zeros_like(vector)
         for step, batch in enumerate(np.split(order, range(per_step, len(order), per_step)), 1):
+            gradient = self.gradient(vector, inputs.take(batch, 0), targets.take(batch, 0))
             # The offset keeps the moments of unused embeddings from decaying into denormals.
-            gradient = self.gradient(vector, inputs[batch], targets[batch]) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            variance += 0.01 * (gradient * gradient - variance)
-            unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            gradient += 1e-15
+            mean *= 0.9
+            mean += gradient
+            variance *= 0.99
+            variance += np.square(gradient, out=gradient)
+            # The moments are kept 10 and 100 times too large, which cancels in their ratio.
+            update = np.sqrt(variance, out=gradient)
+            update += 1e-5
+            np.divide(mean, update, out=update)
             cooling = min(1.0, 2 * (steps + 1 - step) / steps)
-            vector -= rate * cooling * unbiased * mean / (np.sqrt(variance) + 1e-6)
+            update *= rate * cooling * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            vector -= update
         return vector
 
     def gradient(self, vector: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -172,7 +179,7 @@ class Network:
         d_mixed *= shares
         mixed *= d_mixed
         d_scores = d_mixed @ keys
-        d_scores -= _project(mixed, np.ones(keys.shape[1:], keys.dtype))
+        d_scores -= _row_sums(mixed)[..., None]
         d_scores *= attention
         by_distance = np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())
         into.distance_bias[:] = _LN2 * by_distance
@@ -183,8 +190,9 @@ class Network:
         d_states += attention.mT @ d_mixed
         d_states += d_scores.mT @ queries
         d_states += _project(d_queries, _LN2 * weights.query_key.T)
-        cells = self._embedding_cells.take(rows, axis=0)
-        np.add.at(into.embedding.reshape(-1), cells.ravel(), d_states.ravel())
+        # Scattered sums cost the same for any element size, so neighbours are added as one number.
+        pairs, cells = np.result_type(vector, 1j), self._embedding_pairs.take(rows, axis=0)
+        np.add.at(into.embedding.view(pairs).ravel(), cells.ravel(), d_states.view(pairs).ravel())
         return gradient
 
     def _attend(
@@ -198,7 +206,7 @@ class Network:
         attention *= (np.exp2(weights.distance_bias).take(self._distances) * self._causal)[context:]
         attention[no_context, :, :context] = 0
         mixed = attention @ embedded
-        shares = _widened(1 / _project(attention, np.ones(rows.shape[1], keys.dtype)), mixed)
+        shares = _widened(1 / _row_sums(attention), mixed)
         mixed *= shares
         states = _project(mixed, weights.value)
         states += embedded[:, context:]
@@ -219,12 +227,16 @@ def _softmax_parts(
     odds = _project(states, output)
     with np.errstate(over="ignore", invalid="ignore"):
         totals = _project(np.exp2(odds, out=odds), priors)
-    if not 1e-12 < totals.min() <= totals.max() < 1e12:
+    if not 1e-20 < totals.min() <= totals.max() < 1e24:
         odds = np.exp2((logits := states @ output) - logits.max(axis=-1, keepdims=True))
         totals = odds @ priors
     return odds, totals
 
 
+def _row_sums(windows: np.ndarray) -> np.ndarray:
+    return _project(windows, np.ones(windows.shape[-1], windows.dtype))
+
+
 def _widened(per_token: np.ndarray, like: np.ndarray) -> np.ndarray:
     return per_token.repeat(like.shape[-1]).reshape(like.shape)
 

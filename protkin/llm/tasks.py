@@ -48,7 +48,12 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, helper: Helper, schema: str, *models: Any
+    rows: DataFrame,
+    source: Column,
+    helper: Helper,
+    schema: str,
+    *models: Any,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``helper`` computes from the non-null ``source``.
 
@@ -63,7 +68,7 @@ def with_computed(
     @F.arrow_udf(fields)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in slices(batch):
+            for values in slices(batch, slice_bytes):
                 yield pa.array(helper(values, *shared.value), arrow_type)
 
     return with_fields(rows, compute(source), fields.names)

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,7 @@ from protkin.scratch import materialize, save
 # At most this many words of at most this many bytes are broadcast; the others are joined.
 FREQUENT_WORDS = 500_000
 _FREQUENT_WORD_BYTES = 64
-_COUNTING_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 16 << 20
 
 
 def unigram_scores(
@@ -47,9 +45,9 @@ def unigram_scores(
     total, ends = counts.totals["tokens"], counts.totals["ends"]
     rows = docs.select("text", F.struct("*").dropFields("text").alias("row"))
     schema = "n_words long, n_known long, log_counts double, rare array<string>"
-    frequent = _FrequentWords(counts.frame, frequent_words)
+    frequent = _most_frequent(counts.frame, frequent_words)
     looked_up = materialize(
-        with_computed(rows, text_of("text"), _look_up, schema, frequent)
+        with_computed(rows, text_of("text"), _look_up, schema, frequent, slice_bytes=_SLICE_BYTES)
         .drop("text")
         .withColumn("row_id", F.monotonically_increasing_id())
     )
@@ -70,22 +68,14 @@ def unigram_scores(
     )
 
 
-class _FrequentWords:
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """The counts of up to ``limit`` of the most frequent words, chosen by a histogram of counts."""
-
-    def __init__(self, counts: DataFrame, limit: int) -> None:
-        short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-        level = F.floor(8 * F.log2("count"))
-        listed, too_many = 0, -1
-        for step, words in sorted(short.groupBy(level).agg(F.count("*")).collect(), reverse=True):
-            if (listed := listed + words) > limit:
-                too_many = step
-                break
-        self._table = short.where(level > too_many).toArrow()
-
-    @cached_property
-    def counts(self) -> dict[str, int]:
-        return dict(zip(self._table["word"].to_numpy(), self._table["count"].to_numpy().tolist()))
+    short = counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    level = F.floor(8 * F.log2("count"))
+    for step, words in sorted(short.groupBy(level).agg(F.count("*")).collect(), reverse=True):
+        if (limit := limit - words) < 0:
+            return short.where(level > step).toArrow()
+    return short.toArrow()
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -98,21 +88,21 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts within slices of a partition. The end of a text is counted as the empty word."""
     for batch in batches:
-        for texts in slices(batch["text"], _COUNTING_SLICE_BYTES):
-            yield pa.record_batch(_words(texts)[0].value_counts().flatten(), ["word", "count"])
+        for texts in slices(batch["text"], _SLICE_BYTES):
+            words = pa.table({"word": _words(texts)[0]}).group_by("word", use_threads=False)
+            counts = words.aggregate([([], "count_all")]).columns
+            yield pa.record_batch([each.combine_chunks() for each in counts], ["word", "count"])
             yield pa.record_batch({"word": pa.array([""], texts.type), "count": [len(texts)]})
 
 
-def _look_up(texts: pa.Array, frequent: _FrequentWords) -> pa.StructArray:
+def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.StructArray:
     words, starts = _words(texts)
-    distinct = words.dictionary_encode()
-    listed = map(frequent.counts.get, distinct.dictionary.to_numpy(zero_copy_only=False), repeat(0))
-    counts = np.fromiter(listed, np.int64)[distinct.indices.to_numpy()]
-    text_of_word = np.repeat(np.arange(len(texts)), np.diff(starts))
-    rare_starts = offsets_of(counts == 0)[starts]
+    listed = pc.index_in(words, frequent["word"]).fill_null(-1).to_numpy()
+    rare_starts = offsets_of(listed < 0)[starts]
+    logs = np.log10(np.append(frequent["count"], 0) + 1).take(np.append(listed, -1))
     return columns(
         n_words=np.diff(starts),
         n_known=np.diff(starts - rare_starts),
-        log_counts=np.bincount(text_of_word, np.log10(counts + 1), len(texts)).astype(float),
-        rare=pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), words.filter(counts == 0)),
+        log_counts=np.add.reduceat(logs, starts[:-1]) * (np.diff(starts) > 0),
+        rare=pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), words.filter(listed < 0)),
     )
