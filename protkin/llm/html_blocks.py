@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
 
@@ -12,6 +13,7 @@ BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary
     table tbody td tfoot th thead tr ul""".split()
 )
+_CONTAINERS = frozenset("article body div main section".split())
 _BREAKS = frozenset(("br", "hr"))
 _WITHOUT_CONTENT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
@@ -62,9 +64,14 @@ class _Open:
 
 
 class Page:
-    """The visible ``blocks`` in page order, and the ``elements`` with parents before children."""
+    """The visible ``blocks`` in page order, and the ``elements`` with parents before children.
 
-    def __init__(self, html: str) -> None:
+    An inline element that stands between blocks counts as a block itself if ``stands_apart`` says
+    so, as for an advert in a ``span``. Within running text it never does.
+    """
+
+    def __init__(self, html: str, stands_apart: Callable[[Element], bool]) -> None:
+        self._stands_apart = stands_apart
         self.elements = [Element("body", {}, None)]
         self.blocks: list[Block] = []
         self._stack, self._open = [_Open("body", self.elements[0])], Counter()
@@ -81,7 +88,7 @@ class Page:
         self._end_block()
 
     def _text(self, raw: str) -> None:
-        if raw and not self._stack[-1].hidden:
+        if raw and (self._texts or not raw.isspace()) and not self._stack[-1].hidden:
             self._texts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)))
             self._linked += self._stack[-1].in_link and len(self._texts[-1].strip())
 
@@ -97,23 +104,29 @@ class Page:
             ended = _ENDS.get(tag, ())
             while (last := self._stack[-1].block.tag) == "p" or last in HEADINGS or last in ended:
                 self._end(last)
-            self.elements.append(Element(tag, attributes, self._stack[-1].block))
         elif raw.endswith("/") and tag != "a":
             return
         outer = self._stack[-1]
         hidden = tag in _NEVER_SHOWN or "hidden" in attributes
         hidden = hidden or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
-        block = self.elements[-1] if tag in BLOCKS else outer.block
+        block, element = outer.block, Element(tag, attributes, outer.block)
+        if tag in BLOCKS or self._between_blocks() and self._stands_apart(element):
+            self.elements.append(block := element)
         is_link = tag == "a" and "href" in attributes
         self._stack.append(_Open(tag, block, outer.in_link or is_link, outer.hidden or hidden))
         self._open[tag if tag in BLOCKS else (tag, block)] += 1
 
+    def _between_blocks(self) -> bool:
+        return not self._texts and self._stack[-1].block.tag in _CONTAINERS
+
     def _end(self, tag: str) -> None:
         """Close everything up to the matching start tag. An inline tag cannot close a block."""
         if tag in BLOCKS:
             self._end_block()
         pending = self._open[tag if tag in BLOCKS else (tag, self._stack[-1].block)]
         while pending:
+            if self._texts and self._stack[-1].block is not self._stack[-2].block:
+                self._end_block()
             last = self._stack.pop()
             self._open[last.tag if last.tag in BLOCKS else (last.tag, last.block)] -= 1
             pending = last.tag != tag

@@ -39,6 +39,8 @@ _NEIGHBOUR_WEIGHT = 0.15
 # How much more a path counts inside an article element, and in the box of the page's headline.
 _ARTICLE_PRIOR = 4
 _HEADLINE_PRIOR = 3
+# Beside an article element with a headline, however short, other paths need so many blocks.
+_RIVAL_BLOCKS = 3
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -53,7 +55,7 @@ def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = Page(html)
+    page = Page(html, lambda element: bool(_furniture_marks(element)))
     paths = _tag_paths(page)
     blocks = [(block, paths[block.element]) for block in page.blocks if block.element in paths]
     for block, path in blocks:
@@ -99,6 +101,9 @@ class _Path:
 def _smoothed(runs: list[_Path]) -> Counter[_Path]:
     """Each path's value as a share of the best, given the paths in the order they appear in."""
     fused = {path: path.fused() for path in runs}
+    if any(path.in_article and path.under_headline and fused[path] for path in fused):
+        outside = (path for path in fused if not (path.in_article or path.under_headline))
+        fused |= {path: 0.0 for path in outside if path.nodes < _RIVAL_BLOCKS}
     if not any(fused.values()):
         return Counter()
     # In the tree: headings, lists and quotations count as much as the paragraphs of their box,
@@ -133,15 +138,18 @@ def _tag_paths(page: Page) -> dict[Element, _Path]:
     headline_boxes = set(with_both) - {element.parent for element in with_both}
     paths, known = {root: _Path("body", None, None, False, False, elements=1)}, {}
     paths[root].region = paths[root]
+    article_of = _article_headers(page)
     for element in page.elements[1:]:
         tag, parent = element.tag, paths.get(element.parent)
-        if parent is None and tag == "h1":
-            # An article's own header is furniture, except for the headline.
+        # An article's own header is furniture, except for the headline.
+        if parent is None and (article := article_of.get(element)):
+            parent = paths.get(article) if tag == ("h1" if headlines[article] else "h2") else None
+        elif parent is None and tag == "h1":
             outer = paths.get(element.parent.parent)
             parent = outer if outer and (outer.in_article or outer.under_headline) else None
         # A box that holds the headline and most of the prose is layout, whatever it is called.
         wraps_page = headlines[element] and 2 * prose[element] > prose[root]
-        if parent is None or _is_furniture(element) and not wraps_page:
+        if parent is None or _furniture_marks(element) and not wraps_page:
             continue
         is_box = tag in _LAYOUT_TAGS and prose[element] > 0
         is_box = is_box and not (tag == "td" and blocks[element] == 1 and parent.region)
@@ -160,6 +168,17 @@ def _tag_paths(page: Page) -> dict[Element, _Path]:
     return paths
 
 
+def _article_headers(page: Page) -> dict[Element, Element]:
+    """For each element in the header of an ``article``, at any depth, that article."""
+    article_of = {}
+    for element in page.elements[1:]:
+        if element.parent in article_of and _furniture_marks(element) <= {"header"}:
+            article_of[element] = article_of[element.parent]
+        elif element.parent.tag == "article" and _furniture_marks(element) == {"header"}:
+            article_of[element] = element.parent
+    return article_of
+
+
 def _contents(page: Page) -> tuple[Counter[Element], Counter[Element], Counter[Element]]:
     """For each element, the blocks, the characters of running text and the headlines below it."""
     blocks, prose, headlines = totals = Counter(), Counter(), Counter()
@@ -175,12 +194,14 @@ def _contents(page: Page) -> tuple[Counter[Element], Counter[Element], Counter[E
     return totals
 
 
-def _is_furniture(element: Element) -> bool:
-    if element.tag in _FURNITURE_TAGS or element.tag in HEADINGS or not element.attributes:
-        return element.tag in _FURNITURE_TAGS
+def _furniture_marks(element: Element) -> frozenset[str]:
+    """The tag and the words by which an element declares that it is not part of an article."""
+    marks = _FURNITURE_TAGS & {element.tag}
+    if element.tag in HEADINGS or not element.attributes:
+        return marks
     names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
     words = _NAME_WORD.findall(_MODIFIER.sub("", names))
-    return any(word.lower() in _FURNITURE_WORDS for word in words)
+    return marks | _FURNITURE_WORDS.intersection(map(str.lower, words))
 
 
 def _main_texts(pages: pa.Array) -> list[tuple[str]]:

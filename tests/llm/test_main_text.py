@@ -30,6 +30,14 @@ LAYOUTS = {
         <div><p>{teaser}</p><p>{notice}</p></div>""",
     "table": """<form><table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <td><p>{teaser}</p>{menu}<tr><td>{notice}</table></form>""",
+    "nested headline": """<header><h1>Site</h1>{menu}</header><article><header><hgroup>
+        <h1>{title}</h1></hgroup><div class="share"><h1>Share</h1></div></header>
+        <div class="entry">{body}</div></article>""",
+    "second-rank headline": """<header><h1>Site</h1>{menu}</header><article><header>
+        <h2>{title}</h2><p>By someone</p></header>{body}</article>""",
+    "inline adverts": """<article><h1>{title}</h1> <ins class="advert"><b>{teaser}</b></ins>
+        <span class="cookie-notice"><span>{notice}</span> OK</span>{body}</article>""",
+    "inline wrapper": """<x-app class="sidebar-open"><h1>{title}</h1>{body}</x-app>{menu}""",
     "no headline": """<div class="a">{menu}</div><div class="b"><h2>{title}</h2>{body}</div>
         <div class="c">{teaser}</div><p>{notice}</p>""",
 }
@@ -56,6 +64,16 @@ def test_the_article_and_nothing_else_is_taken(layout, seed):
     assert main_text(page).split("\n") == [title, *blocks, "Ko."]
 
 
+def test_named_inline_elements_stay_within_running_text():
+    page = "<p><a class=related>Ka</a> ri.<div>To <span class=comment>mu</span> ne.</div>"
+    assert main_text(f"<article>{page}</article>") == "Ka ri.\nTo mu ne."
+
+
+def test_a_short_article_is_not_outweighed_by_a_longer_box_beside_it():
+    box = f"<div class=x1>{prose(Random(0), 40)}</div>"
+    assert main_text(f"{box}<article><h1>Ka ri</h1><p>To mu</p></article>") == "Ka ri\nTo mu"
+
+
 def test_paragraphs_in_boxes_of_their_own_keep_what_stands_between_them():
     first, second, third = (" ".join(prose(Random(seed), 50).split()) for seed in range(3))
     page = f"""<div class=a>Kari to mu.</div><div class=b><div>{first}</div><h3>Sane</h3>
