@@ -2,18 +2,25 @@
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but
 the last return the columns they were given, extra ones included, and no rows give no rows.
+
+As a program it writes the padded sequences: ``python corpus_pipeline.py --help``.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from protkin import filesystem
 from protkin.llm.language_id import fit_language_identifier, keep_identified
-from protkin.llm.packing import pack_documents
+from protkin.llm.packing import assemble_sequences, pack_documents
 from protkin.llm.personal_data import fit_personal_data_model, redact_personal_data
 from protkin.llm.quality import keep_good_documents
 from protkin.llm.simhash import drop_near_duplicates
 from protkin.llm.tables import BYTE_BPE, for_all_cores, read_corpus_table, tokenizer_file
 from protkin.scratch import save
+from protkin.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,16 +62,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, report: Callable[[str, int], None] | None = None
+) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each result is written as Parquet to the cluster's shared folder and read again, so a lost
     executor never costs more than part of a stage. It is freed once the next one is written.
+    ``report`` is told the name of each finished stage and the number of rows that it wrote.
     """
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for name, stage in STAGES:
         written = save(stage(spark, docs, sf_dir))
+        if report:
+            report(name, written.rows)
         if previous:
             previous.discard()
         docs, previous = written.frame, written
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write a corpus's training sequences as Parquet, and print the rows left by each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    system, location = filesystem.resolve(spark, options.output)
+    if system.exists(location):
+        parser.error(f"{options.output} exists already")
+    assemble_sequences(run(spark, options.data, report=print)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
