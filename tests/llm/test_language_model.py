@@ -100,6 +100,12 @@ def test_the_gradient_matches_finite_differences(network, weights):
     assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
+def test_the_gradient_of_many_windows_is_the_mean_of_theirs(network, weights):
+    inputs, targets = np.random.default_rng(1).integers(0, END + 1, (2, 75, 6))
+    each = [network.gradient(weights, x[None], y[None]) for x, y in zip(inputs, targets)]
+    assert network.gradient(weights, inputs, targets) == pytest.approx(np.mean(each, axis=0))
+
+
 def test_huge_weights_do_not_overflow(network, weights):
     scores = log_probabilities(network, (30 * weights).astype(np.float32), [*range(END)] * 3)
     assert np.isfinite(scores).all() and scores.max() < 1e-6

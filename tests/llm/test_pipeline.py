@@ -58,3 +58,15 @@ def test_every_stage_takes_odd_rows_and_columns_named_like_its_own(spark, corpor
 
 def test_no_documents_give_no_pieces(spark, corpora):
     assert corpus_pipeline.run(spark, corpora["empty"]).isEmpty()
+
+
+def test_the_program_writes_sequences_and_replaces_nothing(spark, corpora, tmp_path, capsys):
+    arguments = ["--data", corpora["odd"], "--output", str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments)
+    left = dict(line.split() for line in capsys.readouterr().out.splitlines())
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+
+    sequences = spark_rows(spark.read.parquet(arguments[-1]))
+    assert list(left) == [name for name, _ in corpus_pipeline.STAGES]
+    assert sum(len(row["doc_ids"]) for row in sequences) == int(left["packing"]) > 0
