@@ -11,10 +11,14 @@ from protkin.operators.annotation import (
 )
 from protkin.operators.compositions import Compositions
 from protkin.operators.graph.model import Graph
+from protkin.operators.listing import Listing
 from protkin.operators.neighbors import PROTEIN_COUNT, Neighbors, from_both_sides, protein_pairs
 from protkin.schemas import NODE_COLUMNS
 from protkin.scratch import materialize
 
+# A tile holds the edges of up to about this many sources, and about as many edges of each.
+TILE_SIDE = 128
+
 # A set is among its own similar sets, and no protein is its own neighbour.
 _DEGREE = "sum(other.proteins) - 1 AS degree"
 
@@ -76,14 +80,57 @@ def _edges(compositions: Compositions, set_pairs: DataFrame) -> DataFrame:
 
 
 def pairs_side_by_side(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """One wide row per edge: both ends' properties, prefixed ``a_`` and ``b_``, and labels."""
+    """One wide row per edge: both ends' properties, prefixed ``a_`` and ``b_``, and labels.
+
+    Joining one end after the other would shuffle a sequence for every edge. Instead, edges that
+    share their ends are gathered in tiles, a node is sent once to each tile that names it, and
+    the wide rows are formed after the last shuffle. A family's rows thus come out together, and
+    compress well. The nodes' ``degree`` steers only the size of the tiles.
+    """
     properties = [name for name in NODE_COLUMNS if name not in ("protein_id", "ec_number")]
-    pairs = edges.selectExpr(
-        "src AS a_protein_id", "dst AS b_protein_id", "similarity AS jaccard_similarity"
+    tiles = _tiles(nodes, edges)
+    named = "explode(array_union(fans.src, flatten(fans.links).dst)) AS protein_id"
+    described = _gather(nodes, ["protein_id"], [*properties, "ec_number"], "node")
+    sent = tiles.selectExpr("tile", named).hint("merge").join(described, "protein_id")
+    ends = _gather(sent, ["tile"], ["protein_id", "node"], "ends")
+    return (
+        tiles.hint("merge")
+        .join(ends.withColumn("ends", F.map_from_entries("ends")), "tile")
+        .selectExpr("ends", "inline(fans)")
+        .selectExpr("*", "explode(ends[src]) AS a")
+        .selectExpr("ends", "src", "a", "inline(links)")
+        .selectExpr("*", "explode(ends[dst]) AS b")
+        .selectExpr(
+            "src AS a_protein_id",
+            "dst AS b_protein_id",
+            "similarity AS jaccard_similarity",
+            *(f"{side}.{name} AS {side}_{name}" for side in "ab" for name in properties),
+            *(f"{side}.ec_number AS final_ec_number_{side}" for side in "ab"),
+        )
     )
-    columns = [*pairs.columns, *(f"{side}_{name}" for side in "ab" for name in properties)]
-    for side in "ab":
-        prefixed = (f"{name} AS {side}_{name}" for name in ("protein_id", *properties))
-        end = nodes.selectExpr(*prefixed, f"ec_number AS final_ec_number_{side}")
-        pairs = pairs.join(end, f"{side}_protein_id")
-    return pairs.select(*columns, "final_ec_number_a", "final_ec_number_b")
+
+
+def _tiles(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each edge in one ``tile``, whose ``fans`` each hold a ``src`` and some of its ``links``.
+
+    Edges point to the greater id, so the fans of a family mostly have the same greatest target,
+    and meet under it. A hub's fan is cut into slices, and so are the fans that meet under a hub.
+    """
+    grade = f"shiftleft(1L, int(ceil(log2(max(degree) / {TILE_SIDE})))) AS grade"
+    crowded = nodes.where(F.col("degree") > TILE_SIDE)
+    hubs = Listing.of(crowded.groupBy(F.expr("xxhash64(protein_id) AS key")).agg(F.expr(grade)))
+
+    def sliced(rows: DataFrame, hub: str, other: str) -> DataFrame:
+        counted = hubs.look_up(rows, f"xxhash64({hub})", {n: n for n in hubs.grades}, 1, "slices")
+        return counted.withColumn("slice", F.pmod(F.xxhash64(other), "slices"))
+
+    fans = _gather(sliced(edges, "src", "dst"), ["src", "slice"], ["dst", "similarity"], "links")
+    placed = sliced(fans.withColumn("target", F.array_max("links.dst")), "target", "src")
+    tiled = placed.withColumn("tile", F.xxhash64("target", "slice"))
+    return _gather(tiled, ["tile"], ["src", "links"], "fans")
+
+
+def _gather(rows: DataFrame, keys: list[str], columns: list[str], name: str) -> DataFrame:
+    """The ``columns`` of each group as a list. Partial lists would save nothing in the shuffle."""
+    grouped = rows.select(*keys, *columns).repartition(*keys).groupBy(*keys)
+    return grouped.agg(F.collect_list(F.struct(*columns)).alias(name))

@@ -98,6 +98,8 @@ class Search:
 
         Each row is also paired with itself.
         """
+        # Postings imply this filter. With it on both branches, the sets are grouped only once.
+        sets = sets.where("size(domains) > 0 AND domains IS NOT NULL")
         equal = _items(sets).selectExpr("item AS a", "item AS b", "1D AS similarity")
         different = _score(self._matches_within(sets), self.threshold).select(*equal.columns)
         return different.union(equal.where(self.threshold.admits("similarity")))
@@ -182,7 +184,12 @@ class Search:
         grids = skew.Grids()
         if self._may_crowd:
             grids = skew.plan_grids(*sides(sample), ["key"], self.census.share)
-        matches = skew.join_in_cells(*sides(postings), ["key"], grids, strategy="merge")
+        # Postings of rare domains all suit and need no salt, so both sides read one shuffle.
+        # MinHash makes too few of them for a join of their own.
+        is_rare = F.expr("false" if self.banding else "counted IS NOT NULL")
+        rare, others = postings.where(is_rare), postings.where(~is_rare)
+        salted = skew.join_in_cells(*sides(others), ["key"], grids, strategy="merge")
+        matches = _side(rare, "a").hint("merge").join(_side(rare, "b"), "key").unionByName(salted)
         return _in_reach(matches, self.threshold).where(
             "size_a < size_b OR size_a = size_b AND a < b"
         )

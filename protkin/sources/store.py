@@ -30,6 +30,8 @@ from protkin.scratch import measured
 MAX_FOLDERS = 16
 # A table is rewritten only once its changed rows amount to this share of it.
 REWRITE_SHARE = 0.25
+# The codec, unless the session names one. Snappy only removes repeats, and sequences have few.
+DEFAULT_CODEC = "zstd"
 
 
 @dataclass
@@ -184,7 +186,9 @@ class Commit(Snapshot):
         if partitioned_by:
             rows = rows.hint("rebalance", partitioned_by)
         observed, observation = measured(rows, **totals)
-        observed.write.parquet(f"{self._root}/{folder}", partitionBy=partitioned_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+        writer = observed.write.option("compression", codec)
+        writer.parquet(f"{self._root}/{folder}", partitionBy=partitioned_by)
         return folder, observation.get
 
 
