@@ -20,7 +20,7 @@ from protkin.jobs.reports import Report, report
 from protkin.operators.graph import annotating, history, mutations
 from protkin.operators.graph.model import Graph
 from protkin.operators.proteins import compositions_of
-from protkin.schemas import EDGES, NODE_COLUMNS, NODES
+from protkin.schemas import EDGE_COLUMNS, EDGES, NODE_COLUMNS, NODES
 from protkin.scratch import materialize, measured, save
 from protkin.sources import bulk_files
 from protkin.sources.store import Commit
@@ -52,9 +52,16 @@ def _put_nodes(stored: DataFrame, changed: DataFrame, commit: Commit) -> int:
     return commit.read(NODES).count()
 
 
-def merge_nodes(stored: DataFrame, incoming: DataFrame, commit: Commit) -> Report:
-    """Create the ``incoming`` nodes, or overwrite the stored ones unless they took a later load."""
-    merged = materialize(mutations.merged_nodes(stored, materialize(incoming)))
+def merge_nodes(
+    stored: DataFrame, incoming: DataFrame, commit: Commit, bulk: bool = False
+) -> Report:
+    """Create the ``incoming`` nodes, or overwrite the stored ones unless they took a later load.
+
+    A ``bulk`` load, such as a whole release, is read only once and so is not saved beforehand.
+    """
+    if not bulk:
+        incoming = materialize(incoming)
+    merged = materialize(mutations.merged_nodes(stored, incoming, bulk))
     judged = merged.select("protein_id", "last_load_id", "outcome")
     outcomes, nodes = concurrently(
         commit.spark,
@@ -78,12 +85,13 @@ def merge_edges(stored: DataFrame, incoming: DataFrame, commit: Commit) -> Repor
         created=F.expr(_CREATED),
     )
     created = commit.read(EDGE_OUTCOMES).where("outcome = 'created'")
-    added = mutations.number_edges(created, stored)
-    if _holds(commit, EDGES, stored, added.columns):
-        commit.append(EDGES, added)
+    if _holds(commit, EDGES, stored, list(EDGE_COLUMNS)):
+        commit.append(EDGES, mutations.number_edges(created, stored))
         edges = commit.read(EDGES).count()
     else:
-        edges = commit.replace(EDGES, stored.unionByName(added))["rows"]
+        copied = commit.replace(EDGES, stored, last_id=F.expr(mutations.LAST_EDGE_ID))
+        commit.append(EDGES, mutations.number_edges(created, copied["last_id"]))
+        edges = copied["rows"] + outcomes["created"]
     return report(
         commit,
         "merge_edges",
@@ -115,7 +123,7 @@ def load_release(graph: Graph, entries: DataFrame, commit: Commit, options: Grap
     release = options.graph_of(entries, compositions_of(entries))
     concurrently(
         commit.spark,
-        lambda: merge_nodes(graph.nodes, release.nodes.select(*NODE_COLUMNS), commit),
+        lambda: merge_nodes(graph.nodes, release.nodes.select(*NODE_COLUMNS), commit, bulk=True),
         lambda: merge_edges(graph.edges, release.edges, commit),
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from protkin.concurrency import concurrently
 from protkin.operators.listing import Listing
+from protkin.scratch import materialize
 
 # The sample holds about this many proteins, but no less than this share of them.
 SAMPLE_PROTEINS = 10_000
@@ -19,6 +20,8 @@ LEAST_FREQUENCY = 50
 _LEAST_SIGHTINGS = 10
 # Frequencies that differ by less than this factor need not be told apart.
 _TIER_FACTOR = 4
+# A sample of a larger share is not worth saving: it holds much of the table that it is taken from.
+_MOST_SAVED_SHARE = 0.1
 
 
 class Census:
@@ -36,7 +39,6 @@ class Census:
         self._members = members.select("set_id", "domains").where("set_id IS NOT NULL")
         first_bytes = math.ceil(256 * min(1, max(LEAST_SHARE, SAMPLE_PROTEINS / (proteins or 1))))
         self.share = first_bytes / 256
-        self._sampled = self._members.where(self.in_sample("set_id"))
 
     def in_sample(self, digest: str) -> str:
         """SQL for whether an id is among the sampled share."""
@@ -75,6 +77,17 @@ class Census:
         graded = f"transform(filter(domains, d -> {is_frequent} = 1), d -> struct({sets}, d))"
         return rows.selectExpr("*", f"sort_array({graded}).d AS frequent")
 
+    @cached_property
+    def _sample(self) -> DataFrame:
+        """All that the estimates read: members of sampled sets, and members ``drawn`` at random."""
+        marked = self._members.withColumn("drawn", F.rand(seed=0) < self.share)
+        sample = marked.where(f"drawn OR {self.in_sample('set_id')}")
+        return materialize(sample) if self.share <= _MOST_SAVED_SHARE else sample
+
+    @property
+    def _sampled(self) -> DataFrame:
+        return self._sample.where(self.in_sample("set_id")).drop("drawn")
+
     @cached_property
     def _estimates(self) -> list[Listing]:
         domains = (
@@ -82,7 +95,7 @@ class Census:
             .groupBy(F.expr("xxhash64(domain) AS key"))
             .agg(F.expr("approx_count_distinct(set_id, 0.2) AS count"))
         )
-        sets = self._members.sample(self.share, seed=0).groupBy(F.expr("xxhash64(set_id) AS key"))
+        sets = self._sample.where("drawn").groupBy(F.expr("xxhash64(set_id) AS key"))
         listings = (partial(self._often_seen, sightings) for sightings in (domains, sets.count()))
         return concurrently(self._members.sparkSession, *listings)
 

@@ -19,8 +19,8 @@ from protkin.scratch import materialize
 # A tile holds the edges of up to about this many sources, and about as many edges of each.
 TILE_SIDE = 128
 
-# A set is among its own similar sets, and no protein is its own neighbour.
-_DEGREE = "sum(other.proteins) - 1 AS degree"
+# Only a set's pair with itself has similarity 1, and no protein is its own neighbour.
+_DEGREE = "sum(other.proteins - int(similarity = 1)) AS degree"
 
 
 def annotated_graph(
@@ -33,7 +33,9 @@ def annotated_graph(
     no label on. Names and sequences are joined in only after all searching is done.
     """
     compositions = neighbors.compositions
-    set_pairs = materialize(neighbors.set_pairs(PROTEIN_COUNT, f"{first_donor()} AS donor"))
+    similar = neighbors.set_pairs(PROTEIN_COUNT, f"{first_donor()} AS donor")
+    # A lone protein's set, paired with itself, yields neither an edge nor a label.
+    set_pairs = materialize(similar.where("similarity < 1 OR a.proteins > 1"))
     nearest = best_donor("other.donor", f"similarity >= {float(min_donor_similarity)!r}D")
     per_set = (
         from_both_sides(set_pairs)

@@ -18,6 +18,9 @@ from protkin.schemas import EDGE_COLUMNS, NODE_COLUMNS, NODES, TABLES, VERSION_M
 # The same two proteins with another score make another, parallel edge.
 EDGE_IDENTITY = ["src", "dst", "similarity"]
 
+# An aggregate over an edge table: the id after which new edges are numbered.
+LAST_EDGE_ID = "coalesce(max(edge_id), 0)"
+
 # What an update overwrites. Curation status, entry name and organism are fixed.
 EDITABLE_PROPERTIES = (
     "protein_names",
@@ -90,16 +93,20 @@ def upsert_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return with_marks(kept).union(with_marks(incoming))
 
 
-def merged_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merged_nodes(stored: DataFrame, incoming: DataFrame, bulk: bool = False) -> DataFrame:
     """The ``incoming`` nodes, one per id, as they are to be stored, with their ``outcome``.
 
     A node keeps its marks, and one that has taken a later load than the incoming one is left out.
+    The stored nodes are narrowed to the incoming ones first, so a small batch never shuffles them.
+    That takes a second read of ``incoming``, from which a ``bulk`` load would gain nothing.
     """
     known = with_marks(stored).select("protein_id", F.struct(*VERSION_MARKS).alias("known"))
+    if not bulk:
+        known = known.join(incoming, "protein_id", "semi")
     marks = (f"coalesce({mark}, known.{mark}) AS {mark}" for mark in VERSION_MARKS)
     return (
         with_marks(incoming)
-        .join(known.join(incoming, "protein_id", "semi"), "protein_id", "left")
+        .join(known, "protein_id", "left")
         .where("nvl(last_load_id >= known.last_load_id, true)")
         .selectExpr(*NODE_COLUMNS, *marks, "nvl2(known, 'overwritten', 'created') AS outcome")
     )
@@ -119,14 +126,14 @@ def unstored_edges(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(stored.join(incoming, EDGE_IDENTITY, "semi"), EDGE_IDENTITY, "anti")
 
 
-def number_edges(edges: DataFrame, after: DataFrame | None = None) -> DataFrame:
-    """Give distinct new edges an ``edge_id`` greater than all in the edge table ``after``.
+def number_edges(edges: DataFrame, after: DataFrame | int = 0) -> DataFrame:
+    """Give distinct new edges an ``edge_id`` above ``after``: an id, or all of an edge table.
 
     Ids are unique, and the same in every run with as many shuffle partitions, but not consecutive:
     edges are counted within hashed series, so that no task has to see them all or all of a hub's.
     The same sort leaves each file in a few runs ordered by ``src``, so a lookup skips most of it.
     """
-    last_id = F.lit(0) if after is None else after.selectExpr("coalesce(max(edge_id), 0)").scalar()
+    last_id = F.lit(after) if isinstance(after, int) else after.selectExpr(LAST_EDGE_ID).scalar()
     series = shuffle_partitions(edges) * _SERIES_PER_PARTITION
     place = F.row_number().over(Window.partitionBy("series").orderBy(*EDGE_IDENTITY))
     return (
