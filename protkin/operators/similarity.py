Gather matches by set in top_neighbors

Symptom: top_neighbors shuffled 301 MB for 0.05 GB of input.
Evidence: 140 MB were 3.3 million matches dealt out pair by pair as nested rows. That scattered each set's pairs over all tasks, so the rank limit dropped few of them before the next shuffle, of 28 MB.
Fix: The exact index search sends matches as flat rows partitioned by the seeking set, so they compress and are ranked where they land. Pairs that frequent domains could explain are still spread over all tasks, so a hub cannot fill one. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 451 -> 526 s, shuffle 3.61 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.47 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 218 -> 107 MB; at 6 GB of input CPU 1908 -> 1388 s, shuffle 22.03 -> 14.60 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.87 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 285 MB; with hot keys, at 1 GB of input CPU 589 -> 492 s, shuffle 3.61 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 107 MB.

@@ -216,7 +216,9 @@ class Index:
         threshold, seeking = self.search.threshold, _seeking_side(self.search.postings(sets))
         grids, strategy = (skew.Grids(), "broadcast") if broadcast else (self.grids, "merge")
         matches = skew.join_in_cells(seeking, self.postings, ["key"], grids, strategy=strategy)
-        return _score(_in_reach(matches, threshold), threshold).select("a.*", "b.*", "similarity")
+        by_set = not (broadcast or self.search.banding)
+        scored = _score(_in_reach(matches, threshold), threshold, by_set)
+        return scored.select("a.*", "b.*", "similarity")
 
 
 def _jaccard(shared: str, size_a: str = "size_a", size_b: str = "size_b") -> str:
@@ -287,13 +289,21 @@ def _in_reach(matches: DataFrame, threshold: Threshold) -> DataFrame:
     return matches.where(f"{threshold.admits(_jaccard(at_most))} AND {share_a_bucket}")
 
 
-def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:
+def _score(matches: DataFrame, threshold: Threshold, by_set: bool = False) -> DataFrame:
     """The similar pairs among the matches. Those that prove nothing never leave the join."""
-    return (
+    useful = (
         matches.selectExpr("*", f"{_LISTED_OVERLAP} AS overlap")
         .where(f"counted_a IS NOT NULL OR {threshold.admits(_jaccard('overlap'))}")
         .selectExpr("*", "counted_a = counted_b AS counted", "size(listed_a) = size_a AS whole")
-        .select("a", "b", "size_a", "size_b", "overlap", "counted", "whole")
+    )
+    pairs = _gather_by_set(useful, threshold) if by_set else _gather_by_pair(useful)
+    return pairs.where(threshold.admits("similarity"))
+
+
+def _gather_by_pair(matches: DataFrame) -> DataFrame:
+    """Add up the matches of each ``a`` and ``b`` to their ``shared`` domains and ``similarity``."""
+    return (
+        matches.select("a", "b", "size_a", "size_b", "overlap", "counted", "whole")
         # A pair's few matches lie in different tasks, so there is nothing to combine beforehand.
         .repartition("a", "b")
         .groupBy("a", "b", "size_a", "size_b")
@@ -302,5 +312,25 @@ def _score(matches: DataFrame, threshold: Threshold) -> DataFrame:
             F.expr("max(overlap) AS overlap"),
         )
         .selectExpr("*", f"{_jaccard('shared')} AS similarity")
-        .where(threshold.admits("similarity"))
+    )
+
+
+def _gather_by_set(matches: DataFrame, threshold: Threshold) -> DataFrame:
+    """The ``similarity`` of each ``a`` and ``b`` in an exact search, with a set's pairs together.
+
+    Matches travel as flat rows in runs of one ``a``, which compress well, and a set's pairs can be
+    ranked or listed before the next shuffle. Rare domains lead a set to only a few others. Frequent
+    ones may lead to any number, so pairs for which these could suffice are spread over all tasks.
+    """
+    a, b = (matches.select(f"{side}.*").columns for side in "ab")
+    could_suffice = threshold.admits(_jaccard("least(size(listed_a), size_b)"))
+    salt = f"if({could_suffice}, hash(b), 0) AS salt"
+    return (
+        matches.selectExpr(salt, "counted", "overlap", "size_a + size_b AS sizes", "a.*", "b.*")
+        # Spark merges partitions by their compressed size, which would put more pairs in a task.
+        .repartition(skew.shuffle_partitions(matches), *a, "salt")
+        .groupBy(*a, *b, "sizes", "salt")
+        .agg(F.expr("count_if(counted) + max(overlap) AS shared"))
+        .withColumn("similarity", F.expr("shared / (sizes - shared)"))
+        .select(F.struct(*a).alias("a"), F.struct(*b).alias("b"), "similarity")
     )
