@@ -202,10 +202,11 @@ class Index:
     search: Search
     postings: DataFrame
     grids: skew.Grids
+    is_saved: bool = False
 
     def saved(self) -> Self:
         """The same index on shared storage, for matching many times."""
-        return replace(self, postings=materialize(self.postings))
+        return replace(self, postings=materialize(self.postings), is_saved=True)
 
     def match(self, sets: DataFrame, broadcast: bool = False) -> DataFrame:
         """The columns of each of ``sets`` and of each similar indexed row, with ``similarity``.
@@ -215,8 +216,12 @@ class Index:
         """
         threshold, seeking = self.search.threshold, _seeking_side(self.search.postings(sets))
         grids, strategy = (skew.Grids(), "broadcast") if broadcast else (self.grids, "merge")
-        matches = skew.join_in_cells(seeking, self.postings, ["key"], grids, strategy=strategy)
         by_set = not (broadcast or self.search.banding)
+        # A saved index meets sets that no census has seen, so Spark must be free to split its join.
+        if by_set and not self.is_saved:
+            matches = _join_on_text(seeking, self.postings, grids)
+        else:
+            matches = skew.join_in_cells(seeking, self.postings, ["key"], grids, strategy=strategy)
         scored = _score(_in_reach(matches, threshold), threshold, by_set)
         return scored.select("a.*", "b.*", "similarity")
 
@@ -271,6 +276,23 @@ def _indexed_side(postings: DataFrame) -> DataFrame:
     return _side(postings, "b", f"explode({keys})")
 
 
+def _join_on_text(seeking: DataFrame, indexed: DataFrame, grids: skew.Grids) -> DataFrame:
+    """Join the two sides, with rare domains under key 0 and told apart by their text.
+
+    Their postings carry the text anyway, and its hash would be a fifth of their compressed size.
+    """
+    sides = (
+        rows.selectExpr(
+            f"nvl({counted}, '') AS rare",
+            f"nvl2({counted}, 0, key) AS key",
+            f"* EXCEPT (key, {counted})",
+        )
+        for rows, counted in ((seeking, "counted_a"), (indexed, "counted_b"))
+    )
+    matches = skew.join_in_cells(*sides, ["key"], grids, strategy="merge", subkeys=["rare"])
+    return matches.selectExpr("*", *(f"if(key = 0, rare, NULL) AS counted_{s}" for s in "ab"))
+
+
 def _contenders(postings: DataFrame, best: int) -> DataFrame:
     """Drop the postings of frequent domains that cannot give any set one of its ``best`` matches.
 

@@ -110,10 +110,12 @@ def join_in_cells(
     grids: Grids,
     how: str = "inner",
     strategy: str | None = None,
+    subkeys: Sequence[str] = (),
 ) -> DataFrame:
     """Join with the crowded keys salted; ``strategy`` is a join hint for the left side.
 
-    Unless the join is inner, no grid may cut the right side.
+    Unless the join is inner, no grid may cut the right side. ``subkeys`` are further columns to
+    join on, which cut a key into cells as a salt does.
     """
     sides, salts = {"left": left, "right": right}, []
     for cut, copied in (("left", "right"), ("right", "left")):
@@ -127,8 +129,8 @@ def join_in_cells(
             sized = grids.keys.look_up(sides[side], _hash_of(keys), counts, 1, "_n")
             sides[side] = sized.selectExpr("* EXCEPT (_n)", f"{slices} AS {salt}")
         salts.append(salt)
-    cell = [*keys, *salts]
-    if salts:
+    cell = [*subkeys, *keys, *salts]
+    if subkeys or salts:
         # A stated number of partitions keeps Spark from merging cells whose input is small.
         left, right = (rows.repartition(shuffle_partitions(rows), *cell) for rows in sides.values())
     return (left.hint(strategy) if strategy else left).join(right, cell, how).drop(*salts)

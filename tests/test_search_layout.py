@@ -2,6 +2,8 @@
 
 import pytest
 
+from protkin.operators import skew
+from protkin.operators.annotation import labelled_neighbor_lists
 from protkin.operators.neighbors import top_neighbors
 from protkin.plans.binding import exact_neighbors
 from tests.support import frame_of, setting, tuples
@@ -60,3 +62,26 @@ def test_repeated_and_incomplete_rows_are_ranked(spark):
 @pytest.mark.parametrize("entries", [[], [{"accession": "NONE"}]])
 def test_nothing_is_ranked_without_domains(spark, entries):
     assert top_neighbors(neighbors_of(spark, entries), 2).isEmpty()
+
+
+def test_rare_domains_are_shuffled_without_their_hashes(spark, monkeypatch):
+    joins, join = [], skew.join_in_cells
+    monkeypatch.setattr(skew, "join_in_cells", lambda *a, **k: joins.append(a) or join(*a, **k))
+    labelled_neighbor_lists(neighbors_of(spark, ODD_ENTRIES))
+    seeking, indexed, *_ = joins[0]
+    assert {*tuples(seeking, "key"), *tuples(indexed, "key")} == {(0,)}
+
+
+def test_repeated_and_incomplete_rows_are_listed(spark):
+    entries = [entry for entry in ODD_ENTRIES if "accession" in entry]
+    assert tuples(labelled_neighbor_lists(neighbors_of(spark, entries * 2))) == [
+        ("A", ["TWICE"], [""], [1 / 3], ""),
+        ("B", ["A", "TWICE"], ["1.1.1.1", ""], [1.0, 1 / 3], "1.1.1.1"),
+        ("PADDED", ["TWICE"], [""], [0.5], ""),
+        ("TWICE", ["A"], ["1.1.1.1"], [1 / 3], "1.1.1.1"),
+    ]
+
+
+def test_nothing_is_listed_without_labels(spark):
+    entries = [{"accession": own, "interpro": "1;2"} for own in "AB"]
+    assert labelled_neighbor_lists(neighbors_of(spark, entries)).isEmpty()
